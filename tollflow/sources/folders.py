@@ -1,0 +1,31 @@
+"""Listing and publishing folders on whichever file system a path names."""
+
+from pyspark.sql import SparkSession
+
+
+def _path(spark: SparkSession, folder: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(folder)
+
+
+def _file_system(spark: SparkSession, folder: str):
+    return _path(spark, folder).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def make(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    _file_system(spark, folder).mkdirs(_path(spark, folder))
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names inside ``folder``, in order."""
+    entries = _file_system(spark, folder).listStatus(_path(spark, folder))
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def publish(spark: SparkSession, draft: str, target: str) -> None:
+    """Rename a finished folder into place, so that readers see all its files or none of them."""
+    files = _file_system(spark, draft)
+    if files.exists(_path(spark, target)):
+        raise FileExistsError(target)
+    if not files.rename(_path(spark, draft), _path(spark, target)):
+        raise OSError(f"could not rename {draft} to {target}")
