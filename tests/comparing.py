@@ -1,34 +1,33 @@
-"""Comparing a DataFrame with the result of a DuckDB statement, as bags of rows."""
+"""Comparing a Spark result with that of a DuckDB statement, as bags of rows."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tollflow.sources.dataset import INPUT_TABLES
 
 
-def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each input table in ``folder``."""
-    connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-    return connection
+def run_sql(sql: str, folder: Path | str, **tables: pa.Table) -> pa.Table:
+    """Run ``sql`` over the input tables in ``folder`` and any further ``tables``."""
+    with duckdb.connect() as connection:
+        for name in INPUT_TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for name, table in tables.items():
+            connection.register(name, table)
+        return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, folder: Path | str) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree. Floats may differ by the order of their summation."""
-    with connect(folder) as connection:
-        expected = _sorted(connection.execute(sql).to_arrow_table())
-    actual = _sorted(rows.toArrow())
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
+    actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
         if pa.types.is_floating(got.type):
-            assert got.is_null().equals(wanted.is_null()), f"nulls of {name} differ"
+            assert got.is_null().equals(wanted.is_null()), f"the nulls of {name} differ"
             np.testing.assert_allclose(
                 got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name
             )

@@ -10,8 +10,8 @@ from tollflow.functions.transits import LONGEST_TRIP_SECONDS, SLOW_FACTOR, is_tr
 from tollflow.operators.joins import lookup_join
 from tollflow.operators.quantiles import exact_quantiles, with_median
 from tollflow.operators.rollup import MINUTE_KEY, merge_minutes
-from tollflow.operators.series import route_days
-from tollflow.operators.steps import FIRST_MINUTE, INTENSITY_SPAN, fastest_steps
+from tollflow.operators.series import route_steps
+from tollflow.operators.steps import FIRST_MINUTE, INTENSITY_SPAN
 from tollflow.operators.topology import Topology
 from tollflow.operators.transits import timed_trips
 
@@ -80,7 +80,8 @@ def congestion_episodes(minutes: DataFrame, topology: Topology, min_minutes: int
     """
     routes = topology.routes()
     steps = (
-        fastest_steps(*route_days(minutes, routes))
+        route_steps(minutes, routes)
+        .fastest_seconds()
         .where(present("value"))
         .withColumn("count", F.col("last_minute") - F.col("first_minute") + 1)
     )

@@ -4,7 +4,7 @@ A chart shows one metric of one scope as three lines: the anchor date and the sa
 two weeks before. All reports have the columns of :data:`tollflow.schemas.REPORT`.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -46,21 +46,24 @@ def chart_rows(steps: DataFrame, metric: Metric) -> DataFrame:
 def charts(
     minutes: DataFrame,
     scopes: Scopes,
-    metric: Metric,
+    metrics: Iterable[Metric],
     anchor: date,
     days: Collection[date] | None = None,
 ) -> DataFrame:
-    """The chart of ``metric`` for each of ``scopes``: all its lines, or only those of ``days``."""
-    steps = scope_steps(minutes, scopes, metric, days or comparison_days([anchor]))
-    return chart_rows(steps.withColumn("anchor_date", date_literal(anchor)), metric)
+    """A chart for each of ``scopes`` and ``metrics``, with all its lines or those of ``days``."""
+    steps = scope_steps(minutes, scopes, days or comparison_days([anchor]))
+    return union_all(
+        chart_rows(metric.of(steps).withColumn("anchor_date", date_literal(anchor)), metric)
+        for metric in metrics
+    )
 
 
 def plaza_report(
     minutes: DataFrame, topology: Topology, anchor: date, days: Collection[date] | None = None
 ) -> DataFrame:
     """Every plaza's front page: all its traffic, and the travel time on its main route."""
-    traffic = charts(minutes, topology.scopes(Level.PLAZA), Metric.INTENSITY, anchor, days)
-    travel = charts(minutes, topology.main_route_scopes(), Metric.TRAVEL, anchor, days)
+    traffic = charts(minutes, topology.scopes(Level.PLAZA), [Metric.INTENSITY], anchor, days)
+    travel = charts(minutes, topology.main_route_scopes(), [Metric.TRAVEL], anchor, days)
     return traffic.unionByName(travel)
 
 
@@ -69,7 +72,7 @@ def origin_report(
 ) -> DataFrame:
     """Vehicles per hour and travel time from every origin, or from the given one."""
     scopes = topology.scopes(Level.ORIGIN).narrowed(origin=origin)
-    return union_all(charts(minutes, scopes, metric, anchor) for metric in Metric)
+    return charts(minutes, scopes, Metric, anchor)
 
 
 def destination_report(
@@ -80,7 +83,7 @@ def destination_report(
     Trips are timed up to the plaza, so a travel time says nothing about the road beyond it.
     """
     scopes = topology.scopes(Level.DESTINATION).narrowed(destination=destination)
-    return charts(minutes, scopes, Metric.INTENSITY, anchor)
+    return charts(minutes, scopes, [Metric.INTENSITY], anchor)
 
 
 def route_report(
@@ -93,5 +96,4 @@ def route_report(
 ) -> DataFrame:
     """Both metrics, or ``only`` one, for every route or for those with the given ends."""
     scopes = topology.scopes(Level.ROUTE).narrowed(origin=origin, destination=destination)
-    metrics = list(Metric) if only is None else [only]
-    return union_all(charts(minutes, scopes, metric, anchor) for metric in metrics)
+    return charts(minutes, scopes, Metric if only is None else [only], anchor)

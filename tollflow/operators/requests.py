@@ -9,6 +9,7 @@ from tollflow.functions.transits import present
 from tollflow.operators.joins import lookup_join, union_all
 from tollflow.operators.reports import chart_rows, chart_title
 from tollflow.operators.series import Metric, comparison_days, each_week, scope_totals
+from tollflow.operators.steps import Steps
 from tollflow.operators.topology import PLAZA_ROLE, SCOPE_KEY, Topology
 
 # Resolved requests that agree in these ask for the same report.
@@ -89,7 +90,7 @@ def requested_series(minutes: DataFrame, topology: Topology, charts: DataFrame)
     def rows_of(metric: Metric) -> DataFrame:
         own = lines.where(F.col("metric") == metric.value).select(*series_key, "anchor_date")
         totals = scope_totals(minutes, routes.join(own, SCOPE_KEY, "left_semi"))
-        steps = metric.steps(totals, own.select(*series_key))
+        steps = metric.of(Steps(totals, own.select(*series_key)))
         return chart_rows(steps.join(own, series_key), metric)
 
     return union_all(map(rows_of, Metric))

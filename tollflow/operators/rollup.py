@@ -7,11 +7,12 @@ one rollup of all rows. Map-side aggregation, late loads and the streams all rel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollflow.functions.clock import LAST_MINUTE, minute_of_day
+from tollflow.functions.clock import LAST_MINUTE, minute_of_day, wall_date, wall_seconds
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import least_positive, present, total, travel_seconds
 from tollflow.operators.running import running_before
 from tollflow.operators.transits import with_exit_minute
+from tollflow.session import materialize
 
 BUCKET = ["transit_date", "minute_of_day"]
 MINUTE_KEY = [*ROUTE, *BUCKET]
@@ -74,12 +75,12 @@ def unbucketed(raw: DataFrame) -> DataFrame:
 
 def active_minutes(raw: DataFrame, hold_back: int = HOLD_BACK) -> DataFrame:
     """The non-empty buckets, how many are newer than each, and whether it would still be held."""
-    buckets = (
+    buckets = materialize(
         with_exit_minute(raw)
         .where(present(*BUCKET))
         .groupBy(*BUCKET)
-        .agg(F.count("*").alias("transits"))
-        .withColumns({"one": F.lit(1).cast("long"), "backwards": -F.col("minute_of_day")})
+        .agg(F.count("*").alias("transits"), F.lit(1).cast("long").alias("one"))
+        .withColumn("backwards", -F.col("minute_of_day"))
     )
     newest_day_first = [-F.unix_date("transit_date")]
     counted = running_before(buckets, [], "backwards", newest_day_first, newer=(F.sum, "one"))
@@ -91,14 +92,20 @@ def active_minutes(raw: DataFrame, hold_back: int = HOLD_BACK) -> DataFrame:
 
 def oldest_minute(raw: DataFrame) -> DataFrame:
     """The minute rows of the earliest bucket. Rows without a route help to decide which it is."""
-    bucketed = with_exit_minute(raw).where(present(*BUCKET))
-    earliest = bucketed.select(*BUCKET).orderBy(*BUCKET).limit(1)
-    return roll_up(bucketed.join(F.broadcast(earliest), BUCKET, "left_semi"))
+    bucketed = with_exit_minute(raw)
+    (earliest,) = bucketed.agg(F.min(_bucket_start())).first()
+    start = F.lit(earliest).cast("long")
+    that_day = bucketed.where(F.col("transit_date") == wall_date(start))
+    return roll_up(that_day.where(_bucket_start() == start))
 
 
 def split_newest(minutes: DataFrame, hold_back: int) -> tuple[DataFrame, DataFrame]:
     """Split minute rows into those of all older buckets and those of the ``hold_back`` newest."""
-    newest = F.broadcast(
-        minutes.select(*BUCKET).distinct().orderBy(*map(F.desc, BUCKET)).limit(hold_back)
-    )
-    return minutes.join(newest, BUCKET, "left_anti"), minutes.join(newest, BUCKET, "left_semi")
+    starts = minutes.select(_bucket_start().alias("start")).distinct()
+    newest = starts.orderBy(F.desc("start")).take(hold_back)
+    is_held = _bucket_start() >= newest[-1].start if newest else F.lit(False)
+    return minutes.where(~is_held), minutes.where(is_held)
+
+
+def _bucket_start() -> Column:
+    return wall_seconds("transit_date", F.col("minute_of_day") * 60)

@@ -3,7 +3,7 @@
 Scopes and dates are key columns, so one job covers a whole network and any span of history.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from enum import Enum
 
@@ -14,8 +14,8 @@ from tollflow.functions.clock import LAST_MINUTE
 from tollflow.functions.days import date_array, days_of, on_days
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present, total
-from tollflow.operators import steps
 from tollflow.operators.joins import lookup_join
+from tollflow.operators.steps import FIRST_MINUTE, Steps, on_minute_grid, side_by_side
 from tollflow.operators.topology import SCOPE_KEY, Scopes
 
 # A day is compared with the same weekday of earlier weeks. These name 0, 1 and 2 weeks back.
@@ -28,10 +28,9 @@ class Metric(Enum):
     INTENSITY = "intensity"
     TRAVEL = "travel"
 
-    def steps(self, totals: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The metric's steps for the ``wanted`` series; see :mod:`tollflow.operators.steps`."""
-        make = steps.intensity_steps if self is Metric.INTENSITY else steps.travel_steps
-        return make(totals, wanted)
+    def of(self, steps: Steps) -> DataFrame:
+        """The steps of this metric."""
+        return steps.vehicles_per_hour() if self is Metric.INTENSITY else steps.travel_minutes()
 
 
 def loaded_days(minutes: DataFrame) -> list[date]:
@@ -56,7 +55,7 @@ def each_week(rows: DataFrame) -> DataFrame:
 
 def series_input(minutes: DataFrame, routes: DataFrame) -> DataFrame:
     """The dated minute rows after 00:10 whose route is among ``routes``, unchanged."""
-    after_cutoff = present("transit_date") & (F.col("minute_of_day") >= steps.FIRST_MINUTE)
+    after_cutoff = present("transit_date") & (F.col("minute_of_day") >= FIRST_MINUTE)
     listed = routes.select(*ROUTE).distinct()
     return lookup_join(minutes.where(after_cutoff), listed, ROUTE, "left_semi")
 
@@ -79,7 +78,7 @@ def merge_readings(minutes: DataFrame, *keys: str) -> DataFrame:
 
 def minute_totals(minutes: DataFrame, *keys: str) -> DataFrame:
     """:func:`merge_readings` of the rows that lie on the minute grid of some date."""
-    on_grid = F.col("minute_of_day").between(steps.FIRST_MINUTE, LAST_MINUTE)
+    on_grid = F.col("minute_of_day").between(FIRST_MINUTE, LAST_MINUTE)
     return merge_readings(minutes.where(present("transit_date") & on_grid), *keys)
 
 
@@ -94,11 +93,20 @@ def scope_totals(minutes: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def scope_steps(
-    minutes: DataFrame, scopes: Scopes, metric: Metric, days: Collection[date]
-) -> DataFrame:
-    """The steps of ``metric`` for every scope on each of ``days``. Other days are not read."""
+    minutes: DataFrame,
+    scopes: Scopes,
+    days: Collection[date],
+    together: Sequence[str] | None = None,
+) -> Steps:
+    """One series for every scope on each of ``days``. Other days are not read."""
     totals = scope_totals(minutes.where(on_days(days)), scopes.routes)
-    return metric.steps(totals, on_each_day(scopes.listed, days))
+    return Steps(totals, on_each_day(scopes.listed, days), together)
+
+
+def route_steps(minutes: DataFrame, routes: DataFrame) -> Steps:
+    """One series for each distinct route, whichever stations list it, on every loaded day."""
+    wanted = on_each_day(routes.select(*ROUTE).distinct(), loaded_days(minutes))
+    return Steps(minute_totals(minutes.where(present(*ROUTE)), *ROUTE), wanted)
 
 
 def day_series(
@@ -106,7 +114,7 @@ def day_series(
 ) -> DataFrame:
     """A ``value`` for each station, scope, date and minute; by default on every loaded day."""
     days = loaded_days(minutes) if days is None else days
-    dense = steps.on_minute_grid(scope_steps(minutes, scopes, metric, days))
+    dense = on_minute_grid(metric.of(scope_steps(minutes, scopes, days)))
     return dense.select(*SCOPE_KEY, "transit_date", "minute_of_day", "value")
 
 
@@ -117,35 +125,29 @@ def weekly_series(
 
     A date that serves several anchors is computed once.
     """
+    steps = scope_steps(minutes, scopes, comparison_days(anchors), together=SCOPE_KEY)
     placed = (
-        each_week(scope_steps(minutes, scopes, metric, comparison_days(anchors)))
+        each_week(metric.of(steps))
         .withColumn("anchor_date", F.date_add("transit_date", F.col("weeks_back") * 7))
         .where(on_days(anchors, "anchor_date"))
     )
     keys = [*SCOPE_KEY, "anchor_date"]
     lines = {name: F.col("weeks_back") == back for back, name in enumerate(WEEK_COLUMNS)}
-    dense = steps.on_minute_grid(steps.side_by_side(placed, keys, **lines))
+    dense = on_minute_grid(side_by_side(placed, keys, **lines))
     return dense.select(*keys, "minute_of_day", *WEEK_COLUMNS)
 
 
-def route_days(minutes: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``totals`` and ``wanted`` for one series per distinct route and loaded day."""
-    wanted = on_each_day(routes.select(*ROUTE).distinct(), loaded_days(minutes))
-    return minute_totals(minutes.where(present(*ROUTE)), *ROUTE), wanted
-
-
 def zero_filled_counts(minutes: DataFrame, routes: DataFrame) -> DataFrame:
     """The vehicles of each route in every minute of every loaded day, 0 in the gaps."""
-    dense = steps.on_minute_grid(steps.count_steps(*route_days(minutes, routes)))
+    dense = on_minute_grid(route_steps(minutes, routes).counts())
     return dense.select(*ROUTE, "transit_date", "minute_of_day", F.col("value").alias("vehicles"))
 
 
 def forward_filled_travel(minutes: DataFrame, routes: DataFrame) -> DataFrame:
     """Each route's latest known travel time in every minute, and the minute it dates from."""
-    readings = steps.reading_steps(*route_days(minutes, routes)).withColumn(
-        "reading_minute", F.when(present("value"), F.col("first_minute"))
-    )
-    return steps.on_minute_grid(readings).select(
+    readings = route_steps(minutes, routes).readings()
+    dated = readings.withColumn("reading_minute", F.when(present("value"), F.col("first_minute")))
+    return on_minute_grid(dated).select(
         *ROUTE,
         "transit_date",
         "minute_of_day",

@@ -5,12 +5,12 @@ where a minute row enters or leaves the rolling frame. So a series is worked out
 with a ``value`` that holds from ``first_minute`` through ``last_minute``. Only steps are shuffled
 and sorted; :func:`on_minute_grid` makes the full grid after the last shuffle.
 
-The functions take ``totals``, with at most one row for each series and ``minute_of_day`` on the
-grid, and ``wanted``, whose columns identify a series. Exactly the wanted series come back, also
-those without data. A window holds one series, a few thousand rows at most, so none can be hot.
+A window holds one series of one day, a few thousand rows at most, so none can be hot. A value is
+null only at the start of a day, until its frame is full.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,75 +27,93 @@ TRAVEL_SPAN = 5
 _OPENING = FIRST_MINUTE - 1
 
 
-def on_minute_grid(steps: DataFrame) -> DataFrame:
-    """One row for each ``minute_of_day`` that a step covers."""
-    minutes = F.explode(F.sequence("first_minute", "last_minute"))
-    return steps.withColumn("minute_of_day", minutes).drop("first_minute", "last_minute")
-
-
-def count_steps(totals: DataFrame, wanted: DataFrame, span: int = 1) -> DataFrame:
-    """Vehicles in the trailing ``span`` minutes, null until the frame is full. Gaps count as 0."""
-    keys = wanted.columns
-    minute, vehicles = F.col("minute_of_day"), F.col("vehicles")
-    full_from = FIRST_MINUTE + span - 1
-    moves = totals.select(*keys, _changes((minute, vehicles), (minute + span, -vehicles)))
-    marks = wanted.select(*keys, _changes((_OPENING, 0), (full_from, 0)))
-    changes = marks.unionByName(moves.where(minute <= LAST_MINUTE))
-    in_frame = F.when(minute >= full_from, F.sum("change").over(_so_far(keys)))
-    return _until_next(_wanted_only(changes, keys), keys, value=in_frame)
+@dataclass(frozen=True)
+class Steps:
+    """Makes the steps of exactly the ``wanted`` series, also of those without data.
 
-
-def intensity_steps(totals: DataFrame, wanted: DataFrame, span: int = INTENSITY_SPAN) -> DataFrame:
-    """Vehicles per hour: the mean count of the trailing ``span`` minutes, times 60."""
-    return count_steps(totals, wanted, span).withColumn("value", F.col("value") * 60.0 / span)
-
-
-def reading_steps(totals: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The latest known travel seconds, however old; null before the day's first reading.
-
-    A step starts in the minute of its reading. A ``min_travel_seconds`` of 0 is no reading.
+    The columns of ``wanted`` identify a series. ``totals`` has at most one row for each series and
+    ``minute_of_day`` on the grid. Series that agree in the columns ``together`` end up in the same
+    partition, which saves a shuffle if they are to be combined.
     """
-    keys = wanted.columns
-    seconds = F.col("min_travel_seconds")
-    readings = totals.where(seconds != 0).select(*keys, "minute_of_day", seconds)
-    openings = wanted.withColumn("minute_of_day", F.lit(_OPENING))
-    changes = readings.unionByName(openings, allowMissingColumns=True)
-    return _until_next(_wanted_only(changes, keys), keys, value=seconds)
-
-
-def fastest_steps(totals: DataFrame, wanted: DataFrame, span: int = TRAVEL_SPAN) -> DataFrame:
-    """The least of the trailing ``span`` minutes of :func:`reading_steps`, null unless all exist.
 
-    A reading holds for a minute or more, so a frame overlaps at most ``span - 1`` earlier ones,
-    and they have all left it ``span - 1`` minutes later.
-    """
-    keys = wanted.columns
-    in_order = Window.partitionBy(*keys).orderBy("first_minute")
-    reading = F.struct("value", "last_minute")
-    earlier = {f"_back{n}": F.lag(reading, n).over(in_order) for n in range(1, span)}
-    settled = F.least(F.col("first_minute") + (span - 1), "last_minute")
-    minutes = (
-        reading_steps(totals, wanted)
-        .withColumns(earlier)
-        .withColumn("_minute", F.explode(F.sequence("first_minute", settled)))
-    )
-    minute, fastest = F.col("_minute"), F.col("value")
-    complete = fastest.isNotNull() & (minute >= FIRST_MINUTE + span - 1)
-    for before in map(F.col, earlier):
-        in_frame = before.isNotNull() & (before["last_minute"] > minute - span)
-        fastest = F.least(fastest, F.when(in_frame, before["value"]))
-        complete &= ~in_frame | before["value"].isNotNull()
-    return minutes.select(
-        *keys,
-        minute.alias("first_minute"),
-        F.when(minute == settled, F.col("last_minute")).otherwise(minute).alias("last_minute"),
-        F.when(complete, fastest).alias("value"),
-    )
+    totals: DataFrame
+    wanted: DataFrame
+    together: Sequence[str] | None = None
+
+    @property
+    def keys(self) -> list[str]:
+        return self.wanted.columns
+
+    def counts(self, span: int = 1) -> DataFrame:
+        """Vehicles in the trailing ``span`` minutes. Gaps count as 0."""
+        minute, vehicles = F.col("minute_of_day"), F.col("vehicles")
+        full_from = FIRST_MINUTE + span - 1
+        enter_and_leave = _changes((minute, vehicles), (minute + span, -vehicles))
+        moves = self.totals.select(*self.keys, enter_and_leave).where(minute <= LAST_MINUTE)
+        marks = self.wanted.select(*self.keys, _changes((_OPENING, 0), (full_from, 0)))
+        in_frame = F.when(minute >= full_from, F.sum("change").over(_so_far(self.keys)))
+        return self._from_changes(marks.unionByName(moves), in_frame)
+
+    def vehicles_per_hour(self, span: int = INTENSITY_SPAN) -> DataFrame:
+        """The mean count of the trailing ``span`` minutes, times 60."""
+        return self.counts(span).withColumn("value", F.col("value") * 60.0 / span)
+
+    def readings(self) -> DataFrame:
+        """The day's latest known travel seconds, however old.
+
+        A step starts in the minute of its reading. A ``min_travel_seconds`` of 0 is no reading.
+        """
+        seconds = F.col("min_travel_seconds")
+        known = self.totals.where(seconds != 0).select(*self.keys, "minute_of_day", seconds)
+        openings = self.wanted.withColumn("minute_of_day", F.lit(_OPENING))
+        return self._from_changes(known.unionByName(openings, allowMissingColumns=True), seconds)
+
+    def fastest_seconds(self, span: int = TRAVEL_SPAN) -> DataFrame:
+        """The least of the trailing ``span`` minutes of :meth:`readings`, if all of them have one.
+
+        A reading holds for a minute or more, so a frame overlaps at most ``span - 1`` earlier
+        ones, and they have all left it ``span - 1`` minutes later.
+        """
+        in_order = Window.partitionBy(*self.keys).orderBy("first_minute")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        first, last, value = F.col("first_minute"), F.col("last_minute"), F.col("value")
+        context = {"_known_from": F.min(F.when(value.isNotNull(), first)).over(so_far)}
+        minute, fastest = F.col("_minute"), value
+        for back in range(1, span):
+            context[f"_value{back}"] = F.lag(value, back).over(in_order)
+            context[f"_last{back}"] = F.lag(last, back).over(in_order)
+            in_frame = F.col(f"_last{back}") > minute - span
+            fastest = F.least(fastest, F.when(in_frame, F.col(f"_value{back}")))
+        settled = F.least(first + (span - 1), last)
+        return (
+            self.readings()
+            .withColumns(context)
+            .withColumn("_minute", F.explode(F.sequence(first, settled)))
+            .select(
+                *self.keys,
+                minute.alias("first_minute"),
+                F.when(minute == settled, last).otherwise(minute).alias("last_minute"),
+                F.when(minute - F.col("_known_from") >= span - 1, fastest).alias("value"),
+            )
+        )
+
+    def travel_minutes(self, span: int = TRAVEL_SPAN) -> DataFrame:
+        """:meth:`fastest_seconds` in minutes."""
+        return self.fastest_seconds(span).withColumn("value", F.col("value") / 60)
+
+    def _from_changes(self, changes: DataFrame, value: Column) -> DataFrame:
+        # Adaptive execution would size the partitions by the steps, not by the grid they grow into.
+        partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_series = changes.repartition(partitions, *(self.together or self.keys))
+        opened = F.min("minute_of_day").over(_so_far(self.keys)) == _OPENING
+        steps = _until_next(by_series, self.keys, value=value, _opened=opened)
+        return steps.where("_opened").drop("_opened")
 
 
-def travel_steps(totals: DataFrame, wanted: DataFrame, span: int = TRAVEL_SPAN) -> DataFrame:
-    """:func:`fastest_steps` in minutes."""
-    return fastest_steps(totals, wanted, span).withColumn("value", F.col("value") / 60)
+def on_minute_grid(steps: DataFrame) -> DataFrame:
+    """One row for each ``minute_of_day`` that a step covers."""
+    minutes = F.explode(F.sequence("first_minute", "last_minute"))
+    return steps.withColumn("minute_of_day", minutes).drop("first_minute", "last_minute")
 
 
 def side_by_side(steps: DataFrame, keys: Sequence[str], **lines: Column) -> DataFrame:
@@ -104,11 +122,10 @@ def side_by_side(steps: DataFrame, keys: Sequence[str], **lines: Column) -> Data
     Each line is ``name=condition``, where the condition picks the steps of one series.
     """
     latest = {
-        name: F.last(F.when(belongs, F.struct("value")), ignorenulls=True).over(_so_far(keys))
+        name: F.last(F.when(belongs, F.col("value")), ignorenulls=True).over(_so_far(keys))
         for name, belongs in lines.items()
     }
-    changes = _by_series(steps.withColumnRenamed("first_minute", "minute_of_day"), keys)
-    return _until_next(changes, keys, **{name: step["value"] for name, step in latest.items()})
+    return _until_next(steps.withColumnRenamed("first_minute", "minute_of_day"), keys, **latest)
 
 
 def _changes(*changes: tuple[Column | int, Column | int]) -> Column:
@@ -127,20 +144,6 @@ def _so_far(keys: Sequence[str]) -> WindowSpec:
     return _in_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _by_series(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle into a fixed number of partitions.
-
-    Adaptive execution would size them by the few steps, not by the grid that these grow into.
-    """
-    partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return changes.repartition(partitions, *keys)
-
-
-def _wanted_only(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    opened = F.first("minute_of_day").over(_so_far(keys)) == _OPENING
-    return _by_series(changes, keys).withColumn("_opened", opened).where("_opened")
-
-
 def _until_next(changes: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
     """Let each change hold until the next. Of those in the same minute, only the last remains."""
     following = F.lead("minute_of_day", 1, LAST_MINUTE + 1).over(_in_order(keys))

@@ -82,11 +82,15 @@ def advance_cursors(cursors: DataFrame, fetched: DataFrame) -> DataFrame:
     return latest_cursors(cursors.unionByName(read).dropna())
 
 
-def past_cursors(log: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The log rows above their date's cursor. A date without a cursor starts from 0."""
+def past_cursors(log: DataFrame, cursors: DataFrame, start: int | None = 0) -> DataFrame:
+    """The log rows above their date's cursor.
+
+    A date without a cursor has ``start`` as its cursor; if that is None, all its rows are new.
+    """
     one_row_per_date = F.broadcast(latest_cursors(cursors))
+    cursor = F.coalesce("last_index", F.lit(start))
     return (
         log.join(one_row_per_date, "transit_date", "left")
-        .where(F.col("source_index") > F.coalesce("last_index", F.lit(0)))
+        .where(cursor.isNull() | (F.col("source_index") > cursor))
         .select(*log.columns)
     )

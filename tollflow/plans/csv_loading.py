@@ -29,6 +29,6 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     """Parse ``lines`` once; append their transits, each file's minutes and the rejected lines."""
     with cached(csv_files.parse_lines(lines)) as parsed:
         transits = csv_files.accepted(parsed)
-        warehouse.table(TRANSITS).append(transits, load_id)
+        warehouse.table(TRANSITS).append(transits, load_id, rebalance=False)
         warehouse.table(ROUTE_MINUTES).append(roll_up(transits, "file_name"), load_id)
         warehouse.table(REJECTED_LINES).append(csv_files.rejected(parsed), load_id)

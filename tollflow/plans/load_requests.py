@@ -54,4 +54,4 @@ def run_load_requests(
     if printed := days_of(covered.where(F.col("only_print")), "load_date"):
         export_days(log, export_folder, printed, station)
     reload_days(log, warehouse, days_of(covered.where(~F.col("only_print")), "load_date"), station)
-    warehouse.table(REFUSED_CALLS).append(refused_calls(calls))
+    warehouse.table(REFUSED_CALLS).append(refused_calls(calls), rebalance=False)

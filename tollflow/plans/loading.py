@@ -85,4 +85,4 @@ def _replace_raw(
     """Return the rows as written, so that both tables agree even if the log grows meanwhile."""
     rows = raw_rows(_transits(log, days, station))
     table = warehouse.table(TRANSITS)
-    return table.read(loads=[table.replace(rows, days)])
+    return table.read(loads=[table.replace(rows, days, rebalance=False)])

@@ -61,7 +61,7 @@ def merge_late_transits(
             keyed = present(*MINUTE_KEY)
             rewriter.table.append(merge_minutes(both.where(keyed)), load_id)
             warehouse.table(QUARANTINED_MINUTES).append(both.where(~keyed), load_id)
-            cursors.append(latest_cursors(late), load_id)
+            cursors.append(latest_cursors(late), load_id, rebalance=False)
 
 
 def repair_travel(warehouse: Warehouse) -> DataFrame:
@@ -85,7 +85,7 @@ def repair_travel(warehouse: Warehouse) -> DataFrame:
     if days := days_of(audit.where(F.col("changed_rows") > 0)):
         with rewriter.rewrite("repaired", days) as (stored, load_id):
             fixed = stored.withColumn("travel_seconds", travel_seconds_from_text())
-            rewriter.table.append(fixed, load_id)
+            rewriter.table.append(fixed, load_id, rebalance=False)
     build_minutes(rewriter.table.read(), warehouse)
     return audit
 

@@ -89,7 +89,6 @@ def serve_requests(
 
 
 def _store(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, anchor: date) -> DataFrame:
-    """Replace the anchor's rows. They are spread by series already, so they are not reshuffled."""
     table = warehouse.table(spec)
-    table.replace(rows, [anchor], rebalance=False)
+    table.replace(rows, [anchor])
     return table.read([anchor])

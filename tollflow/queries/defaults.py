@@ -3,6 +3,7 @@
 from datetime import date
 
 from tollflow.sources.dataset import Dataset
+from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
 
 TODAY = date(2018, 5, 23)
@@ -11,10 +12,13 @@ BACKFILL_START = date(2018, 5, 15)
 # The earliest day that a viewer can pick.
 FIRST_ANCHOR = date(2018, 5, 15)
 
+# The input table that holds what earlier loads left in each warehouse table.
+STORED_AS = {TRANSITS.name: "stored_transits", ROUTE_MINUTES.name: "stored_minutes"}
 
-def stocked_warehouse(data: Dataset) -> Warehouse:
-    """A scratch warehouse whose raw and minute tables are copies of the stored ones."""
+
+def stocked_warehouse(data: Dataset, *specs: TableSpec) -> Warehouse:
+    """A scratch warehouse with copies of the stored raw and minute tables, or only of ``specs``."""
     warehouse = Warehouse.scratch(data.spark)
-    warehouse.table(TRANSITS).append(data.read("stored_transits"))
-    warehouse.table(ROUTE_MINUTES).append(data.read("stored_minutes"))
+    for spec in specs or (TRANSITS, ROUTE_MINUTES):
+        warehouse.table(spec).append(data.read(STORED_AS[spec.name]), rebalance=False)
     return warehouse

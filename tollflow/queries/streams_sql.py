@@ -13,6 +13,7 @@ from tollflow.queries.common_sql import (
 )
 from tollflow.queries.loads_sql import CSV_LINES, CSV_MINUTES, CSV_TRANSITS
 from tollflow.queries.reports_sql import front_pages
+from tollflow.queries.tables_sql import MINUTE_ROLLUP
 
 ONLINE_LOAD = f"""
 SELECT * FROM {rolled_up(HOME_TRANSITS)} m
@@ -59,6 +60,8 @@ published AS (
 SELECT * FROM {rolled_up("published", f"published_fetch, {MINUTE_KEY}")}
 """
 
+STREAM_MINUTE_ROLLUP = MINUTE_ROLLUP
+
 STREAM_CSV_FOLDER = f"""
 SELECT file_name, raw_rows, rejected_lines, coalesce(travel, 0)::BIGINT AS travel_total,
        coalesce(minutes, 0) AS minute_rows, coalesce(counted, 0)::BIGINT AS vehicles

@@ -10,27 +10,27 @@ from tollflow.functions.transits import total
 from tollflow.operators import day_scans
 from tollflow.operators.joins import union_all
 from tollflow.plans import loading, maintenance
-from tollflow.queries.defaults import YESTERDAY, stocked_warehouse
+from tollflow.queries.defaults import STORED_AS, YESTERDAY, stocked_warehouse
 from tollflow.sources.dataset import Dataset
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
 
-# For each of the two tables: its label, its definition, its stored rows and its travel column.
+# For each of the two tables: its label, its definition and its travel column.
 _CORE_TABLES = [
-    ("raw", TRANSITS, "stored_transits", "travel_seconds"),
-    ("minutes", ROUTE_MINUTES, "stored_minutes", "min_travel_seconds"),
+    ("raw", TRANSITS, "travel_seconds"),
+    ("minutes", ROUTE_MINUTES, "min_travel_seconds"),
 ]
 
 
 def create_and_append_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create both tables afresh, fill them in two appends each, and total them per date."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    for _, spec, source, travel in _CORE_TABLES:
-        rows, timed = data.read(source), (F.col(travel) > 0).eqNullSafe(True)
+    for _, spec, travel in _CORE_TABLES:
+        rows, timed = data.read(STORED_AS[spec.name]), (F.col(travel) > 0).eqNullSafe(True)
         warehouse.drop(spec)
         table = warehouse.table(spec)
-        table.append(rows.where(timed))
+        table.append(rows.where(timed), rebalance=False)
         table.create()
-        table.append(rows.where(~timed))
+        table.append(rows.where(~timed), rebalance=False)
     return _totals_per_date(warehouse)
 
 
@@ -60,16 +60,15 @@ def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the minute table to one row per route and minute, and return it."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.table(ROUTE_MINUTES).append(Dataset(spark, data_dir).read("stored_minutes"))
+    warehouse = stocked_warehouse(Dataset(spark, data_dir), ROUTE_MINUTES)
     maintenance.compact_minutes(warehouse)
     return _minutes(warehouse)
 
 
 def merge_late_transits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the transits past the saved cursors into the minute table, and return it."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.table(ROUTE_MINUTES).append(data.read("stored_minutes"))
+    data = Dataset(spark, data_dir)
+    warehouse = stocked_warehouse(data, ROUTE_MINUTES)
     warehouse.table(maintenance.MERGE_CURSORS).append(data.read("load_cursors"))
     maintenance.merge_late_transits(data.read("transit_log"), warehouse)
     return _minutes(warehouse)
@@ -77,9 +76,7 @@ def merge_late_transits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_stored_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the raw table's travel times, and say per station and date what changed."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.table(TRANSITS).append(Dataset(spark, data_dir).read("stored_transits"))
-    return maintenance.repair_travel(warehouse)
+    return maintenance.repair_travel(stocked_warehouse(Dataset(spark, data_dir), TRANSITS))
 
 
 def _minutes(warehouse: Warehouse) -> DataFrame:
@@ -92,5 +89,5 @@ def _totals_per_date(warehouse: Warehouse) -> DataFrame:
         .read()
         .groupBy(F.lit(label).alias("table_name"), "transit_date")
         .agg(F.count("*").alias("row_count"), total(travel).alias("travel_total"))
-        for label, spec, _, travel in _CORE_TABLES
+        for label, spec, travel in _CORE_TABLES
     )

@@ -10,16 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams plan the same small jobs every minute: reuse their generated code, and plan them fast.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def session_builder(app_name: str = "tollflow") -> SparkSession.Builder:
-    """A builder with the recommended settings. No result depends on them."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    """A session builder with the :data:`RECOMMENDED_SETTINGS`."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -5,6 +5,9 @@ of parts. Files are read as lines and checked against the format before Spark's
 them, because that parser silently repairs stray quotes and drops surplus fields.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -17,12 +20,19 @@ from tollflow.operators.transits import with_clock_text
 # An exported part holds at most this many records, about 20 MB.
 RECORDS_PER_PART = 250_000
 
-# Some files carry a 16th field. It is ignored: the travel time is always derived anew.
-_TEXT_FIELDS = ", ".join(f"{name} STRING" for name in [*schemas.TRANSIT.names, "ignored"])
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(schemas.TRANSIT)}}}+\z"
+_INTEGER = r"(?:-?[0-9]++(?:\.0)?+)?+"
+_INTEGER_FIELD = f'(?:"{_INTEGER}"|{_INTEGER})'
+_INTEGER_COLUMNS = [field.name for field in schemas.TRANSIT if field.dataType == schemas.BIGINT]
+# Some files carry a 16th field. It is ignored: the travel time is always derived anew.
+_COLUMNS = [*schemas.TRANSIT.names, "ignored"]
+_AS_TEXT = ", ".join(f"{name}_text STRING" for name in _COLUMNS)
+# A line may end after any field.
+_WELL_FORMED = r"\A{}\z".format(
+    r"(?:,|\z)".join(_INTEGER_FIELD if name in _INTEGER_COLUMNS else _FIELD for name in _COLUMNS)
+)
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_INTEGER = r"\A-?[0-9]+(?:\.0)?\z"
+_OVERLONG = rf"\A(?:{_FIELD},){{{len(_COLUMNS)}}}"
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _DIALECT = {
     "escape": '"',
@@ -45,10 +55,10 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str, *outer: str) -> None:
     """Lay ``line_text`` out as one file per ``file_name``, under a subfolder per ``outer`` value.
 
-    A large file is split into parts. No load depends on the order of lines across them.
+    Each task writes its own lines of a file as one part. No load depends on their order.
     """
     files = [*outer, "file_name"]
-    ordered = lines.hint("rebalance", *files).sortWithinPartitions(*files, "line_no")
+    ordered = lines.sortWithinPartitions(*files, "line_no")
     ordered.select(*files, "line_text").write.partitionBy(*files).text(folder)
 
 
@@ -59,25 +69,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     # As a generator the split runs once per line; a projection would be copied into each filter.
-    split = F.inline_outer(F.array(F.from_csv("_checked", _TEXT_FIELDS, _DIALECT)))
-    fields = (
+    split = F.inline_outer(F.array(F.from_csv("_checked", _AS_TEXT, _DIALECT)))
+    overflows = [present(f"{name}_text") & ~present(name) for name in _INTEGER_COLUMNS]
+    reason = (
+        F.when(present("_checked"), F.when(reduce(or_, overflows), "bad_integer"))
+        .when(~line.rlike(_WELL_QUOTED), "bad_quotes")
+        .when(line.rlike(_OVERLONG), "too_many_fields")
+        .otherwise("bad_integer")
+    )
+    return (
         lines.where(line != "")
         .withColumn("_checked", F.when(line.rlike(_WELL_FORMED), line))
         .select("*", split)
+        .withColumns({field.name: _typed(field) for field in schemas.TRANSIT})
+        .withColumn("travel_seconds", travel_seconds_from_text())
+        .select(*lines.columns, reason.alias("reason"), *schemas.RAW.names)
     )
-    spoilt = [
-        F.when((F.col(field.name) != "") & _typed(field).isNull(), f"bad_{field.name}")
-        for field in schemas.TRANSIT
-        if field.dataType == schemas.BIGINT
-    ]
-    reason = (
-        F.when(present("_checked"), F.coalesce(*spoilt))
-        .when(line.rlike(_WELL_QUOTED), "too_many_fields")
-        .otherwise("bad_quotes")
-    )
-    typed = [_typed(field).alias(field.name) for field in schemas.TRANSIT]
-    parsed = fields.select(*lines.columns, reason.alias("reason"), *typed)
-    return parsed.withColumn("travel_seconds", travel_seconds_from_text())
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -118,12 +125,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
+    text = F.col(f"{field.name}_text")
     if field.dataType == schemas.BIGINT:
-        return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("long"))
-    if field.dataType == schemas.DATE:
-        return parse_date(text)
-    return F.when(text != "", text)
+        return F.substring_index(text, ".", 1).try_cast("long")
+    return parse_date(text) if field.dataType == schemas.DATE else text
 
 
 def _unescaped(text: Column) -> Column:

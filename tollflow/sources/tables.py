@@ -26,6 +26,8 @@ LOAD_ID = "load_id"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 500
+# Up to this many days, it is cheaper that each task writes a file per day than to shuffle by day.
+_FEW_DAYS = 3
 
 
 def new_load_id(kind: str) -> str:
@@ -118,7 +120,8 @@ class Table:
         """Add ``rows`` as one load, merging nothing, and return its id.
 
         Rebalancing gives each day evenly sized files: one for a quiet day, and many, written in
-        parallel, for a busy one. Turn it off for rows of few days that are spread well already.
+        parallel, for a busy one. It costs a shuffle, so turn it off where each partition of
+        ``rows`` holds few days anyway, as those of a log in order of arrival do.
         """
         load_id = _checked(load_id or new_load_id("append"))
         absent = {
@@ -148,6 +151,7 @@ class Table:
         """
         if days is not None:
             rows = rows.where(on_days(days, self.spec.day_column))
+            rebalance = rebalance and len(days) > _FEW_DAYS
         load_id = self.append(rows, load_id or new_load_id("replace"), rebalance)
         self.keep_only(load_id, days)
         return load_id
@@ -167,7 +171,7 @@ class Table:
             due = touched - self.days(load_id)
             if due:
                 both = new.where(on_days(due, column)).unionByName(self.read(due))
-                self.append(merge(both), load_id)
+                self.append(merge(both), load_id, rebalance=len(due) > _FEW_DAYS)
         self.keep_only(load_id, touched)
         return touched
 

@@ -46,7 +46,7 @@ class CarriedRows:
 
     def save(self, rows: DataFrame, batch: Batch) -> None:
         """Leave ``rows`` for the next batch. The previous ones stay, in case this one is replayed."""
-        self.table.append(rows, batch.load_id)
+        self.table.append(rows, batch.load_id, rebalance=False)
         self.table.register(batch.load_id)
         needed = {batch.load_id, batch.previous.load_id}
         self.table.drop_partitions(

@@ -1,16 +1,13 @@
 """Streams that append what arrives: log rows, CSV files, and log rows without their repeats."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollflow import schemas
 from tollflow.functions.days import days_of
-from tollflow.functions.transits import HOME_STATION
-from tollflow.operators.joins import lookup_join
+from tollflow.functions.transits import HOME_STATION, present
+from tollflow.operators.joins import fits_broadcast
 from tollflow.operators.transits import dated_transits, raw_rows
 from tollflow.plans.csv_loading import load_lines
 from tollflow.schemas import BIGINT, DATE, MESSAGE_COLUMNS, schema_of
@@ -40,7 +37,7 @@ def start_raw_ingest(
     table = warehouse.table(TRANSITS)
 
     def append(fetched: DataFrame, batch: Batch) -> None:
-        table.append(fetched, batch.load_id)
+        table.append(fetched, batch.load_id, rebalance=False)
 
     return start_stream(raw_rows(dated_transits(log, station)), append, checkpoint, interval)
 
@@ -77,24 +74,31 @@ def start_resent_filter(
 
     def sift(fetched: DataFrame, batch: Batch) -> None:
         passed.delete_load(batch.load_id)
-        messages = fetched.groupBy(*MESSAGE_COLUMNS).agg(
-            F.min("source_index").alias("source_index"), F.count("*").alias("copies")
-        )
-        with cached(messages), cached(_mark_new(messages, passed.read(days_of(messages)))) as marked:
-            surplus = F.sum(F.col("copies") - F.col("is_new").cast("long")).alias("dropped_rows")
-            dropped.append(marked.groupBy("station", "transit_date").agg(surplus), batch.load_id)
-            passed.append(marked.where("is_new"), batch.load_id)
+        with cached(fetched):
+            earlier = _possible_copies(passed.read(days_of(fetched)), fetched)
+            messages = (
+                fetched.unionByName(earlier.drop("source_index"), allowMissingColumns=True)
+                .groupBy(*MESSAGE_COLUMNS)
+                .agg(
+                    F.min("source_index").alias("source_index"),
+                    F.count("source_index").alias("arrived"),
+                    F.every(present("source_index")).alias("is_new"),
+                )
+            )
+            surplus = F.sum(F.col("arrived") - F.col("is_new").cast("long")).alias("dropped_rows")
+            with cached(messages):
+                tally = messages.groupBy("station", "transit_date").agg(surplus)
+                dropped.append(tally, batch.load_id, rebalance=False)
+                passed.append(messages.where("is_new"), batch.load_id)
 
     return start_stream(log, sift, checkpoint, interval)
 
 
-def _mark_new(messages: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add ``is_new``. Hashes thin out ``earlier`` before it is shuffled; the columns decide."""
+def _possible_copies(earlier: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Thin ``earlier`` out by the hashes of a small batch, so that few of its rows are shuffled."""
     digest = F.xxhash64(*MESSAGE_COLUMNS).alias("digest")
-    suspects = lookup_join(
-        earlier.select(*MESSAGE_COLUMNS, digest), messages.select(digest), ["digest"], "left_semi"
-    )
-    same = reduce(and_, (messages[name].eqNullSafe(suspects[name]) for name in MESSAGE_COLUMNS))
-    return messages.join(suspects, same, "left").select(
-        messages["*"], suspects["digest"].isNull().alias("is_new")
-    )
+    digests = fetched.select(digest)
+    if not fits_broadcast(digests):
+        return earlier
+    suspects = earlier.select("*", digest).join(F.broadcast(digests), "digest", "left_semi")
+    return suspects.drop("digest")

@@ -49,11 +49,11 @@ def start_online_load(
 
     def load(fetched: DataFrame, batch: Batch) -> None:
         saved = cursors.before(batch)
-        with cached(past_cursors(fetched, saved)) as new:
+        with cached(past_cursors(fetched, saved, start=None)) as new:
             if first_met := days_of(new) - days_of(saved):
                 raw.delete_days(first_met)
                 minutes.delete_days(first_met)
-            raw.append(raw_rows(new), batch.load_id)
+            raw.append(raw_rows(new), batch.load_id, rebalance=False)
             publisher.publish(new, batch)
             cursors.save(advance_cursors(saved, new), batch)
 
@@ -77,8 +77,9 @@ def start_polling(
     landing: Landing,
     warehouse: Warehouse,
     checkpoint: str,
-    first_day: date,
     interval: str | None = DEFAULT_INTERVAL,
+    *,
+    first_day: date,
     station: int | None = HOME_STATION,
 ) -> StreamingQuery:
     """Land the database's new transits from ``first_day`` on, once every ``interval``.
