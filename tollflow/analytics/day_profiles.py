@@ -26,8 +26,9 @@ def cluster_day_profiles(minutes: DataFrame, kinds: int = 4) -> DataFrame:
         assigned = days.withColumn("cluster_no", F.lit(0))
     else:
         points = days.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=kinds, maxIter=_MOST_ITERATIONS, seed=_SEED, predictionCol="cluster_no")
-        assigned = k_means.fit(points).transform(points)
+        # The block solver fails if there are fewer distinct profiles than kinds.
+        k_means = KMeans(k=kinds, maxIter=_MOST_ITERATIONS, seed=_SEED, solver="row")
+        assigned = k_means.setPredictionCol("cluster_no").fit(points).transform(points)
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)])
     one_row_per_kind = F.broadcast(assigned.groupBy("cluster_no").agg(mean.alias("mean")))
     squares = F.zip_with("profile", "mean", lambda own, centre: (own - centre) ** 2)

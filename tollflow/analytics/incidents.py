@@ -75,7 +75,8 @@ def _plaza_slots(minutes: DataFrame, topology: Topology) -> DataFrame:
     valid = minutes.where(is_valid_minute())
     routes = materialize(topology.routes().join(usual_travel_times(valid), ROUTE, "left"))
     minute, seconds = F.col("minute_of_day"), F.col("min_travel_seconds")
-    delay = F.when(seconds.between(1, LONGEST_TRIP_SECONDS), F.log(seconds / F.col("usual_seconds")))
+    plausible = seconds.between(1, LONGEST_TRIP_SECONDS)
+    delay = F.when(plausible, F.log(seconds / F.col("usual_seconds")))
     return (
         lookup_join(valid, routes, ROUTE)
         .groupBy(*_PLAZA_DAY, (minute - minute % SLOT_MINUTES).alias("slot"))
@@ -112,7 +113,8 @@ def _with_day_kind(slots: DataFrame) -> DataFrame:
 def _with_normals(slots: DataFrame) -> DataFrame:
     """Compare each slot with the same time on the plaza's other days of its kind."""
     peers = Window.partitionBy("station", "working", "slot")
-    normal_delay = F.when(F.count("delay").over(peers) >= _LEAST_DAYS, F.median("delay").over(peers))
+    well_known = F.count("delay").over(peers) >= _LEAST_DAYS
+    normal_delay = F.when(well_known, F.median("delay").over(peers))
     compared = slots.withColumn("working", F.col("day_kind") == "working").withColumns(
         {
             "normal_vehicles": F.median("vehicles").over(peers),

@@ -11,7 +11,7 @@ _STATION_DAY = ["station", "transit_date"]
 
 
 def lane_payment_mix(log: DataFrame) -> DataFrame:
-    """Each lane's daily transits by payment method, with their share of the lane and the station."""
+    """Each lane's daily transits by payment method, with shares of the lane and the station."""
     counts = (
         dated_transits(log, station=None)
         .groupBy(*_STATION_DAY, "lane", "payment")

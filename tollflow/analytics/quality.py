@@ -89,7 +89,8 @@ def message_number_gaps(log: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("message_no")).alias("numbers"))
         .withColumn("greatest", F.element_at("numbers", -1))
     )
-    linked = running_before(pages, counter, "page", integer_blocks("page"), last=(F.max, "greatest"))
+    blocks = integer_blocks("page")
+    linked = running_before(pages, counter, "page", blocks, last=(F.max, "greatest"))
     neighbours = linked.withColumn("previous", F.concat(F.array("last"), "numbers")).select(
         *counter, F.inline(F.arrays_zip("previous", "numbers")).alias("below", "above")
     )
@@ -135,7 +136,7 @@ def late_arrival_profile(log: DataFrame, very_late: int = HOLD_BACK) -> DataFram
 
 
 def unlisted_routes(log: DataFrame, topology: Topology) -> DataFrame:
-    """The routes that pass a plaza without being listed for it, and so are in none of its reports."""
+    """The routes that pass a plaza without being listed for it, which its reports miss."""
     seen = materialize(
         log.where(is_transit() & present("station", *ROUTE))
         .groupBy("station", *ROUTE)

@@ -1,7 +1,5 @@
 """Figures over the whole log from summaries whose size does not grow with it."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -94,7 +92,7 @@ def busiest_routes(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     transits = log.where(is_transit() & present(*ROUTE)).select(*ROUTE, counter)
     counters = materialize(transits.groupBy("counter").count())
     (all_transits,) = counters.agg(total("count")).first()
-    is_busy = F.col("count") >= math.ceil(round(all_transits * min_share, 6))
+    is_busy = F.try_divide("count", F.lit(all_transits)) >= min_share
     return (
         transits.join(F.broadcast(counters.where(is_busy)), "counter", "left_semi")
         .groupBy(*ROUTE)

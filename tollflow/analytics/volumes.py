@@ -22,7 +22,7 @@ def counted_minutes(minutes: DataFrame) -> DataFrame:
 
 
 def hourly_counts(minutes: DataFrame) -> DataFrame:
-    """One row per route and loaded day: its 24 ``hourly`` sums and their total, ``day_vehicles``."""
+    """One row per route and loaded day: its 24 ``hourly`` sums, and its ``day_vehicles``."""
     hour = F.col("hour_of_day")
     sums = [total(F.when(hour == number, F.col("vehicles"))) for number in range(HOURS_PER_DAY)]
     return (
@@ -63,7 +63,8 @@ def week_over_week_change(minutes: DataFrame) -> DataFrame:
     """Each route's hourly traffic against the mean of the loaded days one and two weeks before."""
     by_day = Window.partitionBy(*ROUTE).orderBy("day_no")
     earlier = {
-        f"back_{days}": F.first("hourly").over(by_day.rangeBetween(-days, -days)) for days in (7, 14)
+        f"back_{days}": F.first("hourly").over(by_day.rangeBetween(-days, -days))
+        for days in (7, 14)
     }
     baseline_days = sum(present(name).cast("int") for name in earlier)
     same_hour = sum(F.coalesce(F.get(name, "hour_of_day"), F.lit(0)) for name in earlier)

@@ -132,7 +132,7 @@ _ARGUMENTS = {
     "--jdbc": {"type": Path, "help": "a JSON file with the fields of a TollDatabase"},
     "--station": {"type": int, "default": HOME_STATION, "help": "default: %(default)s"},
     "--until-yesterday": {"action": "store_true", "help": "also load the days after it"},
-    "--today": {"type": date.fromisoformat, "default": date.today(), "help": "default: the clock's"},
+    "--today": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
     "--export": {"metavar": "FOLDER", "help": "write CSV to this new folder and change no table"},
     "--landing": {"required": True, "help": "the shared folder in which fetches of the log land"},
     "--checkpoint": {"required": True, "help": "the shared folder from which the stream resumes"},

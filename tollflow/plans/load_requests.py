@@ -1,4 +1,4 @@
-"""Carrying out a list of loader calls, with the columns of :data:`tollflow.schemas.LOAD_REQUEST`."""
+"""Carrying out loader calls, given as rows of :data:`tollflow.schemas.LOAD_REQUEST`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -12,7 +12,7 @@ NODES = TableSpec("nodes", schemas.NODE, day_column=None)
 
 
 def load_topology(configs: DataFrame, warehouse: Warehouse) -> None:
-    """Add or replace, as a whole, each station in the nested ``configs``. Others stay as they are."""
+    """Add or replace, as a whole, each station in the nested ``configs``, and no other."""
     configured = Topology.from_configs(configs)
     rewriter = Rewriter(warehouse, NODES)
     with rewriter.rewrite("configured") as (stored, load_id):

@@ -45,7 +45,9 @@ CSV_LINES = f"""(
         FROM transit_lines WHERE line_text <> ''
     )
 )"""
-CSV_TRANSITS = f"(SELECT *, {TRAVEL} AS travel_seconds FROM {with_instants(CSV_LINES)} WHERE accepted)"
+CSV_TRANSITS = f"""(
+    SELECT *, {TRAVEL} AS travel_seconds FROM {with_instants(CSV_LINES)} WHERE accepted
+)"""
 CSV_MINUTES = rolled_up(CSV_TRANSITS, f"file_name, {MINUTE_KEY}")
 
 _COVERED_DAYS = f"""(

@@ -41,7 +41,8 @@ estimates AS (
     SELECT * REPLACE (
         step + 1 AS step,
         n + from_only * estimate / sum(estimate) OVER (PARTITION BY station, transit_date, origin)
-          + to_only * estimate / sum(estimate) OVER (PARTITION BY station, transit_date, destination)
+          + to_only * estimate
+            / sum(estimate) OVER (PARTITION BY station, transit_date, destination)
             AS estimate)
     FROM estimates WHERE step < 10
 )

@@ -37,7 +37,7 @@ class Rewriter:
 
     @contextmanager
     def rewrite(self, kind: str, days: Days | None = None) -> Iterator[tuple[DataFrame, str]]:
-        """Yield the rows of ``days`` and a load id; what the block appends under it replaces them."""
+        """Yield the rows of ``days`` and the load id under which to append their replacement."""
         replaced = self.table.partitions(days)
         load_id = new_load_id(kind)
         self._journal.register(load_id)

@@ -124,12 +124,7 @@ class Table:
         ``rows`` holds few days anyway, as those of a log in order of arrival do.
         """
         load_id = _checked(load_id or new_load_id("append"))
-        absent = {
-            name: F.lit(None).cast(self.spec.schema[name].dataType)
-            for name in self.spec.optional
-            if name not in rows.columns
-        }
-        rows = require_schema(rows.withColumns(absent), self.spec.schema)
+        rows = self._conform(rows)
         day = self.spec.partition_columns[:-1]
         if rebalance:
             rows = rows.hint("rebalance", *day)
@@ -166,7 +161,7 @@ class Table:
         must have no other writer, and a failed call must be repeated before the next one.
         """
         column = self.spec.day_column
-        with cached(changes.select(*self.spec.schema.names)) as new:
+        with cached(self._conform(changes)) as new:
             touched = days_of(new, column)
             due = touched - self.days(load_id)
             if due:
@@ -199,6 +194,11 @@ class Table:
             some = ", ".join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {some}")
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        for name in set(self.spec.optional) - set(rows.columns):
+            rows = rows.withColumn(name, F.lit(None).cast(self.spec.schema[name].dataType))
+        return require_schema(rows, self.spec.schema)
+
     def _clause(self, partition: Partition) -> str:
         load = f"{LOAD_ID} = '{_checked(partition.load_id)}'"
         if not self.spec.day_column:

@@ -45,7 +45,7 @@ class CarriedRows:
         return self.table.read(loads=[batch.previous.load_id])
 
     def save(self, rows: DataFrame, batch: Batch) -> None:
-        """Leave ``rows`` for the next batch. The previous ones stay, in case this one is replayed."""
+        """Leave ``rows`` for the next batch. The previous ones stay, for a replay of this one."""
         self.table.append(rows, batch.load_id, rebalance=False)
         self.table.register(batch.load_id)
         needed = {batch.load_id, batch.previous.load_id}

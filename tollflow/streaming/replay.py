@@ -32,7 +32,7 @@ def fetch_by_range(rows: DataFrame, position: Column, fetches: int = DEFAULT_FET
 
 
 def fetch_by_hash(*columns: str, fetches: int = DEFAULT_FETCHES) -> Column:
-    """Deal all rows out over the fetches in no order; those that agree in ``columns`` go together."""
+    """Deal all rows out over the fetches in no order, keeping equal ``columns`` together."""
     return F.pmod(F.hash(*columns), F.lit(fetches))
 
 
