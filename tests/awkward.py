@@ -129,7 +129,8 @@ def _minutes(chance: random.Random) -> list[dict]:
         )
         for _ in range(1500)
     ]
-    return _spoil(chance, rows)
+    loaded_twice = [minute(at, transit_date=date(2018, 5, 10)) for at in range(700, 760)]
+    return _spoil(chance, rows) + loaded_twice * 2
 
 
 def _lines(chance: random.Random) -> list[tuple]:

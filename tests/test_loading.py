@@ -17,10 +17,10 @@ from tests.building import (
     stored,
 )
 from tests.stopping import Stopped, stops_after
-from tollflow import schemas
+from tollflow import folders, schemas
 from tollflow.plans import load_requests, loading
 from tollflow.plans.extraction import EXTRACT_CURSORS, extract_new_transits
-from tollflow.sources import csv_files, folders
+from tollflow.sources import csv_files
 from tollflow.sources.dataset import Dataset
 from tollflow.sources.landing import Landing
 from tollflow.sources.tables import Table

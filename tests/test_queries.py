@@ -1,4 +1,4 @@
-"""Every ready-made query against its SQL, on sample tables and on awkward ones."""
+"""Every ready-made query against its SQL, on sample tables, awkward ones and empty ones."""
 
 import importlib
 import re
@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.comparing import assert_same_rows, run_sql
 from tollflow.queries import estimates
 from tollflow.queries.catalog import QUERIES
@@ -23,9 +23,10 @@ def sql_of(name: str) -> str:
 
 @pytest.fixture(scope="module")
 def folders(data_root, tmp_path_factory):
-    awkward = tmp_path_factory.mktemp("awkward")
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_tables(awkward)
-    return {"sample": data_root / "sf0.01", "awkward": awkward}
+    write_empty_tables(empty)
+    return {"sample": data_root / "sf0.01", "awkward": awkward, "empty": empty}
 
 
 @pytest.fixture(scope="module")
@@ -44,10 +45,10 @@ def runs(request, spark, folders):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_query_agrees_with_its_sql(runs, folders, name, tables):
     rows, plan = runs.pop((name, tables)).result()
-    assert rows.num_rows > 0
+    assert (rows.num_rows == 0) == (tables == "empty")
     assert not UNSCALABLE.search(plan)
     if name not in WITHOUT_SQL:
         assert_same_rows(rows, run_sql(sql_of(name), folders[tables]))

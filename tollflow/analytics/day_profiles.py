@@ -22,17 +22,19 @@ def cluster_day_profiles(minutes: DataFrame, kinds: int = 4) -> DataFrame:
     """
     shares = F.transform("hourly", lambda vehicles: vehicles / F.col("day_vehicles"))
     days = materialize(hourly_counts(minutes).withColumn("profile", shares).drop("hourly"))
+    route_day = [*ROUTE, "transit_date", "day_vehicles"]
     if days.isEmpty():
-        assigned = days.withColumn("cluster_no", F.lit(0))
-    else:
-        points = days.withColumn("features", array_to_vector("profile"))
-        # The block solver fails if there are fewer distinct profiles than kinds.
-        k_means = KMeans(k=kinds, maxIter=_MOST_ITERATIONS, seed=_SEED, solver="row")
-        assigned = k_means.setPredictionCol("cluster_no").fit(points).transform(points)
+        return days.select(*route_day, F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+
+    points = days.withColumn("features", array_to_vector("profile"))
+    # The block solver fails if there are fewer distinct profiles than kinds.
+    k_means = KMeans(k=kinds, maxIter=_MOST_ITERATIONS, seed=_SEED, solver="row")
+    assigned = k_means.setPredictionCol("cluster_no").fit(points).transform(points)
+
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)])
     one_row_per_kind = F.broadcast(assigned.groupBy("cluster_no").agg(mean.alias("mean")))
     squares = F.zip_with("profile", "mean", lambda own, centre: (own - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     return assigned.join(one_row_per_kind, "cluster_no").select(
-        *ROUTE, "transit_date", "day_vehicles", "cluster_no", distance.alias("distance")
+        *route_day, "cluster_no", distance.alias("distance")
     )

@@ -4,15 +4,13 @@ Both jobs iterate until nothing changes, in a number of passes that grows with t
 longest chain. Each pass is stored in the shared folder, which cuts the lineage.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollflow.analytics.travel_times import usual_travel_times
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import is_transit, present
-from tollflow.operators.joins import lookup_join
+from tollflow.operators.joins import Lookup, lookup_join
 from tollflow.session import materialize
 
 
@@ -22,40 +20,44 @@ def road_corridors(log: DataFrame) -> DataFrame:
     ends = links.select(F.col("origin").alias("place_id"), "count").unionByName(
         links.select(F.col("destination").alias("place_id"), F.lit(0).alias("count"))
     )
-    places = ends.groupBy("place_id").agg(F.sum("count").alias("transits"))
-    places = _with_components(places.withColumn("component", F.col("place_id")), links)
+    departures = ends.groupBy("place_id").agg(F.sum("count").alias("transits"))
+    alone = departures.withColumn("component", F.col("place_id"))
+    places = _relabel(alone, "component", _components(links.select(*ROUTE)))
     corridors = places.groupBy("component").agg(
         F.min("place_id").alias("corridor_id"),
         F.count("*").alias("corridor_places"),
         F.sum("transits").alias("corridor_transits"),
     )
-    return lookup_join(places, corridors, ["component"]).drop("component", "transits")
+    return lookup_join(places, materialize(corridors), ["component"]).drop("component", "transits")
 
 
-def _with_components(places: DataFrame, links: DataFrame) -> DataFrame:
-    """Give connected places the same ``component``, by randomised contraction.
+def _components(links: DataFrame, seed: int = 0) -> Lookup:
+    """Map each ``node`` of ``links`` ``into`` one node that stands for all it is connected to.
 
-    In each pass every node merges into the one of itself and its neighbours with the least hash.
-    A new hash per pass removes a constant share of the nodes on average, whatever the graph's shape
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    Every node merges into the one of itself and its neighbours with the least hash, and the smaller
+    graph is solved the same way. A new hash each time removes a constant share of the nodes on
+    average, whatever the graph's shape, so the total work is linear (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", ICDE 2020).
     """
-    links = links.select(*ROUTE).where(F.col("origin") != F.col("destination"))
-    for seed in count():
-        if links.isEmpty():
-            return places
-        neighbours = links.select(F.explode(F.array(*ROUTE)).alias("node"), *ROUTE)
-        ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in ROUTE]
-        merges = materialize(
-            neighbours.groupBy("node").agg(F.min(F.least(*ranked))["into"].alias("into"))
-        )
-        places = materialize(_relabel(places, "component", merges))
-        links = _relabel(_relabel(links, "origin", merges), "destination", merges)
-        links = materialize(links.where(F.col("origin") != F.col("destination")).distinct())
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in ROUTE]
+    choices = (
+        links.withColumn("node", F.explode(F.array(*ROUTE)))
+        .groupBy("node")
+        .agg(F.min(F.least(*ranked))["into"].alias("into"))
+    )
+    merges = Lookup(materialize(choices))
+    merged = _relabel(_relabel(links, "origin", merges), "destination", merges)
+    remaining = materialize(merged.where(F.col("origin") != F.col("destination")).distinct())
+    if remaining.isEmpty():
+        return merges
+    return Lookup(materialize(_relabel(merges.rows, "into", _components(remaining, seed + 1))))
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, merges.withColumnRenamed("node", column), [column], "left")
-    return joined.withColumn(column, F.coalesce("into", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
+    """Replace each node in ``column`` by the one it merges into, if there is one."""
+    keyed = rows.select(F.col(column).alias("node"), F.struct(*rows.columns).alias("row"))
+    relabelled = F.col("row").withField(column, F.coalesce("into", "node"))
+    return merges.join(keyed, ["node"], "left").select(relabelled.alias("row")).select("row.*")
 
 
 def fastest_journey_times(minutes: DataFrame) -> DataFrame:

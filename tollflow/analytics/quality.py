@@ -1,23 +1,16 @@
-"""Audits of the log and the tables: what is lost, doubled, late or timed wrongly, and where."""
+"""Audits of the log: what is lost, doubled, unlisted or timed wrongly, and where."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollflow.functions.clock import hour_of_day, wall_seconds, whole
+from tollflow.functions.clock import hour_of_day
 from tollflow.functions.scopes import ROUTE
-from tollflow.functions.transits import (
-    LONGEST_TRIP_SECONDS,
-    is_transit,
-    present,
-    total,
-    travel_seconds,
-)
+from tollflow.functions.transits import LONGEST_TRIP_SECONDS, is_transit, present, travel_seconds
 from tollflow.operators.joins import lookup_join
 from tollflow.operators.quantiles import histogram_quantiles, with_median
-from tollflow.operators.rollup import HOLD_BACK, is_valid_minute
 from tollflow.operators.running import integer_blocks, running_before
 from tollflow.operators.topology import Topology
-from tollflow.operators.transits import timed_trips, with_exit_minute
+from tollflow.operators.transits import timed_trips
 from tollflow.schemas import MESSAGE_COLUMNS
 from tollflow.session import materialize
 
@@ -103,38 +96,6 @@ def message_number_gaps(log: DataFrame) -> DataFrame:
     )
 
 
-def with_lateness(log: DataFrame) -> DataFrame:
-    """For each row with a station and an exit time, the ``late_minutes`` with which it arrived.
-
-    That is how far its minute lies behind the newest that its station had sent by then.
-    """
-    arrivals = log.where(present("station", "transit_date", "transit_secs")).select(
-        "station",
-        "transit_date",
-        "source_index",
-        whole(wall_seconds("transit_date", "transit_secs"), 60).alias("minute"),
-    )
-    blocks = integer_blocks("source_index")
-    seen = running_before(arrivals, ["station"], "source_index", blocks, newest=(F.max, "minute"))
-    behind = F.greatest("newest", "minute") - F.col("minute")
-    return seen.select("station", "transit_date", behind.alias("late_minutes"))
-
-
-def late_arrival_profile(log: DataFrame, very_late: int = HOLD_BACK) -> DataFrame:
-    """How many rows of each station and date came late, very late, and how late at worst."""
-    late = F.col("late_minutes")
-    return (
-        with_lateness(log)
-        .groupBy("station", "transit_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(late > 0).alias("late_rows"),
-            F.count_if(late >= very_late).alias("very_late_rows"),
-            F.max(late).alias("max_late_minutes"),
-        )
-    )
-
-
 def unlisted_routes(log: DataFrame, topology: Topology) -> DataFrame:
     """The routes that pass a plaza without being listed for it, which its reports miss."""
     seen = materialize(
@@ -184,28 +145,3 @@ def entry_clock_offsets(log: DataFrame) -> DataFrame:
     )
     offsets = histogram_quantiles(residuals, entry, "residual", offset_seconds=50)
     return offsets.withColumnRenamed("count", "trips")
-
-
-def reconcile_tables(raw: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Each route and day's vehicles in both tables, to find loads that reached only one of them."""
-    key = ["transit_date", *ROUTE]
-    counted = present("message_no").cast("long")
-    raw_side = with_exit_minute(raw).where(is_valid_minute()).select(*key, counted.alias("in_raw"))
-    minute_side = minutes.where(is_valid_minute()).select(
-        *key, F.coalesce("vehicles", F.lit(0)).alias("in_minutes")
-    )
-    status = (
-        F.when(F.count("in_minutes") == 0, "raw_only")
-        .when(F.count("in_raw") == 0, "minutes_only")
-        .when(F.sum("in_raw") == F.sum("in_minutes"), "equal")
-        .otherwise("differs")
-    )
-    return (
-        raw_side.unionByName(minute_side, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            total("in_raw").alias("raw_vehicles"),
-            total("in_minutes").alias("minute_vehicles"),
-            status.alias("status"),
-        )
-    )

@@ -1,4 +1,6 @@
-"""Listing and publishing folders on whichever file system a path names."""
+"""Making, listing and publishing folders on whichever file system a path names."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,14 @@ def make(spark: SparkSession, folder: str) -> None:
     _file_system(spark, folder).mkdirs(_path(spark, folder))
 
 
+def make_temporary(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name in ``parent``. That folder alone is removed at exit."""
+    folder = f"{parent}/tollflow-{uuid.uuid4().hex}"
+    make(spark, folder)
+    _file_system(spark, folder).deleteOnExit(_path(spark, folder))
+    return folder
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names inside ``folder``, in order."""
     entries = _file_system(spark, folder).listStatus(_path(spark, folder))

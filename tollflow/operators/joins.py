@@ -2,10 +2,12 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 2_000_000
@@ -28,31 +30,50 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, made of text and fixed-width columns, against the broadcast limit.
+    """Measure ``rows`` against the broadcast limit.
 
     Spark's own estimate is a guess once a side has been joined or aggregated, and adaptive
     execution corrects it only after the other side has been shuffled.
     """
-    row_bytes = F.lit(_BYTES_PER_COLUMN * len(rows.columns))
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    (size,) = rows.agg(F.sum(row_bytes)).first()
+    row_bytes = sum(_size_of(F.col(field.name), field.dataType) for field in rows.schema)
+    (size,) = rows.agg(F.sum(F.lit(row_bytes))).first()
     return (size or 0) <= broadcast_limit(rows.sparkSession)
 
 
+def _size_of(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum(_size_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return _BYTES_PER_COLUMN + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+    return _BYTES_PER_COLUMN
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """The side of a join that has few ``rows`` for each key, to be joined to many facts.
+
+    It is measured once, on first use, so it should be cheap to compute or already stored. It is
+    broadcast if it is small, and joined by :func:`salted_join` otherwise.
+    """
+
+    rows: DataFrame
+
+    @cached_property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.rows)
+
+    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join with ``facts`` on the left: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(facts, self.rows, on, how)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``facts`` to a ``lookup`` that has few rows for each key.
-
-    The lookup is measured first, so it should be cheap to compute or already stored. It is
-    broadcast if it is small, and joined by :func:`salted_join` otherwise. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
-    """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    """Join ``facts`` to a :class:`Lookup` that is used only once."""
+    return Lookup(lookup).join(facts, on, how)
 
 
 def salted_join(

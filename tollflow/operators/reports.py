@@ -58,13 +58,28 @@ def charts(
     )
 
 
-def plaza_report(
-    minutes: DataFrame, topology: Topology, anchor: date, days: Collection[date] | None = None
-) -> DataFrame:
+class FrontPages:
     """Every plaza's front page: all its traffic, and the travel time on its main route."""
-    traffic = charts(minutes, topology.scopes(Level.PLAZA), [Metric.INTENSITY], anchor, days)
-    travel = charts(minutes, topology.main_route_scopes(), [Metric.TRAVEL], anchor, days)
-    return traffic.unionByName(travel)
+
+    def __init__(self, topology: Topology) -> None:
+        self._shown = {
+            Metric.INTENSITY: topology.scopes(Level.PLAZA),
+            Metric.TRAVEL: topology.main_route_scopes(),
+        }
+
+    def rows(
+        self, minutes: DataFrame, anchor: date, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """Both charts, with all their lines or those of ``days``."""
+        return union_all(
+            charts(minutes, scopes, [metric], anchor, days)
+            for metric, scopes in self._shown.items()
+        )
+
+
+def plaza_report(minutes: DataFrame, topology: Topology, anchor: date) -> DataFrame:
+    """The :class:`FrontPages` for ``anchor``."""
+    return FrontPages(topology).rows(minutes, anchor)
 
 
 def origin_report(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollflow.functions.days import days_of, on_days
 from tollflow.functions.scopes import ROUTE, Level, make_scope, scope_at
 from tollflow.functions.transits import present
-from tollflow.operators.joins import lookup_join, union_all
+from tollflow.operators.joins import Lookup, lookup_join, union_all
 from tollflow.operators.reports import chart_rows, chart_title
 from tollflow.operators.series import Metric, comparison_days, each_week, scope_totals
 from tollflow.operators.steps import Steps
@@ -84,12 +84,12 @@ def requested_series(minutes: DataFrame, topology: Topology, charts: DataFrame)
     lines = each_week(charts).withColumn(
         "transit_date", F.date_sub("anchor_date", F.col("weeks_back") * 7)
     )
-    routes = topology.scopes(*Level).routes
+    routes = topology.scopes(*Level).routes.rows
     series_key = [*SCOPE_KEY, "transit_date"]
 
     def rows_of(metric: Metric) -> DataFrame:
         own = lines.where(F.col("metric") == metric.value).select(*series_key, "anchor_date")
-        totals = scope_totals(minutes, routes.join(own, SCOPE_KEY, "left_semi"))
+        totals = scope_totals(minutes, Lookup(routes.join(own, SCOPE_KEY, "left_semi")))
         steps = metric.of(Steps(totals, own.select(*series_key)))
         return chart_rows(steps.join(own, series_key), metric)
 

@@ -14,7 +14,7 @@ from tollflow.functions.clock import LAST_MINUTE
 from tollflow.functions.days import date_array, days_of, on_days
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present, total
-from tollflow.operators.joins import lookup_join
+from tollflow.operators.joins import Lookup, lookup_join
 from tollflow.operators.steps import FIRST_MINUTE, Steps, on_minute_grid, side_by_side
 from tollflow.operators.topology import SCOPE_KEY, Scopes
 
@@ -82,14 +82,14 @@ def minute_totals(minutes: DataFrame, *keys: str) -> DataFrame:
     return merge_readings(minutes.where(present("transit_date") & on_grid), *keys)
 
 
-def scope_totals(minutes: DataFrame, routes: DataFrame) -> DataFrame:
+def scope_totals(minutes: DataFrame, routes: Lookup) -> DataFrame:
     """:func:`minute_totals` for each station and scope, given the ``routes`` of :class:`Scopes`.
 
     Rows are matched on every column that both sides have. So minute rows with a ``station`` count
     for that station alone, and those without count for every station that lists their route.
     """
-    shared = [name for name in routes.columns if name in minutes.columns]
-    return minute_totals(lookup_join(minutes, routes, shared), *SCOPE_KEY)
+    shared = [name for name in routes.rows.columns if name in minutes.columns]
+    return minute_totals(routes.join(minutes, shared), *SCOPE_KEY)
 
 
 def scope_steps(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollflow import schemas
 from tollflow.functions.scopes import ROUTE, Level, each_scope, scope_at
 from tollflow.functions.transits import present
-from tollflow.operators.joins import union_all
+from tollflow.operators.joins import Lookup, union_all
 
 PLAZA_ROLE = "plaza"
 SCOPE_KEY = ["station", "scope"]
@@ -23,16 +23,16 @@ class Scopes:
     """
 
     listed: DataFrame
-    routes: DataFrame
+    routes: Lookup
 
     def narrowed(self, **ends: int | None) -> "Scopes":
         """Only the scopes with the given ``origin`` or ``destination``; None admits any."""
-        listed, routes = self.listed, self.routes
+        listed, routes = self.listed, self.routes.rows
         for end, place in ends.items():
             if place is not None:
                 matches = F.col("scope")[end] == place
                 listed, routes = listed.where(matches), routes.where(matches)
-        return Scopes(listed, routes)
+        return Scopes(listed, Lookup(routes))
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,7 @@ class Topology:
 
     def places(self, role: str) -> DataFrame:
         """Each station's distinct origins or destinations, in a column named after ``role``."""
-        listed = self.points.where((F.col("node_role") == role) & present("node_id"))
-        return listed.select("station", F.col("node_id").alias(role)).distinct()
+        return self._listed(role).distinct()
 
     def routes(self) -> DataFrame:
         """Each station's routes: from any of its origins to any of its destinations."""
@@ -115,14 +114,19 @@ class Topology:
             for level in levels
         )
         routes = self.routes().select("station", each_scope(*levels), *ROUTE)
-        return Scopes(listed, routes)
+        return Scopes(listed, Lookup(routes))
 
     def main_route_scopes(self) -> Scopes:
         """The scope of each main route. One that its plaza does not list gets no traffic."""
         main = self.main_routes().withColumn("scope", scope_at(Level.ROUTE))
-        return Scopes(
-            main.select(*SCOPE_KEY), main.join(self.routes(), ["station", *ROUTE], "left_semi")
-        )
+        routes = main
+        for end in ROUTE:
+            routes = routes.join(self._listed(end), ["station", end], "left_semi")
+        return Scopes(main.select(*SCOPE_KEY), Lookup(routes))
+
+    def _listed(self, role: str) -> DataFrame:
+        listed = self.points.where((F.col("node_role") == role) & present("node_id"))
+        return listed.select("station", F.col("node_id").alias(role))
 
     def _members(self, level: Level) -> DataFrame:
         if level is Level.PLAZA:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollflow.analytics import lanes, quality
+from tollflow.analytics import lanes, lateness, load_checks, quality
 from tollflow.sources.dataset import Dataset
 
 
@@ -23,7 +23,12 @@ def message_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late transits reach the log at each station."""
-    return quality.late_arrival_profile(Dataset(spark, data_dir).read("transit_log"))
+    return lateness.late_arrival_profile(Dataset(spark, data_dir).read("transit_log"))
+
+
+def wait_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each station would miss their minute, for several lengths of waiting."""
+    return lateness.wait_tradeoff(Dataset(spark, data_dir).read("transit_log"))
 
 
 def unlisted_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +45,13 @@ def entry_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table against the minute table, per route and day."""
     data = Dataset(spark, data_dir)
-    return quality.reconcile_tables(data.read("stored_transits"), data.read("stored_minutes"))
+    return load_checks.reconcile_tables(data.read("stored_transits"), data.read("stored_minutes"))
+
+
+def suspect_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans in which a plaza's minutes were not loaded, or loaded twice."""
+    data = Dataset(spark, data_dir)
+    return load_checks.suspect_loads(data.read("stored_minutes"), data.topology())
 
 
 def lane_outages(spark: SparkSession, data_dir: str) -> DataFrame:

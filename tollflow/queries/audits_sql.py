@@ -63,6 +63,13 @@ SELECT station, transit_date, count(*) AS row_count, count(*) FILTER (late > 0)
 FROM {_LATENESS} GROUP BY ALL
 """
 
+WAIT_TRADEOFF = f"""
+SELECT station, wait_minutes, count(*) FILTER (late >= wait_minutes) AS missed_rows,
+       count(*) AS row_count, missed_rows / row_count AS missed_share
+FROM {_LATENESS}, (SELECT unnest([1, 2, 5, 10, 30, 60, 240, 1440]) AS wait_minutes)
+GROUP BY station, wait_minutes
+"""
+
 UNLISTED_ROUTES = f"""
 SELECT * FROM (
     SELECT station, origin, destination, count(*) AS transits,
@@ -106,6 +113,47 @@ FULL JOIN (
 ) m USING (transit_date, origin, destination)
 """
 
+SUSPECT_LOADS = f"""
+WITH kinds AS (
+    SELECT *, transit_date + to_hours(minute_of_day // 60) AS hour_start, count(*) AS copies
+    FROM stored_minutes WHERE {VALID_MINUTE} GROUP BY ALL
+),
+expected AS (
+    SELECT transit_date + to_hours(unnest(range(24 * if(gap <= 31, gap, 1)))) AS hour_start
+    FROM (
+        SELECT transit_date, lead(transit_date) OVER (ORDER BY transit_date) - transit_date AS gap
+        FROM (SELECT DISTINCT transit_date FROM kinds)
+    )
+),
+hours AS (
+    SELECT station, hour_start, count(copies) AS n, count(*) FILTER (copies > 1) AS copied
+    FROM (SELECT DISTINCT station, hour_start FROM {ROUTES}, expected)
+    LEFT JOIN (SELECT * FROM kinds JOIN {ROUTES} r USING (origin, destination))
+        USING (station, hour_start)
+    WHERE hour_start <= (SELECT max(hour_start) FROM kinds)
+    GROUP BY ALL
+),
+judged AS (
+    SELECT station, hour_start,
+           CASE WHEN n = 0 AND least(
+                    median(n) FILTER (n > 0 AND isodow(hour_start) < 6) OVER same_time,
+                    median(n) FILTER (n > 0 AND isodow(hour_start) > 5) OVER same_time) >= 10
+                    THEN 'missing'
+                WHEN n >= 10 AND 2 * copied > n THEN 'repeated'
+                WHEN n > 0 AND 2 * copied <= n THEN 'sound' END AS finding
+    FROM hours WINDOW same_time AS (PARTITION BY station, hour(hour_start))
+)
+SELECT station, finding, min(hour_start) AS starts_at, max(hour_start) + to_hours(1) AS ends_at,
+       count(*) AS suspect_hours
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY station ORDER BY hour_start)
+              - row_number() OVER (PARTITION BY station, finding ORDER BY hour_start) AS span
+    FROM judged WHERE finding IS NOT NULL
+)
+WHERE finding <> 'sound'
+GROUP BY station, finding, span
+"""
+
 LANE_OUTAGES = f"""
 WITH taken AS (
     SELECT station, transit_date, lane, exit_second FROM {ALL_TRANSITS}

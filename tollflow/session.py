@@ -2,12 +2,13 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollflow import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these.
@@ -44,16 +45,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path of its own under the shared folder. Nothing exists there yet."""
-    return f"{shared_folder(spark)}/tollflow-{uuid.uuid4().hex}"
+    """A path of its own under the shared folder, at which nothing exists yet.
+
+    It lies in a folder that is made here, and that goes again when the application ends.
+    """
+    return f"{folders.make_temporary(spark, shared_folder(spark))}/data"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, which cuts the lineage and outlives executors.
+
+    Unlike a checkpoint, Parquet is compressed and tells the planner the real size. A checkpoint
+    keeps the earlier estimate, which repeated joins inflate until planning itself stalls.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

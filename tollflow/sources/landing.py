@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tollflow.sources import folders
+from tollflow import folders
 
 FETCH = "fetch"
 

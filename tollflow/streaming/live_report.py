@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tollflow import schemas
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present
-from tollflow.operators.reports import plaza_report
+from tollflow.operators.reports import FrontPages
 from tollflow.operators.series import comparison_days, merge_readings
 from tollflow.operators.topology import Topology
 from tollflow.sources.tables import TableSpec
@@ -33,6 +33,7 @@ def start_live_report(
     three dates that got rows, which is normally just the running day.
     """
     seen, report = warehouse.table(SEEN_MINUTES), warehouse.table(LIVE_REPORT)
+    pages = FrontPages(topology)
 
     def refresh(fetched: DataFrame, batch: Batch) -> None:
         touched = seen.upsert(fetched, lambda rows: merge_readings(rows, *ROUTE), batch.load_id)
@@ -41,8 +42,7 @@ def start_live_report(
         anchor = max(seen.days())
         edition = f"anchor-{anchor.isoformat()}"
         if stale := comparison_days([anchor]) - (report.days(edition) - touched):
-            rows = plaza_report(seen.read(), topology, anchor, stale)
-            report.append(rows, edition, rebalance=False)
+            report.append(pages.rows(seen.read(), anchor, stale), edition, rebalance=False)
         report.keep_only(edition)
 
     return start_stream(minutes.where(present("transit_date")), refresh, checkpoint, interval)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tollflow import folders
 from tollflow.session import scratch_folder
-from tollflow.sources import csv_files, folders
+from tollflow.sources import csv_files
 from tollflow.sources.landing import FETCH, Landing
 from tollflow.sources.warehouse import Warehouse
 
