@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from functools import wraps
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,14 +14,16 @@ class Stopped(Exception):
 
 
 def stops_after(changes: int, job: Callable[[], object]) -> bool:
-    """Run ``job`` but fail once it has made that many changes; False if it made fewer."""
-    made = count(1)
+    """Run ``job``, but let it make no more than that many changes; False if it made fewer."""
+    made = 0
 
     def counted(change):
         @wraps(change)
         def run(*args, **options):
-            result = change(*args, **options)
-            if next(made) == changes:
+            nonlocal made
+            result = change(*args, **options) if made < changes else None
+            made += 1
+            if made >= changes:
                 raise Stopped
             return result
 

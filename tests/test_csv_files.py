@@ -13,9 +13,8 @@ from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS
 LINE = "1,6,2,2018-05-22,10:00:00,007,13,1,8,0,1,13,2018-05-22,09:50:00,1"
 
 
-def parsed(spark, *texts: str):
-    lines = frame(spark, schemas.CSV_LINE, [("a.csv", n, text) for n, text in enumerate(texts)])
-    return csv_files.parse_lines(lines)
+def lines_of(spark, *texts: str):
+    return frame(spark, schemas.CSV_LINE, [("a.csv", n, text) for n, text in enumerate(texts)])
 
 
 def test_rejected_lines_say_why(spark):
@@ -30,14 +29,14 @@ def test_rejected_lines_say_why(spark):
         "1, 6": "bad_integer",
         f"1,{2**63}": "bad_integer",
     }
-    rejected = csv_files.rejected(parsed(spark, *reasons, LINE, ""))
+    rejected = csv_files.rejected(lines_of(spark, *reasons, LINE, ""))
     assert bag(rejected, "line_text", "reason") == bag(reasons.items())
 
 
 def test_short_quoted_and_untimed_lines_are_transits(spark):
     lines = [LINE + ",999", '5.0,"6",,2018-2-30,noon," a,""b"""', LINE.replace("09:50:00", "9:50")]
     columns = ["message_no", "lane", "transit_date", "transit_time", "work_key", "travel_seconds"]
-    assert bag(csv_files.accepted(parsed(spark, *lines)), *columns) == bag(
+    assert bag(csv_files.accepted(lines_of(spark, *lines)), *columns) == bag(
         [
             (1, 2, DAY, "10:00:00", "007", 600),
             (5, None, None, "noon", ' a,"b"', 0),

@@ -12,7 +12,7 @@ from tests.building import (
     raw_of,
     stored,
 )
-from tests.stopping import stops_after
+from tests.stopping import Stopped, stops_after
 from tollflow import schemas
 from tollflow.operators.transits import latest_cursors
 from tollflow.plans import maintenance
@@ -69,6 +69,15 @@ def test_a_load_that_arrives_during_a_rewrite_is_kept(spark, warehouse, minutes)
     assert bag(minutes.read(), "minute_of_day") == {600: 3, 7: 1, 700: 1}
 
 
+def test_a_rewrite_that_fails_is_undone_at_once(warehouse, minutes):
+    before = minutes.partitions()
+    with pytest.raises(Stopped):
+        with Rewriter(warehouse, ROUTE_MINUTES).rewrite("copied") as (rows, load_id):
+            minutes.append(rows, load_id)
+            raise Stopped
+    assert minutes.partitions() == before
+
+
 def test_a_second_repair_changes_nothing(spark, warehouse, minutes):
     raw = warehouse.table(TRANSITS)
     raw.append(raw_of(spark, stored(travel=None), stored(travel=600), stored("10:01", 5)))

@@ -1,10 +1,14 @@
+import json
+
+import pytest
+
 from tests.building import DAY, DAY_BEFORE, bag, frame, minute, minutes_of, one_plaza
 from tests.stopping import stops_after
 from tollflow import schemas
 from tollflow.operators import reports
 from tollflow.operators.series import Metric
 from tollflow.plans import reporting
-from tollflow.plans.topology import NODES, load_topology, stored_topology
+from tollflow.plans.topology import NODES, load_topology, read_configs, stored_topology
 
 POINTS_PER_CHART = 3 * 1429
 
@@ -67,3 +71,16 @@ def test_settings_replace_their_stations_as_a_whole(spark, warehouse):
 
     assert bag(stored_topology(warehouse).routes()) == bag([(6, 11, 1), (7, 20, 1)])
     assert warehouse.table(NODES).read().count() == 6
+
+
+def test_settings_can_be_json_but_must_name_distinct_stations(spark, warehouse, tmp_path):
+    def load(name, *plazas):
+        (tmp_path / name).write_text(json.dumps(plazas, indent=2))
+        load_topology(read_configs(spark, str(tmp_path / name)), warehouse)
+
+    plaza = {"station": 6, "origins": [{"node_id": 13}], "destinations": [{"node_id": 1}]}
+    load("good.json", plaza)
+    for name, plazas in {"twice.json": [plaza, plaza], "unnamed.json": [{"Station": 6}]}.items():
+        with pytest.raises(ValueError, match="station"):
+            load(name, *plazas)
+    assert bag(stored_topology(warehouse).routes()) == bag([(6, 13, 1)])

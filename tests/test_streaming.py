@@ -1,3 +1,4 @@
+import time
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -25,7 +26,7 @@ from tollflow.sources.landing import Landing
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS
 from tollflow.streaming import ingest, monitors, rollups
 from tollflow.streaming.hold_back import MinutePublisher, start_minute_publisher
-from tollflow.streaming.live_report import LIVE_REPORT, start_live_report
+from tollflow.streaming.live_report import LIVE_REPORT, follow_minute_table, start_live_report
 from tollflow.streaming.online_load import start_online_load
 
 
@@ -208,3 +209,24 @@ def test_the_live_report_follows_the_newest_date(spark, warehouse, tmp_path):
     job.feed(rows[2])
     moved = plaza_report(minutes_of(spark, *rows), topology, DAY + timedelta(weeks=1))
     assert bag(report.read()) == bag(moved)
+
+
+def test_the_live_report_sees_changes_to_the_minute_table(spark, warehouse, tmp_path):
+    def peak_after_a_refresh():
+        started = query.lastProgress.batchId if query.lastProgress else -1
+        while not query.lastProgress or query.lastProgress.batchId < started + 2:
+            assert query.isActive
+            time.sleep(0.1)
+        return bag(warehouse.table(LIVE_REPORT).read().groupBy("anchor_date").max("value"))
+
+    minutes = warehouse.table(ROUTE_MINUTES)
+    minutes.append(minutes_of(spark, minute(600, 2), minute(600, 5, transit_date=DAY_BEFORE)))
+    query = follow_minute_table(warehouse, str(tmp_path), "0.2 seconds", topology=one_plaza(spark))
+    try:
+        assert peak_after_a_refresh() == bag([(DAY, 12)])
+        minutes.append(minutes_of(spark, minute(601, 1)))
+        assert peak_after_a_refresh() == bag([(DAY, 18)])
+        minutes.delete_days([DAY])
+        assert peak_after_a_refresh() == bag([(DAY_BEFORE, 30)])
+    finally:
+        query.stop()

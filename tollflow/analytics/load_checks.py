@@ -21,7 +21,7 @@ from tollflow.operators.joins import lookup_join
 from tollflow.operators.rollup import is_valid_minute
 from tollflow.operators.series import loaded_days, on_each_day
 from tollflow.operators.topology import Topology
-from tollflow.operators.transits import with_exit_minute
+from tollflow.operators.transits import bucketed
 from tollflow.schemas import MINUTE
 from tollflow.session import materialize
 
@@ -34,7 +34,7 @@ def reconcile_tables(raw: DataFrame, minutes: DataFrame) -> DataFrame:
     """Each route and day's vehicles in both tables, to find loads that reached only one of them."""
     key = ["transit_date", *ROUTE]
     counted = present("message_no").cast("long")
-    raw_side = with_exit_minute(raw).where(is_valid_minute()).select(*key, counted.alias("in_raw"))
+    raw_side = bucketed(raw.where(present(*ROUTE))).select(*key, counted.alias("in_raw"))
     minute_side = minutes.where(is_valid_minute()).select(
         *key, F.coalesce("vehicles", F.lit(0)).alias("in_minutes")
     )

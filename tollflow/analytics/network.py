@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tollflow.analytics.travel_times import usual_travel_times
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import is_transit, present
-from tollflow.operators.joins import Lookup, lookup_join
+from tollflow.operators.joins import Lookup, lookup_join, spread_by
 from tollflow.session import materialize
 
 
@@ -72,7 +72,7 @@ def fastest_journey_times(minutes: DataFrame) -> DataFrame:
     )
     reach = 1
     while not (heads := best.where(F.col("legs") == reach)).isEmpty():
-        heads = heads.toDF("origin", "via", "head_seconds", "head_legs")
+        heads = spread_by(heads, "origin").toDF("origin", "via", "head_seconds", "head_legs")
         extended = lookup_join(heads, best.withColumnRenamed("origin", "via"), ["via"]).select(
             *ROUTE,
             (F.col("head_seconds") + F.col("journey_seconds")).alias("journey_seconds"),

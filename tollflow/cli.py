@@ -18,7 +18,7 @@ from tollflow.sources import csv_files
 from tollflow.sources.database import TollDatabase
 from tollflow.sources.landing import Landing
 from tollflow.sources.warehouse import ROUTE_MINUTES, Warehouse
-from tollflow.streaming import ingest, online_load
+from tollflow.streaming import ingest, live_report, online_load
 from tollflow.streaming.batches import DEFAULT_INTERVAL
 
 _REPORTS = {
@@ -89,8 +89,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_topology(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add or replace plazas from a Parquet table of nested settings."""
-    topology.load_topology(spark.read.parquet(args.path), _warehouse(spark, args))
+    """Add or replace plazas from nested settings in JSON or Parquet."""
+    topology.load_topology(topology.read_configs(spark, args.path), _warehouse(spark, args))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,6 +100,14 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _REPORTS[args.kind](minutes, topology.stored_topology(warehouse), warehouse, args.day)
 
 
+def _live_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep every plaza's front page current for the newest day, until stopped."""
+    warehouse = _warehouse(spark, args)
+    live_report.follow_minute_table(
+        warehouse, args.checkpoint, args.interval, topology=topology.stored_topology(warehouse)
+    ).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = QUERIES[args.name](spark, args.path)
@@ -168,5 +176,6 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact)
     add("load-topology", _load_topology, "path")
     add("report", _report, "kind", "day")
+    add("live-report", _live_report, *stream)
     add("query", _query, "name", "path", "--output")
     return parser

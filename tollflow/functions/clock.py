@@ -12,8 +12,6 @@ MINUTES_PER_DAY = 1_440
 HOURS_PER_DAY = 24
 LAST_MINUTE = MINUTES_PER_DAY - 1
 
-_CLOCK_TEXT = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
-
 
 def whole(value: Column, unit: int) -> Column:
     """How many whole ``unit``s fit into ``value``, rounding down also below zero."""
@@ -50,12 +48,22 @@ def clock_text(seconds: Column | str) -> Column:
     return F.concat(minute_label(minute_of_day(seconds)), F.lit(":"), second)
 
 
+def is_clock_text(text: Column | str) -> Column:
+    """True for a time of day written exactly ``H:M:S``, with one or two digits each."""
+    return F.rlike(text, F.lit(r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"))
+
+
+def clock_minute(valid_text: Column | str) -> Column:
+    """The minute of the day of a text that passed :func:`is_clock_text`."""
+    hours = F.substring_index(valid_text, ":", 1)
+    minutes = F.substring_index(F.substring_index(valid_text, ":", 2), ":", -1)
+    return hours.try_cast("short") * 60 + minutes.try_cast("short")
+
+
 def clock_seconds(text: Column | str) -> Column:
-    """Seconds since midnight of exactly ``H:M:S``, one or two digits each; null for other text."""
-    hours = F.substring_index(text, ":", 1).try_cast("long")
-    minutes = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("long")
-    seconds = F.substring_index(text, ":", -1).try_cast("long")
-    return F.when(F.rlike(text, F.lit(_CLOCK_TEXT)), hours * 3600 + minutes * 60 + seconds)
+    """The seconds since midnight of a time written ``H:M:S``; null for any other text."""
+    seconds = F.substring_index(text, ":", -1).try_cast("short")
+    return F.when(is_clock_text(text), clock_minute(text) * 60 + seconds)
 
 
 def wall_seconds(day: Column | str, seconds: Column | str) -> Column:

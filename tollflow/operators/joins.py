@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 ROWS_PER_TASK = 2_000_000
 # At most this many keys, the heaviest, are spread. It bounds the list that is broadcast.
 MOST_HOT_KEYS = 10_000
+# One key is spread over at most this many tasks.
+MOST_SALTS = 10_000
 
 _BYTES_PER_COLUMN = 16
 
@@ -22,6 +24,14 @@ def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFr
     return reduce(lambda first, second: first.unionByName(second, allow_missing), parts)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply into all of the session's shuffle partitions.
+
+    Adaptive execution would merge the partitions, because it sizes them by what goes in.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -83,14 +93,17 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """A shuffle join that splits each hot key of ``facts`` over as many tasks as it needs.
+    """A shuffle join that splits each hot key over as many tasks as its joined rows need.
 
-    Only the lookup rows of hot keys are replicated. The salt comes from the row's input partition
+    Only the lookup rows of hot keys are replicated. The salt comes from a fact's input partition
     rather than from its values, so it also splits identical rows, and a retried task repeats it.
     """
+    sides = facts.select(*on, F.lit(True).alias("_fact")).union(lookup.select(*on, F.lit(False)))
+    fact_rows, lookup_rows = F.count_if("_fact"), F.count_if(~F.col("_fact"))
+    tasks = F.ceil(fact_rows / rows_per_task * F.greatest(lookup_rows, F.lit(1)))
     hot_keys = F.broadcast(
-        facts.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
+        sides.groupBy(*on)
+        .agg(F.least(tasks, fact_rows, F.lit(MOST_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *on)
         .limit(MOST_HOT_KEYS)

@@ -108,6 +108,7 @@ def line_figures(charts: DataFrame, series: DataFrame) -> DataFrame:
 
 def answers(answerable: DataFrame, figures: DataFrame) -> DataFrame:
     """Give each request the :func:`line_figures` of its report. One report may serve most."""
+    # A plaza has no node_id, and a null key would match nothing.
     plaza_id = {"node_id": 0}
     return lookup_join(answerable.fillna(plaza_id), figures.fillna(plaza_id), REPORT_KEY).select(
         "request_id",

@@ -7,11 +7,17 @@ one rollup of all rows. Map-side aggregation, late loads and the streams all rel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollflow.functions.clock import LAST_MINUTE, minute_of_day, wall_date, wall_seconds
+from tollflow.functions.clock import (
+    LAST_MINUTE,
+    is_clock_text,
+    minute_of_day,
+    wall_date,
+    wall_seconds,
+)
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import least_positive, present, total, travel_seconds
 from tollflow.operators.running import running_before
-from tollflow.operators.transits import with_exit_minute
+from tollflow.operators.transits import bucketed
 from tollflow.session import materialize
 
 BUCKET = ["transit_date", "minute_of_day"]
@@ -39,8 +45,7 @@ def roll_up(raw: DataFrame, *keys: str) -> DataFrame:
 
     Rows without a route, a date or a valid time get no minute.
     """
-    bucketed = with_exit_minute(raw).where(present(*MINUTE_KEY))
-    return bucketed.groupBy(*keys, *MINUTE_KEY).agg(*minute_measures())
+    return bucketed(raw.where(present(*ROUTE))).groupBy(*keys, *MINUTE_KEY).agg(*minute_measures())
 
 
 def roll_up_log(log: DataFrame, *aggregates: Column) -> DataFrame:
@@ -66,18 +71,16 @@ def unbucketed(raw: DataFrame) -> DataFrame:
     """The raw rows that :func:`roll_up` leaves out, each with the ``reason``."""
     reason = (
         F.when(~present("transit_date"), "no_date")
-        .when(~present("minute_of_day"), "no_exit_time")
+        .when(~is_clock_text("transit_time").eqNullSafe(True), "no_exit_time")
         .when(~present(*ROUTE), "no_route")
     )
-    explained = with_exit_minute(raw).withColumn("reason", reason)
-    return explained.where(present("reason")).drop("minute_of_day")
+    return raw.withColumn("reason", reason).where(present("reason"))
 
 
 def active_minutes(raw: DataFrame, hold_back: int = HOLD_BACK) -> DataFrame:
     """The non-empty buckets, how many are newer than each, and whether it would still be held."""
     buckets = materialize(
-        with_exit_minute(raw)
-        .where(present(*BUCKET))
+        bucketed(raw)
         .groupBy(*BUCKET)
         .agg(F.count("*").alias("transits"), F.lit(1).cast("long").alias("one"))
         .withColumn("backwards", -F.col("minute_of_day"))
@@ -92,11 +95,10 @@ def active_minutes(raw: DataFrame, hold_back: int = HOLD_BACK) -> DataFrame:
 
 def oldest_minute(raw: DataFrame) -> DataFrame:
     """The minute rows of the earliest bucket. Rows without a route help to decide which it is."""
-    bucketed = with_exit_minute(raw)
-    (earliest,) = bucketed.agg(F.min(_bucket_start())).first()
+    (earliest,) = bucketed(raw).agg(F.min(_bucket_start())).first()
     start = F.lit(earliest).cast("long")
-    that_day = bucketed.where(F.col("transit_date") == wall_date(start))
-    return roll_up(that_day.where(_bucket_start() == start))
+    that_day = raw.where(F.col("transit_date") == wall_date(start))
+    return roll_up(that_day).where(F.col("minute_of_day") == minute_of_day(start))
 
 
 def split_newest(minutes: DataFrame, hold_back: int) -> tuple[DataFrame, DataFrame]:

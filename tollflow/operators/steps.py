@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tollflow.functions.clock import LAST_MINUTE
+from tollflow.operators.joins import spread_by
 
 # A day's series starts at 00:11; earlier minutes are ignored.
 FIRST_MINUTE = 11
@@ -102,9 +103,7 @@ class Steps:
         return self.fastest_seconds(span).withColumn("value", F.col("value") / 60)
 
     def _from_changes(self, changes: DataFrame, value: Column) -> DataFrame:
-        # Adaptive execution would size the partitions by the steps, not by the grid they grow into.
-        partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        by_series = changes.repartition(partitions, *(self.together or self.keys))
+        by_series = spread_by(changes, *(self.together or self.keys))
         opened = F.min("minute_of_day").over(_so_far(self.keys)) == _OPENING
         steps = _until_next(by_series, self.keys, value=value, _opened=opened)
         return steps.where("_opened").drop("_opened")

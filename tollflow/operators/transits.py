@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tollflow import schemas
 from tollflow.functions.clock import (
+    clock_minute,
     clock_seconds,
     clock_text,
     instant,
+    is_clock_text,
     minute_label,
     minute_of_day,
     wall_seconds,
@@ -46,9 +48,10 @@ def timed_trips(log: DataFrame, longest: int | None = None) -> DataFrame:
     return log.withColumn("travel_seconds", travel_seconds()).where(usable)
 
 
-def with_exit_minute(raw: DataFrame) -> DataFrame:
-    """Add ``minute_of_day`` to raw rows; it is null if ``transit_time`` is not a valid time."""
-    return raw.withColumn("minute_of_day", minute_of_day(clock_seconds("transit_time")))
+def bucketed(raw: DataFrame) -> DataFrame:
+    """The raw rows that have a date and a valid exit time, each with its ``minute_of_day``."""
+    placed = raw.where(present("transit_date") & is_clock_text("transit_time"))
+    return placed.withColumn("minute_of_day", clock_minute("transit_time"))
 
 
 def with_timestamps(raw: DataFrame) -> DataFrame:
@@ -83,14 +86,13 @@ def advance_cursors(cursors: DataFrame, fetched: DataFrame) -> DataFrame:
 
 
 def past_cursors(log: DataFrame, cursors: DataFrame, start: int | None = 0) -> DataFrame:
-    """The log rows above their date's cursor.
+    """The log rows above their date's ``cursor``, which is added as a column.
 
-    A date without a cursor has ``start`` as its cursor; if that is None, all its rows are new.
+    A date without a saved one has ``start`` as its cursor; if that is None, all its rows are new.
     """
     one_row_per_date = F.broadcast(latest_cursors(cursors))
-    cursor = F.coalesce("last_index", F.lit(start))
     return (
         log.join(one_row_per_date, "transit_date", "left")
-        .where(cursor.isNull() | (F.col("source_index") > cursor))
-        .select(*log.columns)
+        .select(*log.columns, F.coalesce("last_index", F.lit(start)).alias("cursor"))
+        .where(F.col("cursor").isNull() | (F.col("source_index") > F.col("cursor")))
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from tollflow.operators.rollup import roll_up
 from tollflow.schemas import STRING, schema_of
-from tollflow.session import cached
 from tollflow.sources import csv_files
 from tollflow.sources.tables import TableSpec, new_load_id
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
@@ -26,9 +25,8 @@ def load_csv(path: str, warehouse: Warehouse, load_id: str | None = None) -> str
 
 
 def load_lines(lines: DataFrame, warehouse: Warehouse, load_id: str) -> None:
-    """Parse ``lines`` once; append their transits, each file's minutes and the rejected lines."""
-    with cached(csv_files.parse_lines(lines)) as parsed:
-        transits = csv_files.accepted(parsed)
-        warehouse.table(TRANSITS).append(transits, load_id, rebalance=False)
-        warehouse.table(ROUTE_MINUTES).append(roll_up(transits, "file_name"), load_id)
-        warehouse.table(REJECTED_LINES).append(csv_files.rejected(parsed), load_id)
+    """Append the transits of ``lines``, each file's minutes, and the rejected lines."""
+    raw = warehouse.table(TRANSITS)
+    raw.append(csv_files.accepted(lines), load_id, rebalance=False)
+    warehouse.table(ROUTE_MINUTES).append(roll_up(raw.read(loads=[load_id]), "file_name"), load_id)
+    warehouse.table(REJECTED_LINES).append(csv_files.rejected(lines), load_id)

@@ -20,12 +20,12 @@ def extract_new_transits(
     This relies on rows becoming visible in the log in the order of their index.
     """
     transits = dated_transits(schemas.require_schema(log, schemas.LOG), station)
-    fetch = landing.land(past_cursors(transits, current_cursors(landing, warehouse)))
-    current_cursors(landing, warehouse)
+    fetch = landing.land(past_cursors(transits, update_cursors(landing, warehouse)).drop("cursor"))
+    update_cursors(landing, warehouse)
     return fetch
 
 
-def current_cursors(landing: Landing, warehouse: Warehouse) -> DataFrame:
+def update_cursors(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Bring the saved cursors up to the last fetch that landed, and return them.
 
     Cursors only ever follow landed rows. A stop before a fetch lands therefore skips nothing, and

@@ -1,4 +1,7 @@
-"""Jobs that write the tables a dashboard reads. Each returns its report as it was stored."""
+"""Jobs that write the tables a dashboard reads.
+
+A report replaces whatever its table held for the same anchor date, and is returned as stored.
+"""
 
 from datetime import date
 

@@ -1,6 +1,6 @@
 """The node table: the stored form of the plazas and their points."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tollflow import schemas
 from tollflow.operators.topology import Topology
@@ -11,9 +11,19 @@ from tollflow.sources.warehouse import Warehouse
 NODES = TableSpec("nodes", schemas.NODE, day_column=None)
 
 
+def read_configs(spark: SparkSession, path: str) -> DataFrame:
+    """Nested plaza settings from Parquet, or from a ``.json`` file that holds a list of them."""
+    if not path.endswith(".json"):
+        return spark.read.parquet(path)
+    return spark.read.schema(schemas.PLAZA_CONFIG).json(path, multiLine=True, mode="FAILFAST")
+
+
 def load_topology(configs: DataFrame, warehouse: Warehouse) -> None:
     """Add or replace, as a whole, each station in the nested ``configs``, and no other."""
     configured = Topology.from_configs(configs)
+    stations = configured.plazas.groupBy("station").count()
+    if not stations.where("station IS NULL OR count > 1").isEmpty():
+        raise ValueError("each plaza's settings must name a station of its own")
     rewriter = Rewriter(warehouse, NODES)
     with rewriter.rewrite("configured") as (stored, load_id):
         untouched = stored.join(configured.plazas, "station", "left_anti")

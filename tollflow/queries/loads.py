@@ -93,9 +93,9 @@ def export_day_csv(spark: SparkSession, data_dir: str, day: date = YESTERDAY) ->
 
 def parse_transit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the waiting CSV files into raw rows, and quarantine the lines that cannot be read."""
-    parsed = csv_files.parse_lines(csv_files.read_lines(spark, _csv_folder(spark, data_dir)))
-    Warehouse.scratch(spark).table(REJECTED_LINES).append(csv_files.rejected(parsed))
-    return csv_files.accepted(parsed)
+    lines = csv_files.read_lines(spark, _csv_folder(spark, data_dir))
+    Warehouse.scratch(spark).table(REJECTED_LINES).append(csv_files.rejected(lines))
+    return csv_files.accepted(lines)
 
 
 def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,39 +62,22 @@ def write_lines(lines: DataFrame, folder: str, *outer: str) -> None:
     ordered.select(*files, "line_text").write.partitionBy(*files).text(folder)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the raw table's columns and a ``reason`` for rejection to each non-empty line.
+def accepted(lines: DataFrame) -> DataFrame:
+    """The raw row of each line that can be read, with its ``file_name``.
 
     A bad date or time does not reject a line: the transit happened, it just cannot be timed.
     """
-    line = F.col("line_text")
-    # As a generator the split runs once per line; a projection would be copied into each filter.
-    split = F.inline_outer(F.array(F.from_csv("_checked", _AS_TEXT, _DIALECT)))
-    overflows = [present(f"{name}_text") & ~present(name) for name in _INTEGER_COLUMNS]
-    reason = (
-        F.when(present("_checked"), F.when(reduce(or_, overflows), "bad_integer"))
-        .when(~line.rlike(_WELL_QUOTED), "bad_quotes")
-        .when(line.rlike(_OVERLONG), "too_many_fields")
-        .otherwise("bad_integer")
-    )
-    return (
-        lines.where(line != "")
-        .withColumn("_checked", F.when(line.rlike(_WELL_FORMED), line))
-        .select("*", split)
-        .withColumns({field.name: _typed(field) for field in schemas.TRANSIT})
-        .withColumn("travel_seconds", travel_seconds_from_text())
-        .select(*lines.columns, reason.alias("reason"), *schemas.RAW.names)
-    )
-
+    return _parse(lines).where(~present("reason")).select("file_name", *schemas.RAW.names)
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The raw rows among :func:`parse_lines`, each with its ``file_name``."""
-    return parsed.where(~present("reason")).select("file_name", *schemas.RAW.names)
 
+def rejected(lines: DataFrame) -> DataFrame:
+    """The non-empty lines that cannot be read, each with the ``reason``.
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The lines that :func:`parse_lines` could not read."""
-    return parsed.where(present("reason")).select("file_name", "line_text", "reason")
+    Only the few that break the format, or have enough digits in a row to overflow, are parsed.
+    """
+    line = F.col("line_text")
+    doubtful = lines.where(~line.rlike(_WELL_FORMED) | line.rlike("[0-9]{19}"))
+    return _parse(doubtful).where(present("reason")).select("file_name", "line_text", "reason")
 
 
 def write_transits(log: DataFrame, folder: str) -> None:
@@ -124,6 +107,28 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return parts.select(F.explode(records).alias("line_text"))
 
 
+def _parse(lines: DataFrame) -> DataFrame:
+    """Add the raw table's columns and a ``reason`` for rejection to each non-empty line."""
+    line = F.col("line_text")
+    # As a generator the split runs once per line; a projection would be copied into each filter.
+    split = F.inline_outer(F.array(F.from_csv("_checked", _AS_TEXT, _DIALECT)))
+    overflows = [present(f"{name}_text") & ~present(name) for name in _INTEGER_COLUMNS]
+    reason = (
+        F.when(present("_checked"), F.when(reduce(or_, overflows), "bad_integer"))
+        .when(~line.rlike(_WELL_QUOTED), "bad_quotes")
+        .when(line.rlike(_OVERLONG), "too_many_fields")
+        .otherwise("bad_integer")
+    )
+    return (
+        lines.where(line != "")
+        .withColumn("_checked", F.when(line.rlike(_WELL_FORMED), line))
+        .select("*", split)
+        .withColumns({field.name: _typed(field) for field in schemas.TRANSIT})
+        .withColumn("travel_seconds", travel_seconds_from_text())
+        .select(*lines.columns, reason.alias("reason"), *schemas.RAW.names)
+    )
+
+
 def _typed(field: StructField) -> Column:
     text = F.col(f"{field.name}_text")
     if field.dataType == schemas.BIGINT:

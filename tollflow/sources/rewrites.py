@@ -41,7 +41,11 @@ class Rewriter:
         replaced = self.table.partitions(days)
         load_id = new_load_id(kind)
         self._journal.register(load_id)
-        yield self.table.read(days, {partition.load_id for partition in replaced}), load_id
+        try:
+            yield self.table.read(days, {partition.load_id for partition in replaced}), load_id
+        except Exception:
+            self._settle()
+            raise
         note = F.lit(json.dumps(replaced, default=date.isoformat)).alias("replaced")
         one_row = self.table.spark.range(1, numPartitions=1)
         self._journal.append(one_row.select(note), load_id, rebalance=False)

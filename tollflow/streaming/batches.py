@@ -5,12 +5,14 @@ a load id made of the stream's id and the batch's number, and so replaces the ea
 
 Each ``start_*`` function takes a ``checkpoint`` folder on shared storage, from which it resumes,
 and an ``interval`` between batches. With ``interval=None`` it handles what has arrived and stops.
+A new checkpoint reads the source from its beginning. Only the live load clears what it reloads, so
+drop any other job's tables when you give up its checkpoint.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tollflow.sources.tables import Table
@@ -77,3 +79,11 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_repeating(
+    spark: SparkSession, action: Callable[[], None], checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Call ``action`` on every trigger, for sources that Spark cannot read as a stream."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(ticks, lambda _tick, _batch: action(), checkpoint, interval)

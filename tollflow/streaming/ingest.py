@@ -76,6 +76,7 @@ def start_resent_filter(
         passed.delete_load(batch.load_id)
         with cached(fetched):
             earlier = _possible_copies(passed.read(days_of(fetched)), fetched)
+            # Earlier rows join the groups without an index, which marks their messages as known.
             messages = (
                 fetched.unionByName(earlier.drop("source_index"), allowMissingColumns=True)
                 .groupBy(*MESSAGE_COLUMNS)
@@ -84,6 +85,7 @@ def start_resent_filter(
                     F.count("source_index").alias("arrived"),
                     F.every(present("source_index")).alias("is_new"),
                 )
+                .where(F.col("arrived") > 0)
             )
             surplus = F.sum(F.col("arrived") - F.col("is_new").cast("long")).alias("dropped_rows")
             with cached(messages):

@@ -1,19 +1,24 @@
-"""The live front page: each plaza's report for the newest date, kept current as minutes arrive."""
+"""The live front page: each plaza's report for the newest date, kept current as minutes arrive.
+
+The anchor is the newest date that has minute rows. While it stays, a refresh recomputes only those
+of the three dates whose rows changed, which is normally just the running day.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tollflow import schemas
+from tollflow.functions.days import Days
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present
 from tollflow.operators.reports import FrontPages
 from tollflow.operators.series import comparison_days, merge_readings
 from tollflow.operators.topology import Topology
-from tollflow.sources.tables import TableSpec
-from tollflow.sources.warehouse import Warehouse
-from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, start_stream
+from tollflow.sources.tables import Partition, Table, TableSpec
+from tollflow.sources.warehouse import ROUTE_MINUTES, Warehouse
+from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, start_repeating, start_stream
 
-# The minute rows seen so far, merged per route and minute.
+# The minute rows that a stream has brought so far, merged per route and minute.
 SEEN_MINUTES = TableSpec("seen_minutes", schemas.MINUTE)
 # The report. Its load id names the anchor, so each of its three dates can be refreshed alone.
 LIVE_REPORT = TableSpec("live_plaza_report", schemas.REPORT)
@@ -27,22 +32,47 @@ def start_live_report(
     *,
     topology: Topology,
 ) -> StreamingQuery:
-    """Keep :data:`LIVE_REPORT` equal to the plaza report of all minute rows that have arrived.
-
-    The anchor is the newest date among them. While it stays, a batch recomputes only those of the
-    three dates that got rows, which is normally just the running day.
-    """
+    """Keep :data:`LIVE_REPORT` equal to the plaza report of a stream of minute rows."""
     seen, report = warehouse.table(SEEN_MINUTES), warehouse.table(LIVE_REPORT)
     pages = FrontPages(topology)
 
-    def refresh(fetched: DataFrame, batch: Batch) -> None:
+    def update(fetched: DataFrame, batch: Batch) -> None:
         touched = seen.upsert(fetched, lambda rows: merge_readings(rows, *ROUTE), batch.load_id)
-        if not touched:
-            return
-        anchor = max(seen.days())
-        edition = f"anchor-{anchor.isoformat()}"
-        if stale := comparison_days([anchor]) - (report.days(edition) - touched):
-            report.append(pages.rows(seen.read(), anchor, stale), edition, rebalance=False)
-        report.keep_only(edition)
-
-    return start_stream(minutes.where(present("transit_date")), refresh, checkpoint, interval)
+        _refresh(report, pages, seen, touched)
+
+    return start_stream(minutes.where(present("transit_date")), update, checkpoint, interval)
+
+
+def follow_minute_table(
+    warehouse: Warehouse,
+    checkpoint: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    *,
+    topology: Topology,
+) -> StreamingQuery:
+    """Keep :data:`LIVE_REPORT` equal to the plaza report of the warehouse's own minute table.
+
+    That table cannot be read as a stream, because reloads and compactions replace its rows. The
+    catalog tells which days have changed instead.
+    """
+    minutes, report = warehouse.table(ROUTE_MINUTES), warehouse.table(LIVE_REPORT)
+    pages = FrontPages(topology)
+    shown: set[Partition] | None = None
+
+    def update() -> None:
+        nonlocal shown
+        current = set(minutes.partitions())
+        touched = report.days() if shown is None else {part.day for part in current ^ shown}
+        _refresh(report, pages, minutes, touched)
+        shown = current
+
+    return start_repeating(warehouse.spark, update, checkpoint, interval)
+
+
+def _refresh(report: Table, pages: FrontPages, minutes: Table, touched: Days) -> None:
+    anchor = max(minutes.days() - {None}, default=None)
+    edition = f"anchor-{anchor or 'none'}"
+    up_to_date = report.days(edition) - set(touched)
+    if anchor and (stale := comparison_days([anchor]) - up_to_date):
+        report.append(pages.rows(minutes.read(), anchor, stale), edition, rebalance=False)
+    report.keep_only(edition)

@@ -15,13 +15,19 @@ from tollflow.functions.days import date_literal, days_of
 from tollflow.functions.transits import HOME_STATION
 from tollflow.operators.rollup import HOLD_BACK
 from tollflow.operators.transits import advance_cursors, dated_transits, past_cursors, raw_rows
-from tollflow.plans.extraction import current_cursors, extract_new_transits
+from tollflow.plans.extraction import update_cursors, extract_new_transits
 from tollflow.session import cached
 from tollflow.sources.database import TollDatabase
 from tollflow.sources.landing import Landing
 from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
-from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, CarriedRows, start_stream
+from tollflow.streaming.batches import (
+    DEFAULT_INTERVAL,
+    Batch,
+    CarriedRows,
+    start_repeating,
+    start_stream,
+)
 from tollflow.streaming.hold_back import MinutePublisher
 
 # The last index that the live load has taken for each date.
@@ -50,7 +56,7 @@ def start_online_load(
     def load(fetched: DataFrame, batch: Batch) -> None:
         saved = cursors.before(batch)
         with cached(past_cursors(fetched, saved, start=None)) as new:
-            if first_met := days_of(new) - days_of(saved):
+            if first_met := days_of(new.where(F.col("cursor").isNull())):
                 raw.delete_days(first_met)
                 minutes.delete_days(first_met)
             raw.append(raw_rows(new), batch.load_id, rebalance=False)
@@ -88,10 +94,9 @@ def start_polling(
     """
     spark = warehouse.spark
 
-    def poll(_tick: DataFrame, _batch: Batch) -> None:
-        (cursor,) = current_cursors(landing, warehouse).agg(F.max("last_index")).first()
+    def poll() -> None:
+        (cursor,) = update_cursors(landing, warehouse).agg(F.max("last_index")).first()
         log = database.log(spark, first_day, cursor=cursor or 0)
         extract_new_transits(log, landing, warehouse, station)
 
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_stream(ticks, poll, checkpoint, interval)
+    return start_repeating(spark, poll, checkpoint, interval)
