@@ -46,14 +46,19 @@ class Steps:
         return self.wanted.columns
 
     def counts(self, span: int = 1) -> DataFrame:
-        """Vehicles in the trailing ``span`` minutes. Gaps count as 0."""
-        minute, vehicles = F.col("minute_of_day"), F.col("vehicles")
-        full_from = FIRST_MINUTE + span - 1
-        enter_and_leave = _changes((minute, vehicles), (minute + span, -vehicles))
-        moves = self.totals.select(*self.keys, enter_and_leave).where(minute <= LAST_MINUTE)
-        marks = self.wanted.select(*self.keys, _changes((_OPENING, 0), (full_from, 0)))
-        in_frame = F.when(minute >= full_from, F.sum("change").over(_so_far(self.keys)))
-        return self._from_changes(marks.unionByName(moves), in_frame)
+        """Vehicles in the trailing ``span`` minutes. Gaps count as 0.
+
+        Each row is added when it enters the frame and taken off when it leaves. The frame is full
+        from the minute in which the opening row leaves it.
+        """
+        minute, vehicles = F.col("minute_of_day"), F.coalesce("vehicles", F.lit(0))
+        changes = [
+            F.struct(at.alias("minute_of_day"), change.alias("change"))
+            for at, change in [(minute, vehicles), (minute + span, -vehicles)]
+        ]
+        moves = self._opened(self.totals, "vehicles").select(*self.keys, F.inline(F.array(changes)))
+        in_frame = F.when(minute >= _OPENING + span, F.sum("change").over(_so_far(self.keys)))
+        return self._from_changes(moves.where(minute <= LAST_MINUTE), in_frame)
 
     def vehicles_per_hour(self, span: int = INTENSITY_SPAN) -> DataFrame:
         """The mean count of the trailing ``span`` minutes, times 60."""
@@ -65,9 +70,8 @@ class Steps:
         A step starts in the minute of its reading. A ``min_travel_seconds`` of 0 is no reading.
         """
         seconds = F.col("min_travel_seconds")
-        known = self.totals.where(seconds != 0).select(*self.keys, "minute_of_day", seconds)
-        openings = self.wanted.withColumn("minute_of_day", F.lit(_OPENING))
-        return self._from_changes(known.unionByName(openings, allowMissingColumns=True), seconds)
+        known = self._opened(self.totals.where(seconds != 0), "min_travel_seconds")
+        return self._from_changes(known, seconds)
 
     def fastest_seconds(self, span: int = TRAVEL_SPAN) -> DataFrame:
         """The least of the trailing ``span`` minutes of :meth:`readings`, if all of them have one.
@@ -102,11 +106,17 @@ class Steps:
         """:meth:`fastest_seconds` in minutes."""
         return self.fastest_seconds(span).withColumn("value", F.col("value") / 60)
 
+    def _opened(self, totals: DataFrame, measure: str) -> DataFrame:
+        """Bring each series' rows together with its opening row, if it is wanted."""
+        openings = self.wanted.withColumn("minute_of_day", F.lit(_OPENING))
+        rows = totals.select(*openings.columns, measure)
+        both = rows.unionByName(openings, allowMissingColumns=True)
+        return spread_by(both, *(self.together or self.keys))
+
     def _from_changes(self, changes: DataFrame, value: Column) -> DataFrame:
-        by_series = spread_by(changes, *(self.together or self.keys))
-        opened = F.min("minute_of_day").over(_so_far(self.keys)) == _OPENING
-        steps = _until_next(by_series, self.keys, value=value, _opened=opened)
-        return steps.where("_opened").drop("_opened")
+        is_wanted = F.min("minute_of_day").over(_so_far(self.keys)) == _OPENING
+        steps = _until_next(changes, self.keys, value=value, _wanted=is_wanted)
+        return steps.where("_wanted").drop("_wanted")
 
 
 def on_minute_grid(steps: DataFrame) -> DataFrame:
@@ -127,14 +137,6 @@ def side_by_side(steps: DataFrame, keys: Sequence[str], **lines: Column) -> Data
     return _until_next(steps.withColumnRenamed("first_minute", "minute_of_day"), keys, **latest)
 
 
-def _changes(*changes: tuple[Column | int, Column | int]) -> Column:
-    rows = [
-        F.struct(F.lit(minute).alias("minute_of_day"), F.lit(change).cast("long").alias("change"))
-        for minute, change in changes
-    ]
-    return F.inline(F.array(*rows))
-
-
 def _in_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("minute_of_day")
 

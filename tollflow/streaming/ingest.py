@@ -11,7 +11,6 @@ from tollflow.operators.joins import fits_broadcast
 from tollflow.operators.transits import dated_transits, raw_rows
 from tollflow.plans.csv_loading import load_lines
 from tollflow.schemas import BIGINT, DATE, MESSAGE_COLUMNS, schema_of
-from tollflow.session import cached
 from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import TRANSITS, Warehouse
 from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, start_stream
@@ -74,28 +73,30 @@ def start_resent_filter(
 
     def sift(fetched: DataFrame, batch: Batch) -> None:
         passed.delete_load(batch.load_id)
-        with cached(fetched):
-            earlier = _possible_copies(passed.read(days_of(fetched)), fetched)
-            # Earlier rows join the groups without an index, which marks their messages as known.
-            messages = (
-                fetched.unionByName(earlier.drop("source_index"), allowMissingColumns=True)
-                .groupBy(*MESSAGE_COLUMNS)
-                .agg(
-                    F.min("source_index").alias("source_index"),
-                    F.count("source_index").alias("arrived"),
-                    F.every(present("source_index")).alias("is_new"),
-                )
-                .where(F.col("arrived") > 0)
-            )
-            surplus = F.sum(F.col("arrived") - F.col("is_new").cast("long")).alias("dropped_rows")
-            with cached(messages):
-                tally = messages.groupBy("station", "transit_date").agg(surplus)
-                dropped.append(tally, batch.load_id, rebalance=False)
-                passed.append(messages.where("is_new"), batch.load_id)
+        passed.append(_new_messages(fetched, passed.read(days_of(fetched))), batch.load_id)
+        arrived = fetched.selectExpr("station", "transit_date", "1 AS sign")
+        kept = passed.read(loads=[batch.load_id]).selectExpr("station", "transit_date", "-1")
+        difference = F.sum("sign").alias("dropped_rows")
+        tally = arrived.union(kept).groupBy("station", "transit_date").agg(difference)
+        dropped.append(tally, batch.load_id, rebalance=False)
 
     return start_stream(log, sift, checkpoint, interval)
 
 
+def _new_messages(fetched: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The first copy of each fetched message, unless an earlier row, without an index, joins it."""
+    known = _possible_copies(earlier, fetched).drop("source_index")
+    return (
+        fetched.unionByName(known, allowMissingColumns=True)
+        .groupBy(*MESSAGE_COLUMNS)
+        .agg(
+            F.min("source_index").alias("source_index"),
+            F.every(present("source_index")).alias("is_new"),
+        )
+        .where("is_new")
+    )
+
+
 def _possible_copies(earlier: DataFrame, fetched: DataFrame) -> DataFrame:
     """Thin ``earlier`` out by the hashes of a small batch, so that few of its rows are shuffled."""
     digest = F.xxhash64(*MESSAGE_COLUMNS).alias("digest")
