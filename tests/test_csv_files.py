@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -45,6 +46,16 @@ def test_short_quoted_and_untimed_lines_are_transits(spark):
     )
 
 
+def test_any_short_text_is_read_exactly(spark):
+    letters = '", \\a\0\uffff'
+    keys = ["".join(text) for size in (1, 2, 3) for text in product(letters, repeat=size)]
+    fields = [('"{}"'.format(key.replace('"', '""')), key) for key in keys]
+    fields += [(key, key) for key in keys if not set(key) & set('",')]
+    lines = [f"1,6,2,,,{field}{rest}" for field, _ in fields for rest in ("", ",13")]
+    expected = [(key, origin) for _, key in fields for origin in (None, 13)]
+    assert bag(csv_files.accepted(lines_of(spark, *lines)), "work_key", "origin") == bag(expected)
+
+
 def test_an_export_loads_back_as_the_same_transits(spark, warehouse, tmp_path):
     keys = ["007", " 7 ", "a,b", 'say "hi"', "señal", "\\", None]
     rows = [logged(n, travel=60, work_key=key) for n, key in enumerate(keys)]

@@ -17,6 +17,7 @@ from tollflow.operators.running import integer_blocks, running_before
 from tollflow.queries import traffic, traffic_sql, transits
 from tollflow.schemas import BIGINT, STRING, schema_of
 from tollflow.session import shared_folder
+from tollflow.sources import csv_files
 from tollflow.sources.warehouse import ROUTE_MINUTES
 
 
@@ -102,6 +103,13 @@ def test_log_filters_reach_the_files(spark, data_root, plan_of):
     assert "work_key" not in plan
 
 
+def test_csv_parsing_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    """The JVM only interprets a method of more than 8,000 bytes, which halves the speed."""
+    csv_files.accepted(csv_files.read_lines(spark, str(tmp_path))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_large_matrices_and_lookups_give_the_same_results(
     spark, data_root, monkeypatch, without_broadcasts
 ):

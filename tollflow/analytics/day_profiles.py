@@ -1,6 +1,6 @@
 """Kinds of days, such as morning commute or leisure, found from the shape of their traffic."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tollflow.functions.scopes import ROUTE
 from tollflow.session import materialize
 
 _MOST_ITERATIONS = 50
-_SEED = 7
+_STARTS = 3
 
 
 def cluster_day_profiles(minutes: DataFrame, kinds: int = 4) -> DataFrame:
@@ -27,10 +27,7 @@ def cluster_day_profiles(minutes: DataFrame, kinds: int = 4) -> DataFrame:
         return days.select(*route_day, F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
     points = days.withColumn("features", array_to_vector("profile"))
-    # The block solver fails if there are fewer distinct profiles than kinds.
-    k_means = KMeans(k=kinds, maxIter=_MOST_ITERATIONS, seed=_SEED, solver="row")
-    assigned = k_means.setPredictionCol("cluster_no").fit(points).transform(points)
-
+    assigned = _best_model(points, kinds).transform(points)
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)])
     one_row_per_kind = F.broadcast(assigned.groupBy("cluster_no").agg(mean.alias("mean")))
     squares = F.zip_with("profile", "mean", lambda own, centre: (own - centre) ** 2)
@@ -38,3 +35,11 @@ def cluster_day_profiles(minutes: DataFrame, kinds: int = 4) -> DataFrame:
     return assigned.join(one_row_per_kind, "cluster_no").select(
         *route_day, "cluster_no", distance.alias("distance")
     )
+
+
+def _best_model(points: DataFrame, kinds: int) -> KMeansModel:
+    """The best of several starts, because one may spend its clusters on a few freak days."""
+    # The block solver fails if there are fewer distinct profiles than kinds.
+    k_means = KMeans(k=kinds, maxIter=_MOST_ITERATIONS, solver="row", predictionCol="cluster_no")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(_STARTS)]
+    return min(models, key=lambda model: model.summary.trainingCost)

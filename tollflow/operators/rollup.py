@@ -78,7 +78,10 @@ def unbucketed(raw: DataFrame) -> DataFrame:
 
 
 def active_minutes(raw: DataFrame, hold_back: int = HOLD_BACK) -> DataFrame:
-    """The non-empty buckets, how many are newer than each, and whether it would still be held."""
+    """The non-empty buckets, how many are newer than each, and whether it would still be held.
+
+    Each day is ranked alone. Only its number of buckets, one row per date, is summed in one place.
+    """
     buckets = materialize(
         bucketed(raw)
         .groupBy(*BUCKET)

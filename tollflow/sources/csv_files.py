@@ -1,8 +1,9 @@
 """Headerless transit CSV, with the fields of :data:`tollflow.schemas.TRANSIT` in order.
 
 A file is either a plain file or, so that many tasks can write it, a folder ``file_name=<name>``
-of parts. Files are read as lines and checked against the format before Spark's CSV parser sees
-them, because that parser silently repairs stray quotes and drops surplus fields.
+of parts. Files are read as lines, checked against the format, split, and typed by the schema.
+Spark's CSV parser would silently repair stray quotes, drop surplus fields and NUL characters, and
+lose a record that ends in a doubled quote.
 """
 
 from functools import reduce
@@ -14,28 +15,33 @@ from pyspark.sql.types import StructField
 
 from tollflow import schemas
 from tollflow.functions.days import date_text, parse_date
-from tollflow.functions.transits import present, travel_seconds_from_text
+from tollflow.functions.transits import travel_seconds_from_text
 from tollflow.operators.transits import with_clock_text
 
 # An exported part holds at most this many records, about 20 MB.
 RECORDS_PER_PART = 250_000
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# The format, as patterns. They never backtrack, so a long line costs no more than its length.
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 _INTEGER = r"(?:-?[0-9]++(?:\.0)?+)?+"
 _INTEGER_FIELD = f'(?:"{_INTEGER}"|{_INTEGER})'
 _INTEGER_COLUMNS = [field.name for field in schemas.TRANSIT if field.dataType == schemas.BIGINT]
 # Some files carry a 16th field. It is ignored: the travel time is always derived anew.
 _COLUMNS = [*schemas.TRANSIT.names, "ignored"]
-_AS_TEXT = ", ".join(f"{name}_text STRING" for name in _COLUMNS)
 # A line may end after any field.
 _WELL_FORMED = r"\A{}\z".format(
     r"(?:,|\z)".join(_INTEGER_FIELD if name in _INTEGER_COLUMNS else _FIELD for name in _COLUMNS)
 )
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _OVERLONG = rf"\A(?:{_FIELD},){{{len(_COLUMNS)}}}"
+_CONTENT_AFTER_COMMA = f',"?+((?<="){_INSIDE_QUOTES}|[^",]*+)'
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
-_DIALECT = {
+
+_EXPORT_OPTIONS = {
     "escape": '"',
+    "emptyValue": "",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -67,23 +73,39 @@ def accepted(lines: DataFrame) -> DataFrame:
 
     A bad date or time does not reject a line: the transit happened, it just cannot be timed.
     """
-    return _parse(lines).where(~present("reason")).select("file_name", *schemas.RAW.names)
+    line = F.col("line_text")
+    return (
+        _with_fields(lines.where((line != "") & line.rlike(_WELL_FORMED)))
+        .where(~_overflows())
+        .select("file_name", *[_typed(field).alias(field.name) for field in schemas.TRANSIT])
+        .withColumn("travel_seconds", travel_seconds_from_text())
+    )
 
 
 def rejected(lines: DataFrame) -> DataFrame:
-    """The non-empty lines that cannot be read, each with the ``reason``.
+    """The lines that cannot be read, each with the ``reason``.
 
-    Only the few that break the format, or have enough digits in a row to overflow, are parsed.
+    Only the few that break the format, or have enough digits in a row to overflow, are split.
     """
     line = F.col("line_text")
-    doubtful = lines.where(~line.rlike(_WELL_FORMED) | line.rlike("[0-9]{19}"))
-    return _parse(doubtful).where(present("reason")).select("file_name", "line_text", "reason")
+    malformed = ~line.rlike(_WELL_FORMED)
+    reason = (
+        F.when(~line.rlike(_WELL_QUOTED), "bad_quotes")
+        .when(line.rlike(_OVERLONG), "too_many_fields")
+        .otherwise("bad_integer")
+    )
+    return (
+        _with_fields(lines.where(malformed | line.rlike("[0-9]{19}")))
+        .where(malformed | _overflows())
+        .select("file_name", "line_text", reason.alias("reason"))
+    )
 
 
 def write_transits(log: DataFrame, folder: str) -> None:
     """Write log rows into the new ``folder``, as one file per date with its lines in time order.
 
     The sort is by range, so the parts of a file follow each other in the order of their names.
+    A line break in a work key is kept, in quotes, although :func:`accepted` cannot read it back.
     """
     name = F.concat(F.lit("transits_"), date_text(F.col("transit_date")), F.lit(".csv"))
     ordered = log.withColumn("file_name", name).orderBy("file_name", "transit_secs", "source_index")
@@ -91,7 +113,7 @@ def write_transits(log: DataFrame, folder: str) -> None:
         with_clock_text(ordered)
         .withColumn("entry_date", date_text(F.col("entry_date")))
         .select(*schemas.TRANSIT.names, "file_name")
-        .write.options(emptyValue="", lineSep="\n", maxRecordsPerFile=RECORDS_PER_PART, **_DIALECT)
+        .write.options(maxRecordsPerFile=RECORDS_PER_PART, **_EXPORT_OPTIONS)
         .partitionBy("file_name")
         .csv(folder)
     )
@@ -107,33 +129,32 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return parts.select(F.explode(records).alias("line_text"))
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """Add the raw table's columns and a ``reason`` for rejection to each non-empty line."""
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the text of each field, without its outer quotes, under the name of its column."""
     line = F.col("line_text")
-    # As a generator the split runs once per line; a projection would be copied into each filter.
-    split = F.inline_outer(F.array(F.from_csv("_checked", _AS_TEXT, _DIALECT)))
-    overflows = [present(f"{name}_text") & ~present(name) for name in _INTEGER_COLUMNS]
-    reason = (
-        F.when(present("_checked"), F.when(reduce(or_, overflows), "bad_integer"))
-        .when(~line.rlike(_WELL_QUOTED), "bad_quotes")
-        .when(line.rlike(_OVERLONG), "too_many_fields")
-        .otherwise("bad_integer")
-    )
-    return (
-        lines.where(line != "")
-        .withColumn("_checked", F.when(line.rlike(_WELL_FORMED), line))
-        .select("*", split)
-        .withColumns({field.name: _typed(field) for field in schemas.TRANSIT})
-        .withColumn("travel_seconds", travel_seconds_from_text())
-        .select(*lines.columns, reason.alias("reason"), *schemas.RAW.names)
-    )
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CONTENT_AFTER_COMMA), 1)
+    split = F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    named = [F.get("fields", place).alias(name) for place, name in enumerate(schemas.TRANSIT.names)]
+    # Behind a generator the split runs once per line, instead of being copied into each filter.
+    return lines.withColumn("fields", split).select("*", F.inline(F.array(F.struct(*named))))
+
+
+def _overflows() -> Column:
+    """True if one of a well-formed line's integers does not fit into 64 bits."""
+    too_large = [
+        (F.octet_length(name) > 18) & _typed(schemas.TRANSIT[name]).isNull()
+        for name in _INTEGER_COLUMNS
+    ]
+    return F.coalesce(reduce(or_, too_large), F.lit(False))
 
 
 def _typed(field: StructField) -> Column:
-    text = F.col(f"{field.name}_text")
+    text = F.col(field.name)
     if field.dataType == schemas.BIGINT:
         return F.substring_index(text, ".", 1).try_cast("long")
-    return parse_date(text) if field.dataType == schemas.DATE else text
+    if field.dataType == schemas.DATE:
+        return parse_date(text)
+    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
 
 
 def _unescaped(text: Column) -> Column:
