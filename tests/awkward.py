@@ -92,8 +92,8 @@ def _log(chance: random.Random) -> list[dict]:
         travel = chance.choice([chance.randint(1, 3000)] * 4 + [0, 1, 300, 14_400, 14_401, -5])
         times = {"transit_secs": exit_secs, "entry_secs": exit_secs - travel}
         rows.append(logged(0, **_transit_fields(chance), **times))
-    rows += [logged(0, transit_secs=2**63 - 1, entry_secs=-(2**63))]
     rows = _spoil(chance, rows)
+    rows += [logged(0, transit_secs=2**63 - 1, entry_secs=-(2**63)), logged(0, 1439, day=date.max)]
     indexes = {-(2**63), -1, 0, 2**63 - 1}
     while len(indexes) < len(rows):
         indexes.add(chance.randrange(2 ** chance.choice([12, 30, 50, 63])))
@@ -130,7 +130,8 @@ def _minutes(chance: random.Random) -> list[dict]:
         for _ in range(1500)
     ]
     loaded_twice = [minute(at, transit_date=date(2018, 5, 10)) for at in range(700, 760)]
-    return _spoil(chance, rows) + loaded_twice * 2
+    jam = [minute(at, 1, 5000, transit_date=DAY_AFTER) for at in range(900, 960)]
+    return _spoil(chance, rows) + loaded_twice * 2 + jam
 
 
 def _lines(chance: random.Random) -> list[tuple]:
@@ -149,7 +150,7 @@ def _lines(chance: random.Random) -> list[tuple]:
 
 
 def _requests(chance: random.Random) -> list[tuple]:
-    anchors = [DAY, DAY, date(2018, 5, 15), date(2030, 1, 1), None]
+    anchors = [DAY, DAY, date(2018, 5, 15), date.min, None]
     return [
         (number, chance.choice([6, 6, 7, 8, 9, 99, None]), chance.choice(anchors), name)
         for number, name in enumerate(_NAMES * 30)

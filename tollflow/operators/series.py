@@ -45,7 +45,8 @@ def on_each_day(rows: DataFrame, days: Collection[date]) -> DataFrame:
 
 def comparison_days(anchors: Collection[date]) -> set[date]:
     """Every date that a weekly comparison of one of ``anchors`` shows."""
-    return {day - timedelta(weeks=back) for day in anchors for back in range(len(WEEK_COLUMNS))}
+    offsets = [timedelta(weeks=back) for back in range(len(WEEK_COLUMNS))]
+    return {day - offset for day in anchors for offset in offsets if day >= date.min + offset}
 
 
 def each_week(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Live views for the control room, straight from the log. Late rows always count in them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollflow.functions.clock import instant, minute_of_day, wall_seconds, whole
+from tollflow.functions.days import date_literal
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import SLOW_FACTOR, is_eligible, is_transit, present
 from tollflow.operators.joins import lookup_join
@@ -70,11 +73,13 @@ def start_station_intensity(
     def update(fetched: DataFrame, batch: Batch) -> None:
         reached = F.explode(F.sequence("minute", F.col("minute") + (INTENSITY_SPAN - 1)))
         start = instant(F.col("reached") * 60)
+        # A clock stuck at the last possible date reaches past it.
+        day = F.least(start.cast("date"), date_literal(date.max))
         shares = (
             fetched.groupBy("station", "minute")
             .agg((F.count("*") * 60 / INTENSITY_SPAN).alias("vehicles_per_hour"))
             .withColumn("reached", reached)
-            .withColumns({"minute_start": start, "minute_date": start.cast("date")})
+            .withColumns({"minute_start": start, "minute_date": day})
         )
         table.upsert(shares, add_up, batch.load_id)
 
