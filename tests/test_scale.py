@@ -14,10 +14,11 @@ from tollflow.analytics import route_matrix
 from tollflow.functions.scopes import Level
 from tollflow.operators import joins, series
 from tollflow.operators.running import integer_blocks, running_before
-from tollflow.queries import traffic, traffic_sql, transits
+from tollflow.queries import streams, streams_sql, traffic, traffic_sql, transits
 from tollflow.schemas import BIGINT, STRING, schema_of
 from tollflow.session import shared_folder
 from tollflow.sources import csv_files
+from tollflow.sources.tables import Table
 from tollflow.sources.warehouse import ROUTE_MINUTES
 
 
@@ -123,6 +124,32 @@ def test_large_matrices_and_lookups_give_the_same_results(
         assert_same_rows(query(spark, folder).toArrow(), run_sql(sql, folder))
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (streams.stream_late_rows, streams_sql.STREAM_LATE_ROWS),
+        (traffic.fastest_journey_times, traffic_sql.FASTEST_JOURNEY_TIMES),
+    ],
+    ids=["stream", "iteration"],
+)
+def test_nothing_depends_on_what_executors_hold(spark, data_root, monkeypatch, query, sql):
+    def lose_shuffles_and_caches():
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
+            environment.blockManager().removeRdd(cached)
+
+    def append_after_a_loss(*args, **options):
+        lose_shuffles_and_caches()
+        return append(*args, **options)
+
+    append, folder = Table.append, str(data_root / "sf0.001")
+    monkeypatch.setattr(Table, "append", append_after_a_loss)
+    result = query(spark, folder)
+    lose_shuffles_and_caches()
+    assert_same_rows(result.toArrow(), run_sql(sql, folder))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)

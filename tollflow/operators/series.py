@@ -3,7 +3,7 @@
 Scopes and dates are key columns, so one job covers a whole network and any span of history.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date, timedelta
 from enum import Enum
 
@@ -93,15 +93,10 @@ def scope_totals(minutes: DataFrame, routes: Lookup) -> DataFrame:
     return minute_totals(routes.join(minutes, shared), *SCOPE_KEY)
 
 
-def scope_steps(
-    minutes: DataFrame,
-    scopes: Scopes,
-    days: Collection[date],
-    together: Sequence[str] | None = None,
-) -> Steps:
+def scope_steps(minutes: DataFrame, scopes: Scopes, days: Collection[date]) -> Steps:
     """One series for every scope on each of ``days``. Other days are not read."""
     totals = scope_totals(minutes.where(on_days(days)), scopes.routes)
-    return Steps(totals, on_each_day(scopes.listed, days), together)
+    return Steps(totals, on_each_day(scopes.listed, days))
 
 
 def route_steps(minutes: DataFrame, routes: DataFrame) -> Steps:
@@ -124,18 +119,21 @@ def weekly_series(
 ) -> DataFrame:
     """Each anchor's series beside those of one and two weeks before, in :data:`WEEK_COLUMNS`.
 
-    A date that serves several anchors is computed once.
+    A date that serves several anchors is computed once. The days of one scope and weekday are
+    computed in the same partition, so lining them up takes no further shuffle.
     """
-    steps = scope_steps(minutes, scopes, comparison_days(anchors), together=SCOPE_KEY)
+    daily = scope_steps(minutes, scopes, comparison_days(anchors))
+    weekday = {"weekday": F.weekday("transit_date")}
+    together = [*SCOPE_KEY, *weekday]
+    steps = Steps(daily.totals.withColumns(weekday), daily.wanted.withColumns(weekday), together)
     placed = (
         each_week(metric.of(steps))
         .withColumn("anchor_date", F.date_add("transit_date", F.col("weeks_back") * 7))
         .where(on_days(anchors, "anchor_date"))
     )
-    keys = [*SCOPE_KEY, "anchor_date"]
     lines = {name: F.col("weeks_back") == back for back, name in enumerate(WEEK_COLUMNS)}
-    dense = on_minute_grid(side_by_side(placed, keys, **lines))
-    return dense.select(*keys, "minute_of_day", *WEEK_COLUMNS)
+    dense = on_minute_grid(side_by_side(placed, [*together, "anchor_date"], **lines))
+    return dense.select(*SCOPE_KEY, "anchor_date", "minute_of_day", *WEEK_COLUMNS)
 
 
 def zero_filled_counts(minutes: DataFrame, routes: DataFrame) -> DataFrame:
