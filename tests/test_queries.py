@@ -11,9 +11,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tollflow.queries import estimates
 from tollflow.queries.catalog import QUERIES
 
-WITHOUT_SQL = {"stream_rollup_with_deadline"} | {
-    name for name, query in QUERIES.items() if query.__module__ == estimates.__name__
-}
+WITHOUT_SQL = {name for name, query in QUERIES.items() if query.__module__ == estimates.__name__}
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 

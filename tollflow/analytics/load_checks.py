@@ -103,7 +103,7 @@ def _plaza_hours(minutes: DataFrame, topology: Topology) -> DataFrame:
     routes, midnight = topology.routes(), wall_seconds("transit_date", F.lit(0))
     hours = F.sequence(midnight, midnight + (SECONDS_PER_DAY - 1), F.lit(_HOUR))
     grid = (
-        on_each_day(routes.select("station").distinct(), _days_in_service(minutes))
+        on_each_day(routes.select("station").distinct(), _days_in_service(route_hours))
         .select("station", F.explode(hours).alias("hour_start"))
         .where(F.col("hour_start") <= F.lit(last))
     )
@@ -115,7 +115,7 @@ def _plaza_hours(minutes: DataFrame, topology: Topology) -> DataFrame:
     )
 
 
-def _days_in_service(minutes: DataFrame) -> set[date]:
-    loaded = loaded_days(minutes)
+def _days_in_service(route_hours: DataFrame) -> set[date]:
+    loaded = loaded_days(route_hours.withColumn("transit_date", wall_date(F.col("hour_start"))))
     breaks = (days_until_yesterday(day, following) for day, following in pairwise(loaded))
     return set(loaded).union(*[days for days in breaks if len(days) <= _LONGEST_OUTAGE_DAYS])

@@ -15,6 +15,16 @@ from tollflow.queries.loads_sql import CSV_LINES, CSV_MINUTES, CSV_TRANSITS
 from tollflow.queries.reports_sql import front_pages
 from tollflow.queries.tables_sql import MINUTE_ROLLUP
 
+
+def _fetched(fetches: int) -> str:
+    """The log rows, each with the number of the fetch that is its ``arrival``."""
+    return f"""(
+        SELECT *, {fetches} * (source_index::HUGEINT - min(source_index) OVER ())
+                  // (max(source_index::HUGEINT) OVER () - min(source_index) OVER () + 1) AS arrival
+        FROM {LOGGED}
+    )"""
+
+
 ONLINE_LOAD = f"""
 SELECT * FROM {rolled_up(HOME_TRANSITS)} m
 ANTI JOIN (
@@ -35,11 +45,7 @@ STREAM_RAW_INGEST = f"SELECT source_index, {TRANSIT_COLUMNS}, travel_seconds FRO
 
 # A row is published by the first fetch, from its own on, after which five newer buckets are known.
 STREAM_LATE_ROWS = f"""
-WITH fetched AS (
-    SELECT *, (4 * (source_index::HUGEINT - min(source_index) OVER ())
-               // (max(source_index::HUGEINT) OVER () - min(source_index) OVER () + 1)) AS arrival
-    FROM {LOGGED}
-),
+WITH fetched AS {_fetched(4)},
 known AS (
     SELECT DISTINCT range::INTEGER AS fetch_no, transit_date, minute_of_day
     FROM fetched JOIN range(4) ON arrival <= range WHERE {HAS_BUCKET}
@@ -62,6 +68,21 @@ SELECT * FROM {rolled_up("published", f"published_fetch, {MINUTE_KEY}")}
 
 STREAM_MINUTE_ROLLUP = MINUTE_ROLLUP
 
+# A minute closes once an exit five minutes after its end is known. Event time starts in 1970.
+STREAM_ROLLUP_WITH_DEADLINE = f"""
+WITH taken AS (
+    SELECT *, date_trunc('minute', exit_at) + INTERVAL 6 MINUTE AS closes_at FROM {_fetched(3)}
+    WHERE lane < 20 AND advance_flag = 0 AND station IS NOT NULL AND {HAS_ROUTE}
+          AND transit_date BETWEEN DATE '1970-01-01' AND current_date + 1
+),
+in_time AS (
+    SELECT * FROM taken t
+    WHERE closes_at <= (SELECT max(exit_at) FROM taken)
+          AND coalesce(closes_at > (SELECT max(exit_at) FROM taken WHERE arrival < t.arrival), true)
+)
+SELECT * FROM {rolled_up("in_time")}
+"""
+
 STREAM_CSV_FOLDER = f"""
 SELECT file_name, raw_rows, rejected_lines, coalesce(travel, 0)::BIGINT AS travel_total,
        coalesce(minutes, 0) AS minute_rows, coalesce(counted, 0)::BIGINT AS vehicles
