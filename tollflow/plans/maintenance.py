@@ -49,7 +49,8 @@ def merge_late_transits(
     """Merge the transits past :data:`MERGE_CURSORS` into the minute table, one row per key.
 
     The minutes, the quarantined rows with a null key and the advanced cursors are one rewrite, so
-    they take effect together or not at all.
+    they take effect together or not at all. Other jobs do not move these cursors: save one for
+    each date that was loaded from the same log in another way, or its transits count again.
     """
     rewriter = _minute_rewriter(warehouse)
     cursors = warehouse.table(MERGE_CURSORS)

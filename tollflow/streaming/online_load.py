@@ -15,7 +15,7 @@ from tollflow.functions.days import date_literal, days_of
 from tollflow.functions.transits import HOME_STATION
 from tollflow.operators.rollup import HOLD_BACK
 from tollflow.operators.transits import advance_cursors, dated_transits, past_cursors, raw_rows
-from tollflow.plans.extraction import update_cursors, extract_new_transits
+from tollflow.plans.extraction import EXTRACT_CURSORS, extract_new_transits, update_cursors
 from tollflow.session import cached
 from tollflow.sources.database import TollDatabase
 from tollflow.sources.landing import Landing
@@ -91,8 +91,12 @@ def start_polling(
     """Land the database's new transits from ``first_day`` on, once every ``interval``.
 
     Each poll covers all those dates, so it asks only for rows above the greatest index so far.
+    An empty ``landing`` starts again from the first index, because the live load that reads it
+    will replace whole days. Use one, with new checkpoints, to move ``first_day`` back.
     """
     spark = warehouse.spark
+    if not landing.fetches():
+        warehouse.drop(EXTRACT_CURSORS)
 
     def poll() -> None:
         (cursor,) = update_cursors(landing, warehouse).agg(F.max("last_index")).first()
