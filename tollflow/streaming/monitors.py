@@ -71,23 +71,33 @@ def start_station_intensity(
         return shares.groupBy("station", "minute_start", "minute_date").agg(rate)
 
     def update(fetched: DataFrame, batch: Batch) -> None:
-        reached = F.explode(F.sequence("minute", F.col("minute") + (INTENSITY_SPAN - 1)))
-        start = instant(F.col("reached") * 60)
-        # A clock stuck at the last possible date reaches past it.
-        day = F.least(start.cast("date"), date_literal(date.max))
-        shares = (
-            fetched.groupBy("station", "minute")
-            .agg((F.count("*") * 60 / INTENSITY_SPAN).alias("vehicles_per_hour"))
-            .withColumn("reached", reached)
-            .withColumns({"minute_start": start, "minute_date": day})
-        )
-        table.upsert(shares, add_up, batch.load_id)
+        table.upsert(_sliding_rates(fetched), add_up, batch.load_id)
 
     counted = log.where(is_eligible(None) & present("message_no", "transit_date", "transit_secs"))
     minute = whole(wall_seconds("transit_date", "transit_secs"), 60).alias("minute")
     return start_stream(counted.select("station", minute), update, checkpoint, interval)
 
 
+def _sliding_rates(transits: DataFrame) -> DataFrame:
+    """What the transits of each ``station`` and ``minute`` add to the ten minutes that they reach.
+
+    The minutes of one hour are spread and summed together, so the tenfold rows are never shuffled.
+    """
+    minute, start = F.col("minute"), instant(F.col("reached") * 60)
+    # A clock stuck at the last possible date reaches past it.
+    day = F.least(start.cast("date"), date_literal(date.max))
+    return (
+        transits.groupBy("station", "minute")
+        .count()
+        .withColumn("hour", whole(minute, 60))
+        .repartition("station", "hour")
+        .withColumn("reached", F.explode(F.sequence(minute, minute + (INTENSITY_SPAN - 1))))
+        .groupBy("station", "hour", "reached")
+        .agg((F.sum("count") * 60 / INTENSITY_SPAN).alias("vehicles_per_hour"))
+        .withColumns({"minute_start": start, "minute_date": day})
+    )
+
+
 def start_slow_route_alerts(
     log: DataFrame,
     warehouse: Warehouse,
