@@ -3,13 +3,17 @@ import pytest
 from tests.building import DAY, DAY_BEFORE, bag
 from tollflow import cli, schemas
 from tollflow.plans.reporting import PLAZA_REPORT
+from tollflow.plans.topology import NODES
+from tollflow.sources.dataset import Dataset
 from tollflow.sources.warehouse import ROUTE_MINUTES
 
 
-def test_from_the_log_to_a_report_and_back_through_csv(spark, warehouse, data_root, tmp_path):
-    def run(*words):
-        cli.main(["--warehouse", warehouse.database, *map(str, words)], spark)
+@pytest.fixture
+def run(spark, warehouse):
+    return lambda *words: cli.main(["--warehouse", warehouse.database, *map(str, words)], spark)
 
+
+def test_from_the_log_to_a_report_and_back_through_csv(run, warehouse, data_root, tmp_path):
     tables, minutes = data_root / "sf0.001", warehouse.table(ROUTE_MINUTES)
     log = ("--log", tables / "transit_log.parquet")
     run("load", DAY_BEFORE, "--until-yesterday", "--today", "2018-05-23", *log)
@@ -29,6 +33,14 @@ def test_from_the_log_to_a_report_and_back_through_csv(spark, warehouse, data_ro
     assert set(bag(charts, "title")) == {"TOLL AHT", "Time from 13 to 1"}
 
 
+def test_a_whole_network_is_loaded_and_reported(run, spark, warehouse, data_root):
+    tables = data_root / "sf0.001"
+    warehouse.table(NODES).append(Dataset(spark, str(tables)).topology().nodes())
+    run("load", DAY, "--all-stations", "--log", tables / "transit_log.parquet")
+    run("report", "plaza", DAY, "--all-stations")
+    assert len(bag(warehouse.table(PLAZA_REPORT).read().where("value > 0"), "station")) > 1
+
+
 def test_a_query_is_shown_or_written(spark, data_root, tmp_path, capsys):
     command = ["query", "route_catalog", str(data_root / "sf0.001")]
     cli.main(command, spark)

@@ -17,7 +17,7 @@ from tollflow.session import session_builder
 from tollflow.sources import csv_files
 from tollflow.sources.database import TollDatabase
 from tollflow.sources.landing import Landing
-from tollflow.sources.warehouse import ROUTE_MINUTES, Warehouse
+from tollflow.sources.warehouse import ROUTE_MINUTES, STATION_MINUTES, Warehouse
 from tollflow.streaming import ingest, live_report, online_load
 from tollflow.streaming.batches import DEFAULT_INTERVAL
 
@@ -43,7 +43,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     days = days_until_yesterday(args.day, args.today) if args.until_yesterday else [args.day]
     log = _log(spark, args, max(days, default=args.day))
     if args.export:
-        loading.export_days(log, args.export, days, args.station)
+        loading.export_days(log, args.export, days, None if args.all_stations else args.station)
+    elif args.all_stations:
+        loading.load_network(log, _warehouse(spark, args), days)
     else:
         loading.reload_days(log, _warehouse(spark, args), days, args.station)
 
@@ -96,7 +98,7 @@ def _load_topology(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the charts that compare a day with the two previous same weekdays."""
     warehouse = _warehouse(spark, args)
-    minutes = warehouse.table(ROUTE_MINUTES).read()
+    minutes = warehouse.table(STATION_MINUTES if args.all_stations else ROUTE_MINUTES).read()
     _REPORTS[args.kind](minutes, topology.stored_topology(warehouse), warehouse, args.day)
 
 
@@ -139,6 +141,7 @@ _ARGUMENTS = {
     "--log": {"help": "the log as a Parquet table"},
     "--jdbc": {"type": Path, "help": "a JSON file with the fields of a TollDatabase"},
     "--station": {"type": int, "default": HOME_STATION, "help": "default: %(default)s"},
+    "--all-stations": {"action": "store_true", "help": "use the minute table of a whole network"},
     "--until-yesterday": {"action": "store_true", "help": "also load the days after it"},
     "--today": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
     "--export": {"metavar": "FOLDER", "help": "write CSV to this new folder and change no table"},
@@ -168,14 +171,14 @@ def _parser() -> argparse.ArgumentParser:
                 choice.add_argument(argument, **_ARGUMENTS[argument])
 
     span, stream = ("day", "--until-yesterday", "--today"), ("--checkpoint", "--interval")
-    add("load", _load, *span, "--station", "--export", one_of=("--log", "--jdbc"))
+    add("load", _load, *span, "--station", "--all-stations", "--export", one_of=("--log", "--jdbc"))
     add("follow", _follow, "day", "--landing", "--jdbc", "--station", *stream, "--finish")
     add("load-csv", _load_csv, "path", "--load-id")
     add("watch-csv", _watch_csv, "path", *stream)
     add("delete-day", _delete_day, "day")
     add("compact", _compact)
     add("load-topology", _load_topology, "path")
-    add("report", _report, "kind", "day")
+    add("report", _report, "kind", "day", "--all-stations")
     add("live-report", _live_report, *stream)
     add("query", _query, "name", "path", "--output")
     return parser
