@@ -1,6 +1,8 @@
 """Making, listing and publishing folders on whichever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,30 @@ def make_temporary(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name in ``parent``, and remove that folder after the block."""
+    folder = make_temporary(spark, parent)
+    try:
+        yield folder
+    finally:
+        _file_system(spark, folder).delete(_path(spark, folder), True)
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme and authority of the file system on which Spark finds it."""
+    return _file_system(spark, folder).makeQualified(_path(spark, folder)).toUri().toASCIIString()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    stream = _file_system(spark, path).create(_path(spark, path), False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names inside ``folder``, in order."""
     entries = _file_system(spark, folder).listStatus(_path(spark, folder))

@@ -2,7 +2,8 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,16 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# While an intermediate table is written. Once it is stored nothing reads its shuffles again, so
+# their files can go at once, rather than at some later garbage collection.
+_WHILE_STORING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+# Computes rows once into the shared folder, and returns them as read from there.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def session_builder(app_name: str = "tollflow") -> SparkSession.Builder:
     """A session builder with the :data:`RECOMMENDED_SETTINGS`."""
@@ -57,11 +68,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, Parquet is compressed and tells the planner the real size. A checkpoint
     keeps the earlier estimate, which repeated joins inflate until planning itself stalls.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Yield a :func:`materialize` for bulky steps, whose tables last only as long as the block."""
+    with folders.temporary(spark, shared_folder(spark)) as root:
+        yield lambda rows: _store(rows, f"{root}/{uuid.uuid4().hex}")
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    with _settings(rows.sparkSession, _WHILE_STORING):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lost blocks are recomputed from their lineage."""
