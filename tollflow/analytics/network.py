@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tollflow.analytics.travel_times import usual_travel_times
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import is_transit, present
-from tollflow.operators.joins import Lookup, lookup_join, spread_by
+from tollflow.operators.components import connected_components
+from tollflow.operators.joins import lookup_join, spread_by
 from tollflow.session import materialize
 
 
@@ -21,43 +22,14 @@ def road_corridors(log: DataFrame) -> DataFrame:
         links.select(F.col("destination").alias("place_id"), F.lit(0).alias("count"))
     )
     departures = ends.groupBy("place_id").agg(F.sum("count").alias("transits"))
-    alone = departures.withColumn("component", F.col("place_id"))
-    places = _relabel(alone, "component", _components(links.select(*ROUTE)))
-    corridors = places.groupBy("component").agg(
-        F.min("place_id").alias("corridor_id"),
-        F.count("*").alias("corridor_places"),
-        F.sum("transits").alias("corridor_transits"),
+    corridors = connected_components(links.select(*ROUTE)).toDF("place_id", "corridor_id")
+    places = departures.join(corridors, "place_id")
+    totals = places.groupBy("corridor_id").agg(
+        F.count("*").alias("corridor_places"), F.sum("transits").alias("corridor_transits")
     )
-    return lookup_join(places, materialize(corridors), ["component"]).drop("component", "transits")
-
-
-def _components(links: DataFrame, seed: int = 0) -> Lookup:
-    """Map each ``node`` of ``links`` ``into`` one node that stands for all it is connected to.
-
-    Every node merges into the one of itself and its neighbours with the least hash, and the smaller
-    graph is solved the same way. A new hash each time removes a constant share of the nodes on
-    average, whatever the graph's shape, so the total work is linear (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020).
-    """
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("into")) for end in ROUTE]
-    choices = (
-        links.withColumn("node", F.explode(F.array(*ROUTE)))
-        .groupBy("node")
-        .agg(F.min(F.least(*ranked))["into"].alias("into"))
+    return lookup_join(places, materialize(totals), ["corridor_id"]).select(
+        "place_id", *totals.columns
     )
-    merges = Lookup(materialize(choices))
-    merged = _relabel(_relabel(links, "origin", merges), "destination", merges)
-    remaining = materialize(merged.where(F.col("origin") != F.col("destination")).distinct())
-    if remaining.isEmpty():
-        return merges
-    return Lookup(materialize(_relabel(merges.rows, "into", _components(remaining, seed + 1))))
-
-
-def _relabel(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
-    """Replace each node in ``column`` by the one it merges into, if there is one."""
-    keyed = rows.select(F.col(column).alias("node"), F.struct(*rows.columns).alias("row"))
-    relabelled = F.col("row").withField(column, F.coalesce("into", "node"))
-    return merges.join(keyed, ["node"], "left").select(relabelled.alias("row")).select("row.*")
 
 
 def fastest_journey_times(minutes: DataFrame) -> DataFrame:
