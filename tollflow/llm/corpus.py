@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollflow.session import materialize
+
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have a ``key``; of several with one key, that with the greatest ``content``.
@@ -13,15 +15,38 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     (most,) = keyed.groupBy(key).agg(F.count("*").alias("rows")).agg(F.max("rows")).first()
     if not most or most == 1:
         return keyed
-    row = F.struct("*")
-    ranked = keyed.select(key, row.alias("row"), F.struct(content, row.cast("string")).alias("rank"))
-    return ranked.groupBy(key).agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    packed, row = keyed.select(key, F.struct("*").alias("row")), F.col("row")
+    chosen = F.max_by(row, F.struct(row[content], row.cast("string")))
+    return packed.groupBy(key).agg(chosen.alias("row")).select("row.*")
+
+
+def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
+    """One row per document, with a bigint ``doc_id``, a ``text`` of valid UTF-8 and ``more``."""
+    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
+    return one_per_id(docs.select(F.col("doc_id").cast("bigint"), text, *more))
+
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``rejected``, with their columns as they are."""
+    kept, ids = one_per_id(docs), materialize(rejected.select("doc_id").distinct())
+    return kept.join(ids, kept["doc_id"] == ids["doc_id"], "left_anti")
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """One row per document, with only a bigint ``doc_id`` and a ``text`` that is never null."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return one_per_id(docs.select(F.col("doc_id").cast("bigint"), text))
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
+    """The ``text`` and boolean ``label`` of at most ``size`` documents, chosen by a hash.
+
+    Null labels are ignored, and of a document's conflicting ones the greatest counts. Only the
+    chosen labels are broadcast, so the texts are not shuffled.
+    """
+    chosen = (
+        labels.where(F.col(column).isNotNull())
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg((F.max(F.col(column).cast("int")) > 0).alias("label"))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(size)
+    )
+    return texts_of(docs).join(F.broadcast(materialize(chosen)), "doc_id").select("text", "label")
 
 
 def words_of(text: Column, pattern: str) -> Column:

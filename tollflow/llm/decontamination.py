@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollflow.llm.corpus import one_per_id, texts_of, word_at, words_of
+from tollflow.llm.corpus import texts_of, without, word_at, words_of
 from tollflow.session import materialize
 
 # The benchmark's seeds are broadcast as a bitmap of at most this many 64-bit cells, so that only
@@ -127,8 +127,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The documents without any overlap, with all their columns. Those without text stay."""
-    leaking = materialize(find_overlaps(docs, benchmark, rule).select("doc_id").distinct())
-    return one_per_id(docs).join(leaking, "doc_id", "left_anti").to(docs.schema)
+    return without(docs, find_overlaps(docs, benchmark, rule))
 
 
 def _seeds(rows: DataFrame, key: str, rule: OverlapRule) -> DataFrame:

@@ -45,7 +45,8 @@ class Folder:
 
     def write(self, name: str) -> pa.NativeFile:
         files, path = FileSystem.from_uri(self.uri)
-        return files.open_output_stream(f"{path}/{name}", compression=None, buffer_size=_BUFFER_BYTES)
+        target = f"{path}/{name}"
+        return files.open_output_stream(target, compression=None, buffer_size=_BUFFER_BYTES)
 
     def read(self, name: str) -> pa.NativeFile:
         files, path = FileSystem.from_uri(self.uri)

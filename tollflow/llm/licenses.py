@@ -29,7 +29,9 @@ _DRIFT = 0.25
 
 
 def license_spans(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, least_coverage: float = LEAST_COVERAGE
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    least_coverage: float = LEAST_COVERAGE,
 ) -> DataFrame:
     """One row per place where a document has a template's wording.
 
@@ -40,7 +42,9 @@ def license_spans(
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, least_coverage: float = LEAST_COVERAGE
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    least_coverage: float = LEAST_COVERAGE,
 ) -> DataFrame:
     """The :func:`license_spans` summed up in one row per document, from one pass over the texts.
 
@@ -107,11 +111,12 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
     def is_required(place: Column) -> Column:
         gram = spaced(F.slice("words", place + 1, GRAM))
-        return F.col("phrase") | F.exists("decisive", lambda part: spaced(_words(part)).contains(gram))
+        is_decisive = F.exists("decisive", lambda part: spaced(_words(part)).contains(gram))
+        return F.col("phrase") | is_decisive
 
     length = F.size("words")
-    required = F.filter(F.sequence(F.lit(0), length - GRAM), is_required)
-    template = F.struct("number", "label", "phrase", length.alias("length"), required.alias("required"))
+    required = F.filter(F.sequence(F.lit(0), length - GRAM), is_required).alias("required")
+    template = F.struct("number", "label", "phrase", length.alias("length"), required)
     return (
         _at_each_word(listed, "number", "label", "phrase", "decisive")
         .where(F.col("position") + GRAM <= length)

@@ -61,7 +61,7 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3, sizes: int = 5
 
 
 def sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order.
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
 
     The ids are padded to the window, unless their number, ``n_tokens``, is a power of two.
     """
@@ -98,7 +98,7 @@ def _cut(encoder: DocumentEncoder, window: int, block: pa.RecordBatch) -> dict:
 
 
 def _slots(spark: SparkSession, packs: list[Pack]) -> DataFrame:
-    """For each size in each pack, the ranks of the pieces that fill it and where the pack begins."""
+    """For each size in each pack, the ranks of the pieces that fill it, and its first sequence."""
     rows, ranks, sequence = [], Counter(), 0
     for sizes, repeats in packs:
         for size, copies in sizes.items():

@@ -52,7 +52,8 @@ def _filling(space: int, depth: int, largest: int, counts: list[int]) -> Iterato
     elif depth:
         for size in range(min(space, largest), (space - 1) // depth, -1):
             if counts[size]:
-                yield from ((size, *rest) for rest in _filling(space - size, depth - 1, size, counts))
+                for rest in _filling(space - size, depth - 1, size, counts):
+                    yield (size, *rest)
 
 
 def non_negative_least_squares(combinations: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -4,10 +4,21 @@ The folder holds ``documents``, their ``labels``, the ``benchmark`` and raw web
 operator's real output is bulky, its run returns a digest of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollflow.llm import decontamination, licenses, packing, token_files
+from tollflow.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    licenses,
+    packing,
+    quality,
+    substring_dedup,
+    token_files,
+    toxicity,
+    warc,
+)
 from tollflow.llm.tokenizing import DocumentEncoder, tokenizer_path
 from tollflow.session import scratch_folder
 
@@ -22,6 +33,41 @@ def packing_encoder(spark: SparkSession) -> DocumentEncoder:
     return DocumentEncoder.load(spark, tokenizer_path("word_bpe_49k.json"), end_id=2)
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % folds == fold).alias("held_out")
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of those it keeps."""
+    cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of a held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, folds=4)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out,
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from models that never saw a held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, folds=5)
+    languages = language_id.fit_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, languages).select(
+        "doc_id", held_out, F.col("lang").alias("lang_pred"), "score", "cross_entropy", "rejected"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4096 tokens."""
     pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), packing_encoder(spark))
@@ -40,9 +86,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination(docs, benchmark)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, and describe each record as the merged index finds it."""
+    collection = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark))
+    records = collection.read()
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and describe each one as it is read back."""
     encoder = DocumentEncoder.load(spark, tokenizer_path("byte_bpe_50k.json"), end_id=0)
     docs = read_table(spark, data_dir, "documents")
     written = token_files.write_token_files(docs, scratch_folder(spark), encoder)
     return written.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, by four-word shingles at a similarity of 0.85."""
+    similarity = jaccard_join.Similarity(shingle_words=4, threshold=0.85)
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"), similarity)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it is worth keeping."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_line_model(docs, read_table(spark, data_dir, "labels"))
+    return quality.assess_quality(docs, model).drop("boilerplate_lines")

@@ -53,7 +53,9 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(kernel, text_blocks(batches)), schema)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks with at most :data:`BLOCK_BYTES` of text, plus one whole text."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)

@@ -38,7 +38,7 @@ def write_token_files(
     """Encode all documents into the new ``folder``. An empty or null text gives just the end id.
 
     The texts are shuffled once, by ranges of ids. A file is closed after the block of documents
-    that brings it to ``tokens_per_file``. The manifest comes last, and marks the folder as complete.
+    that brings it to ``tokens_per_file``. The manifest comes last, and completes the folder.
     """
     spark = docs.sparkSession
     write = partial(_write_files, Folder.create(spark, folder), encoder, tokens_per_file)
@@ -75,9 +75,8 @@ class TokenFiles:
         Each comes once, however often it is asked for. Unknown ids give no row.
         """
         folder = Folder.at(self.spark, self.folder)
-        located = map_partitions(
-            self._files(), partial(_list_documents, folder), "doc_id bigint, file string, start bigint"
-        )
+        schema = "doc_id bigint, file string, start bigint"
+        located = map_partitions(self._files(), partial(_list_documents, folder), schema)
         requests = spread_by(located.join(wanted.select("doc_id"), "doc_id", "left_semi"), "file")
         by_file = requests.sortWithinPartitions("file", "doc_id")
         return map_partitions(by_file, partial(_read_files, folder), _DOCUMENT)

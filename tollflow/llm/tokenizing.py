@@ -146,7 +146,8 @@ def _without_limits(definition: str) -> Tokenizer:
 
 def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     decoded = text.decode(errors="replace")
-    return np.array(tokenizer.encode_batch_fast([decoded], add_special_tokens=False)[0].ids, ID_TYPE)
+    (encoding,) = tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)

@@ -68,15 +68,33 @@ class Words:
         return self.codes.with_values(fingerprints(self.vocabulary)[self.codes.values])
 
 
+def multipliers(width: int) -> np.ndarray:
+    """The odd numbers by which the elements of a sequence are weighted in its fingerprint."""
+    return np.array([xxh3_64_intdigest(str(place)) >> 1 | 1 for place in range(width)], np.int64)
+
+
 def sliding_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A fingerprint of the ``width`` hashes from each place on, or of as many as are left."""
     combined = np.zeros(len(hashes), np.int64)
-    for offset in range(min(width, len(hashes))):
-        multiplier = np.int64(xxh3_64_intdigest(str(offset)) >> 1 | 1)
+    for offset, multiplier in enumerate(multipliers(min(width, len(hashes)))):
         combined[: len(hashes) - offset] += hashes[offset:] * multiplier
     return combined
 
 
-def window_fits(words: Ragged, width: int) -> np.ndarray:
-    """Whether the ``width`` words from each word on lie inside its text."""
-    return words.positions + width <= np.repeat(words.lengths, words.lengths)
+def window_fits(rows: Ragged, width: int) -> np.ndarray:
+    """Whether the ``width`` values from each value on lie inside its row."""
+    fits = np.ones(len(rows.values), bool)
+    for back in range(1, width):
+        fits[rows.bounds[1:][rows.lengths >= back] - back] = False
+    return fits
+
+
+def shingles(hashes: Ragged, width: int) -> Ragged:
+    """Each text's distinct runs of ``width`` words, ascending. Fewer words count as one run."""
+    runs, counts = sliding_hashes(hashes.values, width), window_fits(hashes, width)
+    for length in range(1, width):
+        short = np.flatnonzero(hashes.lengths == length)
+        starts = hashes.bounds[short]
+        runs[starts] = hashes.take(short).values.reshape(-1, length) @ multipliers(length)
+        counts[starts] = True
+    return hashes.with_values(runs).where(counts).distinct()
