@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows, run_sql
-from tollflow.llm import queries, queries_sql
+from tollflow.llm import quality, queries, queries_sql
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +66,15 @@ def test_languages_are_predicted_for_held_out_documents(spark, folder):
     assert unseen.rejected.mean() < 0.05
 
 
+def test_good_documents_are_kept_and_junk_is_not(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = quality.fit_line_model(docs, labels.where("doc_id % 2 = 0"))
+    judged = quality.assess_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = judged.where("NOT base_failed").toPandas().groupby("quality").kept.mean()
+    assert kept[1] > 0.99 and kept[0] < 0.15
+
+
 def test_every_document_that_holds_a_benchmark_item_is_contaminated(spark, folder):
     items = [" ".join(item.split()) for item in _table(folder, "benchmark").text]
     docs = _table(folder, "documents")
