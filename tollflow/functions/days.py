@@ -1,7 +1,9 @@
 """Dates: strict parsing, ranges, and filters that prune partitions."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import total_ordering
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,42 @@ MISSING_DATE = "0000-00-00"
 
 _DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _SHORTEST_RANGE = 16
+# The calendar repeats after this many years, and days.
+_CYCLE_YEARS, _CYCLE_DAYS = 400, 146_097
+_EPOCH = date(1970, 1, 1)
+
+
+@total_ordering
+@dataclass(frozen=True)
+class DistantDay:
+    """A day number in place of a ``date`` outside the years 1 to 9999, which Spark allows."""
+
+    ordinal: int
+
+    def toordinal(self) -> int:
+        return self.ordinal
+
+    def isoformat(self) -> str:
+        cycles, rest = divmod(self.ordinal - 1, _CYCLE_DAYS)
+        twin = date.fromordinal(rest + 1)
+        year = twin.year + cycles * _CYCLE_YEARS
+        return (f"{year:+05d}" if year else "0000") + twin.isoformat()[4:]
+
+    def __lt__(self, other: date) -> bool:
+        return self.ordinal < other.toordinal()
+
+
+def day_from_ordinal(ordinal: int) -> date | DistantDay:
+    """The day with this number, where 0001-01-01 is day 1."""
+    is_ordinary = 1 <= ordinal <= date.max.toordinal()
+    return date.fromordinal(ordinal) if is_ordinary else DistantDay(ordinal)
+
+
+def day_from_iso(text: str) -> date | DistantDay:
+    """The day written ``Y-M-D``, with a year of any sign and length."""
+    year, month, day = map(int, text.rsplit("-", 2))
+    cycles, rest = divmod(year - 1, _CYCLE_YEARS)
+    return day_from_ordinal(date(rest + 1, month, day).toordinal() + cycles * _CYCLE_DAYS)
 
 
 def parse_date(text: Column) -> Column:
@@ -60,7 +98,8 @@ def date_literal(day: date) -> Column:
 
 def days_of(rows: DataFrame, column: str = "transit_date") -> set[date | None]:
     """Fetch the distinct dates of ``rows``. The calendar bounds their number, not the row count."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
+    numbers = rows.select(F.unix_date(column)).distinct().collect()
+    return {None if n is None else day_from_ordinal(_EPOCH.toordinal() + n) for (n,) in numbers}
 
 
 def date_array(days: Collection[date]) -> Column:

@@ -4,14 +4,14 @@ Scopes and dates are key columns, so one job covers a whole network and any span
 """
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollflow.functions.clock import LAST_MINUTE
-from tollflow.functions.days import date_array, days_of, on_days
+from tollflow.functions.days import date_array, day_from_ordinal, days_of, on_days
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present, total
 from tollflow.operators.joins import Lookup, lookup_join
@@ -45,8 +45,8 @@ def on_each_day(rows: DataFrame, days: Collection[date]) -> DataFrame:
 
 def comparison_days(anchors: Collection[date]) -> set[date]:
     """Every date that a weekly comparison of one of ``anchors`` shows."""
-    offsets = [timedelta(weeks=back) for back in range(len(WEEK_COLUMNS))]
-    return {day - offset for day in anchors for offset in offsets if day >= date.min + offset}
+    weeks = range(len(WEEK_COLUMNS))
+    return {day_from_ordinal(day.toordinal() - 7 * back) for day in anchors for back in weeks}
 
 
 def each_week(rows: DataFrame) -> DataFrame:
