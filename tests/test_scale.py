@@ -50,7 +50,9 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
     assert bag(salted) == bag(facts.join(lookup, "key", how))
 
 
-def test_a_salted_join_splits_identical_rows_over_tasks(spark, facts, lookup):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_a_salted_join_splits_identical_rows_over_tasks(spark, facts, lookup, partitions):
+    facts = facts.coalesce(partitions)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         joined = joins.salted_join(facts, lookup, ["key"], "left_semi", rows_per_task=100)

@@ -95,8 +95,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that splits each hot key over as many tasks as its joined rows need.
 
-    Only the lookup rows of hot keys are replicated. The salt comes from a fact's input partition
-    rather than from its values, so it also splits identical rows, and a retried task repeats it.
+    Only the lookup rows of hot keys are replicated. Each partition deals its facts out in turn, so
+    even identical rows are split. It sorts them first, so that a retried task deals them alike.
     """
     sides = facts.select(*on, F.lit(True).alias("_fact")).union(lookup.select(*on, F.lit(False)))
     fact_rows, lookup_rows = F.count_if("_fact"), F.count_if(~F.col("_fact"))
@@ -109,8 +109,11 @@ def salted_join(
         .limit(MOST_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot_keys, list(on), "left").select(
-        *facts.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt")
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    spread = (
+        facts.join(hot_keys, list(on), "left")
+        .sortWithinPartitions(*on, *facts.drop(*on).columns)
+        .select(*facts.columns, F.pmod(turn, salts).alias("_salt"))
     )
     replicated = lookup.join(hot_keys, list(on), "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
