@@ -140,7 +140,8 @@ def test_clustering_needs_no_minimum_of_days(spark):
     assert bag(alone) == bag([(13, 1, DAY, 3, 0, 0.0)])
 
 
-def test_only_planted_incidents_are_reported(spark):
+@pytest.mark.parametrize("slowdown", [2, 25])
+def test_only_planted_incidents_are_reported(spark, slowdown):
     """Four weeks of slow rush hours, with a holiday, lost and doubled loads, and two incidents."""
     chance = random.Random(11)
     holiday, half_lost, all_lost, doubled = (date(2018, 5, day) for day in (17, 9, 10, 11))
@@ -151,7 +152,7 @@ def test_only_planted_incidents_are_reported(spark):
         for at in range(0, {half_lost: 720, all_lost: 0}.get(day, 1440), 3):
             vehicles, travel = (30, 1100) if at // 60 in busy_hours else (6, 600)
             if at in planted.get(day, ()):
-                vehicles, travel = vehicles // 2, travel * 2
+                vehicles, travel = vehicles // 2, travel * slowdown
             took_a_break = chance.random() < 0.01
             travel *= chance.lognormvariate(0, 0.08) * (6 if took_a_break else 1)
             row = minute(at, vehicles + chance.randint(-2, 2), int(travel), transit_date=day)
@@ -161,4 +162,5 @@ def test_only_planted_incidents_are_reported(spark):
 
     spans = bag((row.transit_date, range(row.start_minute, row.end_minute + 1)) for row in found)
     assert spans == bag(planted.items())
-    assert all(1.8 < row.slowdown < 2.4 and row.vehicles < row.normal_vehicles for row in found)
+    assert all(0.9 < row.slowdown / slowdown < 1.2 for row in found)
+    assert all(row.vehicles < row.normal_vehicles for row in found)

@@ -8,7 +8,7 @@ incidents in the history do not become part of it. Three look-alikes are told ap
 * Holidays are recognised by the shape of their traffic, and are compared with weekends.
 * Missing loads lower the counts without slowing any trip, and only slow trips raise an incident.
 
-After the first aggregate, a window holds at most one plaza's 96 rows per day of history.
+The normals are aggregated and joined back, so no window holds more than one day of one plaza.
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tollflow.analytics.travel_times import usual_travel_times
 from tollflow.functions.days import is_weekend
 from tollflow.functions.scopes import ROUTE
-from tollflow.functions.transits import LONGEST_TRIP_SECONDS, total
+from tollflow.functions.transits import total
 from tollflow.operators.joins import lookup_join
 from tollflow.operators.rollup import is_valid_minute
 from tollflow.operators.topology import Topology
@@ -75,9 +75,8 @@ def _plaza_slots(minutes: DataFrame, topology: Topology) -> DataFrame:
     valid = minutes.where(is_valid_minute())
     routes = materialize(topology.routes().join(usual_travel_times(valid), ROUTE, "left"))
     minute, seconds = F.col("minute_of_day"), F.col("min_travel_seconds")
-    plausible = seconds.between(1, LONGEST_TRIP_SECONDS)
-    delay = F.when(plausible, F.log(seconds / F.col("usual_seconds")))
-    return (
+    delay = F.when(seconds > 0, F.log(seconds / F.col("usual_seconds")))
+    return materialize(
         lookup_join(valid, routes, ROUTE)
         .groupBy(*_PLAZA_DAY, (minute - minute % SLOT_MINUTES).alias("slot"))
         .agg(
@@ -85,52 +84,65 @@ def _plaza_slots(minutes: DataFrame, topology: Topology) -> DataFrame:
             F.count(delay).alias("readings"),
             F.percentile_approx(delay, 0.5).alias("delay"),
         )
-        .repartition("station")
     )
 
 
 def _with_day_kind(slots: DataFrame) -> DataFrame:
     """Call a weekday a holiday if its traffic is shaped more like the plaza's weekends."""
-    time_of_day, day = Window.partitionBy("station", "slot"), Window.partitionBy(*_PLAZA_DAY)
+    day = Window.partitionBy(*_PLAZA_DAY)
     weekend, vehicles = is_weekend("transit_date"), F.col("vehicles")
 
     def likeness(pattern: str) -> Column:
         overlap = F.sum(F.sqrt(vehicles * F.col(pattern))).over(day)
         return F.try_divide(overlap, F.sqrt(F.sum(pattern).over(day)))
 
-    patterns = {
-        "on_weekends": F.median(F.when(weekend, vehicles)).over(time_of_day),
-        "on_weekdays": F.median(F.when(~weekend, vehicles)).over(time_of_day),
-    }
+    patterns = slots.groupBy("station", "slot").agg(
+        _median(F.when(weekend, vehicles)).alias("on_weekends"),
+        _median(F.when(~weekend, vehicles)).alias("on_weekdays"),
+    )
     kind = (
         F.when(weekend, "weekend")
         .when(likeness("on_weekends") > likeness("on_weekdays"), "holiday")
         .otherwise("working")
     )
-    return slots.withColumns(patterns).withColumn("day_kind", kind).drop(*patterns)
+    compared = slots.join(patterns, ["station", "slot"])
+    return materialize(compared.select(*slots.columns, kind.alias("day_kind")))
 
 
 def _with_normals(slots: DataFrame) -> DataFrame:
     """Compare each slot with the same time on the plaza's other days of its kind."""
-    peers = Window.partitionBy("station", "working", "slot")
-    well_known = F.count("delay").over(peers) >= _LEAST_DAYS
-    normal_delay = F.when(well_known, F.median("delay").over(peers))
-    compared = slots.withColumn("working", F.col("day_kind") == "working").withColumns(
-        {
-            "normal_vehicles": F.median("vehicles").over(peers),
-            "extra_delay": F.col("delay") - F.coalesce(normal_delay, F.lit(0.0)),
-        }
+    slots = slots.withColumn("working", F.col("day_kind") == "working")
+    peers = ["station", "working", "slot"]
+    well_known = F.count("delay") >= _LEAST_DAYS
+    normals = slots.groupBy(*peers).agg(
+        _median(F.col("vehicles")).alias("normal_vehicles"),
+        F.when(well_known, _median(F.col("delay"))).otherwise(0.0).alias("normal_delay"),
     )
-    return compared.withColumn("extra_traffic", F.log1p("vehicles") - F.log1p("normal_vehicles"))
+    extras = {
+        "extra_delay": F.col("delay") - F.col("normal_delay"),
+        "extra_traffic": F.log1p("vehicles") - F.log1p("normal_vehicles"),
+    }
+    return materialize(slots.join(normals, peers).withColumns(extras))
 
 
 def _scored(slots: DataFrame) -> DataFrame:
     """Take off the delay that extra traffic explains, and scale the rest by the plaza's noise."""
-    plaza = Window.partitionBy("station")
+
+    def with_plaza_figure(rows: DataFrame, figure: Column) -> DataFrame:
+        return lookup_join(rows, materialize(rows.groupBy("station").agg(figure)), ["station"])
+
     delay, traffic = F.col("extra_delay"), F.col("extra_traffic")
     calm_delay = F.when(F.abs(delay) < math.log(_SUSPECT_SLOWDOWN), delay)
-    response = F.greatest(F.regr_slope(calm_delay, traffic).over(plaza), F.lit(0.0))
-    explained = slots.withColumn("excess", delay - response * F.greatest(traffic, F.lit(0.0)))
+    response = F.greatest(F.regr_slope(calm_delay, traffic), F.lit(0.0)).alias("response")
+    excess = delay - F.col("response") * F.greatest(traffic, F.lit(0.0))
+    explained = with_plaza_figure(slots, response).withColumn("excess", excess)
     evidence = F.col("excess") * F.sqrt("readings")
-    noise = F.median(F.abs(evidence)).over(plaza) * _MAD_TO_DEVIATION
-    return explained.withColumn("score", evidence / F.greatest(noise, F.lit(_LEAST_DEVIATION)))
+    noise = F.greatest(_median(F.abs(evidence)) * _MAD_TO_DEVIATION, F.lit(_LEAST_DEVIATION))
+    scaled = with_plaza_figure(explained, noise.alias("noise"))
+    return scaled.withColumn("score", evidence / F.col("noise"))
+
+
+def _median(value: Column) -> Column:
+    """The mean of the two middle values, from a sketch of bounded size."""
+    middles = F.percentile_approx(value, [0.5, 0.5 + 1e-9])
+    return (middles[0] + middles[1]) / 2
