@@ -40,6 +40,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         load_requests=_calls(chance),
         load_cursors=[(DAY, 2**40), (DAY, 5), (DAY, 5), (DAY_AFTER, None), (None, 9)]
         + [(_SPRING_FORWARD, -(2**62))],
+        incident_reports=_incidents(chance),
         **_topology(),
     )
 
@@ -167,6 +168,15 @@ def _calls(chance: random.Random) -> list[tuple]:
     return calls + [(-1, date(2018, 4, 1), "2001-01-01", True, False)]
 
 
+def _incidents(chance: random.Random) -> list[tuple]:
+    days = [DAY, DAY, DAY_AFTER, date(2018, 5, 15), date.min, None]
+    spans = [(0, 1439), (0, 40), (600, 600), (900, 899), (-5, 2**31 - 1), (None, 9), (9, None)]
+    return [
+        (number, chance.choice([6, 6, 7, 8, 99, None]), chance.choice(days), *span, None)
+        for number, span in enumerate(spans * 8)
+    ]
+
+
 def _topology() -> dict[str, list]:
     place = {"node_id": 3, "node_name": " Ría", "lat": 1.5, "lon": None}
     return {

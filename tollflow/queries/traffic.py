@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollflow.analytics import incident_impact as impact
 from tollflow.analytics import lanes, network, route_matrix, travel_times, volumes
 from tollflow.sources.dataset import Dataset
 
@@ -64,6 +65,13 @@ def fit_delay_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_times.fit_delay_curves(Dataset(spark, data_dir).read("stored_minutes"))
 
 
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each logged incident cost on each route, against the two previous same weekdays."""
+    data = Dataset(spark, data_dir)
+    reports, minutes = data.read("incident_reports"), data.read("stored_minutes")
+    return impact.incident_impact(reports, minutes, data.topology())
+
+
 def road_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of places that the logged traffic connects."""
     return network.road_corridors(Dataset(spark, data_dir).read("transit_log"))

@@ -222,3 +222,27 @@ chain AS (
 SELECT origin, destination, cost AS journey_seconds, (len(visited) - 1)::INTEGER AS legs
 FROM chain QUALIFY row_number() OVER (PARTITION BY origin, destination ORDER BY cost, legs) = 1
 """
+
+INCIDENT_IMPACT = f"""
+SELECT *, vehicles * (median_seconds - baseline_seconds) / 3600 AS delay_hours
+FROM (
+    SELECT report_id, origin, destination,
+           coalesce(sum(counted) FILTER (back = 0), 0)::BIGINT AS vehicles,
+           quantile_disc(seconds, 0.5) FILTER (back = 0 AND seconds > 0) AS median_seconds,
+           (count(DISTINCT back) FILTER (back > 0))::INTEGER AS baseline_days,
+           coalesce(sum(counted) FILTER (back > 0), 0) / nullif(baseline_days, 0)
+               AS baseline_vehicles,
+           quantile_disc(seconds, 0.5) FILTER (back > 0 AND seconds > 0) AS baseline_seconds
+    FROM (
+        SELECT report_id, r.origin, r.destination, incident_date - transit_date AS back,
+               minute_of_day BETWEEN first_minute AND last_minute AS inside,
+               if(inside, m.vehicles, NULL) AS counted,
+               if(inside, min_travel_seconds, NULL) AS seconds
+        FROM incident_reports JOIN {ROUTES} r USING (station)
+        LEFT JOIN stored_minutes m ON m.origin = r.origin AND m.destination = r.destination
+                                      AND incident_date - transit_date IN (0, 7, 14)
+        WHERE incident_date IS NOT NULL AND first_minute <= last_minute
+    )
+    GROUP BY report_id, origin, destination
+)
+"""

@@ -134,3 +134,13 @@ REPORT_REQUEST = schema_of(request_id=BIGINT, station=BIGINT, anchor_date=DATE,
 LOAD_REQUEST = schema_of(
     run_id=BIGINT, run_date=DATE, start_day=STRING, until_yesterday=BOOLEAN, only_print=BOOLEAN
 )
+
+# An entry in the road patrol's logbook. Both minutes belong to the incident.
+INCIDENT_REPORT = schema_of(
+    report_id=BIGINT,
+    station=BIGINT,
+    incident_date=DATE,
+    first_minute=INT,
+    last_minute=INT,
+    cause=STRING,
+)

@@ -18,6 +18,7 @@ INPUT_TABLES = {
     "report_requests": schemas.REPORT_REQUEST,
     "load_requests": schemas.LOAD_REQUEST,
     "load_cursors": schemas.CURSOR,
+    "incident_reports": schemas.INCIDENT_REPORT,
 }
 
 
