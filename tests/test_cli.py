@@ -1,9 +1,10 @@
 import pytest
 
-from tests.building import DAY, DAY_BEFORE, bag
+from tests.building import DAY, DAY_AFTER, DAY_BEFORE, bag
 from tollflow import cli, schemas
-from tollflow.plans.reporting import PLAZA_REPORT
+from tollflow.plans.reporting import ORIGIN_REPORT, PLAZA_REPORT
 from tollflow.plans.topology import NODES
+from tollflow.sources.csv_files import read_lines
 from tollflow.sources.dataset import Dataset
 from tollflow.sources.warehouse import ROUTE_MINUTES
 
@@ -32,6 +33,23 @@ def test_from_the_log_to_a_report_and_back_through_csv(run, warehouse, data_root
     charts = warehouse.table(PLAZA_REPORT).read().where("station = 6 AND value > 0")
     assert set(bag(charts, "title")) == {"TOLL AHT", "Time from 13 to 1"}
 
+    run("report", "origin", DAY, "--origin", 13, "--only", "travel")
+    assert set(bag(warehouse.table(ORIGIN_REPORT).read(), "title")) == {"Time from 13"}
+    with pytest.raises(SystemExit, match="no --destination"):
+        run("report", "origin", DAY, "--destination", 1)
+
+
+def test_following_a_log_into_csv_changes_no_table(run, spark, warehouse, data_root, tmp_path):
+    log = ("--log", data_root / "sf0.001" / "transit_log.parquet")
+    live = ("--export", tmp_path / "live", "--checkpoint", tmp_path / "state", "--finish")
+    for _ in range(2):
+        run("follow", DAY_AFTER, *live, *log)
+    run("load", DAY_AFTER, "--export", tmp_path / "batch", *log)
+
+    live, batch = (read_lines(spark, str(tmp_path / name)) for name in ("live", "batch"))
+    assert bag(live.where(f"file_name LIKE '%{DAY_AFTER}%'")) == bag(batch) != {}
+    assert warehouse.table(ROUTE_MINUTES).read().isEmpty()
+
 
 def test_a_whole_network_is_loaded_and_reported(run, spark, warehouse, data_root):
     tables = data_root / "sf0.001"

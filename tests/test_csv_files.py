@@ -58,8 +58,9 @@ def test_any_short_text_is_read_exactly(spark):
 
 def test_an_export_loads_back_as_the_same_transits(spark, warehouse, tmp_path):
     keys = ["007", " 7 ", "a,b", 'say "hi"', "señal", "\\", None]
+    keys += ["a\nb", f'"\r\n{LINE}\n\n', "\r", "x" * 3000]
     rows = [logged(n, travel=60, work_key=key) for n, key in enumerate(keys)]
-    log = log_of(spark, *rows, logged(9, day=DAY_BEFORE, entry_date=None, transit_secs=None))
+    log = log_of(spark, *rows, logged(99, day=DAY_BEFORE, entry_date=None, transit_secs=None))
 
     export_days(log, str(tmp_path / "export"), [DAY, DAY_BEFORE])
     load_csv(str(tmp_path / "export"), warehouse)
@@ -101,3 +102,17 @@ def test_plain_files_are_appended_and_counted_apart(spark, warehouse, tmp_path):
     minutes = warehouse.table(ROUTE_MINUTES).read()
     assert bag(minutes, "file_name", "vehicles") == {("a b+c%41.csv", 2): 1, ("other.csv", 1): 2}
     assert bag(warehouse.table(REJECTED_LINES).read()) == {("other.csv", "junk", "bad_integer"): 2}
+
+
+def test_files_are_known_by_their_path_and_hidden_ones_are_reported(spark, warehouse, tmp_path):
+    for name in ("a/day.csv", "b c/day.csv", "b c/_x.csv", ".y.csv"):
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text(f"{LINE}\r{LINE}\r")
+
+    load_csv(f"{tmp_path}/in box/", warehouse)
+
+    minutes = warehouse.table(ROUTE_MINUTES).read()
+    assert bag(minutes, "file_name", "vehicles") == bag([("a/day.csv", 2), ("b c/day.csv", 2)])
+    assert bag(warehouse.table(REJECTED_LINES).read()) == bag(
+        [("b c/_x.csv", None, "hidden_file"), (".y.csv", None, "hidden_file")]
+    )

@@ -77,6 +77,14 @@ def test_deleting_a_day_twice_equals_deleting_it_once(stocked):
     assert_both_tables_hold(stocked, (DAY_BEFORE, OLD), (None, OLD))
 
 
+def test_a_deleted_day_leaves_the_network_tables_too(spark, warehouse):
+    log = log_of(spark, logged(1, day=DAY_BEFORE), logged(2), logged(3, origin=None))
+    loading.load_network(log, warehouse)
+    loading.delete_day(warehouse, DAY)
+    assert bag(warehouse.table(STATION_MINUTES).read(), "transit_date") == bag([DAY_BEFORE])
+    assert warehouse.table(loading.UNBUCKETED_TRANSITS).read().isEmpty()
+
+
 def test_a_log_with_another_schema_is_refused(spark, stocked, log, tmp_path):
     renamed = log.withColumnRenamed("lane", "booth")
     with pytest.raises(ValueError, match="lane should be bigint but is missing"):
@@ -124,8 +132,8 @@ def test_an_extract_takes_only_rows_past_their_dates_cursor(spark, warehouse, tm
 
     fetches = [extract_new_transits(log, landing, warehouse) for _ in range(2)]
 
-    landed = [bag(landing.read(schemas.LOG, fetch), "source_index") for fetch in fetches]
-    assert landed == [bag([1, 4]), bag([])]
+    assert (fetches, landing.fetches()) == ([0, None], [0])
+    assert bag(landing.read(schemas.LOG, 0), "source_index") == bag([1, 4])
     assert bag(cursors.read()) == bag([(DAY_BEFORE, 1), (DAY, 4)])
 
 

@@ -16,6 +16,7 @@ from tests.stopping import Stopped, stops_after
 from tollflow import schemas
 from tollflow.operators.transits import latest_cursors
 from tollflow.plans import maintenance
+from tollflow.sources.cursors import LOAD_CURSORS
 from tollflow.sources.rewrites import Rewriter
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS
 
@@ -47,9 +48,9 @@ def test_compaction_rewrites_only_days_with_new_loads(spark, warehouse, minutes)
     assert minutes.partitions([DAY_BEFORE]) == settled
 
 
-@pytest.mark.parametrize("changes", range(1, 8))
+@pytest.mark.parametrize("changes", range(1, 9))
 def test_a_merge_adds_nothing_twice_after_any_stop(spark, warehouse, minutes, changes):
-    cursors = warehouse.table(maintenance.MERGE_CURSORS)
+    cursors = warehouse.table(LOAD_CURSORS)
     cursors.append(frame(spark, schemas.CURSOR, [(DAY, 1)]))
     log = log_of(spark, logged(1), logged(2, travel=450), logged(3, 601), logged(4, origin=None))
 
@@ -60,6 +61,16 @@ def test_a_merge_adds_nothing_twice_after_any_stop(spark, warehouse, minutes, ch
     assert bag(minutes.read(), *MEASURES) == bag(merged)
     assert warehouse.table(maintenance.QUARANTINED_MINUTES).read().count() == 2
     assert bag(latest_cursors(cursors.read())) == bag([(DAY, 4)])
+    assert bag(warehouse.table(TRANSITS).read(), "source_index") == bag([2, 3, 4])
+
+
+def test_a_transit_without_a_date_is_quarantined_once(spark, warehouse):
+    log = log_of(spark, logged(1), logged(2, transit_date=None))
+    for _ in range(2):
+        maintenance.merge_late_transits(log, warehouse)
+    quarantined = warehouse.table(maintenance.QUARANTINED_MINUTES).read()
+    assert bag(quarantined, *MEASURES) == bag([(None, 600, 1, 0)])
+    assert bag(warehouse.table(ROUTE_MINUTES).read(), *MEASURES) == bag([(DAY, 600, 1, 0)])
 
 
 def test_a_load_that_arrives_during_a_rewrite_is_kept(spark, warehouse, minutes):

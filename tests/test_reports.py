@@ -58,6 +58,21 @@ def test_a_report_is_stored_once_however_often_it_is_requested(spark, warehouse)
     )
 
 
+def test_a_narrowed_report_replaces_only_its_own_charts(spark, warehouse):
+    def write(vehicles, **asked):
+        rows = [minute(600, vehicles, 300, origin=origin) for origin in (13, 12)]
+        minutes = minutes_of(spark, *rows)
+        return reporting.write_route_report(minutes, one_plaza(spark), warehouse, DAY, **asked)
+
+    write(1)
+    narrowed = write(5, origin=13, destination=1, only=Metric.INTENSITY)
+    assert set(bag(narrowed, "title")) == {"AHT from 13 to 1"}
+    stored = warehouse.table(reporting.ROUTE_REPORT).read()
+    assert stored.count() == 12 * POINTS_PER_CHART
+    peaks = dict(stored.groupBy("title").max("value").collect())
+    assert (peaks["AHT from 13 to 1"], peaks["AHT from 12 to 1"]) == (30, 6)
+
+
 def test_settings_replace_their_stations_as_a_whole(spark, warehouse):
     def settings(station, *origins):
         listed = [{"node_id": place} for place in origins]

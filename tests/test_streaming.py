@@ -15,45 +15,28 @@ from tests.building import (
     one_plaza,
     stored,
 )
+from tests.feeding import Job
 from tests.stopping import stops_after
 from tollflow import schemas
-from tollflow.operators.reports import plaza_report
+from tollflow.operators.reports import origin_report, plaza_report
+from tollflow.operators.requests import clicked_charts
 from tollflow.plans import loading
 from tollflow.plans.csv_loading import REJECTED_LINES
 from tollflow.schemas import BIGINT, schema_of
 from tollflow.sources import csv_files
-from tollflow.sources.landing import Landing
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS
-from tollflow.streaming import ingest, monitors, rollups
+from tollflow.streaming import batches, ingest, monitors, rollups
+from tollflow.streaming.csv_export import start_csv_export
 from tollflow.streaming.hold_back import MinutePublisher, start_minute_publisher
-from tollflow.streaming.live_report import LIVE_REPORT, follow_minute_table, start_live_report
+from tollflow.streaming.live_report import (
+    LIVE_NODE_REPORTS,
+    LIVE_REPORT,
+    follow_minute_table,
+    start_live_report,
+)
 from tollflow.streaming.online_load import start_online_load
 
 
-class Job:
-    """A streaming job that is started anew from its checkpoint for every fetch."""
-
-    def __init__(self, warehouse, folder, start, schema=schemas.LOG, **options):
-        self.landing = Landing(warehouse.spark, f"{folder}/landing")
-        self.schema = schema
-        self.start = lambda: start(
-            self.landing.stream(schema), warehouse, f"{folder}/checkpoint", None, **options
-        )
-
-    def run(self):
-        self.start().awaitTermination()
-
-    def feed(self, *rows):
-        self.landing.land(frame(self.landing.spark, self.schema, rows))
-        self.run()
-
-    def feed_with_stops(self, *rows):
-        """Stop the batch after its first change, then after its second, and so on until it ends."""
-        self.landing.land(frame(self.landing.spark, self.schema, rows))
-        attempts = next(changes for changes in count(1) if not stops_after(changes, self.run))
-        assert attempts > 1
-
-
 def test_a_late_row_reopens_a_published_minute(warehouse, tmp_path):
     job, minutes = Job(warehouse, tmp_path, start_minute_publisher), warehouse.table(ROUTE_MINUTES)
     index, published = count(1), []
@@ -148,6 +131,26 @@ def test_a_late_row_revises_its_minute(warehouse, tmp_path):
     assert bag(revised) == bag([(13, 1, DAY, 600, 2, 80)])
 
 
+def test_a_batch_stores_only_its_own_minutes_and_closed_days_are_gathered(
+    warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(batches, "BATCHES_PER_FOLD", 2)
+    job = Job(warehouse, tmp_path, rollups.start_minute_rollup, schemas.RAW)
+    table = warehouse.table(rollups.CURRENT_MINUTES)
+    job.feed(stored("03:00:00"), stored())
+    before = table.partitions()
+    job.feed(stored())
+    (added,) = set(table.partitions()) ^ set(before)
+    assert bag(table.read_partitions([added]), "minute_of_day", "vehicles") == bag([(600, 1)])
+
+    for day in [DAY] + [DAY_AFTER] * 4:
+        job.feed(stored(transit_date=day))
+    assert len(table.partitions([DAY])) == 1
+    assert bag(table.read(), "transit_date", "minute_of_day", "vehicles") == bag(
+        [(DAY, 180, 1), (DAY, 600, 3), (DAY_AFTER, 600, 4)]
+    )
+
+
 def test_a_deadline_publishes_once_and_drops_what_comes_later(warehouse, tmp_path):
     job = Job(warehouse, tmp_path, rollups.start_deadline_rollup)
     minutes = warehouse.table(ROUTE_MINUTES)
@@ -158,6 +161,35 @@ def test_a_deadline_publishes_once_and_drops_what_comes_later(warehouse, tmp_pat
     assert bag(minutes.read(), *schemas.MINUTE.names) == bag([(13, 1, DAY, 600, 2, 50)])
 
 
+def test_a_clock_that_runs_ahead_makes_no_other_transit_late(warehouse, tmp_path):
+    job = Job(warehouse, tmp_path, rollups.start_deadline_rollup)
+    job.feed(*[logged(at, at) for at in range(600, 610)], logged(610, day=DAY_AFTER, station=7))
+    job.feed(logged(611, 900, station=7))
+    job.feed(*[logged(at + 2, at) for at in range(610, 700)], logged(999, 600))
+
+    published = warehouse.table(ROUTE_MINUTES).read()
+    assert bag(published, "minute_of_day", "vehicles") == bag((at, 1) for at in range(600, 694))
+    refused = warehouse.table(rollups.REFUSED_TRANSITS).read()
+    assert bag(refused, "source_index", "reason") == bag(
+        [(610, "ahead"), (611, "ahead"), (999, "late")]
+    )
+
+
+def test_an_export_writes_each_transit_once_and_no_empty_file(spark, warehouse, tmp_path):
+    def start(log, _warehouse, checkpoint, interval):
+        return start_csv_export(log, str(folder), checkpoint, interval)
+
+    job, folder = Job(warehouse, tmp_path, start), tmp_path / "export"
+    job.feed(logged(1, 601), logged(2, 600))
+    job.feed(logged(2, 600), logged(3, station=7))
+    job.feed(logged(2, 600), logged(4, 5, day=DAY_BEFORE))
+
+    assert sorted(path.name for path in folder.iterdir()) == ["fetch=2", "fetch=4"]
+    exported = csv_files.accepted(csv_files.read_lines(spark, str(folder)))
+    assert bag(exported, "transit_time") == bag(["10:00:00", "10:01:00", "00:05:00"])
+    assert [table.name for table in spark.catalog.listTables(warehouse.database)] == ["journal"]
+
+
 def test_station_intensity_crosses_midnight(warehouse, tmp_path):
     job = Job(warehouse, tmp_path, monitors.start_station_intensity)
     job.feed(logged(1, 2, day=DAY_AFTER))
@@ -211,6 +243,24 @@ def test_the_live_report_follows_the_newest_date(spark, warehouse, tmp_path):
     assert bag(report.read()) == bag(moved)
 
 
+def test_a_click_is_answered_from_the_live_charts_wherever_they_stop(spark, warehouse, tmp_path):
+    topology, report = one_plaza(spark), warehouse.table(LIVE_NODE_REPORTS)
+    options = {"topology": topology, "report": LIVE_NODE_REPORTS}
+    job = Job(warehouse, tmp_path, start_live_report, schemas.MINUTE, **options)
+    rows = [minute(600, 2, 300, transit_date=DAY - timedelta(weeks=1)), minute(50, 3, 200)]
+    job.feed(rows[0])
+    job.landing.land(minutes_of(spark, rows[1]))
+    for changes in (2, 4):
+        assert stops_after(changes, job.run)
+        assert set(bag(report.read(), "title", "weeks_back", "minute_of_day").values()) == {1}
+    job.run()
+
+    expected = origin_report(minutes_of(spark, *rows), topology, DAY, origin=13)
+    assert bag(clicked_charts(report.read(), topology, 6, "Place 13")) == bag(expected)
+    assert set(bag(clicked_charts(report.read(), topology, 6, "Place 1"), "title")) == {"AHT to 1"}
+    assert clicked_charts(report.read(), topology, 6, "Nowhere").isEmpty()
+
+
 def test_the_live_report_sees_changes_to_the_minute_table(spark, warehouse, tmp_path):
     def peak_after_a_refresh():
         started = query.lastProgress.batchId if query.lastProgress else -1

@@ -1,9 +1,25 @@
 import pytest
-
-from tests.building import DAY, DAY_AFTER, DAY_BEFORE, bag, minute, minutes_of, raw_of, stored
+from pyspark.sql import functions as F
+
+from tests.building import (
+    DAY,
+    DAY_AFTER,
+    DAY_BEFORE,
+    bag,
+    minute,
+    minutes_of,
+    one_plaza,
+    raw_of,
+    stored,
+)
 from tests.stopping import stops_after
 from tollflow import schemas
+from tollflow.functions.days import days_of
+from tollflow.functions.scopes import Level
 from tollflow.operators.rollup import merge_minutes
+from tollflow.operators.series import Metric, day_series
+from tollflow.sources.rewrites import Rewriter
+from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
 
 
@@ -53,14 +69,35 @@ def test_a_failing_source_leaves_the_old_rows(spark, warehouse):
     assert table.read().count() == 1
 
 
-@pytest.mark.parametrize("changes", [1, 2, 3])
-def test_an_interrupted_upsert_counts_once(spark, warehouse, changes):
-    table = warehouse.table(ROUTE_MINUTES)
+@pytest.mark.parametrize("changes", range(1, 8))
+def test_readers_see_each_key_once_wherever_a_fold_stops(spark, warehouse, changes):
+    table = warehouse.table(TableSpec("totals", schemas.MINUTE, merge=merge_minutes))
     rows = minutes_of(spark, minute(1), minute(1, transit_date=None))
     table.append(rows)
-    assert stops_after(changes, lambda: table.upsert(rows, merge_minutes, "late"))
-    table.upsert(rows, merge_minutes, "late")
+    table.append(rows)
+
+    def fold():
+        Rewriter(warehouse, table.spec).fold(table.committed())
+
+    assert stops_after(changes, fold)
     assert bag(table.read(), "transit_date", "vehicles") == bag([(DAY, 2), (None, 2)])
+    fold()
+    assert bag(table.read(), "transit_date", "vehicles") == bag([(DAY, 2), (None, 2)])
+    assert len(table.partitions()) == 2
+
+
+def test_days_beyond_the_year_9999_are_days_like_any_other(spark, warehouse):
+    table = warehouse.table(ROUTE_MINUTES)
+    far = F.explode(F.lit([-800_000, -719_163, 2_932_897])).alias("number")
+    rows = minutes_of(spark, minute(600)).select("*", far)
+    table.append(rows.withColumn("transit_date", F.date_from_unix_date("number")))
+    days = days_of(table.read())
+    assert table.days() == days and len(days) == 3
+
+    scopes = one_plaza(spark).scopes(Level.PLAZA)
+    assert day_series(table.read(), scopes, Metric.INTENSITY).where("value = 6").count() == 30
+    table.delete_days(days)
+    assert table.read().isEmpty()
 
 
 def test_bad_names_and_types_are_refused(spark, warehouse):

@@ -1,25 +1,27 @@
 """Run a toll traffic job."""
 
 import argparse
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tollflow import schemas
-from tollflow.functions.days import days_until_yesterday
+from tollflow.functions.days import date_literal, days_until_yesterday
 from tollflow.functions.transits import HOME_STATION
+from tollflow.operators.series import Metric
 from tollflow.plans import csv_loading, loading, maintenance, reporting, topology
 from tollflow.queries.catalog import QUERIES
 from tollflow.session import session_builder
 from tollflow.sources import csv_files
 from tollflow.sources.database import TollDatabase
-from tollflow.sources.landing import Landing
 from tollflow.sources.warehouse import ROUTE_MINUTES, STATION_MINUTES, Warehouse
-from tollflow.streaming import ingest, live_report, online_load
+from tollflow.streaming import csv_export, ingest, live_report, online_load
 from tollflow.streaming.batches import DEFAULT_INTERVAL
+from tollflow.streaming.hold_back import MinutePublisher
 
 _REPORTS = {
     "plaza": reporting.write_plaza_report,
@@ -52,21 +54,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the transits of a day and all later ones as they arrive, until stopped."""
-    warehouse, landing = _warehouse(spark, args), Landing(spark, args.landing)
-    job = (landing.stream(schemas.LOG), warehouse, f"{args.checkpoint}/load")
-    options = {"station": args.station, "first_day": args.day}
-    interval = None if args.finish else args.interval
-    if args.jdbc:
-        polling = online_load.start_polling(
-            _database(args), landing, warehouse, f"{args.checkpoint}/poll", interval, **options
-        )
-        if args.finish:
-            polling.awaitTermination()
+    job = args.checkpoint, None if args.finish else args.interval, args.station, args.day
+
+    def source(cursor: int) -> DataFrame:
+        if args.jdbc:
+            return _database(args).log(spark, None if cursor else args.day, cursor=cursor)
+        return spark.read.parquet(args.log)
+
+    if args.export:
+        csv_export.start_polled_export(spark, source, args.export, *job).awaitTermination()
+        return
+    warehouse = _warehouse(spark, args)
+    online_load.start_polling(source, warehouse, *job).awaitTermination()
     if args.finish:
-        online_load.finish_online_load(*job, **options)
-    else:
-        online_load.start_online_load(*job, interval, **options)
-        spark.streams.awaitAnyTermination()
+        MinutePublisher(warehouse).flush()
 
 
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,8 +87,14 @@ def _delete_day(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the minute table to one row per route and minute."""
-    maintenance.compact_minutes(_warehouse(spark, args))
+    """Merge the minute table to one row per route and minute, and gather small raw files."""
+    maintenance.compact_tables(_warehouse(spark, args), open_day=args.today)
+
+
+def _merge_late(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the transits from a day on that no load has taken yet."""
+    log = _log(spark, args, None).where(F.col("transit_date") >= date_literal(args.day))
+    maintenance.merge_late_transits(log, _warehouse(spark, args), args.station)
 
 
 def _load_topology(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,17 +104,23 @@ def _load_topology(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the charts that compare a day with the two previous same weekdays."""
-    warehouse = _warehouse(spark, args)
+    write, warehouse = _REPORTS[args.kind], _warehouse(spark, args)
+    asked = {name: vars(args)[name] for name in ("origin", "destination", "only")}
+    asked = {name: value for name, value in asked.items() if value is not None}
+    if unknown := asked.keys() - inspect.signature(write).parameters.keys():
+        raise SystemExit(f"the {args.kind} report has no --{min(unknown)}")
     minutes = warehouse.table(STATION_MINUTES if args.all_stations else ROUTE_MINUTES).read()
-    _REPORTS[args.kind](minutes, topology.stored_topology(warehouse), warehouse, args.day)
+    write(minutes, topology.stored_topology(warehouse), warehouse, args.day, **asked)
 
 
 def _live_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep every plaza's front page current for the newest day, until stopped."""
+    """Keep the charts of every plaza, origin and destination current, until stopped."""
     warehouse = _warehouse(spark, args)
-    live_report.follow_minute_table(
-        warehouse, args.checkpoint, args.interval, topology=topology.stored_topology(warehouse)
-    ).awaitTermination()
+    plazas = topology.stored_topology(warehouse)
+    for report in (live_report.LIVE_REPORT, live_report.LIVE_NODE_REPORTS):
+        job = warehouse, f"{args.checkpoint}/{report.name}", args.interval
+        live_report.follow_minute_table(*job, topology=plazas, report=report)
+    spark.streams.awaitAnyTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,7 +140,7 @@ def _database(args: argparse.Namespace) -> TollDatabase:
     return TollDatabase(**json.loads(args.jdbc.read_text()))
 
 
-def _log(spark: SparkSession, args: argparse.Namespace, last_day: date) -> DataFrame:
+def _log(spark: SparkSession, args: argparse.Namespace, last_day: date | None) -> DataFrame:
     if args.jdbc:
         return _database(args).log(spark, args.day, last_day)
     return spark.read.parquet(args.log)
@@ -144,8 +157,10 @@ _ARGUMENTS = {
     "--all-stations": {"action": "store_true", "help": "use the minute table of a whole network"},
     "--until-yesterday": {"action": "store_true", "help": "also load the days after it"},
     "--today": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
-    "--export": {"metavar": "FOLDER", "help": "write CSV to this new folder and change no table"},
-    "--landing": {"required": True, "help": "the shared folder in which fetches of the log land"},
+    "--export": {"metavar": "FOLDER", "help": "write CSV to this folder and change no table"},
+    "--origin": {"type": int, "help": "only the charts from this place"},
+    "--destination": {"type": int, "help": "only the charts towards this place"},
+    "--only": {"type": Metric, "metavar": "METRIC", "help": "intensity or travel"},
     "--checkpoint": {"required": True, "help": "the shared folder from which the stream resumes"},
     "--interval": {"default": DEFAULT_INTERVAL, "help": "default: %(default)s"},
     "--finish": {"action": "store_true", "help": "catch up, publish the held minutes and stop"},
@@ -171,14 +186,16 @@ def _parser() -> argparse.ArgumentParser:
                 choice.add_argument(argument, **_ARGUMENTS[argument])
 
     span, stream = ("day", "--until-yesterday", "--today"), ("--checkpoint", "--interval")
-    add("load", _load, *span, "--station", "--all-stations", "--export", one_of=("--log", "--jdbc"))
-    add("follow", _follow, "day", "--landing", "--jdbc", "--station", *stream, "--finish")
+    source = ("--log", "--jdbc")
+    add("load", _load, *span, "--station", "--all-stations", "--export", one_of=source)
+    add("follow", _follow, "day", "--station", *stream, "--finish", "--export", one_of=source)
+    add("merge-late", _merge_late, "day", "--station", one_of=source)
     add("load-csv", _load_csv, "path", "--load-id")
     add("watch-csv", _watch_csv, "path", *stream)
     add("delete-day", _delete_day, "day")
-    add("compact", _compact)
+    add("compact", _compact, "--today")
     add("load-topology", _load_topology, "path")
-    add("report", _report, "kind", "day", "--all-stations")
+    add("report", _report, "kind", "day", "--all-stations", "--origin", "--destination", "--only")
     add("live-report", _live_report, *stream)
     add("query", _query, "name", "path", "--output")
     return parser

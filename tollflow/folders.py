@@ -58,6 +58,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def depth(spark: SparkSession, folder: str) -> int:
+    """Into how many pieces slashes cut the full address of ``folder``, as Spark reports it."""
+    address = _file_system(spark, folder).makeQualified(_path(spark, folder)).toString()
+    return address.rstrip("/").count("/") + 1
+
+
+def hidden(spark: SparkSession, folder: str) -> list[str]:
+    """The paths, from ``folder``, of all that lies under it and begins with ``_`` or ``.``."""
+    files, found, levels = _file_system(spark, folder), [], 0
+    while files.globStatus(_path(spark, folder + "/*" * (levels + 1))):
+        for entry in files.globStatus(_path(spark, folder + "/*" * levels + "/[_.]*")):
+            found.append("/".join(entry.getPath().toString().split("/")[-levels - 1 :]))
+        levels += 1
+    return found
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Rename a finished folder into place, so that readers see all its files or none of them."""
     files = _file_system(spark, draft)

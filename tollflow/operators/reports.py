@@ -4,7 +4,8 @@ A chart shows one metric of one scope as three lines: the anchor date and the sa
 two weeks before. All reports have the columns of :data:`tollflow.schemas.REPORT`.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -31,15 +32,19 @@ def chart_title(metric: Metric) -> Column:
     return title
 
 
-def chart_rows(steps: DataFrame, metric: Metric) -> DataFrame:
-    """Report rows from the steps of ``metric``, which carry their ``anchor_date``."""
-    labelled = steps.withColumns(
+def chart_steps(steps: DataFrame, metric: Metric) -> DataFrame:
+    """Label the steps of ``metric``, which carry their ``anchor_date``, as a chart's lines."""
+    return steps.withColumns(
         {
             "weeks_back": (F.datediff("anchor_date", "transit_date") / 7).cast("int"),
             "metric": F.lit(metric.value),
             "title": chart_title(metric),
         }
     )
+
+
+def chart_rows(labelled: DataFrame) -> DataFrame:
+    """The report rows of :func:`chart_steps`."""
     return on_minute_grid(labelled).select(*schemas.REPORT.names)
 
 
@@ -52,53 +57,82 @@ def charts(
 ) -> DataFrame:
     """A chart for each of ``scopes`` and ``metrics``, with all its lines or those of ``days``."""
     steps = scope_steps(minutes, scopes, days or comparison_days([anchor]))
+    anchored = {"anchor_date": date_literal(anchor)}
     return union_all(
-        chart_rows(metric.of(steps).withColumn("anchor_date", date_literal(anchor)), metric)
+        chart_rows(chart_steps(metric.of(steps).withColumns(anchored), metric))
         for metric in metrics
     )
 
 
-class FrontPages:
-    """Every plaza's front page: all its traffic, and the travel time on its main route."""
+@dataclass(frozen=True)
+class ChartSet:
+    """The scopes for which each metric is ``shown``."""
 
-    def __init__(self, topology: Topology) -> None:
-        self._shown = {
-            Metric.INTENSITY: topology.scopes(Level.PLAZA),
-            Metric.TRAVEL: topology.main_route_scopes(),
-        }
+    shown: Mapping[Metric, Scopes]
 
     def rows(
         self, minutes: DataFrame, anchor: date, days: Collection[date] | None = None
     ) -> DataFrame:
-        """Both charts, with all their lines or those of ``days``."""
+        """The charts, with all their lines or those of ``days``."""
         return union_all(
-            charts(minutes, scopes, [metric], anchor, days)
-            for metric, scopes in self._shown.items()
+            charts(minutes, scopes, [metric], anchor, days) for metric, scopes in self.shown.items()
         )
 
 
+def front_pages(topology: Topology) -> ChartSet:
+    """Every plaza's front page: all its traffic, and the travel time on its main route."""
+    plazas = topology.scopes(Level.PLAZA)
+    return ChartSet({Metric.INTENSITY: plazas, Metric.TRAVEL: topology.main_route_scopes()})
+
+
+def node_charts(topology: Topology) -> ChartSet:
+    """The charts behind the map's points: those of the origin and the destination report."""
+    points = topology.scopes(Level.ORIGIN, Level.DESTINATION)
+    return ChartSet({Metric.INTENSITY: points, Metric.TRAVEL: topology.scopes(Level.ORIGIN)})
+
+
+def is_chart_of(
+    origin: int | None = None, destination: int | None = None, only: Metric | None = None
+) -> Column:
+    """True for the report rows whose scope has the given ends, and that show ``only`` a metric."""
+    wanted = F.lit(True) if only is None else F.col("metric") == only.value
+    for word, place in {"from": origin, "to": destination}.items():
+        if place is not None:
+            wanted &= F.concat("title", F.lit(" ")).contains(f" {word} {place} ")
+    return wanted
+
+
 def plaza_report(minutes: DataFrame, topology: Topology, anchor: date) -> DataFrame:
-    """The :class:`FrontPages` for ``anchor``."""
-    return FrontPages(topology).rows(minutes, anchor)
+    """The :func:`front_pages` for ``anchor``."""
+    return front_pages(topology).rows(minutes, anchor)
 
 
 def origin_report(
-    minutes: DataFrame, topology: Topology, anchor: date, origin: int | None = None
+    minutes: DataFrame,
+    topology: Topology,
+    anchor: date,
+    origin: int | None = None,
+    only: Metric | None = None,
 ) -> DataFrame:
-    """Vehicles per hour and travel time from every origin, or from the given one."""
+    """Both metrics, or ``only`` one, from every origin or from the given one."""
     scopes = topology.scopes(Level.ORIGIN).narrowed(origin=origin)
-    return charts(minutes, scopes, Metric, anchor)
+    return charts(minutes, scopes, Metric if only is None else [only], anchor)
 
 
 def destination_report(
-    minutes: DataFrame, topology: Topology, anchor: date, destination: int | None = None
+    minutes: DataFrame,
+    topology: Topology,
+    anchor: date,
+    destination: int | None = None,
+    only: Metric | None = None,
 ) -> DataFrame:
     """Vehicles per hour towards every destination, or towards the given one.
 
-    Trips are timed up to the plaza, so a travel time says nothing about the road beyond it.
+    Trips are timed up to the plaza, so a travel time says nothing about the road beyond it, and is
+    shown only if ``only`` asks for it.
     """
     scopes = topology.scopes(Level.DESTINATION).narrowed(destination=destination)
-    return charts(minutes, scopes, [Metric.INTENSITY], anchor)
+    return charts(minutes, scopes, [only or Metric.INTENSITY], anchor)
 
 
 def route_report(

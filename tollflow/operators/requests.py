@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tollflow.functions.days import days_of, on_days
 from tollflow.functions.scopes import ROUTE, Level, make_scope, scope_at
-from tollflow.functions.transits import present
+from tollflow.functions.transits import present, total
 from tollflow.operators.joins import Lookup, lookup_join, union_all
-from tollflow.operators.reports import chart_rows, chart_title
+from tollflow.operators.reports import chart_steps, chart_title, is_chart_of
 from tollflow.operators.series import Metric, comparison_days, each_week, scope_totals
 from tollflow.operators.steps import Steps
 from tollflow.operators.topology import PLAZA_ROLE, SCOPE_KEY, Topology
+from tollflow.session import materialize
 
 # Resolved requests that agree in these ask for the same report.
 REPORT_KEY = ["station", "anchor_date", "node_role", "node_id"]
@@ -78,34 +79,46 @@ def requested_charts(answerable: DataFrame, topology: Topology) -> DataFrame:
     )
 
 
-def requested_series(minutes: DataFrame, topology: Topology, charts: DataFrame) -> DataFrame:
-    """The report rows of :func:`requested_charts`. Only the dates they show are read."""
+def requested_steps(minutes: DataFrame, topology: Topology, charts: DataFrame) -> DataFrame:
+    """The labelled steps of :func:`requested_charts`. The dates they show are read once."""
     minutes = minutes.where(on_days(comparison_days(days_of(charts, "anchor_date"))))
     lines = each_week(charts).withColumn(
         "transit_date", F.date_sub("anchor_date", F.col("weeks_back") * 7)
     )
-    routes = topology.scopes(*Level).routes.rows
+    routes = topology.scopes(*Level).routes.rows.join(charts, SCOPE_KEY, "left_semi")
+    totals = materialize(scope_totals(minutes, Lookup(routes)))
     series_key = [*SCOPE_KEY, "transit_date"]
 
-    def rows_of(metric: Metric) -> DataFrame:
+    def steps_of(metric: Metric) -> DataFrame:
         own = lines.where(F.col("metric") == metric.value).select(*series_key, "anchor_date")
-        totals = scope_totals(minutes, Lookup(routes.join(own, SCOPE_KEY, "left_semi")))
         steps = metric.of(Steps(totals, own.select(*series_key)))
-        return chart_rows(steps.join(own, series_key), metric)
+        return chart_steps(steps.join(own, series_key), metric).drop("scope")
 
-    return union_all(map(rows_of, Metric))
+    return union_all(map(steps_of, Metric))
 
 
-def line_figures(charts: DataFrame, series: DataFrame) -> DataFrame:
+def line_figures(charts: DataFrame, steps: DataFrame) -> DataFrame:
     """The number of known points, the peak and the mean of each line of each requested report."""
-    figures = series.groupBy(*CHART_KEY, "weeks_back", "transit_date").agg(
-        F.count("value").alias("known_points"),
+    points = F.when(present("value"), F.col("last_minute") - F.col("first_minute") + 1)
+    figures = steps.groupBy(*CHART_KEY, "weeks_back", "transit_date").agg(
+        total(points).alias("known_points"),
         F.max("value").alias("peak_value"),
-        F.avg("value").alias("mean_value"),
+        (F.sum(points * F.col("value")) / F.sum(points)).alias("mean_value"),
     )
     return figures.join(charts.select(*REPORT_KEY, "title"), CHART_KEY)
 
 
+def clicked_charts(report: DataFrame, topology: Topology, station: int, name: str) -> DataFrame:
+    """The rows of a stored ``report`` that answer a click on an origin's or destination's name."""
+    click = report.sparkSession.range(1).select(
+        F.lit(station).cast("long").alias("station"), F.lit(name).alias("element_name")
+    )
+    role, place = resolve(click, topology).select("node_role", "node_id").first()
+    if role not in ROUTE or place is None:
+        return report.limit(0)
+    return report.where((F.col("station") == station) & is_chart_of(**{role: place}))
+
+
 def answers(answerable: DataFrame, figures: DataFrame) -> DataFrame:
     """Give each request the :func:`line_figures` of its report. One report may serve most."""
     # A plaza has no node_id, and a null key would match nothing.

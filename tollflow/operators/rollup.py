@@ -25,6 +25,12 @@ MINUTE_KEY = [*ROUTE, *BUCKET]
 
 # How many of the newest non-empty buckets a live load keeps open for stragglers.
 HOLD_BACK = 5
+# Under a deadline, an exit is believable unless it leads the median of the last arrivals by more
+# than some of their median deviations plus some seconds. With too few there is no telling.
+RECENT_ARRIVALS = 31
+LEAST_ARRIVALS = 3
+DEVIATIONS_AHEAD = 6
+SECONDS_AHEAD = 300
 
 
 def is_valid_minute() -> Column:
@@ -98,7 +104,7 @@ def active_minutes(raw: DataFrame, hold_back: int = HOLD_BACK) -> DataFrame:
 
 def oldest_minute(raw: DataFrame) -> DataFrame:
     """The minute rows of the earliest bucket. Rows without a route help to decide which it is."""
-    (earliest,) = bucketed(raw).agg(F.min(_bucket_start())).first()
+    (earliest,) = bucketed(raw).agg(F.min(bucket_start())).first()
     start = F.lit(earliest).cast("long")
     that_day = raw.where(F.col("transit_date") == wall_date(start))
     return roll_up(that_day).where(F.col("minute_of_day") == minute_of_day(start))
@@ -106,11 +112,12 @@ def oldest_minute(raw: DataFrame) -> DataFrame:
 
 def split_newest(minutes: DataFrame, hold_back: int) -> tuple[DataFrame, DataFrame]:
     """Split minute rows into those of all older buckets and those of the ``hold_back`` newest."""
-    starts = minutes.select(_bucket_start().alias("start")).distinct()
+    starts = minutes.select(bucket_start().alias("start")).distinct()
     newest = starts.orderBy(F.desc("start")).take(hold_back)
-    is_held = _bucket_start() >= newest[-1].start if newest else F.lit(False)
+    is_held = bucket_start() >= newest[-1].start if newest else F.lit(False)
     return minutes.where(~is_held), minutes.where(is_held)
 
 
-def _bucket_start() -> Column:
+def bucket_start() -> Column:
+    """The wall-clock second at which a minute row's bucket begins."""
     return wall_seconds("transit_date", F.col("minute_of_day") * 60)

@@ -86,13 +86,14 @@ def advance_cursors(cursors: DataFrame, fetched: DataFrame) -> DataFrame:
 
 
 def past_cursors(log: DataFrame, cursors: DataFrame, start: int | None = 0) -> DataFrame:
-    """The log rows above their date's ``cursor``, which is added as a column.
+    """The log rows above their date's cursor. The rows without a date share one.
 
     A date without a saved one has ``start`` as its cursor; if that is None, all its rows are new.
     """
-    one_row_per_date = F.broadcast(latest_cursors(cursors))
+    one_row_per_date = F.broadcast(latest_cursors(cursors).toDF("cursor_date", "last_index"))
+    cursor = F.coalesce("last_index", F.lit(start))
     return (
-        log.join(one_row_per_date, "transit_date", "left")
-        .select(*log.columns, F.coalesce("last_index", F.lit(start)).alias("cursor"))
-        .where(F.col("cursor").isNull() | (F.col("source_index") > F.col("cursor")))
+        log.join(one_row_per_date, F.expr("transit_date <=> cursor_date"), "left")
+        .where(cursor.isNull() | (F.col("source_index") > cursor))
+        .select(*log.columns)
     )

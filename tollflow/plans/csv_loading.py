@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tollflow.operators.joins import union_all
 from tollflow.operators.rollup import roll_up
 from tollflow.schemas import STRING, schema_of
 from tollflow.sources import csv_files
@@ -17,16 +18,19 @@ def load_csv(path: str, warehouse: Warehouse, load_id: str | None = None) -> str
     """Load a file, or all files in a folder, and return the id of the load.
 
     Nothing is filtered, deleted or merged, so loading a file again counts it again. To retry a
-    load that failed, give both attempts the same ``load_id``.
+    load that failed, give both attempts the same ``load_id``. Files that cannot be read because
+    their names hide them are listed among the rejected lines.
     """
-    load_id = load_id or new_load_id("csv")
-    load_lines(csv_files.read_lines(warehouse.spark, path), warehouse, load_id)
+    spark, load_id = warehouse.spark, load_id or new_load_id("csv")
+    lines = csv_files.read_lines(spark, path)
+    load_lines(lines, warehouse, load_id, csv_files.skipped_files(spark, path))
     return load_id
 
 
-def load_lines(lines: DataFrame, warehouse: Warehouse, load_id: str) -> None:
+def load_lines(lines: DataFrame, warehouse: Warehouse, load_id: str, *skipped: DataFrame) -> None:
     """Append the transits of ``lines``, each file's minutes, and the rejected lines."""
     raw = warehouse.table(TRANSITS)
     raw.append(csv_files.accepted(lines), load_id, rebalance=False)
     warehouse.table(ROUTE_MINUTES).append(roll_up(raw.read(loads=[load_id]), "file_name"), load_id)
-    warehouse.table(REJECTED_LINES).append(csv_files.rejected(lines), load_id)
+    rejected = union_all([csv_files.rejected(lines), *skipped])
+    warehouse.table(REJECTED_LINES).append(rejected, load_id)

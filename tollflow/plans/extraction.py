@@ -14,13 +14,17 @@ EXTRACT_CURSORS = TableSpec("extract_cursors", schemas.CURSOR, day_column=None)
 
 def extract_new_transits(
     log: DataFrame, landing: Landing, warehouse: Warehouse, station: int | None = HOME_STATION
-) -> int:
+) -> int | None:
     """Land the eligible log rows past each date's cursor as one fetch, and return its number.
 
-    This relies on rows becoming visible in the log in the order of their index.
+    If there are none, nothing lands. This relies on rows becoming visible in the log in the order
+    of their index.
     """
     transits = dated_transits(schemas.require_schema(log, schemas.LOG), station)
-    fetch = landing.land(past_cursors(transits, update_cursors(landing, warehouse)).drop("cursor"))
+    new = past_cursors(transits, update_cursors(landing, warehouse))
+    if new.isEmpty():
+        return None
+    fetch = landing.land(new)
     update_cursors(landing, warehouse)
     return fetch
 

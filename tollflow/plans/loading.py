@@ -1,7 +1,8 @@
 """The batch loader: replace, delete and export days of the raw and minute tables.
 
 A load replaces its days in one table after the other. It is safe to repeat, and repeating it is
-also how to repair a stop between the two.
+also how to repair a stop in between. It sets the days' cursors, so that a live load or a late merge
+adds only what came after it.
 """
 
 from collections.abc import Collection
@@ -16,8 +17,15 @@ from tollflow.operators.rollup import roll_up, unbucketed
 from tollflow.operators.transits import raw_rows
 from tollflow.schemas import BIGINT, DATE, STRING, require_schema, schema_of
 from tollflow.sources import csv_files
+from tollflow.sources.cursors import LoadCursors
 from tollflow.sources.tables import TableSpec
-from tollflow.sources.warehouse import ROUTE_MINUTES, STATION_MINUTES, TRANSITS, Warehouse
+from tollflow.sources.warehouse import (
+    HELD_MINUTES,
+    ROUTE_MINUTES,
+    STATION_MINUTES,
+    TRANSITS,
+    Warehouse,
+)
 
 # Loaded transits that count in no minute, and why.
 UNBUCKETED_TRANSITS = TableSpec(
@@ -35,6 +43,7 @@ def reload_days(
     """
     loaded = _replace_raw(log, warehouse, days, station)
     warehouse.table(ROUTE_MINUTES).replace(roll_up(loaded), days)
+    warehouse.table(HELD_MINUTES).delete_days(days)
 
 
 def reload_day(
@@ -63,8 +72,11 @@ def load_network(log: DataFrame, warehouse: Warehouse, days: Days | None = None)
 
 
 def delete_day(warehouse: Warehouse, day: date) -> None:
-    """Remove ``day`` from the raw and the minute table. An absent day is no error."""
-    for spec in (TRANSITS, ROUTE_MINUTES):
+    """Remove ``day`` from every table that a load fills. An absent day is no error.
+
+    Its cursor stays, so that a late merge does not bring the day back.
+    """
+    for spec in (TRANSITS, ROUTE_MINUTES, HELD_MINUTES, STATION_MINUTES, UNBUCKETED_TRANSITS):
         warehouse.table(spec).delete_days([day])
 
 
@@ -85,4 +97,6 @@ def _replace_raw(
     """Return the rows as written, so that both tables agree even if the log grows meanwhile."""
     rows = raw_rows(_transits(log, days, station))
     table = warehouse.table(TRANSITS)
-    return table.read(loads=[table.replace(rows, days, rebalance=False)])
+    loaded = table.read(loads=[table.replace(rows, days, rebalance=False)])
+    LoadCursors(warehouse).restart(days, loaded)
+    return loaded

@@ -1,6 +1,7 @@
 """Jobs that rewrite stored tables in place: compaction, late merges and repairs.
 
 Each rewrites only the days that need it, and each can be stopped at any point and run again.
+None touches the unfinished batch of a stream, which will be written again when the stream resumes.
 """
 
 from collections import defaultdict
@@ -11,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tollflow import schemas
 from tollflow.functions.days import days_of
-from tollflow.functions.transits import HOME_STATION, present, travel_seconds_from_text
+from tollflow.functions.transits import (
+    HOME_STATION,
+    is_eligible,
+    present,
+    travel_seconds_from_text,
+)
 from tollflow.operators.rollup import (
     MINUTE_KEY,
     is_valid_minute,
@@ -19,16 +25,16 @@ from tollflow.operators.rollup import (
     roll_up,
     roll_up_log,
 )
-from tollflow.operators.transits import dated_transits, latest_cursors, past_cursors
+from tollflow.operators.transits import past_cursors, raw_rows
+from tollflow.plans.csv_loading import REJECTED_LINES
 from tollflow.session import materialize
+from tollflow.sources.cursors import LOAD_CURSORS, LoadCursors
 from tollflow.sources.rewrites import Rewriter
 from tollflow.sources.tables import Table, TableSpec
-from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
+from tollflow.sources.warehouse import HELD_MINUTES, ROUTE_MINUTES, TRANSITS, Warehouse
 
 # Minute rows whose key is unusable.
 QUARANTINED_MINUTES = TableSpec("quarantined_minutes", schemas.MINUTE, day_column=None)
-# How far each date of the log has been merged into the minute table.
-MERGE_CURSORS = TableSpec("merge_cursors", schemas.CURSOR, day_column=None)
 
 _COMPACTED = "compacted"
 _MERGED = "merged"
@@ -43,26 +49,37 @@ def compact_minutes(warehouse: Warehouse) -> None:
             warehouse.table(QUARANTINED_MINUTES).append(stored.where(~is_valid_minute()), load_id)
 
 
+def compact_tables(warehouse: Warehouse, open_day: date | None = None) -> None:
+    """:func:`compact_minutes`, and one load per day in the raw table, repeated rows included.
+
+    The raw rows of ``open_day``, which a live load is still filling, are left for a later run.
+    """
+    compact_minutes(warehouse)
+    for spec in (TRANSITS, REJECTED_LINES, QUARANTINED_MINUTES):
+        rewriter = Rewriter(warehouse, spec)
+        loads = rewriter.table.committed()
+        rewriter.fold([part for part in loads if open_day is None or part.day != open_day])
+
+
 def merge_late_transits(
     log: DataFrame, warehouse: Warehouse, station: int | None = HOME_STATION
 ) -> None:
-    """Merge the transits past :data:`MERGE_CURSORS` into the minute table, one row per key.
+    """Add the transits that no load has taken yet to both tables, with one minute row per key.
 
-    The minutes, the quarantined rows with a null key and the advanced cursors are one rewrite, so
-    they take effect together or not at all. Other jobs do not move these cursors: save one for
-    each date that was loaded from the same log in another way, or its transits count again.
+    The raw rows, the minutes, the quarantined minutes with a null key and the advanced cursors are
+    one rewrite, so they take effect together or not at all. Transits without a date are only
+    quarantined.
     """
-    rewriter = _minute_rewriter(warehouse)
-    cursors = warehouse.table(MERGE_CURSORS)
-    transits = past_cursors(dated_transits(log, station), cursors.read())
-    late = materialize(roll_up_log(transits, F.max("source_index").alias("last_index")))
+    rewriter, cursors = _minute_rewriter(warehouse), LoadCursors(warehouse)
+    late = materialize(past_cursors(log.where(is_eligible(station)), cursors.read()))
     if days := days_of(late) | _days_loaded_since(rewriter.table, _COMPACTED, _MERGED):
         with rewriter.rewrite(_MERGED, days) as (stored, load_id):
-            both = stored.select(*schemas.MINUTE.names).unionByName(late.drop("last_index"))
+            both = stored.select(*schemas.MINUTE.names).unionByName(roll_up_log(late))
             keyed = present(*MINUTE_KEY)
             rewriter.table.append(merge_minutes(both.where(keyed)), load_id)
             warehouse.table(QUARANTINED_MINUTES).append(both.where(~keyed), load_id)
-            cursors.append(latest_cursors(late), load_id, rebalance=False)
+            warehouse.table(TRANSITS).append(raw_rows(late.where(present("transit_date"))), load_id)
+            cursors.advance(late, load_id)
 
 
 def repair_travel(warehouse: Warehouse) -> DataFrame:
@@ -88,6 +105,8 @@ def repair_travel(warehouse: Warehouse) -> DataFrame:
             fixed = stored.withColumn("travel_seconds", travel_seconds_from_text())
             rewriter.table.append(fixed, load_id, rebalance=False)
     build_minutes(rewriter.table.read(), warehouse)
+    held = warehouse.table(HELD_MINUTES)
+    held.drop_partitions(held.committed())
     return audit
 
 
@@ -97,12 +116,12 @@ def build_minutes(raw: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _minute_rewriter(warehouse: Warehouse) -> Rewriter:
-    return Rewriter(warehouse, ROUTE_MINUTES, QUARANTINED_MINUTES, MERGE_CURSORS)
+    return Rewriter(warehouse, ROUTE_MINUTES, QUARANTINED_MINUTES, TRANSITS, LOAD_CURSORS)
 
 
 def _days_loaded_since(table: Table, *kinds: str) -> set[date | None]:
     """The days that hold anything but the output of a single rewrite of one of ``kinds``."""
     loads = defaultdict(list)
-    for day, load_id in table.partitions():
+    for day, load_id in table.committed():
         loads[day].append(load_id)
     return {day for day, ids in loads.items() if len(ids) > 1 or not ids[0].startswith(kinds)}

@@ -1,6 +1,7 @@
 """Jobs that write the tables a dashboard reads.
 
-A report replaces whatever its table held for the same anchor date, and is returned as stored.
+A report replaces whatever its table held for the same anchor date, and is returned as stored. One
+that is narrowed to a place or a metric replaces only those charts.
 """
 
 from datetime import date
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame
 from tollflow import schemas
 from tollflow.functions.transits import present
 from tollflow.operators import reports, requests
+from tollflow.operators.joins import spread_by
 from tollflow.operators.series import Metric
 from tollflow.operators.topology import Topology
 from tollflow.plans.loading import load_network
 from tollflow.schemas import STRING, schema_of
 from tollflow.session import materialize
+from tollflow.sources.rewrites import Rewriter
 from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import STATION_MINUTES, Warehouse
 
@@ -37,19 +40,29 @@ def write_plaza_report(
 
 
 def write_origin_report(
-    minutes: DataFrame, topology: Topology, warehouse: Warehouse, anchor: date
+    minutes: DataFrame,
+    topology: Topology,
+    warehouse: Warehouse,
+    anchor: date,
+    origin: int | None = None,
+    only: Metric | None = None,
 ) -> DataFrame:
-    """Store the charts of every origin for ``anchor``."""
-    rows = reports.origin_report(minutes, topology, anchor)
-    return _store(rows, warehouse, ORIGIN_REPORT, anchor)
+    """Store the charts of every origin, or of the given one, for ``anchor``."""
+    rows = reports.origin_report(minutes, topology, anchor, origin, only)
+    return _store(rows, warehouse, ORIGIN_REPORT, anchor, origin=origin, only=only)
 
 
 def write_destination_report(
-    minutes: DataFrame, topology: Topology, warehouse: Warehouse, anchor: date
+    minutes: DataFrame,
+    topology: Topology,
+    warehouse: Warehouse,
+    anchor: date,
+    destination: int | None = None,
+    only: Metric | None = None,
 ) -> DataFrame:
-    """Store the chart of every destination for ``anchor``."""
-    rows = reports.destination_report(minutes, topology, anchor)
-    return _store(rows, warehouse, DESTINATION_REPORT, anchor)
+    """Store the chart of every destination, or of the given one, for ``anchor``."""
+    rows = reports.destination_report(minutes, topology, anchor, destination, only)
+    return _store(rows, warehouse, DESTINATION_REPORT, anchor, destination=destination, only=only)
 
 
 def write_route_report(
@@ -63,7 +76,8 @@ def write_route_report(
 ) -> DataFrame:
     """Store the charts of every route, or of those with the given ends, for ``anchor``."""
     rows = reports.route_report(minutes, topology, anchor, origin, destination, only)
-    return _store(rows, warehouse, ROUTE_REPORT, anchor)
+    asked = {"origin": origin, "destination": destination, "only": only}
+    return _store(rows, warehouse, ROUTE_REPORT, anchor, **asked)
 
 
 def load_and_report(
@@ -86,12 +100,20 @@ def serve_requests(
     warehouse.table(UNANSWERED_REQUESTS).replace(resolved.where(present("reason")))
     answerable = resolved.where(~present("reason"))
     charts = materialize(requests.requested_charts(answerable, topology))
-    series = warehouse.table(REQUESTED_SERIES)
-    series.replace(requests.requested_series(minutes, topology, charts), rebalance=False)
-    return requests.answers(answerable, materialize(requests.line_figures(charts, series.read())))
+    steps = materialize(requests.requested_steps(minutes, topology, charts))
+    lines = spread_by(steps, *requests.CHART_KEY)
+    warehouse.table(REQUESTED_SERIES).replace(reports.chart_rows(lines), rebalance=False)
+    return requests.answers(answerable, materialize(requests.line_figures(charts, steps)))
 
 
-def _store(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, anchor: date) -> DataFrame:
-    table = warehouse.table(spec)
-    table.replace(rows, [anchor])
-    return table.read([anchor])
+def _store(
+    rows: DataFrame, warehouse: Warehouse, spec: TableSpec, anchor: date, **asked
+) -> DataFrame:
+    """Replace the anchor's charts that were ``asked`` for, and keep its others."""
+    if all(value is None for value in asked.values()):
+        table = warehouse.table(spec)
+        return table.read(loads=[table.replace(rows, [anchor])])
+    rewriter, is_asked = Rewriter(warehouse, spec), reports.is_chart_of(**asked)
+    with rewriter.rewrite("narrowed", [anchor]) as (stored, load_id):
+        rewriter.table.append(stored.where(~is_asked).unionByName(rows), load_id, rebalance=False)
+    return rewriter.table.read([anchor]).where(is_asked)

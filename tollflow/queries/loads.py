@@ -80,15 +80,15 @@ def extract_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse, landing = Warehouse.scratch(spark), Landing(spark, scratch_folder(spark))
     warehouse.table(EXTRACT_CURSORS).append(data.read("load_cursors"))
-    fetch = extract_new_transits(data.read("transit_log"), landing, warehouse)
-    return normalize(landing.read(schemas.LOG, fetch))
+    extract_new_transits(data.read("transit_log"), landing, warehouse)
+    return normalize(landing.read(schemas.LOG))
 
 
 def export_day_csv(spark: SparkSession, data_dir: str, day: date = YESTERDAY) -> DataFrame:
     """Export one day as CSV, and return the records as they stand in the files."""
     folder = scratch_folder(spark)
     loading.export_days(Dataset(spark, data_dir).read("transit_log"), folder, [day])
-    return csv_files.read_records(spark, folder)
+    return csv_files.read_lines(spark, folder).select("line_text")
 
 
 def parse_transit_csv(spark: SparkSession, data_dir: str) -> DataFrame:

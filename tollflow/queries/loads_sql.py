@@ -112,16 +112,17 @@ EXTRACT_AFTER_CURSOR = f"SELECT source_index, {TRANSIT_COLUMNS} FROM {PAST_CURSO
 _EXPORTED_LINE = " || ',' || ".join(
     f"coalesce({name}::VARCHAR, '')" for name in schemas.TRANSIT.names
 )
-EXPORT_DAY_CSV = f"""
+EXPORTED_TRANSITS = f"""
 SELECT {_EXPORTED_LINE} AS line_text
 FROM (
     SELECT * REPLACE (
         coalesce(entry_date::VARCHAR, '0000-00-00') AS entry_date,
         CASE WHEN regexp_matches(work_key, '[,"\\r\\n]')
              THEN '"' || replace(work_key, '"', '""') || '"' ELSE work_key END AS work_key)
-    FROM {HOME_TRANSITS} WHERE transit_date = DATE '{YESTERDAY}'
+    FROM {HOME_TRANSITS}
 )
 """
+EXPORT_DAY_CSV = f"{EXPORTED_TRANSITS} WHERE transit_date = DATE '{YESTERDAY}'"
 
 PARSE_TRANSIT_CSV = f"SELECT file_name, {TRANSIT_COLUMNS}, travel_seconds FROM {CSV_TRANSITS}"
 

@@ -45,6 +45,12 @@ def front_pages(anchors: str = _ANCHOR, minutes: str = LISTED_MINUTES) -> str:
         UNION ALL {_charts(_MAIN_SCOPES, "travel", anchors, minutes)}"""
 
 
+def node_charts(anchors: str) -> str:
+    """The origin and destination reports for each ``anchor_date`` of ``anchors``."""
+    return f"""{_both_charts(ORIGIN_SCOPES, anchors)}
+        UNION ALL {_charts(DESTINATION_SCOPES, "intensity", anchors)}"""
+
+
 def _listed_points(role: str) -> str:
     return f"""
         SELECT station, '{role}' AS node_role,

@@ -5,24 +5,39 @@ from pyspark.sql import functions as F
 
 from tollflow import schemas
 from tollflow.analytics.travel_times import usual_travel_times
+from tollflow.functions.days import days_of, on_days
+from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import total
 from tollflow.operators.joins import union_all
 from tollflow.operators.rollup import merge_minutes
+from tollflow.operators.transits import dated_transits
+from tollflow.plans import loading, maintenance
 from tollflow.plans.csv_loading import REJECTED_LINES
-from tollflow.session import materialize
+from tollflow.queries.defaults import TODAY
+from tollflow.session import materialize, scratch_folder
+from tollflow.sources import csv_files
 from tollflow.sources.dataset import Dataset
+from tollflow.sources.landing import Landing
+from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
 from tollflow.streaming import ingest, monitors, rollups
 from tollflow.streaming.batches import Batch
+from tollflow.streaming.csv_export import start_csv_export
 from tollflow.streaming.hold_back import MinutePublisher, start_minute_publisher
-from tollflow.streaming.live_report import LIVE_REPORT, start_live_report
-from tollflow.streaming.online_load import finish_online_load, start_online_load
-from tollflow.streaming.replay import Replay, StartJob, fetch_by_hash, fetch_by_range
+from tollflow.streaming.live_report import LIVE_NODE_REPORTS, LIVE_REPORT, start_live_report
+from tollflow.streaming.online_load import (
+    POLL_CURSOR,
+    LiveLoad,
+    finish_online_load,
+    start_online_load,
+    start_polling,
+)
+from tollflow.streaming.replay import Replay, StartJob, fetch_by_hash, stop_inside_batch
 
 
 def online_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log live, and return the published minutes; the newest five are still held."""
-    warehouse = _replay_log(spark, data_dir, start_online_load)
+    warehouse = _replay_log(spark, data_dir, start_online_load, first_day=TODAY)
     return merge_minutes(warehouse.table(ROUTE_MINUTES).read())
 
 
@@ -41,6 +56,66 @@ def online_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def follow_database(spark: SparkSession, data_dir: str, polls: int = 4) -> DataFrame:
+    """Poll a growing log, restarting between polls, and total what each poll wrote per date."""
+    replay = Replay.of_log(Dataset(spark, data_dir).read("transit_log"), polls)
+    warehouse, written = Warehouse.scratch(spark), []
+    for poll in range(polls):
+        replay.release(poll)
+        query = start_polling(
+            lambda _: replay.landing.read(schemas.LOG), warehouse, replay.checkpoint, interval=None
+        )
+        query.awaitTermination()
+        (cursor,) = warehouse.table(POLL_CURSOR).read().agg(F.max("last_index")).first()
+        labels = {"poll_no": F.lit(poll), "cursor_after": F.lit(cursor).cast("long")}
+        loads = [Batch(query.id, poll).load_id]
+        written += [rows.withColumns(labels) for rows in _measures(warehouse, loads)]
+    keys = ["poll_no", "transit_date", "cursor_after"]
+    measures = ["raw_rows", "travel_total", "minute_rows", "vehicles"]
+    rows = union_all(written, allow_missing=True).select(*keys, *measures)
+    return _add_up(keys, rows).select("poll_no", "transit_date", *measures, "cursor_after")
+
+
+def warehouse_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, load live, compact and merge on one warehouse; total both tables per route and day.
+
+    The log grows meanwhile, and the live load is stopped inside a batch before the compaction.
+    """
+    growing = Replay.of_log(Dataset(spark, data_dir).read("transit_log"), fetches=4)
+    warehouse, feed = Warehouse.scratch(spark), Landing(spark, scratch_folder(spark))
+    arrivals, checkpoint = feed.stream(schemas.LOG), growing.checkpoint
+
+    def log_after(*instalments: int) -> DataFrame:
+        for instalment in instalments:
+            growing.release(instalment)
+        return dated_transits(growing.landing.read(schemas.LOG)).where("source_index > 0")
+
+    log = log_after(0, 1)
+    days = days_of(log)
+    loading.reload_days(log, warehouse, days)
+
+    today, (reached,) = max(days, default=None), log.agg(F.max("source_index")).first()
+    feed.land(log.where(on_days([today])))
+    start_online_load(arrivals, warehouse, checkpoint, None, first_day=today).awaitTermination()
+    feed.land(log_after(2).where(F.col("source_index") > (reached or 0)))
+    stop_inside_batch(arrivals, LiveLoad(warehouse, today).load, warehouse, checkpoint)
+    maintenance.compact_tables(warehouse, open_day=today)
+    finish_online_load(arrivals, warehouse, checkpoint, first_day=today)
+
+    log = log_after(3)
+    for _ in range(2):
+        maintenance.merge_late_transits(log, warehouse)
+    maintenance.compact_tables(warehouse)
+    return _add_up(["transit_date", *ROUTE], *_measures(warehouse))
+
+
+def stream_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each transit as CSV as it arrives, and return the records in the files."""
+    folder = scratch_folder(spark)
+    Replay.of_log(Dataset(spark, data_dir).read("transit_log")).play(start_csv_export, folder)
+    return csv_files.read_lines(spark, folder).select("line_text")
+
+
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each eligible transit as it arrives, and return the raw table."""
     warehouse = _replay_log(spark, data_dir, ingest.start_raw_ingest)
@@ -74,7 +149,7 @@ def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rollup_with_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each route and minute once, five minutes after it ends, and drop later rows."""
+    """Publish each route and minute once, five minutes after it ends, and refuse later rows."""
     warehouse = _replay_log(spark, data_dir, rollups.start_deadline_rollup)
     return warehouse.table(ROUTE_MINUTES).read().select(*schemas.MINUTE.names)
 
@@ -122,12 +197,33 @@ def stream_lane_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_plaza_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the front pages current while the minute rows arrive day by day, and return them."""
+    """Keep the front pages current while the minute rows arrive in no order, and return them."""
+    return _live_charts(spark, data_dir, LIVE_REPORT)
+
+
+def live_node_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the charts of every origin and destination current likewise, and return them."""
+    return _live_charts(spark, data_dir, LIVE_NODE_REPORTS)
+
+
+def _live_charts(spark: SparkSession, data_dir: str, report: TableSpec) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    minutes = data.read("stored_minutes")
-    replay = Replay.of_rows(minutes, fetch_by_range(minutes, F.unix_date("transit_date")))
-    replay.play(start_live_report, warehouse, topology=data.topology())
-    return warehouse.table(LIVE_REPORT).read()
+    fetch = fetch_by_hash("transit_date", F.col("minute_of_day") % 2)
+    replay = Replay.of_rows(data.read("stored_minutes"), fetch)
+    replay.play(start_live_report, warehouse, topology=data.topology(), report=report)
+    return warehouse.table(report).read()
+
+
+def _measures(warehouse: Warehouse, loads: list[str] | None = None) -> list[DataFrame]:
+    """What each row of the raw and of the minute table adds to the totals of its route and day."""
+    raw, minutes = (warehouse.table(spec).read(loads=loads) for spec in (TRANSITS, ROUTE_MINUTES))
+    key = ["transit_date", *ROUTE]
+    return [
+        raw.selectExpr(*key, "1 AS raw_rows", "travel_seconds AS travel_total"),
+        minutes.selectExpr(
+            *key, "1 AS minute_rows", "vehicles", "min_travel_seconds AS min_travel_total"
+        ),
+    ]
 
 
 def _replay_log(spark: SparkSession, data_dir: str, start: StartJob, **options) -> Warehouse:

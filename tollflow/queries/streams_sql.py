@@ -11,8 +11,8 @@ from tollflow.queries.common_sql import (
     lower_median,
     rolled_up,
 )
-from tollflow.queries.loads_sql import CSV_LINES, CSV_MINUTES, CSV_TRANSITS
-from tollflow.queries.reports_sql import front_pages
+from tollflow.queries.loads_sql import CSV_LINES, CSV_MINUTES, CSV_TRANSITS, EXPORTED_TRANSITS
+from tollflow.queries.reports_sql import front_pages, node_charts
 from tollflow.queries.tables_sql import MINUTE_ROLLUP
 
 
@@ -25,6 +25,30 @@ def _fetched(fetches: int) -> str:
     )"""
 
 
+def _published(fetched: str) -> str:
+    """A row is published by the first fetch, from its own on, that knows five newer buckets."""
+    return f"""
+        WITH fetched AS {fetched},
+        known AS (
+            SELECT DISTINCT range::INTEGER AS fetch_no, transit_date, minute_of_day
+            FROM fetched JOIN range(4) ON arrival <= range WHERE {HAS_BUCKET}
+        ),
+        closed AS (
+            SELECT transit_date, minute_of_day, min(fetch_no) AS closed_by
+            FROM (
+                SELECT * FROM known
+                QUALIFY row_number() OVER (
+                    PARTITION BY fetch_no ORDER BY transit_date DESC, minute_of_day DESC) > 5
+            )
+            GROUP BY ALL
+        ),
+        published AS (
+            SELECT *, greatest(arrival, coalesce(closed_by, 4))::INTEGER AS published_fetch
+            FROM fetched LEFT JOIN closed USING (transit_date, minute_of_day)
+        )
+        SELECT * FROM {rolled_up("published", f"published_fetch, {MINUTE_KEY}")}"""
+
+
 ONLINE_LOAD = f"""
 SELECT * FROM {rolled_up(HOME_TRANSITS)} m
 ANTI JOIN (
@@ -43,42 +67,76 @@ GROUP BY transit_date
 
 STREAM_RAW_INGEST = f"SELECT source_index, {TRANSIT_COLUMNS}, travel_seconds FROM {HOME_TRANSITS}"
 
-# A row is published by the first fetch, from its own on, after which five newer buckets are known.
-STREAM_LATE_ROWS = f"""
-WITH fetched AS {_fetched(4)},
-known AS (
-    SELECT DISTINCT range::INTEGER AS fetch_no, transit_date, minute_of_day
-    FROM fetched JOIN range(4) ON arrival <= range WHERE {HAS_BUCKET}
-),
-closed AS (
-    SELECT transit_date, minute_of_day, min(fetch_no) AS closed_by
-    FROM (
-        SELECT * FROM known
-        QUALIFY row_number() OVER (
-            PARTITION BY fetch_no ORDER BY transit_date DESC, minute_of_day DESC) > 5
-    )
-    GROUP BY ALL
-),
-published AS (
-    SELECT *, greatest(arrival, coalesce(closed_by, 4))::INTEGER AS published_fetch
-    FROM fetched LEFT JOIN closed USING (transit_date, minute_of_day)
+STREAM_CSV_EXPORT = EXPORTED_TRANSITS
+
+STREAM_LATE_ROWS = _published(_fetched(4))
+
+_POLLED = f"""(
+    SELECT * FROM {_fetched(4)}
+    WHERE station = 6 AND lane < 20 AND advance_flag = 0 AND transit_date IS NOT NULL
+          AND source_index > 0
+)"""
+
+FOLLOW_DATABASE = f"""
+SELECT poll_no, transit_date, count(travel_seconds) AS raw_rows,
+       coalesce(sum(travel_seconds), 0)::BIGINT AS travel_total, count(counted) AS minute_rows,
+       coalesce(sum(counted), 0)::BIGINT AS vehicles,
+       (SELECT max(source_index) FROM {_POLLED} WHERE arrival <= poll_no) AS cursor_after
+FROM (
+    SELECT arrival::INTEGER AS poll_no, transit_date, travel_seconds FROM {_POLLED}
+    UNION ALL BY NAME
+    SELECT published_fetch AS poll_no, transit_date, vehicles AS counted
+    FROM ({_published(_POLLED)}) WHERE published_fetch < 4
 )
-SELECT * FROM {rolled_up("published", f"published_fetch, {MINUTE_KEY}")}
+GROUP BY poll_no, transit_date
+"""
+
+WAREHOUSE_LOAD_CYCLE = f"""
+SELECT transit_date, origin, destination, count(travel_seconds) AS raw_rows,
+       coalesce(sum(travel_seconds), 0)::BIGINT AS travel_total, count(vehicles) AS minute_rows,
+       coalesce(sum(vehicles), 0)::BIGINT AS vehicles,
+       coalesce(sum(min_travel_seconds), 0)::BIGINT AS min_travel_total
+FROM (SELECT * FROM {_POLLED} UNION ALL BY NAME SELECT * FROM {rolled_up(_POLLED)})
+GROUP BY ALL
 """
 
 STREAM_MINUTE_ROLLUP = MINUTE_ROLLUP
 
-# A minute closes once an exit five minutes after its end is known. Event time starts in 1970.
+
+def _event_clock(fetch: int) -> str:
+    """The time ``before`` and ``after`` a fetch, and the ``latest`` exit that it believes."""
+    return f"""clock_{fetch + 1} AS (
+        SELECT {fetch} AS arrival, c.after AS before,
+               middle + 6 * deviation + 300 AS latest,
+               greatest(c.after, if(len(recent) >= 3, list_max([
+                   second FOR second IN recent || exits IF second <= latest
+               ]), NULL)) AS after
+        FROM (SELECT after FROM clock_{fetch}) c, (
+            SELECT *, list_sort([abs(second - middle) FOR second IN recent])[half] AS deviation
+            FROM (
+                SELECT list(exit_wall ORDER BY source_index DESC)[:31] AS recent,
+                       coalesce(list(exit_wall) FILTER (arrival = {fetch}), []) AS exits,
+                       (len(recent) + 1) // 2 AS half, list_sort(recent)[half] AS middle
+                FROM taken WHERE arrival <= {fetch}
+            )
+        )
+    )"""
+
+
+# A minute closes once a believable exit five minutes after its end is known.
 STREAM_ROLLUP_WITH_DEADLINE = f"""
 WITH taken AS (
-    SELECT *, date_trunc('minute', exit_at) + INTERVAL 6 MINUTE AS closes_at FROM {_fetched(3)}
-    WHERE lane < 20 AND advance_flag = 0 AND station IS NOT NULL AND {HAS_ROUTE}
-          AND transit_date BETWEEN DATE '1970-01-01' AND current_date + 1
+    SELECT *, epoch(exit_at)::BIGINT AS exit_wall, exit_wall - exit_second % 60 + 360 AS closes_at
+    FROM {_fetched(3)}
+    WHERE lane < 20 AND advance_flag = 0 AND station IS NOT NULL AND {HAS_ROUTE} AND {HAS_BUCKET}
 ),
+clock_0 AS (SELECT NULL::BIGINT AS after),
+{", ".join(map(_event_clock, range(3)))},
 in_time AS (
-    SELECT * FROM taken t
-    WHERE closes_at <= (SELECT max(exit_at) FROM taken)
-          AND coalesce(closes_at > (SELECT max(exit_at) FROM taken WHERE arrival < t.arrival), true)
+    SELECT * FROM taken
+    JOIN (FROM clock_1 UNION ALL FROM clock_2 UNION ALL FROM clock_3) USING (arrival)
+    WHERE exit_wall <= greatest(after, latest) + 3600 AND coalesce(closes_at > before, true)
+          AND closes_at <= (SELECT after FROM clock_3)
 )
 SELECT * FROM {rolled_up("in_time")}
 """
@@ -135,4 +193,6 @@ WHERE station IS NOT NULL AND lane IS NOT NULL AND exit_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station, lane ORDER BY exit_at DESC, source_index DESC) = 1
 """
 
-LIVE_PLAZA_REPORT = front_pages("SELECT max(transit_date) AS anchor_date FROM stored_minutes")
+_NEWEST_DATE = "SELECT max(transit_date) AS anchor_date FROM stored_minutes"
+LIVE_PLAZA_REPORT = front_pages(_NEWEST_DATE)
+LIVE_NODE_REPORTS = node_charts(_NEWEST_DATE)

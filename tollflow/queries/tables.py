@@ -11,6 +11,7 @@ from tollflow.operators import day_scans
 from tollflow.operators.joins import union_all
 from tollflow.plans import loading, maintenance
 from tollflow.queries.defaults import STORED_AS, YESTERDAY, stocked_warehouse
+from tollflow.sources.cursors import LOAD_CURSORS
 from tollflow.sources.dataset import Dataset
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
 
@@ -69,7 +70,7 @@ def merge_late_transits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the transits past the saved cursors into the minute table, and return it."""
     data = Dataset(spark, data_dir)
     warehouse = stocked_warehouse(data, ROUTE_MINUTES)
-    warehouse.table(maintenance.MERGE_CURSORS).append(data.read("load_cursors"))
+    warehouse.table(LOAD_CURSORS).append(data.read("load_cursors"))
     maintenance.merge_late_transits(data.read("transit_log"), warehouse)
     return _minutes(warehouse)
 

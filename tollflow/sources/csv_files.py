@@ -4,21 +4,26 @@ A file is either a plain file or, so that many tasks can write it, a folder ``fi
 of parts. Files are read as lines, checked against the format, split, and typed by the schema.
 Spark's CSV parser would silently repair stray quotes, drop surplus fields and NUL characters, and
 lose a record that ends in a doubled quote.
+
+A file is known by its path from the folder that is loaded. In a delivered file each line stands
+alone, so that a stray quote spoils only its own. In the files that are exported here, whose quotes
+are sound, a record runs on to its closing quote.
 """
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tollflow import schemas
+from tollflow import folders, schemas
 from tollflow.functions.days import date_text, parse_date
 from tollflow.functions.transits import travel_seconds_from_text
 from tollflow.operators.transits import with_clock_text
+from tollflow.sources.landing import FETCH
 
-# An exported part holds at most this many records, about 20 MB.
+# An exported part holds at most this many records.
 RECORDS_PER_PART = 250_000
 
 # The format, as patterns. They never backtrack, so a long line costs no more than its length.
@@ -36,7 +41,8 @@ _WELL_FORMED = r"\A{}\z".format(
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _OVERLONG = rf"\A(?:{_FIELD},){{{len(_COLUMNS)}}}"
 _CONTENT_AFTER_COMMA = f',"?+((?<="){_INSIDE_QUOTES}|[^",]*+)'
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+_PARTS_PREFIX = "file_name="
+_EXPORTED_PART = rf"/{_PARTS_PREFIX}[^/]*/part-[^/]*\.csv\z"
 
 _EXPORT_OPTIONS = {
     "escape": '"',
@@ -48,14 +54,54 @@ _EXPORT_OPTIONS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of every line of a file, or of the files in a folder."""
-    return _named_lines(spark.read.option("recursiveFileLookup", "true").text(path))
+    """The ``file_name`` and ``line_text`` of every record of a file, or of those in a folder."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return records(_with_source(text, path))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_lines` as a stream of the files that arrive in ``folder``, however old."""
+    """The lines of the files that arrive in ``folder``, however old, ready for :func:`records`."""
     reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
-    return _named_lines(reader.text(folder))
+    return _with_source(reader.text(folder, lineSep="\n"), folder)
+
+
+def records(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of each record in lines that were cut at line feeds.
+
+    Only the lines of exports are shuffled, each part to one task, and no row holds more than one
+    record.
+    """
+    line, is_exported = F.col("line_text"), F.col("part").rlike(_EXPORTED_PART)
+    at_returns = F.when(line.contains("\r"), F.split(F.btrim(line, F.lit("\r")), "\r"))
+    delivered = lines.where(~is_exported).select(
+        "file_name", F.explode(at_returns.otherwise(F.array(line))).alias("line_text")
+    )
+    place = F.struct("block", F.monotonically_increasing_id())
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    so_far = Window.partitionBy("part").orderBy("place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", line)))
+    exported = (
+        lines.where(is_exported)
+        .withColumns({"place": place, "quotes": quotes})
+        .withColumn("opens", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0)
+        .withColumn("record", F.count_if("opens").over(so_far))
+        .groupBy("part", "record", "file_name")
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+    )
+    return delivered.unionByName(exported.select("file_name", "line_text"))
+
+
+def skipped_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files and folders under ``path`` that Spark does not read, in the form of rejected lines.
+
+    Their names begin with ``_`` or ``.``. The marker of a finished export is not among them.
+    """
+    names = [name for name in folders.hidden(spark, path) if not name.endswith("_SUCCESS")]
+    return spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(names).cast("array<string>")).alias("file_name"),
+        F.lit(None).cast("string").alias("line_text"),
+        F.lit("hidden_file").alias("reason"),
+    )
 
 
 def write_lines(lines: DataFrame, folder: str, *outer: str) -> None:
@@ -105,7 +151,7 @@ def write_transits(log: DataFrame, folder: str) -> None:
     """Write log rows into the new ``folder``, as one file per date with its lines in time order.
 
     The sort is by range, so the parts of a file follow each other in the order of their names.
-    A line break in a work key is kept, in quotes, although :func:`accepted` cannot read it back.
+    A line break in a work key is kept, in quotes.
     """
     name = F.concat(F.lit("transits_"), date_text(F.col("transit_date")), F.lit(".csv"))
     ordered = log.withColumn("file_name", name).orderBy("file_name", "transit_secs", "source_index")
@@ -119,16 +165,6 @@ def write_transits(log: DataFrame, folder: str) -> None:
     )
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact ``line_text`` of each record that :func:`write_transits` wrote.
-
-    A quoted field may hold a line break, so each part, of bounded size, is split as a whole.
-    """
-    parts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    records = F.regexp_extract_all("value", F.lit(_RECORD), 1)
-    return parts.select(F.explode(records).alias("line_text"))
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add the text of each field, without its outer quotes, under the name of its column."""
     line = F.col("line_text")
@@ -161,10 +197,24 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _with_source(text: DataFrame, root: str) -> DataFrame:
     """Paths arrive as URIs, and the name of a partition folder is escaped once more."""
-    prefix = "file_name="
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    of_folder = _unescaped(F.substr(parent, F.lit(len(prefix) + 1)))
-    name = F.when(parent.startswith(prefix), of_folder).otherwise(F.col("_metadata.file_name"))
-    return text.select(_unescaped(name).alias("file_name"), F.col("value").alias("line_text"))
+    path = F.col("_metadata.file_path")
+    above = F.substring_index(path, "/", folders.depth(text.sparkSession, root))
+    below = F.substr(path, F.length(above) + 2)
+    relative = F.when(below == "", F.col("_metadata.file_name")).otherwise(below)
+    named = F.when(relative.startswith(f"{FETCH}="), _after(relative, "/")).otherwise(relative)
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    outer = F.when(named.contains(_PARTS_PREFIX), F.substring_index(named, _PARTS_PREFIX, 1))
+    of_folder = F.concat_ws("", outer, _unescaped(_after(parent, "=")))
+    name = F.when(parent.startswith(_PARTS_PREFIX), of_folder).otherwise(named)
+    return text.select(
+        _unescaped(name).alias("file_name"),
+        F.col("value").alias("line_text"),
+        path.alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+
+
+def _after(text: Column, mark: str) -> Column:
+    return F.substr(text, F.instr(text, mark) + 1)

@@ -1,6 +1,7 @@
 """A landing folder: numbered fetches of rows, each of which appears at once and never changes."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +32,21 @@ class Landing:
         return sorted(int(number) for key, _, number in names if key == FETCH)
 
     def land(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next fetch, hidden until it is complete; return its number."""
-        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft)
+        """Write ``rows`` as the next fetch, and return its number."""
         fetch = max(self.fetches(), default=-1) + 1
-        folders.publish(self.spark, draft, self.path(fetch))
+        self.publish(fetch, rows.write.parquet)
         return fetch
 
-    def read(self, schema: StructType, fetch: int) -> DataFrame:
-        """The rows of one fetch."""
-        return self.spark.read.schema(schema).parquet(self.path(fetch))
+    def publish(self, fetch: int, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a hidden folder, which then becomes the given fetch."""
+        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
+        write(draft)
+        folders.publish(self.spark, draft, self.path(fetch))
+
+    def read(self, schema: StructType, fetch: int | None = None) -> DataFrame:
+        """The rows of one fetch, or of all."""
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.folder if fetch is None else self.path(fetch))
 
     def stream(self, schema: StructType) -> DataFrame:
         """The rows of all fetches as a stream. A micro-batch holds whole fetches."""

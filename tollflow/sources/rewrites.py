@@ -2,20 +2,20 @@
 
 A reload can simply run again, because its source is elsewhere. A compaction cannot: after a stop
 it would read its own half-finished output beside the input. So the rewrite's load is announced in
-a journal table, and confirmed there once it is completely written. The next run undoes a load
-that was only announced, and finishes one that was confirmed.
+the journal, and confirmed there once it is completely written. At that moment readers switch from
+the old rows to the new. The next run undoes a load that was only announced, and finishes one that
+was confirmed.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import date
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollflow.functions.days import Days
-from tollflow.schemas import STRING, schema_of
 from tollflow.sources.tables import Partition, TableSpec, new_load_id
 from tollflow.sources.warehouse import Warehouse
 
@@ -24,43 +24,54 @@ class Rewriter:
     """Rewrites the table of ``spec``, after settling any rewrite of it that was interrupted.
 
     Rows written to the ``alongside`` tables under the rewrite's load id stand or fall with it.
-    Only one rewrite of a table may run at a time; loads that arrive meanwhile are left alone.
+    Only one rewrite of a table may run at a time. Loads that arrive meanwhile, and those that are
+    unfinished, are left alone.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, *alongside: TableSpec) -> None:
         self.table = warehouse.table(spec)
         self._outputs = [self.table, *map(warehouse.table, alongside)]
-        self._journal = warehouse.table(
-            TableSpec(f"{spec.name}_journal", schema_of(replaced=STRING), day_column=None)
-        )
+        self._journal = warehouse.journal
+        self._suffix = f".{spec.name}"
         self._settle()
 
-    @contextmanager
-    def rewrite(self, kind: str, days: Days | None = None) -> Iterator[tuple[DataFrame, str]]:
+    def rewrite(
+        self, kind: str, days: Days | None = None
+    ) -> AbstractContextManager[tuple[DataFrame, str]]:
         """Yield the rows of ``days`` and the load id under which to append their replacement."""
-        replaced = self.table.partitions(days)
-        load_id = new_load_id(kind)
+        return self._rewrite(kind, self.table.committed(days))
+
+    def fold(self, partitions: list[Partition]) -> None:
+        """Make one load of those ``partitions`` that share their day. Readers see no difference."""
+        per_day = Counter(partition.day for partition in partitions)
+        if scattered := [partition for partition in partitions if per_day[partition.day] > 1]:
+            with self._rewrite("folded", scattered) as (rows, load_id):
+                merge = self.table.spec.merge
+                self.table.append(merge(rows) if merge else rows, load_id)
+
+    @contextmanager
+    def _rewrite(self, kind: str, replaced: list[Partition]) -> Iterator[tuple[DataFrame, str]]:
+        load_id = new_load_id(kind) + self._suffix
         self._journal.register(load_id)
         try:
-            yield self.table.read(days, {partition.load_id for partition in replaced}), load_id
+            yield self.table.read_partitions(replaced), load_id
         except Exception:
             self._settle()
             raise
-        note = F.lit(json.dumps(replaced, default=date.isoformat)).alias("replaced")
-        one_row = self.table.spark.range(1, numPartitions=1)
-        self._journal.append(one_row.select(note), load_id, rebalance=False)
+        note = self.table.spark.range(1, numPartitions=1).select(
+            F.lit(self.table.spec.name).alias("table_name"),
+            F.lit(json.dumps(replaced, default=lambda day: day.isoformat())).alias("replaced"),
+        )
+        self._journal.append(note, load_id, rebalance=False)
         self.table.drop_partitions(replaced)
         self._journal.delete_load(load_id)
 
     def _settle(self) -> None:
-        for load_id in self._journal.loads():
-            note = self._journal.read(loads=[load_id]).first()
-            if note is None:
+        for load_id in (load for load in self._journal.loads() if load.endswith(self._suffix)):
+            commits = self.table.commits()
+            if commits.is_finished(load_id):
+                self.table.drop_partitions(commits.replaced[self.table.spec.name])
+            else:
                 for table in self._outputs:
                     table.delete_load(load_id)
-            else:
-                self.table.drop_partitions(
-                    Partition(day and date.fromisoformat(day), load)
-                    for day, load in json.loads(note.replaced)
-                )
             self._journal.delete_load(load_id)

@@ -4,9 +4,13 @@ Parquet has no ``UPDATE`` or ``DELETE``, so every change is made of two statemen
 partitions of one load, and drop partitions. Writing again under the same load id replaces the
 first attempt, which is what makes retries and replayed stream batches harmless.
 
+A load that takes several statements, a stream's batch or a rewrite, counts only once the database's
+journal says so. Until then readers and other jobs do not see it.
+
 The tables are managed: their files belong to the catalog, and no code here touches a path.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
@@ -14,13 +18,12 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollflow.functions.days import Days, days_of, on_days
+from tollflow.functions.days import Days, date_literal, day_from_iso, on_days
 from tollflow.schemas import STRING, require_schema, schema_of
-from tollflow.session import cached
 
 LOAD_ID = "load_id"
 
@@ -28,6 +31,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 500
 # Up to this many days, it is cheaper that each task writes a file per day than to shuffle by day.
 _FEW_DAYS = 3
+# Up to this many days are looked up in the catalog one by one, rather than by listing the table.
+_DAYS_LISTED_SINGLY = 31
+_BATCH_PREFIX = "stream-"
 
 
 def new_load_id(kind: str) -> str:
@@ -35,6 +41,16 @@ def new_load_id(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex[:16]}"
 
 
+def batch_load_id(stream_id: str, number: int) -> str:
+    """The load id of a stream's batch. Those of one stream sort in the order of their numbers."""
+    return f"{_BATCH_PREFIX}{stream_id}.{number:09d}"
+
+
+def stream_of(load_id: str) -> str | None:
+    """What the load ids of one stream begin with; None for a load that no stream wrote."""
+    return load_id.partition(".")[0] if load_id.startswith(_BATCH_PREFIX) else None
+
+
 def _checked(load_id: str) -> str:
     if not re.fullmatch(r"[a-z0-9][a-z0-9_.-]*", load_id):
         raise ValueError(f"a load id is made of a-z, 0-9, '_', '.' and '-', unlike {load_id!r}")
@@ -53,18 +69,66 @@ class TableSpec:
     """A table's name, its columns, and the date column that partitions it, if there is one.
 
     ``optional`` columns say where a row came from; they are null if a writer leaves them out.
+    Files are ``sorted_by`` some columns so that filters on those skip most of their pages.
+
+    The loads of a table with a ``merge`` are changes: readers get them merged to one row per key,
+    and only those rows for which the SQL condition ``shown`` holds.
     """
 
     name: str
     schema: StructType
     day_column: str | None = "transit_date"
     optional: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    shown: str = "true"
 
     @property
     def partition_columns(self) -> list[str]:
         return [self.day_column, LOAD_ID] if self.day_column else [LOAD_ID]
 
 
+# It lists each stream's last finished batch, and each rewrite that is under way. A rewrite that is
+# completely written also has a row, which names the partitions that it replaces.
+JOURNAL = TableSpec("journal", schema_of(table_name=STRING, replaced=STRING), day_column=None)
+
+
+@dataclass(frozen=True)
+class Commits:
+    """What the journal says at one moment."""
+
+    last_batches: dict[str, str]
+    unfinished_rewrites: set[str]
+    replaced: dict[str, set[Partition]]
+
+    @classmethod
+    def of(cls, journal: "Table") -> "Commits":
+        listed = sorted(journal.loads())
+        rewrites, replaced = {load for load in listed if not stream_of(load)}, {}
+        for load in sorted(rewrites):
+            if note := journal.read(loads=[load]).first():
+                rewrites.remove(load)
+                replaced[note.table_name] = {
+                    Partition(day and day_from_iso(day), old)
+                    for day, old in json.loads(note.replaced)
+                }
+        last_batches = {stream_of(load): load for load in filter(stream_of, listed)}
+        return cls(last_batches, rewrites, replaced)
+
+    def is_finished(self, load_id: str) -> bool:
+        if stream := stream_of(load_id):
+            return load_id <= self.last_batches.get(stream, "")
+        return load_id not in self.unfinished_rewrites
+
+    def finished(self) -> Column:
+        """:meth:`is_finished` as a filter on partitions."""
+        load = F.col(LOAD_ID)
+        counts = ~load.startswith(_BATCH_PREFIX) & ~load.isin(sorted(self.unfinished_rewrites))
+        for stream, last in self.last_batches.items():
+            counts |= load.between(stream, last)
+        return counts
+
+
 @dataclass(frozen=True)
 class Table:
     """The table that ``spec`` describes, in ``database``."""
@@ -90,23 +154,50 @@ class Table:
         """Drop the table if it exists."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def read(self, days: Days | None = None, loads: Collection[str] | None = None) -> DataFrame:
-        """The rows, or only those of the given ``days`` and ``loads``."""
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        if days is not None:
-            rows = rows.where(on_days(days, self.spec.day_column))
+    def read(
+        self,
+        days: Days | None = None,
+        loads: Collection[str] | None = None,
+        including: str | None = None,
+    ) -> DataFrame:
+        """The rows that count, or only those of ``days``, ``including`` one unfinished load.
+
+        If ``loads`` are given, these are the rows of exactly those loads, as they were written.
+        """
         if loads is not None:
-            rows = rows.where(F.col(LOAD_ID).isin(sorted(loads)))
+            return self._scan(days, F.col(LOAD_ID).isin(sorted(loads)))
+        commits = self.commits()
+        counts = commits.finished() | F.col(LOAD_ID).isin([including] if including else [])
+        rows = self._scan(days, counts & ~self._among(commits.replaced.get(self.spec.name, ())))
+        if self.spec.merge:
+            rows = self.spec.merge(rows).where(self.spec.shown)
         return rows.select(*self.spec.schema.names)
 
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of exactly these partitions, as they were written."""
+        days = {partition.day for partition in partitions} if self.spec.day_column else None
+        return self._scan(days, self._among(partitions))
+
+    def commits(self) -> Commits:
+        """The state of the journal in the table's database."""
+        return Commits.of(Table(self.spark, self.database, JOURNAL))
+
     def partitions(self, days: Days | None = None, load_id: str | None = None) -> list[Partition]:
         """The partitions that the catalog lists, or only those of ``days`` and ``load_id``."""
-        of_load = f" PARTITION ({LOAD_ID} = '{_checked(load_id)}')" if load_id else ""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}{of_load}").collect()
-        found = [self._parse(path) for (path,) in listed]
-        wanted = None if days is None else set(days)
-        return [partition for partition in found if wanted is None or partition.day in wanted]
+        of_load = [f"{LOAD_ID} = '{_checked(load_id)}'"] if load_id else []
+        if days is None:
+            return self._listed(of_load)
+        wanted = set(days)
+        if len(wanted) > _DAYS_LISTED_SINGLY:
+            return [partition for partition in self._listed(of_load) if partition.day in wanted]
+        return [part for day in wanted for part in self._listed([self._day_is(day), *of_load])]
+
+    def committed(self, days: Days | None = None) -> list[Partition]:
+        """The :meth:`partitions` whose rows count."""
+        commits = self.commits()
+        replaced = commits.replaced.get(self.spec.name, ())
+        finished = (part for part in self.partitions(days) if commits.is_finished(part.load_id))
+        return [partition for partition in finished if partition not in replaced]
 
     def days(self, load_id: str | None = None) -> set[date | None]:
         """The days that have rows, or rows of ``load_id``."""
@@ -128,6 +219,8 @@ class Table:
         day = self.spec.partition_columns[:-1]
         if rebalance:
             rows = rows.hint("rebalance", *day)
+        if self.spec.sorted_by:
+            rows = rows.sortWithinPartitions(*day, *self.spec.sorted_by)
         data = [name for name in rows.columns if name not in day]
         rows.select(*data, *day, F.lit(load_id)).write.insertInto(self.name, overwrite=True)
         return load_id
@@ -151,27 +244,8 @@ class Table:
         self.keep_only(load_id, days)
         return load_id
 
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], load_id: str
-    ) -> set[date | None]:
-        """Merge ``changes`` into the days they touch, and return those days.
-
-        ``merge`` aggregates stored and new rows to one row per key. A day that already has a
-        partition of ``load_id`` is done, so repeating the call counts nothing twice. The table
-        must have no other writer, and a failed call must be repeated before the next one.
-        """
-        column = self.spec.day_column
-        with cached(self._conform(changes)) as new:
-            touched = days_of(new, column)
-            due = touched - self.days(load_id)
-            if due:
-                both = new.where(on_days(due, column)).unionByName(self.read(due))
-                self.append(merge(both), load_id, rebalance=len(due) > _FEW_DAYS)
-        self.keep_only(load_id, touched)
-        return touched
-
     def register(self, load_id: str) -> None:
-        """List a load of a table without days in the catalog, even if it has no rows."""
+        """List a load in the catalog, under no day, even if it has no rows."""
         partition = self._clause(Partition(None, load_id))
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition}")
 
@@ -199,15 +273,32 @@ class Table:
             rows = rows.withColumn(name, F.lit(None).cast(self.spec.schema[name].dataType))
         return require_schema(rows, self.spec.schema)
 
+    def _scan(self, days: Days | None, wanted: Column) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        rows = self.spark.table(self.name).where(on_days(days, self.spec.day_column) & wanted)
+        return rows.select(*self.spec.schema.names)
+
+    def _among(self, partitions: Collection[Partition]) -> Column:
+        if not partitions or not self.spec.day_column:
+            return F.col(LOAD_ID).isin(sorted(load for _, load in partitions))
+        ordinal = F.datediff(self.spec.day_column, date_literal(date.min)) + 1
+        names = (f"{load}/{day.toordinal()}" if day else load for day, load in partitions)
+        return F.concat_ws("/", LOAD_ID, ordinal.cast("string")).isin(sorted(names))
+
+    def _listed(self, conditions: list[str]) -> list[Partition]:
+        only = f" PARTITION ({', '.join(conditions)})" if conditions else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}{only}").collect()
+        return [self._parse(path) for (path,) in listed]
+
+    def _day_is(self, day: date | None) -> str:
+        return f"{self.spec.day_column} = " + (f"'{day.isoformat()}'" if day else "NULL")
+
     def _clause(self, partition: Partition) -> str:
         load = f"{LOAD_ID} = '{_checked(partition.load_id)}'"
-        if not self.spec.day_column:
-            return f"PARTITION ({load})"
-        day = f"'{partition.day.isoformat()}'" if partition.day else "NULL"
-        return f"PARTITION ({self.spec.day_column} = {day}, {load})"
+        day = f"{self._day_is(partition.day)}, " if self.spec.day_column else ""
+        return f"PARTITION ({day}{load})"
 
     def _parse(self, path: str) -> Partition:
         values = dict(level.split("=", 1) for level in path.split("/"))
         day = values.get(self.spec.day_column, _NULL_PARTITION)
-        dated = day != _NULL_PARTITION
-        return Partition(date.fromisoformat(day) if dated else None, values[LOAD_ID])
+        return Partition(None if day == _NULL_PARTITION else day_from_iso(day), values[LOAD_ID])

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tollflow import schemas
 from tollflow.schemas import BIGINT, STRING, schema_of
 from tollflow.session import scratch_folder
-from tollflow.sources.tables import Table, TableSpec
+from tollflow.sources.tables import JOURNAL, Table, TableSpec, stream_of
 
 # The raw table: one row per loaded transit, with the log index or the file it came from.
 TRANSITS = TableSpec(
@@ -26,6 +26,9 @@ ROUTE_MINUTES = TableSpec(
 # The minute table of a whole network, in which each station counts its own traffic.
 STATION_MINUTES = TableSpec("station_minutes", schema_of(schema_of(station=BIGINT), schemas.MINUTE))
 
+# The buckets that a live load still holds open. Rows without a route also hold one open.
+HELD_MINUTES = TableSpec("held_minutes", schemas.MINUTE)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -44,6 +47,7 @@ class Warehouse:
             escaped = location.replace("\\", "\\\\").replace("'", "\\'")
             statement += f" LOCATION '{escaped}'"
         spark.sql(statement)
+        Table(spark, database, JOURNAL).create()
         return cls(spark, database)
 
     @classmethod
@@ -51,6 +55,17 @@ class Warehouse:
         """A new, empty warehouse in the shared folder."""
         return cls.open(spark, f"tollflow_{uuid.uuid4().hex}", scratch_folder(spark))
 
+    @property
+    def journal(self) -> Table:
+        return Table(self.spark, self.database, JOURNAL)
+
+    def finish_batch(self, load_id: str) -> None:
+        """Let all that a stream wrote up to this load count, in every table at once."""
+        self.journal.register(load_id)
+        self.journal.drop_partitions(
+            old for old in self.journal.partitions() if stream_of(load_id) < old.load_id < load_id
+        )
+
     def table(self, spec: TableSpec) -> Table:
         """The table of ``spec``, which is created if it is missing."""
         table = Table(self.spark, self.database, spec)

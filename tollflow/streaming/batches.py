@@ -1,23 +1,28 @@
 """What the streaming jobs share: how they start, and how a micro-batch takes effect only once.
 
-Spark may hand a micro-batch over again after a stop. Every write of a batch therefore goes under
-a load id made of the stream's id and the batch's number, and so replaces the earlier attempt.
+Every write of a batch goes under a load id made of the stream's id and the batch's number, and the
+journal lets them all count together at its end. Spark may hand a batch over again after a stop: an
+unfinished one then replaces its earlier attempt, and a finished one is skipped.
 
 Each ``start_*`` function takes a ``checkpoint`` folder on shared storage, from which it resumes,
 and an ``interval`` between batches. With ``interval=None`` it handles what has arrived and stops.
-A new checkpoint reads the source from its beginning. Only the live load clears what it reloads, so
-drop any other job's tables when you give up its checkpoint.
+A new checkpoint reads the source from its beginning. Only the live load knows what it has loaded,
+so drop any other job's tables when you give up its checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tollflow.sources.tables import Table
+from tollflow.sources.rewrites import Rewriter
+from tollflow.sources.tables import Table, TableSpec, batch_load_id, stream_of
+from tollflow.sources.warehouse import Warehouse
 
 DEFAULT_INTERVAL = "60 seconds"
+# After this many batches, a stream gathers the small loads in the tables that it alone writes.
+BATCHES_PER_FOLD = 60
 
 
 @dataclass(frozen=True)
@@ -29,41 +34,75 @@ class Batch:
 
     @property
     def load_id(self) -> str:
-        return f"stream-{self.stream_id}.{self.number:09d}"
+        return batch_load_id(self.stream_id, self.number)
 
     @property
-    def previous(self) -> "Batch":
-        return Batch(self.stream_id, self.number - 1)
+    def is_time_to_fold(self) -> bool:
+        return self.number > 0 and self.number % BATCHES_PER_FOLD == 0
+
+
+Handler = Callable[[DataFrame, Batch], None]
 
 
 @dataclass(frozen=True)
 class CarriedRows:
-    """A small table without days that one stream hands from each batch to the next."""
+    """A small table that one stream hands from each batch to the next."""
 
     table: Table
 
     def before(self, batch: Batch) -> DataFrame:
-        """The rows that the previous batch left."""
-        return self.table.read(loads=[batch.previous.load_id])
+        """The rows that the stream saved last before ``batch``."""
+        return self.table.read(loads=self._last_before(batch, self.table.loads()))
 
     def save(self, rows: DataFrame, batch: Batch) -> None:
-        """Leave ``rows`` for the next batch. The previous ones stay, for a replay of this one."""
+        """Leave ``rows`` for later batches. The previous ones stay, for a replay of this one."""
+        listed = self.table.partitions()
+        needed = self._last_before(batch, {partition.load_id for partition in listed})
+        self.table.drop_partitions(part for part in listed if part.load_id not in needed)
         self.table.append(rows, batch.load_id, rebalance=False)
         self.table.register(batch.load_id)
-        needed = {batch.load_id, batch.previous.load_id}
-        self.table.drop_partitions(
-            partition for partition in self.table.partitions() if partition.load_id not in needed
-        )
+
+    @staticmethod
+    def _last_before(batch: Batch, loads: set[str]) -> list[str]:
+        own = stream_of(batch.load_id)
+        return sorted(load for load in loads if own < load < batch.load_id)[-1:]
 
 
 def start_stream(
     rows: DataFrame,
-    handle: Callable[[DataFrame, Batch], None],
+    handle: Handler,
+    warehouse: Warehouse,
+    checkpoint: str,
+    interval: str | None,
+    own_tables: Sequence[TableSpec] = (),
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Let ``handle`` write each micro-batch of ``rows`` to ``warehouse``, exactly once.
+
+    ``own_tables`` are those to which it appends and that no other job rewrites.
+    """
+
+    def commit(fetched: DataFrame, batch: Batch) -> None:
+        if warehouse.journal.commits().is_finished(batch.load_id):
+            # Spark's own state advances only if the rows are computed.
+            fetched.write.format("noop").mode("append").save()
+            return
+        for spec in own_tables if batch.is_time_to_fold else ():
+            _fold(Rewriter(warehouse, spec), batch)
+        handle(fetched, batch)
+        warehouse.finish_batch(batch.load_id)
+
+    return for_each_batch(rows, commit, checkpoint, interval, output_mode)
+
+
+def for_each_batch(
+    rows: DataFrame,
+    handle: Handler,
     checkpoint: str,
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch of ``rows``."""
+    """Call ``handle`` with each micro-batch of ``rows``, at least once."""
 
     def on_batch(fetched: DataFrame, number: int) -> None:
         stream_id = fetched.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -81,9 +120,14 @@ def start_stream(
     )
 
 
-def start_repeating(
-    spark: SparkSession, action: Callable[[], None], checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Call ``action`` on every trigger, for sources that Spark cannot read as a stream."""
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_stream(ticks, lambda _tick, _batch: action(), checkpoint, interval)
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with a batch on every trigger, for sources that Spark cannot read as a stream."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
+def _fold(rewriter: Rewriter, batch: Batch) -> None:
+    """Gather the batches of each day that is still filling, and all loads of every other day."""
+    stored = rewriter.table.committed()
+    last_fold = batch_load_id(batch.stream_id, batch.number - BATCHES_PER_FOLD)
+    filling = {day for day, load_id in stored if last_fold <= load_id < batch.load_id}
+    rewriter.fold([part for part in stored if stream_of(part.load_id) or part.day not in filling])

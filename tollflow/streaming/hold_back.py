@@ -8,30 +8,26 @@ neither, so the open buckets are carried in a table, with one row per route and
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tollflow import schemas
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present
 from tollflow.operators.rollup import HOLD_BACK, merge_minutes, roll_up_log, split_newest
 from tollflow.session import cached
-from tollflow.sources.tables import TableSpec
-from tollflow.sources.warehouse import ROUTE_MINUTES, Warehouse
+from tollflow.sources.tables import stream_of
+from tollflow.sources.warehouse import HELD_MINUTES, ROUTE_MINUTES, Warehouse
 from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, CarriedRows, start_stream
 
-# The open buckets. Rows without a route are kept too, because they also hold a bucket open.
-HELD_MINUTES = TableSpec("held_minutes", schemas.MINUTE, day_column=None)
-
 
 class MinutePublisher:
     """Appends to the minute table on behalf of one stream; a warehouse has at most one."""
 
     def __init__(self, warehouse: Warehouse, hold_back: int = HOLD_BACK) -> None:
+        self._warehouse, self._hold_back = warehouse, hold_back
         self._minutes = warehouse.table(ROUTE_MINUTES)
         self._held = CarriedRows(warehouse.table(HELD_MINUTES))
-        self._hold_back = hold_back
+        self.tables = self._minutes, self._held.table
 
     def publish(self, log: DataFrame, batch: Batch) -> None:
         """Add log rows to the open buckets, and publish all buckets but the newest."""
-        self._undo_unfinished_flush(batch.previous.load_id)
         arrived = roll_up_log(log.where(present("transit_date", "transit_secs")))
         with cached(merge_minutes(arrived.unionByName(self._held.before(batch)))) as buckets:
             ready, held = split_newest(buckets, self._hold_back)
@@ -41,20 +37,27 @@ class MinutePublisher:
     def flush(self) -> str | None:
         """Publish the open buckets, and return the id of that load, if there were any.
 
-        The stream must have stopped with its last batch complete. It may be resumed afterwards.
+        The stream must have stopped. It may be resumed afterwards.
         """
-        table = self._held.table
-        last = max(table.loads(), default=None)
-        if last is None:
+        if not (last := self.settle()):
             return None
+        table, load_id = self._held.table, _flush_of(last)
         table.keep_only(last)
-        load_id = self._minutes.append(table.read().where(present(*ROUTE)), _flush_of(last))
+        self._minutes.append(table.read(loads=[last]).where(present(*ROUTE)), load_id)
+        self._warehouse.finish_batch(load_id)
         table.delete_load(last)
         return load_id
 
-    def _undo_unfinished_flush(self, load_id: str) -> None:
-        if self._held.table.partitions(load_id=load_id):
-            self._minutes.delete_load(_flush_of(load_id))
+    def settle(self) -> str | None:
+        """Finish or undo an interrupted flush, and return the load that holds the open buckets."""
+        table = self._held.table
+        if not (last := max((partition.load_id for partition in table.committed()), default=None)):
+            return None
+        if table.commits().last_batches[stream_of(last)] == _flush_of(last):
+            table.delete_load(last)
+            return None
+        self._minutes.delete_load(_flush_of(last))
+        return last
 
 
 def _flush_of(load_id: str) -> str:
@@ -69,4 +72,6 @@ def start_minute_publisher(
     hold_back: int = HOLD_BACK,
 ) -> StreamingQuery:
     """Publish the minutes of a stream of log rows, unfiltered, without keeping the raw rows."""
-    return start_stream(log, MinutePublisher(warehouse, hold_back).publish, checkpoint, interval)
+    publisher = MinutePublisher(warehouse, hold_back)
+    publisher.settle()
+    return start_stream(log, publisher.publish, warehouse, checkpoint, interval)

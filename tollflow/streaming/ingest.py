@@ -1,22 +1,29 @@
 """Streams that append what arrives: log rows, CSV files, and log rows without their repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollflow import schemas
+from tollflow.functions.clock import minute_of_day
 from tollflow.functions.days import days_of
 from tollflow.functions.transits import HOME_STATION, present
 from tollflow.operators.joins import fits_broadcast
 from tollflow.operators.transits import dated_transits, raw_rows
 from tollflow.plans.csv_loading import load_lines
-from tollflow.schemas import BIGINT, DATE, MESSAGE_COLUMNS, schema_of
+from tollflow.schemas import BIGINT, DATE, INT, MESSAGE_COLUMNS, schema_of
+from tollflow.sources import csv_files
 from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import TRANSITS, Warehouse
 from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, start_stream
 
-# The log with each message once, under the index of its first arrival.
-UNIQUE_MESSAGES = TableSpec("unique_messages", schemas.LOG)
+# The log with each message once, under the index of its first arrival. A message's copies have its
+# digest and its minute, which is -1 if it has no time.
+UNIQUE_MESSAGES = TableSpec(
+    "unique_messages",
+    schema_of(schemas.LOG, minute_of_day=INT, digest=BIGINT),
+    sorted_by=("minute_of_day",),
+)
 # How many copies each batch kept out of it.
 DROPPED_COPIES = TableSpec(
     "dropped_copies",
@@ -38,7 +45,8 @@ def start_raw_ingest(
     def append(fetched: DataFrame, batch: Batch) -> None:
         table.append(fetched, batch.load_id, rebalance=False)
 
-    return start_stream(raw_rows(dated_transits(log, station)), append, checkpoint, interval)
+    rows = raw_rows(dated_transits(log, station))
+    return start_stream(rows, append, warehouse, checkpoint, interval)
 
 
 def start_csv_ingest(
@@ -53,9 +61,9 @@ def start_csv_ingest(
     """
 
     def load(fetched: DataFrame, batch: Batch) -> None:
-        load_lines(fetched, warehouse, batch.load_id)
+        load_lines(csv_files.records(fetched), warehouse, batch.load_id)
 
-    return start_stream(lines, load, checkpoint, interval)
+    return start_stream(lines, load, warehouse, checkpoint, interval)
 
 
 def start_resent_filter(
@@ -67,20 +75,29 @@ def start_resent_filter(
     """Pass each message on once, however far apart its copies arrive.
 
     ``dropDuplicates`` would keep every message ever seen in the state store. Copies share their
-    date, so the output table serves as the memory instead, and a batch reads only its own dates.
+    time, so the output table serves as the memory instead, and a batch reads only its own minutes.
     """
     passed, dropped = warehouse.table(UNIQUE_MESSAGES), warehouse.table(DROPPED_COPIES)
 
     def sift(fetched: DataFrame, batch: Batch) -> None:
-        passed.delete_load(batch.load_id)
-        passed.append(_new_messages(fetched, passed.read(days_of(fetched))), batch.load_id)
+        earlier = passed.read(days_of(fetched)).where(_in_minutes_of(fetched))
+        passed.append(_new_messages(fetched, earlier), batch.load_id)
         arrived = fetched.selectExpr("station", "transit_date", "1 AS sign")
         kept = passed.read(loads=[batch.load_id]).selectExpr("station", "transit_date", "-1")
         difference = F.sum("sign").alias("dropped_rows")
         tally = arrived.union(kept).groupBy("station", "transit_date").agg(difference)
         dropped.append(tally, batch.load_id, rebalance=False)
 
-    return start_stream(log, sift, checkpoint, interval)
+    minute = F.coalesce(minute_of_day("transit_secs"), F.lit(-1))
+    messages = log.withColumns({"minute_of_day": minute, "digest": F.xxhash64(*MESSAGE_COLUMNS)})
+    own_tables = [UNIQUE_MESSAGES, DROPPED_COPIES]
+    return start_stream(messages, sift, warehouse, checkpoint, interval, own_tables)
+
+
+def _in_minutes_of(fetched: DataFrame) -> Column:
+    """A filter of literals, which Parquet applies to its statistics. A day bounds their number."""
+    (minutes,) = fetched.agg(F.collect_set("minute_of_day")).first()
+    return F.expr(f"minute_of_day IN ({', '.join(map(str, minutes)) or 'NULL'})")
 
 
 def _new_messages(fetched: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -88,7 +105,7 @@ def _new_messages(fetched: DataFrame, earlier: DataFrame) -> DataFrame:
     known = _possible_copies(earlier, fetched).drop("source_index")
     return (
         fetched.unionByName(known, allowMissingColumns=True)
-        .groupBy(*MESSAGE_COLUMNS)
+        .groupBy(*known.columns)
         .agg(
             F.min("source_index").alias("source_index"),
             F.every(present("source_index")).alias("is_new"),
@@ -99,9 +116,7 @@ def _new_messages(fetched: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _possible_copies(earlier: DataFrame, fetched: DataFrame) -> DataFrame:
     """Thin ``earlier`` out by the hashes of a small batch, so that few of its rows are shuffled."""
-    digest = F.xxhash64(*MESSAGE_COLUMNS).alias("digest")
-    digests = fetched.select(digest)
+    digests = fetched.select("digest")
     if not fits_broadcast(digests):
         return earlier
-    suspects = earlier.select("*", digest).join(F.broadcast(digests), "digest", "left_semi")
-    return suspects.drop("digest")
+    return earlier.join(F.broadcast(digests), "digest", "left_semi")

@@ -1,9 +1,12 @@
-"""The live front page: each plaza's report for the newest date, kept current as minutes arrive.
+"""Live charts for the newest date, kept current as minutes arrive.
 
 The anchor is the newest date that has minute rows. While it stays, a refresh recomputes only those
-of the three dates whose rows changed, which is normally just the running day.
+of the three dates whose rows changed, which is normally just the running day. When it moves,
+readers switch to the new charts in one step.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,17 +14,39 @@ from tollflow import schemas
 from tollflow.functions.days import Days
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present
-from tollflow.operators.reports import FrontPages
+from tollflow.operators.reports import front_pages, node_charts
 from tollflow.operators.series import comparison_days, merge_readings
 from tollflow.operators.topology import Topology
-from tollflow.sources.tables import Partition, Table, TableSpec
+from tollflow.sources.rewrites import Rewriter
+from tollflow.sources.tables import Partition, TableSpec
 from tollflow.sources.warehouse import ROUTE_MINUTES, Warehouse
-from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, start_repeating, start_stream
+from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, for_each_batch, start_stream, ticks
 
-# The minute rows that a stream has brought so far, merged per route and minute.
-SEEN_MINUTES = TableSpec("seen_minutes", schemas.MINUTE)
-# The report. Its load id names the anchor, so each of its three dates can be refreshed alone.
+# Each plaza's front page, and the charts behind the origins and destinations on its map.
 LIVE_REPORT = TableSpec("live_plaza_report", schemas.REPORT)
+LIVE_NODE_REPORTS = TableSpec("live_node_reports", schemas.REPORT)
+
+_CHARTS = {LIVE_REPORT.name: front_pages, LIVE_NODE_REPORTS.name: node_charts}
+
+
+class _LiveCharts:
+    def __init__(self, warehouse: Warehouse, report: TableSpec, topology: Topology) -> None:
+        self._rewriter, self._charts = Rewriter(warehouse, report), _CHARTS[report.name](topology)
+
+    @property
+    def days(self) -> set[date]:
+        return self._rewriter.table.days()
+
+    def refresh(self, minutes: DataFrame, anchor: date | None, touched: Days) -> None:
+        table = self._rewriter.table
+        shown = table.partitions()
+        if anchor != max((partition.day for partition in shown), default=None):
+            with self._rewriter.rewrite("edition") as (_, edition):
+                if anchor:
+                    table.append(self._charts.rows(minutes, anchor), edition, rebalance=False)
+        elif anchor and (stale := comparison_days([anchor]) & set(touched)):
+            rows = self._charts.rows(minutes, anchor, stale)
+            table.append(rows, shown[0].load_id, rebalance=False)
 
 
 def start_live_report(
@@ -31,16 +56,20 @@ def start_live_report(
     interval: str | None = DEFAULT_INTERVAL,
     *,
     topology: Topology,
+    report: TableSpec = LIVE_REPORT,
 ) -> StreamingQuery:
-    """Keep :data:`LIVE_REPORT` equal to the plaza report of a stream of minute rows."""
-    seen, report = warehouse.table(SEEN_MINUTES), warehouse.table(LIVE_REPORT)
-    pages = FrontPages(topology)
+    """Keep :data:`LIVE_REPORT`, or :data:`LIVE_NODE_REPORTS`, true to a stream of minute rows."""
+    charts = _LiveCharts(warehouse, report, topology)
+    spec = TableSpec(f"{report.name}_minutes", schemas.MINUTE)
+    seen = warehouse.table(spec)
 
     def update(fetched: DataFrame, batch: Batch) -> None:
-        touched = seen.upsert(fetched, lambda rows: merge_readings(rows, *ROUTE), batch.load_id)
-        _refresh(report, pages, seen, touched)
+        touched = seen.days(seen.append(merge_readings(fetched, *ROUTE), batch.load_id))
+        anchor = max(touched | charts.days, default=None)
+        charts.refresh(seen.read(including=batch.load_id), anchor, touched)
 
-    return start_stream(minutes.where(present("transit_date")), update, checkpoint, interval)
+    dated = minutes.where(present("transit_date"))
+    return start_stream(dated, update, warehouse, checkpoint, interval, [spec])
 
 
 def follow_minute_table(
@@ -49,30 +78,22 @@ def follow_minute_table(
     interval: str | None = DEFAULT_INTERVAL,
     *,
     topology: Topology,
+    report: TableSpec = LIVE_REPORT,
 ) -> StreamingQuery:
-    """Keep :data:`LIVE_REPORT` equal to the plaza report of the warehouse's own minute table.
+    """Keep a live ``report`` true to the warehouse's own minute table.
 
     That table cannot be read as a stream, because reloads and compactions replace its rows. The
     catalog tells which days have changed instead.
     """
-    minutes, report = warehouse.table(ROUTE_MINUTES), warehouse.table(LIVE_REPORT)
-    pages = FrontPages(topology)
+    charts, minutes = _LiveCharts(warehouse, report, topology), warehouse.table(ROUTE_MINUTES)
     shown: set[Partition] | None = None
 
-    def update() -> None:
+    def update(*_) -> None:
         nonlocal shown
-        current = set(minutes.partitions())
-        touched = report.days() if shown is None else {part.day for part in current ^ shown}
-        _refresh(report, pages, minutes, touched)
+        current = set(minutes.committed())
+        touched = charts.days if shown is None else {part.day for part in current ^ shown}
+        anchor = max((partition.day for partition in current if partition.day), default=None)
+        charts.refresh(minutes.read(), anchor, touched)
         shown = current
 
-    return start_repeating(warehouse.spark, update, checkpoint, interval)
-
-
-def _refresh(report: Table, pages: FrontPages, minutes: Table, touched: Days) -> None:
-    anchor = max(minutes.days() - {None}, default=None)
-    edition = f"anchor-{anchor or 'none'}"
-    up_to_date = report.days(edition) - set(touched)
-    if anchor and (stale := comparison_days([anchor]) - up_to_date):
-        report.append(pages.rows(minutes.read(), anchor, stale), edition, rebalance=False)
-    report.keep_only(edition)
+    return for_each_batch(ticks(warehouse.spark), update, checkpoint, interval)

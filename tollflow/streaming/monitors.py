@@ -14,14 +14,36 @@ from tollflow.operators.joins import lookup_join
 from tollflow.operators.steps import INTENSITY_SPAN
 from tollflow.operators.transits import timed_trips
 from tollflow.schemas import BIGINT, DATE, DOUBLE, INSTANT, INT, STRING, schema_of
+from tollflow.sources.rewrites import Rewriter
 from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import Warehouse
-from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, start_stream
+from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, for_each_batch, start_stream
+
+_PERIOD_KEY = [*ROUTE, "transit_date", "start_minute"]
+
+
+def _add_rates(shares: DataFrame) -> DataFrame:
+    rate = F.sum("vehicles_per_hour").alias("vehicles_per_hour")
+    return shares.groupBy("station", "minute_start", "minute_date").agg(rate)
+
+
+def _add_trips(periods: DataFrame) -> DataFrame:
+    return periods.groupBy(*_PERIOD_KEY).agg(
+        F.sum("trips").alias("trips"), F.min("fastest_seconds").alias("fastest_seconds")
+    )
+
+
+def _latest_versions(periods: DataFrame) -> DataFrame:
+    """A period's trips only ever grow, so its latest version is the one with the most."""
+    latest = F.max(F.struct("trips", "fastest_seconds", "usual_seconds")).alias("latest")
+    return periods.groupBy(*_PERIOD_KEY).agg(latest).select(*_PERIOD_KEY, "latest.*")
+
 
 STATION_INTENSITY = TableSpec(
     "station_intensity",
     schema_of(station=BIGINT, minute_start=INSTANT, minute_date=DATE, vehicles_per_hour=DOUBLE),
     day_column="minute_date",
+    merge=_add_rates,
 )
 ROUTE_PERIODS = TableSpec(
     "route_periods",
@@ -33,9 +55,14 @@ ROUTE_PERIODS = TableSpec(
         trips=BIGINT,
         fastest_seconds=BIGINT,
     ),
+    sorted_by=("start_minute",),
+    merge=_add_trips,
 )
 SLOW_ROUTE_ALERTS = TableSpec(
-    "slow_route_alerts", schema_of(ROUTE_PERIODS.schema, usual_seconds=BIGINT)
+    "slow_route_alerts",
+    schema_of(ROUTE_PERIODS.schema, usual_seconds=BIGINT),
+    merge=_latest_versions,
+    shown=f"fastest_seconds > usual_seconds * {SLOW_FACTOR}",
 )
 LANE_BOARD = TableSpec(
     "lane_board",
@@ -62,20 +89,17 @@ def start_station_intensity(
 ) -> StreamingQuery:
     """Keep each station's vehicles per hour over a sliding ten minutes, also across midnight.
 
-    The measure is a sum, so a batch adds its own share to the stored minutes that it reaches.
+    The measure is a sum, so a batch stores only its own share, and the table adds the shares up.
     """
     table = warehouse.table(STATION_INTENSITY)
 
-    def add_up(shares: DataFrame) -> DataFrame:
-        rate = F.sum("vehicles_per_hour").alias("vehicles_per_hour")
-        return shares.groupBy("station", "minute_start", "minute_date").agg(rate)
-
     def update(fetched: DataFrame, batch: Batch) -> None:
-        table.upsert(_sliding_rates(fetched), add_up, batch.load_id)
+        table.append(_sliding_rates(fetched), batch.load_id)
 
     counted = log.where(is_eligible(None) & present("message_no", "transit_date", "transit_secs"))
     minute = whole(wall_seconds("transit_date", "transit_secs"), 60).alias("minute")
-    return start_stream(counted.select("station", minute), update, checkpoint, interval)
+    minutes = counted.select("station", minute)
+    return start_stream(minutes, update, warehouse, checkpoint, interval, [STATION_INTENSITY])
 
 
 def _sliding_rates(transits: DataFrame) -> DataFrame:
@@ -109,20 +133,21 @@ def start_slow_route_alerts(
     """Keep an alert for each five minutes in which even a route's fastest trip was slow.
 
     ``usual_times`` holds each route's ``usual_seconds``; every batch reads it, so store it first.
-    The alerts of a day are derived anew from its periods, so a late fast trip withdraws one.
+    A batch stores a new version of each period that it changes, so a late fast trip withdraws one.
     """
     periods, alerts = warehouse.table(ROUTE_PERIODS), warehouse.table(SLOW_ROUTE_ALERTS)
     usual = usual_times.select(*ROUTE, "usual_seconds")
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*ROUTE, "transit_date", "start_minute").agg(
-            F.sum("trips").alias("trips"), F.min("fastest_seconds").alias("fastest_seconds")
-        )
-
     def update(fetched: DataFrame, batch: Batch) -> None:
-        days = periods.upsert(merge(fetched), merge, batch.load_id)
-        slow = F.col("fastest_seconds") > F.col("usual_seconds") * SLOW_FACTOR
-        alerts.replace(lookup_join(periods.read(days), usual, ROUTE).where(slow), days)
+        days = periods.days(periods.append(_add_trips(fetched), batch.load_id))
+        changed = periods.read(loads=[batch.load_id]).selectExpr(*_PERIOD_KEY, "trips AS added")
+        (starts,) = changed.agg(F.collect_set("start_minute")).first()
+        nearby = periods.read(days, including=batch.load_id).where(
+            F.col("start_minute").isin(starts)
+        )
+        versions = lookup_join(nearby.join(changed, _PERIOD_KEY), usual, ROUTE)
+        matters = f"{SLOW_ROUTE_ALERTS.shown} OR trips > added"
+        alerts.append(versions.where(matters), batch.load_id)
 
     minute = minute_of_day("transit_secs")
     trips = timed_trips(log.where(is_transit() & present(*ROUTE))).select(
@@ -132,7 +157,8 @@ def start_slow_route_alerts(
         F.lit(1).alias("trips"),
         F.col("travel_seconds").alias("fastest_seconds"),
     )
-    return start_stream(trips, update, checkpoint, interval)
+    own_tables = [ROUTE_PERIODS, SLOW_ROUTE_ALERTS]
+    return start_stream(trips, update, warehouse, checkpoint, interval, own_tables)
 
 
 def start_lane_board(
@@ -145,7 +171,7 @@ def start_lane_board(
 
     The state is one row per lane, which a plain streaming aggregate can keep for good.
     """
-    table = warehouse.table(LANE_BOARD)
+    rewriter = Rewriter(warehouse, LANE_BOARD)
     message = F.struct(
         wall_seconds("transit_date", "transit_secs").alias("last_exit"),
         F.col("source_index").alias("last_index"),
@@ -158,7 +184,7 @@ def start_lane_board(
         .select("station", "lane", "latest.*", "messages")
     )
 
-    def show(lanes: DataFrame, batch: Batch) -> None:
+    def show(lanes: DataFrame, _batch: Batch) -> None:
         station_exit = F.max("last_exit").over(Window.partitionBy("station"))
         board = lanes.withColumns(
             {
@@ -166,6 +192,7 @@ def start_lane_board(
                 "quiet_seconds": station_exit - F.col("last_exit"),
             }
         )
-        table.replace(board, load_id=batch.load_id, rebalance=False)
+        with rewriter.rewrite("board") as (_, load_id):
+            rewriter.table.append(board, load_id, rebalance=False)
 
-    return start_stream(all_lanes, show, checkpoint, interval, output_mode="complete")
+    return for_each_batch(all_lanes, show, checkpoint, interval, output_mode="complete")

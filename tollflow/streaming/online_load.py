@@ -1,9 +1,10 @@
 """The live load: follow the toll log, append transits at once and publish minutes soon after.
 
-Spark has no streaming JDBC source, so following a database takes two streams:
-:func:`start_polling` lands new rows in a folder, and :func:`start_online_load` reads that folder.
+The log comes either as a stream, or from a source that is polled, such as a database. Both ways
+take only rows past the warehouse's cursors, so the load can follow a reload or a late merge.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,27 +12,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollflow import schemas
-from tollflow.functions.days import date_literal, days_of
+from tollflow.functions.days import date_literal
 from tollflow.functions.transits import HOME_STATION
 from tollflow.operators.rollup import HOLD_BACK
-from tollflow.operators.transits import advance_cursors, dated_transits, past_cursors, raw_rows
-from tollflow.plans.extraction import EXTRACT_CURSORS, extract_new_transits, update_cursors
+from tollflow.operators.transits import dated_transits, past_cursors, raw_rows
+from tollflow.plans.loading import delete_day
+from tollflow.schemas import BIGINT, require_schema, schema_of
 from tollflow.session import cached
-from tollflow.sources.database import TollDatabase
-from tollflow.sources.landing import Landing
+from tollflow.sources.cursors import LoadCursors
 from tollflow.sources.tables import TableSpec
-from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
-from tollflow.streaming.batches import (
-    DEFAULT_INTERVAL,
-    Batch,
-    CarriedRows,
-    start_repeating,
-    start_stream,
-)
+from tollflow.sources.warehouse import TRANSITS, Warehouse
+from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, CarriedRows, start_stream, ticks
 from tollflow.streaming.hold_back import MinutePublisher
 
-# The last index that the live load has taken for each date.
-ONLINE_CURSORS = TableSpec("online_cursors", schemas.CURSOR, day_column=None)
+# A growing log. Given an index, it returns at least the rows above it that it holds now.
+LogSource = Callable[[int], DataFrame]
+
+# The greatest index that polling has stored.
+POLL_CURSOR = TableSpec("poll_cursor", schema_of(last_index=BIGINT), day_column=None)
+
+
+class LiveLoad:
+    """Writes batches of transits, which come in order of index, to both tables.
+
+    A fresh start clears ``first_day``, if one is given, so the log must come from that day's
+    beginning. No other date is ever cleared: its late rows are added to what it holds. Rows at or
+    below their date's cursor are skipped, so a fetch that is delivered twice adds nothing.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, first_day: date | None = None, hold_back: int = HOLD_BACK
+    ) -> None:
+        self._warehouse, self._first_day = warehouse, first_day
+        self._raw, self._cursors = warehouse.table(TRANSITS), LoadCursors(warehouse)
+        self._publisher = MinutePublisher(warehouse, hold_back)
+        self._has_begun = False
+
+    def begin(self, batch: Batch) -> None:
+        """Before the first batch of a run, remove what an earlier attempt at it left."""
+        if self._has_begun:
+            return
+        for table in (self._raw, self._cursors.table, *self._publisher.tables):
+            table.delete_load(batch.load_id)
+        self._publisher.settle()
+        if batch.number == 0:
+            self._publisher.flush()
+            if self._first_day is not None:
+                self._cursors.restart([self._first_day])
+                delete_day(self._warehouse, self._first_day)
+        self._has_begun = True
+
+    def load(self, transits: DataFrame, batch: Batch) -> None:
+        self.begin(batch)
+        if batch.is_time_to_fold:
+            self._cursors.tidy()
+        with cached(past_cursors(transits, self._cursors.read(), start=None)) as new:
+            self._raw.append(raw_rows(new), batch.load_id, rebalance=False)
+            self._publisher.publish(new, batch)
+            self._cursors.advance(new, batch.load_id)
 
 
 def start_online_load(
@@ -43,30 +81,9 @@ def start_online_load(
     first_day: date | None = None,
     hold_back: int = HOLD_BACK,
 ) -> StreamingQuery:
-    """Load a stream of log rows, whose fetches come in order of index, into both tables.
-
-    When the load first meets a date it clears what earlier loads left for it, so the stream must
-    carry each of its dates from the beginning. Dates before ``first_day`` are left alone. Rows at
-    or below their date's cursor are skipped, so a fetch that is delivered twice adds nothing.
-    """
-    raw, minutes = warehouse.table(TRANSITS), warehouse.table(ROUTE_MINUTES)
-    cursors = CarriedRows(warehouse.table(ONLINE_CURSORS))
-    publisher = MinutePublisher(warehouse, hold_back)
-
-    def load(fetched: DataFrame, batch: Batch) -> None:
-        saved = cursors.before(batch)
-        with cached(past_cursors(fetched, saved, start=None)) as new:
-            if first_met := days_of(new.where(F.col("cursor").isNull())):
-                raw.delete_days(first_met)
-                minutes.delete_days(first_met)
-            raw.append(raw_rows(new), batch.load_id, rebalance=False)
-            publisher.publish(new, batch)
-            cursors.save(advance_cursors(saved, new), batch)
-
-    transits = dated_transits(log, station)
-    if first_day is not None:
-        transits = transits.where(F.col("transit_date") >= date_literal(first_day))
-    return start_stream(transits, load, checkpoint, interval)
+    """Run a :class:`LiveLoad` over a stream of log rows."""
+    live = LiveLoad(warehouse, first_day, hold_back)
+    return start_stream(dated_transits(log, station), live.load, warehouse, checkpoint, interval)
 
 
 def finish_online_load(log: DataFrame, warehouse: Warehouse, checkpoint: str, **options) -> None:
@@ -78,29 +95,46 @@ def finish_online_load(log: DataFrame, warehouse: Warehouse, checkpoint: str, **
     MinutePublisher(warehouse).flush()
 
 
+def poll(
+    source: LogSource, cursor: int | None, station: int | None, first_day: date | None
+) -> tuple[DataFrame, int | None]:
+    """The eligible transits past ``cursor``, and their greatest index if there are any.
+
+    Without a cursor these are the transits from ``first_day`` on; later polls also bring late rows
+    of older dates. Rows that arrive meanwhile are left out, so a retried task reads the same ones.
+    """
+    index = F.col("source_index")
+    log = require_schema(source(cursor or 0), schemas.LOG)
+    transits = dated_transits(log, station).where(index > (cursor or 0))
+    if cursor is None and first_day is not None:
+        transits = transits.where(F.col("transit_date") >= date_literal(first_day))
+    (last_index,) = transits.agg(F.max(index)).first()
+    return transits.where(index <= F.lit(last_index)), last_index
+
+
 def start_polling(
-    database: TollDatabase,
-    landing: Landing,
+    source: LogSource,
     warehouse: Warehouse,
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
-    *,
-    first_day: date,
     station: int | None = HOME_STATION,
+    first_day: date | None = None,
+    hold_back: int = HOLD_BACK,
 ) -> StreamingQuery:
-    """Land the database's new transits from ``first_day`` on, once every ``interval``.
+    """Run a :class:`LiveLoad` over a :func:`poll` of ``source`` every ``interval``, or over one.
 
-    Each poll covers all those dates, so it asks only for rows above the greatest index so far.
-    An empty ``landing`` starts again from the first index, because the live load that reads it
-    will replace whole days. Use one, with new checkpoints, to move ``first_day`` back.
+    The cursor is stored with the rows of its poll, and an empty poll stores nothing.
     """
-    spark = warehouse.spark
-    if not landing.fetches():
-        warehouse.drop(EXTRACT_CURSORS)
-
-    def poll() -> None:
-        (cursor,) = update_cursors(landing, warehouse).agg(F.max("last_index")).first()
-        log = database.log(spark, first_day, cursor=cursor or 0)
-        extract_new_transits(log, landing, warehouse, station)
-
-    return start_repeating(spark, poll, checkpoint, interval)
+    live, spark = LiveLoad(warehouse, first_day, hold_back), warehouse.spark
+    saved = CarriedRows(warehouse.table(POLL_CURSOR))
+
+    def load(_tick: DataFrame, batch: Batch) -> None:
+        live.begin(batch)
+        (cursor,) = saved.before(batch).first() or [None]
+        transits, last_index = poll(source, cursor, station, first_day)
+        if last_index is not None:
+            live.load(transits, batch)
+            reached = F.lit(last_index).cast("long").alias("last_index")
+            saved.save(spark.range(1, numPartitions=1).select(reached), batch)
+
+    return start_stream(ticks(spark), load, warehouse, checkpoint, interval)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +12,11 @@ from tollflow.session import scratch_folder
 from tollflow.sources import csv_files
 from tollflow.sources.landing import FETCH, Landing
 from tollflow.sources.warehouse import Warehouse
+from tollflow.streaming.batches import Batch, Handler, start_stream
 
 DEFAULT_FETCHES = 3
 
-# Starts a job from a stream, a warehouse, a checkpoint folder, an interval and its own options.
+# Starts a job from a stream, where it writes, a checkpoint folder, an interval and its options.
 StartJob = Callable[..., StreamingQuery]
 
 
@@ -32,7 +34,7 @@ def fetch_by_range(rows: DataFrame, position: Column, fetches: int = DEFAULT_FET
     return fetch
 
 
-def fetch_by_hash(*columns: str, fetches: int = DEFAULT_FETCHES) -> Column:
+def fetch_by_hash(*columns: Column | str, fetches: int = DEFAULT_FETCHES) -> Column:
     """Deal all rows out over the fetches in no order, keeping equal ``columns`` together."""
     return F.pmod(F.hash(*columns), F.lit(fetches))
 
@@ -49,9 +51,9 @@ class Replay:
         root = scratch_folder(spark)
         write(f"{root}/waiting")
         self._waiting = Landing(spark, f"{root}/waiting")
-        self._landing = Landing(spark, f"{root}/landed")
+        self.landing = Landing(spark, f"{root}/landed")
         self.fetches = self._waiting.fetches()
-        self.stream = read(self._landing)
+        self.stream = read(self.landing)
         self.checkpoint = f"{root}/checkpoint"
 
     @classmethod
@@ -77,19 +79,43 @@ class Replay:
             lambda landing: csv_files.stream_lines(spark, landing.folder),
         )
 
-    def play(self, start: StartJob, warehouse: Warehouse, **options) -> str:
+    def release(self, fetch: int) -> None:
+        """Let one fetch land, unless it is empty."""
+        if fetch in self.fetches:
+            folders.publish(self.landing.spark, self._waiting.path(fetch), self.landing.path(fetch))
+
+    def play(self, start: StartJob, target: Warehouse | str, **options) -> str:
         """Run a ``start_*`` job with one micro-batch per non-empty fetch; return the stream's id.
 
         Half-way the job is stopped and resumed from its checkpoint, as a deployment would do.
         """
         half = len(self.fetches) // 2
         for fetches in (self.fetches[:half], self.fetches[half:]):
-            query = start(self.stream, warehouse, self.checkpoint, "0 seconds", **options)
+            query = start(self.stream, target, self.checkpoint, "0 seconds", **options)
             try:
                 for fetch in fetches:
-                    paths = self._waiting.path(fetch), self._landing.path(fetch)
-                    folders.publish(warehouse.spark, *paths)
+                    self.release(fetch)
                     query.processAllAvailable()
             finally:
                 query.stop()
         return query.id
+
+
+class RehearsedStop(Exception):
+    """Ends a stream on purpose."""
+
+
+def stop_inside_batch(
+    rows: DataFrame, handle: Handler, warehouse: Warehouse, checkpoint: str
+) -> None:
+    """Rehearse the worst stop: all of the next batch is written, but it is not yet finished."""
+
+    def write_and_stop(fetched: DataFrame, batch: Batch) -> None:
+        handle(fetched, batch)
+        raise RehearsedStop
+
+    try:
+        start_stream(rows, write_and_stop, warehouse, checkpoint, None).awaitTermination()
+    except StreamingQueryException as failure:
+        if RehearsedStop.__name__ not in str(failure):
+            raise

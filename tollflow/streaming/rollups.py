@@ -1,22 +1,49 @@
 """Streams that keep one row per route and minute."""
 
+from statistics import median_low
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from tollflow import schemas
-from tollflow.functions.clock import minute_of_day, wall_date, wall_seconds
+from tollflow.functions.clock import wall_seconds, whole
 from tollflow.functions.scopes import ROUTE
-from tollflow.functions.transits import is_eligible, present, travel_seconds
-from tollflow.operators.rollup import merge_minutes, minute_measures, roll_up
+from tollflow.functions.transits import is_eligible, present
+from tollflow.operators.rollup import (
+    DEVIATIONS_AHEAD,
+    LEAST_ARRIVALS,
+    RECENT_ARRIVALS,
+    SECONDS_AHEAD,
+    bucket_start,
+    merge_minutes,
+    roll_up,
+    roll_up_log,
+)
+from tollflow.schemas import BIGINT, STRING, schema_of
+from tollflow.session import cached
 from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import ROUTE_MINUTES, Warehouse
-from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, start_stream
+from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, CarriedRows, start_stream
+
+# A minute table that always reads as one row per route and minute.
+CURRENT_MINUTES = TableSpec("current_minutes", schemas.MINUTE, merge=merge_minutes)
+# The transits that a deadline kept out of the minutes, because they were "late" or "ahead".
+REFUSED_TRANSITS = TableSpec(
+    "refused_transits", schema_of(schemas.LOG, reason=STRING), day_column=None
+)
 
-# A minute table that is updated in place, so that it never needs compacting.
-CURRENT_MINUTES = TableSpec("current_minutes", schemas.MINUTE)
+DEADLINE_MINUTES = 5
 
-DEADLINE = "5 minutes"
+_OPEN_MINUTES = TableSpec("open_minutes", schemas.MINUTE, day_column=None)
+# The newest believable exit so far, and the exits of the most recent arrivals.
+_EVENT_CLOCK = TableSpec(
+    "event_clock", schema_of(now=BIGINT, recent=ArrayType(BIGINT)), day_column=None
+)
+# A transit up to this far beyond what is believable may just follow a lull, and is still counted.
+_GRACE_SECONDS = 3600
+_NEVER = -(2**62)
 
 
 def start_minute_rollup(
@@ -27,15 +54,22 @@ def start_minute_rollup(
 ) -> StreamingQuery:
     """Keep :data:`CURRENT_MINUTES` equal to the rollup of a stream of raw rows in any order.
 
-    A late row revises its minute however old that is. No watermark could evict such state, so the
-    totals live in the table, and a batch rewrites only the days it touches.
+    A late row revises its minute however old that is. No watermark could evict such state, so each
+    batch stores only its own rollup, without reading anything, and the table merges them.
     """
     table = warehouse.table(CURRENT_MINUTES)
 
     def update(fetched: DataFrame, batch: Batch) -> None:
-        table.upsert(roll_up(fetched), merge_minutes, batch.load_id)
+        table.append(roll_up(fetched), batch.load_id)
+
+    return start_stream(raw, update, warehouse, checkpoint, interval, [CURRENT_MINUTES])
+
 
-    return start_stream(raw, update, checkpoint, interval)
+def _latest_believable(recent: list[int]) -> int:
+    """How late an exit can be, given when and how densely those of the recent arrivals happened."""
+    middle = median_low(recent)
+    deviation = median_low(abs(exit_at - middle) for exit_at in recent)
+    return middle + DEVIATIONS_AHEAD * deviation + SECONDS_AHEAD
 
 
 def start_deadline_rollup(
@@ -44,29 +78,43 @@ def start_deadline_rollup(
     checkpoint: str,
     interval: str | None = DEFAULT_INTERVAL,
     station: int | None = None,
-    deadline: str = DEADLINE,
+    deadline_minutes: int = DEADLINE_MINUTES,
 ) -> StreamingQuery:
-    """Append each route and minute to the minute table once, ``deadline`` after the minute ends.
+    """Append each route and minute to the minute table once, ``deadline_minutes`` after it ends.
 
-    Time is that of the exits. Rows that come later are dropped, which keeps the state at a few
-    minutes per route; the stream's progress counts them in ``numRowsDroppedByWatermark``. Rows
-    dated after tomorrow are ignored, or one wrong clock would make all others late for good.
+    Time is that of the newest exit that the last arrivals make believable. Spark's watermark would
+    follow any wrong clock, and so make every punctual transit late. Only the open minutes are kept.
+    A transit whose minute is closed, or that is far ahead, goes to :data:`REFUSED_TRANSITS`.
     """
-    table = warehouse.table(ROUTE_MINUTES)
-    plausible = F.col("transit_date") <= F.date_add(F.current_date(), 1)
-    # A watermark needs a zoned timestamp; reading wall-clock time as UTC keeps zones out of it.
-    exit_at = F.timestamp_seconds(wall_seconds("transit_date", "transit_secs"))
-    start = F.unix_seconds(F.col("window.start"))
-    closed_minutes = (
-        log.where(is_eligible(station) & present(*ROUTE, "transit_secs") & plausible)
-        .withColumns({"exit_at": exit_at, "travel_seconds": travel_seconds()})
-        .withWatermark("exit_at", deadline)
-        .groupBy(*ROUTE, F.window("exit_at", "1 minute"))
-        .agg(*minute_measures())
-        .withColumns({"transit_date": wall_date(start), "minute_of_day": minute_of_day(start)})
-    )
-
-    def append(closed: DataFrame, batch: Batch) -> None:
-        table.append(closed, batch.load_id, rebalance=False)
-
-    return start_stream(closed_minutes, append, checkpoint, interval)
+    minutes, refused = warehouse.table(ROUTE_MINUTES), warehouse.table(REFUSED_TRANSITS)
+    still_open = CarriedRows(warehouse.table(_OPEN_MINUTES))
+    clocks = CarriedRows(warehouse.table(_EVENT_CLOCK))
+    exit_at, wait = F.col("exit_at"), 60 * deadline_minutes
+
+    def publish(fetched: DataFrame, batch: Batch) -> None:
+        last = fetched.orderBy(F.desc("source_index")).select(exit_at).take(RECENT_ARRIVALS)
+        if not last:
+            return
+        before, recent = clocks.before(batch).first() or (_NEVER, [])
+        recent = [*recent, *(row.exit_at for row in reversed(last))][-RECENT_ARRIVALS:]
+        limit = _latest_believable(recent)
+        now = before
+        if len(recent) >= LEAST_ARRIVALS:
+            (newest,) = fetched.where(exit_at <= limit).agg(F.max(exit_at)).first()
+            now = max(now, *(at for at in (newest, *recent) if at is not None and at <= limit))
+
+        is_late = (whole(exit_at, 60) + 1) * 60 + wait <= before
+        is_ahead = exit_at > max(now, limit) + _GRACE_SECONDS
+        judged = fetched.withColumn("reason", F.when(is_late, "late").when(is_ahead, "ahead"))
+        refused.append(judged.where(present("reason")), batch.load_id)
+        arrived = roll_up_log(judged.where(~present("reason")))
+        is_closed = bucket_start() + 60 + wait <= now
+        with cached(merge_minutes(arrived.unionByName(still_open.before(batch)))) as buckets:
+            minutes.append(buckets.where(is_closed), batch.load_id)
+            still_open.save(buckets.where(~is_closed), batch)
+        state = {"now": F.lit(now).cast("long"), "recent": F.lit(recent).cast("array<long>")}
+        clocks.save(warehouse.spark.range(1, numPartitions=1).withColumns(state), batch)
+
+    transits = log.where(is_eligible(station) & present(*ROUTE, "transit_date", "transit_secs"))
+    timed = transits.withColumn("exit_at", wall_seconds("transit_date", "transit_secs"))
+    return start_stream(timed, publish, warehouse, checkpoint, interval, [REFUSED_TRANSITS])
