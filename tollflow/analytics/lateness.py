@@ -2,15 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollflow.functions.clock import wall_seconds, whole
-from tollflow.functions.transits import present
-from tollflow.operators.rollup import HOLD_BACK
-from tollflow.operators.running import integer_blocks, running_before
+from tollflow.functions.scopes import ROUTE
+from tollflow.functions.transits import is_eligible, present
+from tollflow.operators.joins import lookup_join, union_all
+from tollflow.operators.rollup import (
+    DEVIATIONS_AHEAD,
+    HOLD_BACK,
+    LEAST_ARRIVALS,
+    RECENT_ARRIVALS,
+    SECONDS_AHEAD,
+)
+from tollflow.operators.running import integer_blocks, least_elements, running_before
+from tollflow.session import materialize
 
-CANDIDATE_WAITS = (1, 2, 5, 10, 30, 60, 240, 1440)
+CANDIDATE_WAITS = (1, 2, 5, 10, 30, 60)
+
+# A station's arrivals are judged in stretches of 2 to this power, which overlap by a few rows.
+_STRETCH_BITS = 10
 
 
 def with_lateness(log: DataFrame) -> DataFrame:
@@ -46,21 +58,88 @@ def late_arrival_profile(log: DataFrame, very_late: int = HOLD_BACK) -> DataFram
 
 
 def wait_tradeoff(log: DataFrame, waits: Sequence[int] = CANDIDATE_WAITS) -> DataFrame:
-    """For each station and candidate wait in minutes, the rows that would still miss their minute.
+    """For each station, ``policy`` and ``wait``, the transits that would miss their minute.
 
-    Such rows become extra minute rows under a hold-back, and are lost under a deadline.
+    A ``hold_back`` waits for that many newer non-empty minutes, and a miss adds a further minute
+    row. A ``deadline`` waits that many minutes of event time, and a miss is refused. The figures
+    are those of a load that fetches row by row; larger fetches can only miss fewer.
     """
-    outcomes = [
-        F.struct(
-            F.lit(wait).alias("wait_minutes"),
-            F.count_if(F.col("late_minutes") >= wait).alias("missed_rows"),
+    second = wall_seconds("transit_date", "transit_secs")
+    arrivals = materialize(
+        log.where(is_eligible(None) & present("transit_date", "transit_secs")).select(
+            "station",
+            "source_index",
+            second.alias("second"),
+            whole(second, 60).alias("minute"),
+            present(*ROUTE).alias("routed"),
         )
+    )
+    leads = union_all(
+        rows.select("station", F.lit(policy).alias("policy"), "lead")
+        for policy, rows in [
+            ("hold_back", _newer_buckets(arrivals, max(waits))),
+            ("deadline", _minutes_since_end(arrivals.where("routed"))),
+        ]
+    )
+    outcomes = [
+        F.struct(F.lit(wait).alias("wait"), F.count_if(F.col("lead") >= wait).alias("missed_rows"))
         for wait in waits
     ]
     return (
-        with_lateness(log)
-        .groupBy("station")
+        leads.groupBy("station", "policy")
         .agg(F.count("*").alias("row_count"), F.array(*outcomes).alias("outcomes"))
-        .select("station", F.inline("outcomes"), "row_count")
+        .select("station", "policy", F.inline("outcomes"), "row_count")
         .withColumn("missed_share", F.col("missed_rows") / F.col("row_count"))
     )
+
+
+def _newer_buckets(arrivals: DataFrame, longest_wait: int) -> DataFrame:
+    """For each routed transit, how many newer buckets had opened before it, up to the longest wait.
+
+    Each bucket needs only the earliest openings among the newer ones, which a prefix scan finds.
+    """
+    buckets = arrivals.groupBy("station", "minute").agg(
+        F.array(F.min("source_index")).alias("opening"), (-F.col("minute")).alias("age")
+    )
+    blocks = [F.shiftright("age", bits) for bits in (15, 10, 5)]
+    earliest = least_elements(longest_wait), "opening"
+    scanned = running_before(buckets, ["station"], "age", blocks, openings=earliest)
+    lead = F.size(F.filter("openings", lambda opening: opening < F.col("source_index")))
+    joined = lookup_join(arrivals.where("routed"), materialize(scanned), ["station", "minute"])
+    return joined.withColumn("lead", lead)
+
+
+def _minutes_since_end(arrivals: DataFrame) -> DataFrame:
+    """For each transit, the whole minutes from the end of its own to the newest believable exit.
+
+    As in the deadline rollup, an exit far ahead of the last arrivals does not move that clock.
+    """
+    blocks = integer_blocks("source_index")
+    counted = arrivals.withColumn("one", F.lit(1))
+    numbered = running_before(counted, ["station"], "source_index", blocks, place=(F.sum, "one"))
+    place = F.coalesce("place", F.lit(0))
+    own, following = (F.shiftright(place + ahead, _STRETCH_BITS) for ahead in (0, RECENT_ARRIVALS))
+    last_arrivals = (
+        Window.partitionBy("station", "stretch")
+        .orderBy("source_index")
+        .rowsBetween(1 - RECENT_ARRIVALS, 0)
+    )
+    deviation = _lower_median(F.transform("recent", lambda at: F.abs(at - F.col("middle"))))
+    limit = F.col("middle") + DEVIATIONS_AHEAD * deviation + SECONDS_AHEAD
+    believed = F.array_max(F.filter("recent", lambda at: at <= F.col("limit")))
+    # Behind a generator the limit is worked out once per row, not once per recent arrival.
+    judged = materialize(
+        numbered.withColumn("stretch", F.explode(F.sequence(own, following)))
+        .withColumn("recent", F.collect_list("second").over(last_arrivals))
+        .where(F.col("stretch") == own)
+        .withColumn("middle", _lower_median(F.col("recent")))
+        .withColumn("limit", F.explode(F.array(limit)))
+        .withColumn("clock", F.when(F.size("recent") >= LEAST_ARRIVALS, believed))
+        .select("station", "source_index", "minute", "clock")
+    )
+    seen = running_before(judged, ["station"], "source_index", blocks, newest=(F.max, "clock"))
+    return seen.withColumn("lead", whole(F.col("newest"), 60) - F.col("minute") - 1)
+
+
+def _lower_median(values: Column) -> Column:
+    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))

@@ -1,33 +1,26 @@
 """Audits of the stored tables, which point to the days that should be loaded again."""
 
-from datetime import date
-from itertools import pairwise
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollflow.functions.clock import (
-    SECONDS_PER_DAY,
-    hour_of_day,
-    instant,
-    wall_date,
-    wall_seconds,
-    whole,
-)
-from tollflow.functions.days import days_until_yesterday, is_weekend
+from tollflow.functions.clock import HOURS_PER_DAY, instant, whole
+from tollflow.functions.days import is_weekend
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present, total
 from tollflow.operators.joins import lookup_join
+from tollflow.operators.quantiles import exact_quantiles
 from tollflow.operators.rollup import is_valid_minute
-from tollflow.operators.series import loaded_days, on_each_day
+from tollflow.operators.running import running_before
 from tollflow.operators.topology import Topology
 from tollflow.operators.transits import bucketed
 from tollflow.schemas import MINUTE
 from tollflow.session import materialize
 
-_HOUR = 3600
-# Loaded days further apart than this point to a reset clock, not to lost loads between them.
-_LONGEST_OUTAGE_DAYS = 31
+# A loaded date with no other within this many days comes from a reset clock.
+_ISOLATED_DAYS = 366
+_SUSPECT = ("missing", "repeated")
 
 
 def reconcile_tables(raw: DataFrame, minutes: DataFrame) -> DataFrame:
@@ -56,66 +49,114 @@ def reconcile_tables(raw: DataFrame, minutes: DataFrame) -> DataFrame:
 
 
 def suspect_loads(minutes: DataFrame, topology: Topology, least_rows: int = 10) -> DataFrame:
-    """The spans of whole hours in which a plaza's minutes were not loaded, or loaded twice.
+    """The spans of whole hours in which a plaza's minutes were not loaded, or loaded wrongly.
 
     An hour is ``missing`` if it has no row although that time of day usually has ``least_rows``,
-    on working days and on weekends alike. It is ``repeated`` if it has that many distinct rows and
-    most of them have an exact copy. Hours that are too quiet to tell do not end a span.
+    on working days and on weekends alike; a gap may be of any length. It is ``repeated`` if it has
+    that many distinct rows and most of them have an exact copy. Hours that are too quiet to tell do
+    not end a span. A date that lies more than a year from all others is a ``stray_date``.
     """
-    rows, hour = F.col("distinct_rows"), F.col("hour_start")
-    time_of_day = Window.partitionBy("station", hour_of_day(hour))
-    weekend = is_weekend(wall_date(hour))
-    usual = [F.median(F.when(kind & (rows > 0), rows)) for kind in (weekend, ~weekend)]
-    busy_time = F.least(*[median.over(time_of_day) for median in usual]) >= least_rows
-    state = (
-        F.when(rows == 0, F.when(busy_time, "missing"))
-        .when(F.col("copied") * 2 > rows, F.when(rows >= least_rows, "repeated"))
-        .otherwise("sound")
+    route_hours = materialize(_route_hours(minutes.where(is_valid_minute())))
+    is_stray = F.col("day").isin(_stray_days(route_hours))
+    start, end = route_hours.where(~is_stray).agg(F.min("day"), F.max("hour") + 1).first()
+    sums = [total(name).alias(name) for name in ("distinct_rows", "copied")]
+    listed = lookup_join(route_hours, topology.routes(), ROUTE)
+    hours = materialize(listed.groupBy("station", "day", "hour").agg(*sums))
+    strays = (
+        hours.where(is_stray)
+        .groupBy("station", F.lit("stray_date").alias("finding"), F.col("day").alias("span"))
+        .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.count("*").alias("hours"))
     )
-    in_time = Window.partitionBy("station").orderBy(hour)
-    return (
-        _plaza_hours(minutes.where(is_valid_minute()), topology)
-        .withColumn("finding", state)
-        .where(present("finding"))
-        .withColumn("changes", F.lag("finding").over(in_time) != F.col("finding"))
-        .withColumn("span", F.count_if("changes").over(in_time))
-        .where(F.col("finding") != "sound")
-        .groupBy("station", "finding", "span")
-        .agg(
-            instant(F.min(hour)).alias("starts_at"),
-            instant(F.max(hour) + _HOUR).alias("ends_at"),
-            F.count("*").alias("suspect_hours"),
-        )
-        .drop("span")
+    sound = hours.where(~is_stray)
+    gaps = _gaps(sound, (start or 0) * HOURS_PER_DAY, end or 0, least_rows)
+    spans = _spans(materialize(_loaded_hours(sound, least_rows).unionByName(gaps)))
+    return spans.unionByName(strays).select(
+        "station",
+        "finding",
+        instant(F.col("first") * 3600).alias("starts_at"),
+        instant((F.col("last") + 1) * 3600).alias("ends_at"),
+        F.col("hours").alias("suspect_hours"),
     )
 
 
-def _plaza_hours(minutes: DataFrame, topology: Topology) -> DataFrame:
-    """Each plaza's distinct and copied rows in every hour that should have been loaded."""
-    start = wall_seconds("transit_date", whole(F.col("minute_of_day"), 60) * _HOUR)
-    route_hours = materialize(
+def _route_hours(minutes: DataFrame) -> DataFrame:
+    """Each route's distinct and copied rows per ``day`` and ``hour``, both counted from 1970."""
+    day = F.unix_date("transit_date").cast("long")
+    hour = day * HOURS_PER_DAY + whole(F.col("minute_of_day"), 60)
+    return (
         minutes.groupBy(*MINUTE.names)
         .count()
-        .groupBy(*ROUTE, start.alias("hour_start"))
+        .groupBy(*ROUTE, day.alias("day"), hour.alias("hour"))
         .agg(F.count("*").alias("distinct_rows"), F.count_if(F.col("count") > 1).alias("copied"))
     )
-    (last,) = route_hours.agg(F.max("hour_start")).first()
-    routes, midnight = topology.routes(), wall_seconds("transit_date", F.lit(0))
-    hours = F.sequence(midnight, midnight + (SECONDS_PER_DAY - 1), F.lit(_HOUR))
-    grid = (
-        on_each_day(routes.select("station").distinct(), _days_in_service(route_hours))
-        .select("station", F.explode(hours).alias("hour_start"))
-        .where(F.col("hour_start") <= F.lit(last))
+
+
+def _stray_days(route_hours: DataFrame) -> list[int]:
+    """The isolated dates, except for the busiest date of all. The calendar bounds their number."""
+    rows = dict(route_hours.groupBy("day").sum("distinct_rows").collect())
+    days = [-math.inf, *sorted(rows), math.inf]
+    busiest = max(rows, key=lambda day: (rows[day], day), default=None)
+    return [
+        day
+        for before, day, after in zip(days, days[1:], days[2:])
+        if min(day - before, after - day) > _ISOLATED_DAYS and day != busiest
+    ]
+
+
+def _loaded_hours(hours: DataFrame, least_rows: int) -> DataFrame:
+    rows = F.col("distinct_rows")
+    finding = F.when(F.col("copied") * 2 <= rows, "sound").when(rows >= least_rows, "repeated")
+    judged = hours.withColumn("finding", finding).where(present("finding"))
+    return judged.selectExpr("station", "finding", "hour AS first", "hour AS last", "1L AS hours")
+
+
+def _gaps(hours: DataFrame, start: int, end: int, least_rows: int) -> DataFrame:
+    """The usually busy hours between each loaded hour and the next, without listing them all."""
+    time_of_day = F.pmod("hour", F.lit(HOURS_PER_DAY))
+    weekend = is_weekend(F.date_from_unix_date(F.col("day").cast("int")))
+    timed = hours.withColumns({"time": time_of_day, "weekend": weekend})
+    busy_times = (
+        exact_quantiles(timed, ["station", "time", "weekend"], "distinct_rows", usual=50)
+        .groupBy("station", "time")
+        .agg(F.min("usual").alias("usual"))
+        .where(F.col("usual") >= least_rows)
+    )
+    stations = hours.select("station").distinct()
+    edges = stations.withColumn("hour", F.explode(F.lit([start - 1, end])))
+    marks = hours.select("station", "hour").unionByName(edges)
+    before, after, time = F.col("before"), F.col("hour"), F.col("time")
+    gaps = running_before(marks, ["station"], "hour", [_season(after)], before=(F.max, "hour"))
+    first = before + 1 + F.pmod(time - before - 1, F.lit(HOURS_PER_DAY))
+    last = after - 1 - F.pmod(after - 1 - time, F.lit(HOURS_PER_DAY))
+    return (
+        gaps.join(busy_times, "station")
+        .where(first < after)
+        .groupBy("station", F.lit("missing").alias("finding"), "hour")
+        .agg(
+            F.min(first).alias("first"),
+            F.max(last).alias("last"),
+            F.sum(whole(last - first, HOURS_PER_DAY) + 1).alias("hours"),
+        )
+        .drop("hour")
     )
+
+
+def _spans(stretches: DataFrame) -> DataFrame:
+    """Join the stretches of one finding that no other finding separates."""
+    finding, first = F.col("finding"), F.col("first")
+    marked = stretches.withColumns({kind: F.when(finding != kind, first) for kind in _SUSPECT})
+    last_break = {kind: (F.max, kind) for kind in _SUSPECT}
+    span = F.coalesce(*[F.when(finding == kind, F.col(kind)) for kind in _SUSPECT])
     return (
-        lookup_join(route_hours, routes, ROUTE)
-        .unionByName(grid, allowMissingColumns=True)
-        .groupBy("station", "hour_start")
-        .agg(total("distinct_rows").alias("distinct_rows"), total("copied").alias("copied"))
+        running_before(marked, ["station"], "first", [_season(first)], **last_break)
+        .where(finding.isin(*_SUSPECT))
+        .groupBy("station", "finding", span.alias("span"))
+        .agg(
+            F.min(first).alias("first"), F.max("last").alias("last"), F.sum("hours").alias("hours")
+        )
     )
 
 
-def _days_in_service(route_hours: DataFrame) -> set[date]:
-    loaded = loaded_days(route_hours.withColumn("transit_date", wall_date(F.col("hour_start"))))
-    breaks = (days_until_yesterday(day, following) for day, following in pairwise(loaded))
-    return set(loaded).union(*[days for days in breaks if len(days) <= _LONGEST_OUTAGE_DAYS])
+def _season(hour: Column) -> Column:
+    """Blocks of about six weeks, so that no task scans a plaza's whole history."""
+    return F.shiftright(hour, 10)

@@ -1,8 +1,10 @@
 """Running aggregates over groups that are too large for one task."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _BLOCK_BITS = 22
@@ -13,6 +15,28 @@ def integer_blocks(column: str) -> list[Column]:
     return [F.shiftright(column, 2 * _BLOCK_BITS), F.shiftright(column, _BLOCK_BITS)]
 
 
+@dataclass(frozen=True)
+class _LeastElements:
+    """An aggregate over arrays, usable like a built-in one in groups and in windows."""
+
+    count: int
+    column: str
+
+    def alias(self, name: str) -> Column:
+        return self._least(F.collect_list(self.column)).alias(name)
+
+    def over(self, window: WindowSpec) -> Column:
+        return self._least(F.collect_list(self.column).over(window))
+
+    def _least(self, arrays: Column) -> Column:
+        return F.slice(F.sort_array(F.flatten(arrays)), 1, self.count)
+
+
+def least_elements(count: int) -> Callable[[str], _LeastElements]:
+    """For :func:`running_before`, with small blocks: the ``count`` least elements of arrays."""
+    return partial(_LeastElements, count)
+
+
 def running_before(
     rows: DataFrame,
     keys: Sequence[str],

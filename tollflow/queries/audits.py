@@ -27,7 +27,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wait_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each station would miss their minute, for several lengths of waiting."""
+    """How many transits of each station would miss their minute under a hold-back or deadline."""
     return lateness.wait_tradeoff(Dataset(spark, data_dir).read("transit_log"))
 
 
@@ -49,7 +49,7 @@ def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans in which a plaza's minutes were not loaded, or loaded twice."""
+    """The spans in which a plaza's minutes were not loaded, loaded twice, or misdated."""
     data = Dataset(spark, data_dir)
     return load_checks.suspect_loads(data.read("stored_minutes"), data.topology())
 

@@ -64,10 +64,37 @@ FROM {_LATENESS} GROUP BY ALL
 """
 
 WAIT_TRADEOFF = f"""
-SELECT station, wait_minutes, count(*) FILTER (late >= wait_minutes) AS missed_rows,
+WITH arrivals AS (
+    SELECT station, source_index, epoch(exit_at)::BIGINT AS second, {HAS_ROUTE} AS routed,
+           epoch(date_trunc('minute', exit_at))::BIGINT // 60 AS minute
+    FROM {ALL_TRANSITS} WHERE station IS NOT NULL AND exit_at IS NOT NULL
+),
+judged AS (
+    SELECT *, (len(recent) + 1) // 2 AS half, list_sort(recent)[half] AS middle,
+           middle + 6 * list_sort([abs(s - middle) FOR s IN recent])[half] + 300 AS latest
+    FROM (
+        SELECT *, list(second) OVER (
+                      PARTITION BY station ORDER BY source_index ROWS 30 PRECEDING) AS recent
+        FROM arrivals WHERE routed
+    )
+),
+overtaken AS (
+    SELECT station, 'hold_back' AS policy, (
+        SELECT count(DISTINCT minute) FROM arrivals a
+        WHERE a.station = j.station AND a.source_index < j.source_index AND a.minute > j.minute
+    ) AS lead
+    FROM judged j
+    UNION ALL
+    SELECT station, 'deadline',
+           floor(max(list_max([s FOR s IN recent IF s <= latest])) FILTER (len(recent) >= 3) OVER (
+               PARTITION BY station ORDER BY source_index
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) / 60) - minute - 1
+    FROM judged
+)
+SELECT station, policy, wait, count(*) FILTER (lead >= wait) AS missed_rows,
        count(*) AS row_count, missed_rows / row_count AS missed_share
-FROM {_LATENESS}, (SELECT unnest([1, 2, 5, 10, 30, 60, 240, 1440]) AS wait_minutes)
-GROUP BY station, wait_minutes
+FROM overtaken, (SELECT unnest([1, 2, 5, 10, 30, 60]) AS wait)
+GROUP BY station, policy, wait
 """
 
 UNLISTED_ROUTES = f"""
@@ -114,31 +141,35 @@ FULL JOIN (
 """
 
 SUSPECT_LOADS = f"""
-WITH kinds AS (
+WITH all_kinds AS (
     SELECT *, transit_date + to_hours(minute_of_day // 60) AS hour_start, count(*) AS copies
     FROM stored_minutes WHERE {VALID_MINUTE} GROUP BY ALL
 ),
+dates AS (SELECT transit_date, count(*) AS n FROM all_kinds GROUP BY ALL),
+strays AS (
+    SELECT transit_date FROM dates d
+    WHERE NOT EXISTS (FROM dates WHERE abs(transit_date - d.transit_date) BETWEEN 1 AND 366)
+          AND transit_date <> (SELECT arg_max(transit_date, (n, transit_date)) FROM dates)
+),
+kinds AS (SELECT * FROM all_kinds ANTI JOIN strays USING (transit_date)),
 expected AS (
-    SELECT transit_date + to_hours(unnest(range(24 * if(gap <= 31, gap, 1)))) AS hour_start
-    FROM (
-        SELECT transit_date, lead(transit_date) OVER (ORDER BY transit_date) - transit_date AS gap
-        FROM (SELECT DISTINCT transit_date FROM kinds)
-    )
+    SELECT unnest(generate_series(min(transit_date)::TIMESTAMP, max(hour_start), INTERVAL 1 HOUR))
+               AS hour_start
+    FROM kinds
 ),
 hours AS (
     SELECT station, hour_start, count(copies) AS n, count(*) FILTER (copies > 1) AS copied
     FROM (SELECT DISTINCT station, hour_start FROM {ROUTES}, expected)
     LEFT JOIN (SELECT * FROM kinds JOIN {ROUTES} r USING (origin, destination))
         USING (station, hour_start)
-    WHERE hour_start <= (SELECT max(hour_start) FROM kinds)
     GROUP BY ALL
 ),
 judged AS (
     SELECT station, hour_start,
            CASE WHEN n = 0 AND least(
-                    median(n) FILTER (n > 0 AND isodow(hour_start) < 6) OVER same_time,
-                    median(n) FILTER (n > 0 AND isodow(hour_start) > 5) OVER same_time) >= 10
-                    THEN 'missing'
+                    quantile_disc(n, 0.5) FILTER (n > 0 AND isodow(hour_start) < 6) OVER same_time,
+                    quantile_disc(n, 0.5) FILTER (n > 0 AND isodow(hour_start) > 5) OVER same_time
+                ) >= 10 THEN 'missing'
                 WHEN n >= 10 AND 2 * copied > n THEN 'repeated'
                 WHEN n > 0 AND 2 * copied <= n THEN 'sound' END AS finding
     FROM hours WINDOW same_time AS (PARTITION BY station, hour(hour_start))
@@ -149,6 +180,9 @@ FROM (
     SELECT *, row_number() OVER (PARTITION BY station ORDER BY hour_start)
               - row_number() OVER (PARTITION BY station, finding ORDER BY hour_start) AS span
     FROM judged WHERE finding IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT station, hour_start, 'stray_date', transit_date - DATE '1970-01-01'
+    FROM all_kinds JOIN strays USING (transit_date) JOIN {ROUTES} r USING (origin, destination)
 )
 WHERE finding <> 'sound'
 GROUP BY station, finding, span
