@@ -87,7 +87,8 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     cuts = find_repeats(docs, rule).groupBy("doc_id").agg(spans)
     text = F.col("document.text").cast("string")
-    words = F.coalesce(words_of(text, rf"{WORD}\s*"), F.array())
+    # Behind a generator the split runs once per text, even if a later filter is pushed down.
+    words = F.explode(F.array(F.coalesce(words_of(text, rf"{WORD}\s*"), F.array())))
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, cut: n + cut.end - cut.start)
     return (
         one_per_id(docs)
