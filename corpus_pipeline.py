@@ -35,7 +35,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     if kind := dict(docs.dtypes).get("n_chars"):
         n_chars = F.when(was_cut, F.length("text").cast(kind)).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
-    left = substring_dedup.remove_repeats(docs).where(~was_cut | F.col("text").rlike(r"\S"))
+    left = substring_dedup.remove_repeats(docs).where(~was_cut | F.expr("n_removed < n_words"))
     return left.select(document.alias("document")).select("document.*")
 
 
