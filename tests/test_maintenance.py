@@ -48,6 +48,16 @@ def test_compaction_rewrites_only_days_with_new_loads(spark, warehouse, minutes)
     assert minutes.partitions([DAY_BEFORE]) == settled
 
 
+def test_many_small_loads_become_one_per_closed_day_with_their_repeats(spark, warehouse):
+    raw, rows = warehouse.table(TRANSITS), raw_of(spark, stored(), stored(transit_date=DAY_BEFORE))
+    for _ in range(5):
+        raw.append(rows, rebalance=False)
+    before = bag(raw.read())
+    maintenance.compact_tables(warehouse, open_day=DAY)
+    assert bag(raw.read()) == before and set(before.values()) == {5}
+    assert bag(day for day, _ in raw.partitions()) == {DAY_BEFORE: 1, DAY: 5}
+
+
 @pytest.mark.parametrize("changes", range(1, 9))
 def test_a_merge_adds_nothing_twice_after_any_stop(spark, warehouse, minutes, changes):
     cursors = warehouse.table(LOAD_CURSORS)

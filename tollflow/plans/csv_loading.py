@@ -6,7 +6,7 @@ from tollflow.operators.joins import union_all
 from tollflow.operators.rollup import roll_up
 from tollflow.schemas import STRING, schema_of
 from tollflow.sources import csv_files
-from tollflow.sources.tables import TableSpec, new_load_id
+from tollflow.sources.tables import TableSpec, new_load_id, stream_of
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
 
 REJECTED_LINES = TableSpec(
@@ -22,6 +22,8 @@ def load_csv(path: str, warehouse: Warehouse, load_id: str | None = None) -> str
     their names hide them are listed among the rejected lines.
     """
     spark, load_id = warehouse.spark, load_id or new_load_id("csv")
+    if stream_of(load_id):
+        raise ValueError(f"load ids like {load_id!r} are kept for the batches of streams")
     lines = csv_files.read_lines(spark, path)
     load_lines(lines, warehouse, load_id, csv_files.skipped_files(spark, path))
     return load_id
