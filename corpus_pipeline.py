@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tollflow.llm import decontamination, jaccard_join, packing, substring_dedup, toxicity
 from tollflow.llm.queries import packing_encoder, read_table
-from tollflow.session import materialize
+from tollflow.session import materialize, workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +70,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
+    *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with workspace(spark) as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
