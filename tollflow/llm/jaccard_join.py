@@ -10,9 +10,11 @@ would lie in every window. Three steps therefore prepare its first regions, and
 1. Documents with equal sets are folded into one.
 2. A set with too many shingles that no other document has cannot reach the threshold.
 3. With shingles ordered from rare to common, two linked sets share one in their short prefixes. A
-   set joins the region of the first document that has each of its prefix shingles, so they meet.
+   set joins the region of the first of about its size with each of its prefix shingles, so they
+   meet there.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -54,6 +56,11 @@ class Similarity:
         numerator, denominator = self.ratio.as_integer_ratio()
         return F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
 
+    def size_bands(self) -> Column:
+        """Two neighbouring bands of ``size``, of which linked sets have at least one in common."""
+        band = F.floor(F.log("size") / (0.01 - math.log(self.ratio)))
+        return F.array(band, band + 1)
+
     def sets(self, texts: pa.Array) -> Ragged:
         """The 64-bit fingerprints of the shingles of each text."""
         return shingles(Words.of(pc.ascii_lower(texts)).hashes, self.shingle_words)
@@ -149,14 +156,15 @@ def _first_regions(sets: DataFrame, similarity: Similarity, store: Store) -> Dat
         .where(prefix_length > 0)
     )
     prefix = F.slice("shingles", 1, prefix_length)
-    prefixes = ordered.select("doc_id", F.explode(prefix).alias("shingle"))
+    banded = ordered.withColumn("band", F.explode(similarity.size_bands()))
+    prefixes = banded.select("doc_id", "band", F.explode(prefix).alias("shingle"))
     leaders = store(
-        prefixes.groupBy("shingle")
+        prefixes.groupBy("shingle", "band")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("sets"))
         .where(F.col("sets") > 1)
     )
     return (
-        prefixes.join(leaders, "shingle")
+        prefixes.join(leaders, ["shingle", "band"])
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
         .join(ordered, "doc_id")
