@@ -19,7 +19,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,9 +163,12 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _winnow(hashes: Ragged, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each window starts, where its anchor starts, and the anchor's hash."""
     windows = np.flatnonzero(window_fits(hashes, rule.least_words))
-    runs = np.pad(sliding_hashes(hashes.values, rule.anchor_words), (0, rule.reach + 1))
-    anchors = windows + sliding_window_view(runs, rule.reach + 1).argmin(axis=1)[windows]
-    return windows, anchors, runs[anchors]
+    runs = sliding_hashes(hashes.values, rule.anchor_words)
+    least, offsets = runs.copy(), np.zeros(len(runs), np.int32)
+    for offset in range(1, rule.reach + 1):
+        np.putmask(offsets[:-offset], runs[offset:] < least[:-offset], offset)
+        np.minimum(least[:-offset], runs[offset:], out=least[:-offset])
+    return windows, windows + offsets[windows], least[windows]
 
 
 def _anchors(rule: RepeatRule, block: pa.RecordBatch) -> dict:
