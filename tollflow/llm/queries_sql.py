@@ -1,60 +1,53 @@
 """DuckDB SQL that states, by brute force, what the corpus queries return."""
 
-_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
-_LOWERED = """
-    SELECT doc_id, translate(
-        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
-    ) AS text
-    FROM documents
-"""
+_WORD = r"[^\x20\x09-\x0D]+"
+_LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _runs(width: int, text: str = "text", pattern: str = _WORD) -> str:
+    """Each ``word`` with its ``place``, and the ``run`` of up to ``width`` words from there."""
+    return f"""(
+        SELECT *, string_agg(word, ' ') OVER onwards AS run, count(*) OVER onwards AS width
+        FROM (
+            SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place
+            FROM (SELECT doc_id, regexp_extract_all({text}, '{pattern}') AS words FROM documents)
+        )
+        WINDOW onwards AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING)
+    )"""
+
 
 DEDUPLICATED_SUBSTRINGS = f"""
-WITH split AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
-        unnest([array_to_string(words[i:i + 19], ' ') FOR i IN range(1, len(words) - 18)]) AS text
-    FROM split
-),
+WITH runs AS {_runs(20)},
 repeats AS (
-    SELECT doc_id, start FROM windows
-    QUALIFY row_number() OVER (PARTITION BY text ORDER BY doc_id, start) > 1
-),
-removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS place FROM repeats),
-placed AS (
-    SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM split
+    SELECT doc_id, place FROM runs WHERE width = 20
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
 ),
-kept AS (
-    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
+removed AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 20)) AS place, true AS is_removed
+    FROM repeats
 )
-SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
-    sha256(coalesce(text, '')) AS kept_sha256
-FROM split LEFT JOIN kept USING (doc_id)
+SELECT doc_id, count(word) AS n_words, count(is_removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (is_removed IS NULL), ''))
+        AS kept_sha256
+FROM documents LEFT JOIN runs USING (doc_id) LEFT JOIN removed USING (doc_id, place)
+GROUP BY doc_id
 """
 
 # The columns of the license scan that do not depend on inexact templates.
-LICENSE_PHRASES = rf"""
-WITH split AS (
-    SELECT doc_id, regexp_extract_all(text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM ({_LOWERED})
-),
-places AS (
-    SELECT doc_id, unnest(range(len(words))) AS start, unnest([
-        CASE WHEN words[i:i + 3] = ['under', 'the', 'mit', 'license'] THEN 'mit'
-            WHEN words[i:i + 3] = ['apache', 'license', 'version', '2'] THEN 'apache-2'
-            WHEN words[i:i + 2] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END
-        FOR i IN range(1, len(words) + 1)
-    ]) AS license
-    FROM split
-),
-found AS (
-    SELECT doc_id, count(*) AS n_base, min(start) AS first_word, max(start) AS last_word,
-        string_agg(DISTINCT license, ',' ORDER BY license) AS base_labels
-    FROM places WHERE license IS NOT NULL GROUP BY doc_id
-)
-SELECT doc_id, len(words) AS n_words, coalesce(n_base, 0) AS n_base, first_word, last_word,
-    coalesce(base_labels, '') AS base_labels
-FROM split LEFT JOIN found USING (doc_id)
+LICENSE_PHRASES = f"""
+SELECT doc_id, count(word) AS n_words, count(license) AS n_base,
+    min(place) FILTER (license IS NOT NULL) AS first_word,
+    max(place) FILTER (license IS NOT NULL) AS last_word,
+    coalesce(string_agg(DISTINCT license, ',' ORDER BY license), '') AS base_labels
+FROM documents LEFT JOIN (
+    SELECT *, CASE WHEN run = 'under the mit license' THEN 'mit'
+        WHEN run = 'apache license version 2' THEN 'apache-2'
+        WHEN run || ' ' LIKE 'cc by nc %' THEN 'cc-by-nc' END AS license
+    FROM {_runs(4, _LOWERED, _LICENSE_WORD)}
+) USING (doc_id)
+GROUP BY doc_id
 """
 
 ARCHIVED_PAGES = """
@@ -74,55 +67,47 @@ FROM payloads
 """
 
 SIMILAR_DOCUMENTS = f"""
-WITH RECURSIVE split AS (SELECT doc_id, {_WORDS} AS words FROM ({_LOWERED})),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 3], ' ')
-        FOR i IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0
-    ]) AS shingles
-    FROM split
+WITH RECURSIVE postings AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, run FROM {_runs(4, _LOWERED)} WHERE width = 4 OR place = 0)
 ),
-postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (
     SELECT a.doc_id, b.doc_id AS other
-    FROM postings AS a JOIN postings AS b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    FROM postings AS a JOIN postings AS b ON a.run = b.run AND a.doc_id != b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
 ),
 reached AS (
-    SELECT doc_id, doc_id AS other FROM sets
+    SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
 )
-SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
-FROM sets
+SELECT doc_id, (SELECT count(*) FROM postings WHERE doc_id = d.doc_id) AS n_shingles,
+    (SELECT min(other) FROM reached WHERE doc_id = d.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE doc_id = d.doc_id) AS n_links
+FROM documents AS d
 """
 
 # The columns of the quality verdicts that do not depend on the line model.
-QUALITY_COUNTS = rf"""
-WITH split AS (
-    SELECT doc_id, {_WORDS} AS words,
-        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
-        [
-            line FOR line IN string_split(coalesce(text, ''), chr(10))
-            IF regexp_matches(line, '[^\x20\x09-\x0D]')
-        ] AS lines
-    FROM documents
-),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
-        unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS run
-    FROM split
-),
+QUALITY_COUNTS = f"""
+WITH runs AS {_runs(5)},
 repeated AS (
-    SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
+    SELECT doc_id, place FROM runs WHERE width = 5
+    QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ),
-covered AS (SELECT DISTINCT doc_id, unnest(range(start, start + 5)) FROM repeated),
-totals AS (SELECT doc_id, count(*) AS total FROM covered GROUP BY doc_id)
-SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars, n_symbols,
-    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(total, 0) AS n_repeat_words,
-    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
-FROM split LEFT JOIN totals USING (doc_id)
+covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 5)) FROM repeated),
+lines AS (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM documents)
+SELECT *, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM (
+    SELECT doc_id, (SELECT count(*) FROM runs WHERE doc_id = d.doc_id) AS n_words,
+        (SELECT coalesce(sum(length(word)), 0)::BIGINT FROM runs WHERE doc_id = d.doc_id)
+            AS word_chars,
+        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+        (
+            SELECT count(*) - count(DISTINCT line) FROM lines
+            WHERE doc_id = d.doc_id AND regexp_matches(line, '{_WORD}')
+        ) AS n_dup_lines,
+        (SELECT count(*) FROM covered WHERE doc_id = d.doc_id) AS n_repeat_words
+    FROM documents AS d
+)
 """
