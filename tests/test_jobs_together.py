@@ -67,9 +67,11 @@ def test_a_reload_or_a_merge_may_overtake_a_stopped_live_load(spark, warehouse,
 
 
 @pytest.mark.parametrize("changes", [1, 2])
-def test_compaction_does_not_double_an_interrupted_flush(warehouse, tmp_path, changes):
+def test_compaction_does_not_double_an_interrupted_flush(spark, warehouse, tmp_path, changes):
     rows = [logged(1), logged(2, 601)]
-    Job(warehouse, tmp_path, start_online_load).feed(*rows)
+    log = log_of(spark, *rows)
+    for _ in range(2):
+        start_polling(lambda _: log, warehouse, str(tmp_path), None).awaitTermination()
     assert stops_after(changes, MinutePublisher(warehouse).flush)
     maintenance.compact_tables(warehouse)
     MinutePublisher(warehouse).flush()

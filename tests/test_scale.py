@@ -108,7 +108,10 @@ def test_log_filters_reach_the_files(spark, data_root, plan_of):
 
 def test_csv_parsing_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
     """The JVM only interprets a method of more than 8,000 bytes, which halves the speed."""
-    csv_files.accepted(csv_files.read_lines(spark, str(tmp_path))).explain("codegen")
+    (tmp_path / "day.csv").write_text("1,6,2")
+    parsed = csv_files.accepted(csv_files.read_lines(spark, str(tmp_path)))
+    assert len(parsed.collect()) == 1
+    parsed.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
 

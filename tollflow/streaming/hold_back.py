@@ -16,6 +16,8 @@ from tollflow.sources.tables import stream_of
 from tollflow.sources.warehouse import HELD_MINUTES, ROUTE_MINUTES, Warehouse
 from tollflow.streaming.batches import DEFAULT_INTERVAL, Batch, CarriedRows, start_stream
 
+_FLUSH = ".flush"
+
 
 class MinutePublisher:
     """Appends to the minute table on behalf of one stream; a warehouse has at most one."""
@@ -41,7 +43,7 @@ class MinutePublisher:
         """
         if not (last := self.settle()):
             return None
-        table, load_id = self._held.table, _flush_of(last)
+        table, load_id = self._held.table, self._last_finished(last) + _FLUSH
         table.keep_only(last)
         self._minutes.append(table.read(loads=[last]).where(present(*ROUTE)), load_id)
         self._warehouse.finish_batch(load_id)
@@ -53,15 +55,15 @@ class MinutePublisher:
         table = self._held.table
         if not (last := max((partition.load_id for partition in table.committed()), default=None)):
             return None
-        if table.commits().last_batches[stream_of(last)] == _flush_of(last):
+        if (finished := self._last_finished(last)).endswith(_FLUSH):
             table.delete_load(last)
             return None
-        self._minutes.delete_load(_flush_of(last))
+        self._minutes.delete_load(finished + _FLUSH)
         return last
 
-
-def _flush_of(load_id: str) -> str:
-    return f"{load_id}.flush"
+    def _last_finished(self, load_id: str) -> str:
+        """The last batch or flush of a load's stream, which may be a later, empty poll."""
+        return self._minutes.commits().last_batches[stream_of(load_id)]
 
 
 def start_minute_publisher(
