@@ -27,14 +27,22 @@ BLOCK_BYTES = 2_000_000
 # Equally long arrays or lists, by column name.
 Columns = Mapping[str, Any]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
 def map_partitions(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Turn the batches of each partition into columns of ``schema``."""
-    _ship_package(rows.sparkSession)
+    """Turn the batches of each partition into columns of ``schema``.
+
+    Unless the session says otherwise, its Arrow batches are made about as small as blocks. Spark's
+    default would tie up hundreds of megabytes per executor outside the heap.
+    """
+    spark = rows.sparkSession
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
