@@ -23,8 +23,8 @@ from tollflow.session import materialize
 
 WINDOW = 4096
 
-# The pieces of one length are ranked in this many independent blocks, so that none is hot.
-_RANKING_BLOCKS = 4096
+# The pieces of one length are ranked in this many blocks of as many again, so that none is hot.
+_RANKING_BLOCKS = 64
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT = ("size", "first_rank", "end_rank", "copies", "first_sequence")
 
@@ -112,8 +112,8 @@ def _slots(spark: SparkSession, packs: list[Pack]) -> DataFrame:
 def _places(sized: DataFrame, slots: DataFrame) -> DataFrame:
     """Rank the pieces of each size and look the ranks up in the plan, whose size is bounded."""
     counted = sized.withColumns({"piece": F.struct("doc_id", "start"), "one": F.lit(1)})
-    block = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RANKING_BLOCKS))
-    ranked = running_before(counted, ["size"], "piece", [block], rank=(F.sum, "one"))
+    blocks = [F.pmod(F.xxhash64("piece", F.lit(level)), F.lit(_RANKING_BLOCKS)) for level in (0, 1)]
+    ranked = running_before(counted, ["size"], "piece", blocks, rank=(F.sum, "one"))
     placed = (
         ranked.fillna({"rank": 0})
         .join(F.broadcast(slots), "size")
