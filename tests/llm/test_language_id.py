@@ -4,10 +4,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose
+from tollflow.llm import language_id
 from tollflow.llm.kneser_ney import code_points, estimate
 from tollflow.llm.language_id import fit_languages, identify_languages
 
@@ -70,6 +72,13 @@ def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, languag
     assert [found[doc].rejected for doc in texts] == [False, False, True]
 
 
+def test_a_text_scores_the_same_in_one_stretch_as_in_many(languages, monkeypatch):
+    texts = pa.array([_text("aa", 1, 300), "", _text("bb", 2, 7)])
+    whole, _ = languages.cross_entropies(texts)
+    monkeypatch.setattr(language_id, "_STRETCH_CHARS", 7)
+    np.testing.assert_allclose(languages.cross_entropies(texts)[0], whole)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumn("lang", F.when(F.col("doc_id") != 3, "aa"))
     found = by_id(identify_languages(docs, fit_languages(docs)))

@@ -68,7 +68,7 @@ class CharacterModel:
 
 def code_points(texts: list[str]) -> Ragged:
     """The characters of each text as numbers."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     return Ragged(points, bounds_of(np.fromiter(map(len, texts), np.int64, len(texts))))
 
 

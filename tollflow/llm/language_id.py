@@ -7,6 +7,7 @@ the known languages. Case, the kind of white space and the value of digits are i
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tollflow.llm.corpus import texts_of
 from tollflow.llm.kneser_ney import CharacterModel, code_points, estimate
 from tollflow.llm.ragged import Ragged
-from tollflow.llm.tasks import map_texts
+from tollflow.llm.tasks import map_partitions, map_texts, text_blocks
 from tollflow.llm.words import multipliers, sliding_hashes, window_fits
 from tollflow.session import Store, workspace
 
@@ -29,6 +30,7 @@ ORDER = 4
 MAX_GRAMS = 1_000_000
 FALSE_REJECTIONS = 0.01
 
+_STRETCH_CHARS = 1_100_000
 _CALIBRATION_FOLDS = 10
 _SHARPNESSES = 2 ** np.linspace(-5, 3, 17)
 # Beyond this many characters, what a text is about matters more to its fit than chance does.
@@ -54,9 +56,12 @@ class LanguageModels:
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits per character of each text in each language, and its number of characters."""
-        uses, grams, _ = _grams(texts, self.order)
-        bits = [uses.total(model.surprisal(grams)[uses.values]) for model in self.models.values()]
-        return np.column_stack(bits) / uses.lengths[:, None], uses.lengths
+        characters, bits = _characters(texts, self.order), np.zeros((len(texts), len(self.models)))
+        for uses, grams, _ in _grams(characters, self.order):
+            for column, model in enumerate(self.models.values()):
+                bits[:, column] += uses.total(model.surprisal(grams)[uses.values])
+        n_chars = characters.lengths - (self.order - 1)
+        return bits / n_chars[:, None], n_chars
 
 
 def fit_languages(
@@ -78,7 +83,7 @@ def fit_languages(
     with workspace(docs.sparkSession) as store:
         schema = "lang string, set_aside boolean, gram string, count bigint"
         counts = store(
-            map_texts(examples, partial(_count, order), schema)
+            map_partitions(examples, partial(_count, order), schema)
             .groupBy("lang", "set_aside", "gram")
             .agg(F.sum("count").alias("count"))
         )
@@ -116,39 +121,48 @@ def _calibrate(trial: LanguageModels, unseen: DataFrame, rejections: float, stor
     return {"sharpness": sharpness, "usual_bits": usual_bits, "misfit_limit": limit}
 
 
+def _characters(texts: pa.Array, order: int) -> Ragged:
+    """The folded code points of each text, with spaces before it as a context and one after it."""
+    padded = pc.binary_join_element_wise(" " * (order - 1), pc.utf8_lower(texts), " ", "")
+    content = Ragged.of_bytes(padded)
+    folded = content.with_values(_FOLDED[content.values]).to_binary()
+    return code_points(folded.cast(pa.large_string()).to_pylist())
+
+
 def _grams(
-    texts: pa.Array, order: int, kinds: np.ndarray | None = None
-) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    characters: Ragged, order: int, kinds: np.ndarray | None = None
+) -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
     """Each text's grams as places in a table of the distinct ones, that table, and a text of each.
 
-    Texts of different ``kinds`` share no row of the table.
+    They come a stretch at a time, however long a text is. Texts of different ``kinds`` share no row
+    of the table.
     """
-    padded = pc.binary_join_element_wise(" " * (order - 1), pc.utf8_lower(texts), " ", "")
-    content = Ragged.of_bytes(padded)
-    folded = content.with_values(_FOLDED[content.values]).to_binary()
-    points = code_points(folded.cast(pa.large_string()).to_pylist())
-    hashes = sliding_hashes(points.values, order)
-    if kinds is not None:
-        hashes += np.repeat(kinds * multipliers(order + 1)[-1], points.lengths)
-    places = points.with_values(np.arange(len(hashes))).where(window_fits(points, order))
-    distinct = pa.array(hashes[places.values]).dictionary_encode()
-    uses = places.with_values(distinct.indices.to_numpy().astype(np.intp))
-    example = np.empty(len(distinct.dictionary), np.int64)
-    example[uses.values] = places.values
-    owners = np.searchsorted(points.bounds, example, "right") - 1
-    return uses, points.values[example[:, None] + np.arange(order)], owners
-
-
-def _count(order: int, block: pa.RecordBatch) -> dict:
-    language = block["lang"].dictionary_encode().indices.to_numpy()
-    kinds = 2 * language + block["set_aside"].to_numpy(zero_copy_only=False)
-    uses, grams, owners = _grams(block["text"], order, kinds)
-    return {
-        "lang": block["lang"].take(owners),
-        "set_aside": block["set_aside"].take(owners),
-        "gram": grams.astype("<u4").view(f"<U{order}").ravel().tolist(),
-        "count": np.bincount(uses.values),
-    }
+    for start in range(0, len(characters.values), _STRETCH_CHARS):
+        values = characters.values[start : start + _STRETCH_CHARS + order - 1]
+        points = Ragged(values, (characters.bounds - start).clip(0, len(values)))
+        hashes = sliding_hashes(values, order)
+        if kinds is not None:
+            hashes += np.repeat(kinds * multipliers(order + 1)[-1], points.lengths)
+        places = points.with_values(np.arange(len(values))).where(window_fits(points, order))
+        distinct = pa.array(hashes[places.values]).dictionary_encode()
+        uses = places.with_values(distinct.indices.to_numpy().astype(np.intp))
+        example = np.empty(len(distinct.dictionary), np.int64)
+        example[uses.values] = places.values
+        owners = np.searchsorted(points.bounds, example, "right") - 1
+        yield uses, values[example[:, None] + np.arange(order)], owners
+
+
+def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for block in text_blocks(batches):
+        language = block["lang"].dictionary_encode().indices.to_numpy()
+        kinds = 2 * language + block["set_aside"].to_numpy(zero_copy_only=False)
+        for uses, grams, owners in _grams(_characters(block["text"], order), order, kinds):
+            yield {
+                "lang": block["lang"].take(owners),
+                "set_aside": block["set_aside"].take(owners),
+                "gram": grams.view(f"<U{order}").ravel().tolist(),
+                "count": np.bincount(uses.values),
+            }
 
 
 def _log_posteriors(bits: np.ndarray, n_chars: np.ndarray, sharpness: float) -> np.ndarray:
