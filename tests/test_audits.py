@@ -1,5 +1,6 @@
 """The audits on small planted faults, with results worked out by hand."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 from tests.building import DAY, DAY_AFTER, bag, log_of, logged, minute, minutes_of, one_plaza
@@ -42,9 +43,8 @@ def test_the_predicted_misses_are_those_of_the_live_jobs(spark, warehouse, tmp_p
     other = Warehouse.scratch(spark)
     holding = Job(warehouse, tmp_path / "holding", start_online_load, hold_back=2)
     closing = Job(other, tmp_path / "closing", rollups.start_deadline_rollup, deadline_minutes=2)
-    for row in rows:
-        holding.feed(row)
-        closing.feed(row)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda job: [job.feed(row) for row in rows], [holding, closing]))
     MinutePublisher(warehouse).flush()
     published = bag(warehouse.table(ROUTE_MINUTES).read(), "transit_date", "minute_of_day")
     assert published.total() - len(published) == 1
