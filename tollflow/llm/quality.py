@@ -93,7 +93,7 @@ def fit_line_model(
 def assess_quality(
     docs: DataFrame, model: LineModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """One row of counts and verdicts per document, without a shuffle.
+    """One row of counts and verdicts per document. No text is shuffled.
 
     ``word_chars`` counts the characters of its words, ``n_symbols`` those among ``#*$%&|<>``,
     ``n_dup_lines`` the lines equal to an earlier one, and ``n_repeat_words`` the words in runs of

@@ -140,7 +140,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's probability of being toxic, as ``score``, and its significant ``passages``.
 
     A passage has its tokens from ``start`` up to ``end``, its ``score``, ``p_value`` and ``text``.
-    A text without words has none, and the score of any text without evidence. Nothing is shuffled.
+    A text without words has none, and the score of any text without evidence. No text is shuffled.
     """
     kernel = partial(_score, docs.sparkSession.sparkContext.broadcast(model))
     return map_texts(texts_of(docs), kernel, _SCORED)
