@@ -19,7 +19,7 @@ from tollflow.functions.scopes import Level
 from tollflow.operators.rollup import merge_minutes
 from tollflow.operators.series import Metric, day_series
 from tollflow.sources.rewrites import Rewriter
-from tollflow.sources.tables import TableSpec
+from tollflow.sources.tables import Table, TableSpec
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
 
 
@@ -86,6 +86,21 @@ def test_readers_see_each_key_once_wherever_a_fold_stops(spark, warehouse, chang
     assert len(table.partitions()) == 2
 
 
+def test_a_rewrite_may_end_while_a_reader_looks_at_the_journal(spark, warehouse, monkeypatch):
+    def list_and_let_the_rewrite_end(journal):
+        monkeypatch.undo()
+        listed = journal.loads()
+        Rewriter(warehouse, ROUTE_MINUTES)
+        return listed
+
+    table = warehouse.table(ROUTE_MINUTES)
+    for at in (1, 2):
+        table.append(minutes_of(spark, minute(at)))
+    assert stops_after(2, lambda: Rewriter(warehouse, ROUTE_MINUTES).fold(table.committed()))
+    monkeypatch.setattr(Table, "loads", list_and_let_the_rewrite_end)
+    assert bag(table.read(), "minute_of_day") == bag([1, 2])
+
+
 def test_days_beyond_the_year_9999_are_days_like_any_other(spark, warehouse):
     table = warehouse.table(ROUTE_MINUTES)
     far = F.explode(F.lit([-800_000, -719_163, 2_932_897])).alias("number")

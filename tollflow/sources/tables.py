@@ -112,6 +112,9 @@ class Commits:
                     Partition(day and day_from_iso(day), old)
                     for day, old in json.loads(note.replaced)
                 }
+        if rewrites:
+            # One without a note may also have ended since it was listed.
+            rewrites &= journal.loads()
         last_batches = {stream_of(load): load for load in filter(stream_of, listed)}
         return cls(last_batches, rewrites, replaced)
 
@@ -144,9 +147,11 @@ class Table:
     def create(self) -> None:
         """Create the table unless it exists."""
         columns = schema_of(self.spec.schema, load_id=STRING).toDDL()
+        # Other jobs drop their entries from the journal while it is being read.
+        is_fleeting = self.spec is JOURNAL
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"OPTIONS (partitionOverwriteMode 'dynamic', ignoreMissingFiles '{is_fleeting}') "
             f"PARTITIONED BY ({', '.join(self.spec.partition_columns)})"
         )
 
