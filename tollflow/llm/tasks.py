@@ -22,7 +22,7 @@ from tollflow.session import shared_folder
 
 # Kernels build several arrays per byte or word. Blocks of this size keep those within a few tens
 # of megabytes, whatever the size of the batches that Spark sends.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 # Equally long arrays or lists, by column name.
 Columns = Mapping[str, Any]
