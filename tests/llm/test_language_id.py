@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose
 from tollflow.llm import language_id
 from tollflow.llm.kneser_ney import code_points, estimate
 from tollflow.llm.language_id import fit_languages, identify_languages
+from tollflow.llm.words import multipliers
 
 SYLLABLES = {"aa": "ka ri to na mi su".split(), "bb": "ak ir ot än im us".split()}
 SAMPLE = "abracadabra alakazam abacab"
@@ -61,6 +63,16 @@ def test_a_pruned_model_still_sums_to_one(spark):
     assert np.exp2(-model.surprisal(grams)).sum() == pytest.approx(1)
 
 
+def test_pruning_keeps_the_common_grams_and_fills_up_from_a_large_tie(spark):
+    grams = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=3)]
+    common = set(grams[::40])
+    rows = [("aa", gram, 50 if gram in common else 1) for gram in grams]
+    counts = spark.createDataFrame(rows, "lang string, gram string, count long")
+    shares = estimate(counts, 3, max_grams=1500)["aa"].shares
+    assert 1400 <= len(shares.hashes) <= 1500
+    assert shares.get(code_points(list(common)).values.reshape(-1, 3) @ multipliers(3)).all()
+
+
 def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, languages):
     texts = {1: _text("aa", -1, 50).upper(), 2: _text("bb", -2, 20_000), 3: "the quick brown fox"}
     found = by_id(identify_languages(documents(spark, texts), languages))

@@ -10,14 +10,17 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollflow.llm.ragged import Ragged, bounds_of
 from tollflow.llm.words import multipliers
+from tollflow.session import workspace
 
 # Below the shortest grams, each of this many characters is equally likely.
 _ALPHABET = 2**16
+# Pruning tells this many degrees of rarity apart between a count and its double.
+_BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -78,26 +81,22 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charact
     All statistics cover all grams. If there are more than ``max_grams``, the rarest of the longest
     are left out of the models afterwards, which bounds what is collected and broadcast.
     """
-    longest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    endings = F.array(*[F.substring("gram", -length, length) for length in range(2, order + 1)])
-    continuations = (
-        longest.select("lang", F.explode(endings).alias("ending"))
-        .distinct()
-        .groupBy("lang", F.substring("ending", 2, order).alias("gram"))
-        .count()
-    )
-    grams = longest.unionByName(continuations).withColumn("length", F.length("gram"))
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    discounts = grams.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
+    discount = (once / (once + 2 * twice)).alias("discount")
     context = Window.partitionBy("lang", F.left("gram", F.col("length") - 1))
     share = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
-    kept: pa.Table = (
-        grams.join(F.broadcast(discounts), ["lang", "length"])
-        .withColumn("share", share)
-        .orderBy("length", F.desc("count"), "lang", "gram")
-        .limit(max_grams)
-        .toArrow()
-    )
+    with workspace(counts.sparkSession) as store:
+        grams = store(_of_all_lengths(counts, order))
+        discounts = grams.groupBy("lang", "length").agg(discount)
+        kept: pa.Table = (
+            grams.join(F.broadcast(discounts), ["lang", "length"])
+            .withColumn("share", share)
+            .where(_is_worth_keeping(grams, max_grams))
+            .orderBy("length", F.desc("count"), "lang", "gram")
+            .limit(max_grams)
+            .select("lang", "gram", "share")
+            .toArrow()
+        )
     by_language = kept.group_by("lang", use_threads=False).aggregate(
         [("gram", "list"), ("share", "list")]
     )
@@ -105,3 +104,32 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charact
         row["lang"]: CharacterModel.of(row["gram_list"], np.array(row["share_list"]))
         for row in by_language.sort_by("lang").to_pylist()
     }
+
+
+def _of_all_lengths(counts: DataFrame, order: int) -> DataFrame:
+    """The occurrences of the longest grams, and the continuation counts of all shorter ones."""
+    longest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    endings = F.array(*[F.substring("gram", -length, length) for length in range(2, order + 1)])
+    continuations = (
+        longest.select("lang", F.explode(endings).alias("ending"))
+        .distinct()
+        .groupBy("lang", F.substring("ending", 2, order).alias("gram"))
+        .count()
+    )
+    return longest.unionByName(continuations).withColumn("length", F.length("gram"))
+
+
+def _is_worth_keeping(grams: DataFrame, room: int) -> Column:
+    """True for about ``room`` grams, the shortest and then the commonest; a hash decides ties.
+
+    A limit alone would send that many grams of every partition to one task. So the cut is read off
+    a histogram, which has a few hundred rows per length at most, and made where the grams lie.
+    """
+    length, rarity = F.col("length"), -F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    for last_length, last_rarity, size in sorted(grams.groupBy(length, rarity).count().collect()):
+        if size > room:
+            drawn = (rarity == last_rarity) & (F.pmod(F.xxhash64("lang", "gram"), size) < room)
+            is_common = (rarity < last_rarity) | drawn
+            return (length < last_length) | ((length == last_length) & is_common)
+        room -= size
+    return F.lit(True)
