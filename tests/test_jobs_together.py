@@ -66,6 +66,21 @@ def test_a_reload_or_a_merge_may_overtake_a_stopped_live_load(spark, warehouse,
     assert_holds_once(warehouse, rows)
 
 
+@pytest.mark.parametrize("changes", [1, 3, 4, 6])
+def test_other_jobs_may_follow_a_stopped_reload(spark, warehouse, tmp_path, changes):
+    rows = [logged(index, 600 + index) for index in range(1, 6)]
+    job = Job(warehouse, tmp_path, start_online_load, hold_back=1)
+    job.feed(*rows[:2])
+    log = log_of(spark, *rows[:3])
+    assert stops_after(changes, lambda: loading.reload_day(log, warehouse, DAY))
+    job.feed(*rows[2:4])
+    MinutePublisher(warehouse).flush()
+    assert_holds_once(warehouse, rows[:4])
+    maintenance.merge_late_transits(log_of(spark, *rows), warehouse)
+    maintenance.compact_tables(warehouse)
+    assert_holds_once(warehouse, rows)
+
+
 @pytest.mark.parametrize("changes", [1, 2])
 def test_compaction_does_not_double_an_interrupted_flush(spark, warehouse, tmp_path, changes):
     rows = [logged(1), logged(2, 601)]

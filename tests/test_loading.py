@@ -64,6 +64,13 @@ def test_a_reload_can_be_stopped_anywhere_and_repeated(stocked, log):
     assert changes > 4
 
 
+@pytest.mark.parametrize("changes", range(1, 8))
+def test_both_tables_switch_together_wherever_a_reload_stops(stocked, log, changes):
+    assert stops_after(changes, lambda: loading.reload_day(log, stocked, DAY))
+    shown = stocked.table(TRANSITS).read([DAY]).first().travel_seconds
+    assert_both_tables_hold(stocked, (DAY_BEFORE, OLD), (DAY, shown), (None, OLD))
+
+
 def test_a_backfill_clears_days_without_transits(stocked, log):
     loading.backfill(log, stocked, start=DAY_AFTER, today=DAY_AFTER)
     assert_both_tables_hold(stocked, (DAY_BEFORE, OLD), (DAY, OLD), (None, OLD))

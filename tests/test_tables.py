@@ -18,7 +18,7 @@ from tollflow.functions.days import days_of
 from tollflow.functions.scopes import Level
 from tollflow.operators.rollup import merge_minutes
 from tollflow.operators.series import Metric, day_series
-from tollflow.sources.rewrites import Rewriter
+from tollflow.sources.rewrites import OvertakenError, Rewriter
 from tollflow.sources.tables import Table, TableSpec
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
 
@@ -54,7 +54,8 @@ def test_replacing_days_touches_no_other_day(spark, warehouse):
     table.append(minutes_of(spark, *[minute(1, transit_date=day) for day in days]))
     untouched = table.partitions([DAY_BEFORE])
 
-    table.replace(minutes_of(spark, minute(2), minute(2, transit_date=DAY_BEFORE)), days[1:])
+    rows = minutes_of(spark, minute(2), minute(2, transit_date=DAY_BEFORE))
+    Rewriter(warehouse, ROUTE_MINUTES).replace(rows, days[1:])
 
     assert bag(table.read(), "transit_date", "minute_of_day") == bag([(DAY_BEFORE, 1), (DAY, 2)])
     assert table.partitions([DAY_BEFORE]) == untouched
@@ -65,10 +66,20 @@ def test_a_failing_source_leaves_the_old_rows(spark, warehouse):
     table.append(minutes_of(spark, minute(1)))
     failing = table.read().selectExpr("* EXCEPT (vehicles)", "vehicles div 0 AS vehicles")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.replace(failing, [DAY])
+        Rewriter(warehouse, ROUTE_MINUTES).replace(failing, [DAY])
     assert table.read().count() == 1
 
 
+def test_a_rewrite_that_another_overtakes_fails_and_changes_nothing(spark, warehouse):
+    table = warehouse.table(ROUTE_MINUTES)
+    table.append(minutes_of(spark, minute(1)))
+    with pytest.raises(OvertakenError), Rewriter(warehouse, ROUTE_MINUTES).change("slow") as change:
+        change.replace(table, minutes_of(spark, minute(2)), [DAY])
+        other_day = minutes_of(spark, minute(3, transit_date=DAY_AFTER))
+        Rewriter(warehouse, ROUTE_MINUTES).replace(other_day, [DAY_AFTER])
+    assert bag(table.read(), "minute_of_day") == bag([1, 3])
+
+
 @pytest.mark.parametrize("changes", range(1, 8))
 def test_readers_see_each_key_once_wherever_a_fold_stops(spark, warehouse, changes):
     table = warehouse.table(TableSpec("totals", schemas.MINUTE, merge=merge_minutes))

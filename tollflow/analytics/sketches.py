@@ -10,6 +10,7 @@ from tollflow.functions.transits import is_transit, present, total
 from tollflow.operators.transits import timed_trips
 from tollflow.schemas import BIGINT, DATE, schema_of
 from tollflow.session import materialize
+from tollflow.sources.rewrites import Rewriter
 from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import Warehouse
 
@@ -37,7 +38,7 @@ def store_travel_sketches(log: DataFrame, warehouse: Warehouse, days: Days | Non
             F.kll_sketch_agg_bigint("travel_seconds", _KLL_SIZE).alias("sketch"),
         )
     )
-    warehouse.table(TRAVEL_SKETCHES).replace(summaries, days)
+    Rewriter(warehouse, TRAVEL_SKETCHES).replace(summaries, days)
 
 
 def travel_percentiles(

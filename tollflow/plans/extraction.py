@@ -40,5 +40,5 @@ def update_cursors(landing: Landing, warehouse: Warehouse) -> DataFrame:
         load_id = f"fetch-{fetch}"
         if load_id not in (saved := table.loads()):
             cursors = advance_cursors(table.read(loads=saved), landing.read(schemas.LOG, fetch))
-            table.replace(cursors, load_id=load_id, rebalance=False)
+            table.keep_only(table.append(cursors, load_id, rebalance=False))
     return table.read()

@@ -1,8 +1,8 @@
 """The batch loader: replace, delete and export days of the raw and minute tables.
 
-A load replaces its days in one table after the other. It is safe to repeat, and repeating it is
-also how to repair a stop in between. It sets the days' cursors, so that a live load or a late merge
-adds only what came after it.
+A load replaces its days in all its tables at one moment, so a stop leaves either the old rows or
+the new ones, and it is safe to repeat. It sets the days' cursors at that moment too, so that a live
+load or a late merge adds only what came after it.
 """
 
 from collections.abc import Collection
@@ -15,23 +15,26 @@ from tollflow.functions.days import Days, days_until_yesterday, on_days
 from tollflow.functions.transits import HOME_STATION, is_eligible
 from tollflow.operators.rollup import roll_up, unbucketed
 from tollflow.operators.transits import raw_rows
-from tollflow.schemas import BIGINT, DATE, STRING, require_schema, schema_of
+from tollflow.schemas import require_schema
 from tollflow.sources import csv_files
-from tollflow.sources.cursors import LoadCursors
-from tollflow.sources.tables import TableSpec
+from tollflow.sources.cursors import LOAD_CURSORS, LoadCursors
+from tollflow.sources.rewrites import Change, Rewriter
 from tollflow.sources.warehouse import (
     HELD_MINUTES,
+    QUARANTINED_MINUTES,
     ROUTE_MINUTES,
     STATION_MINUTES,
     TRANSITS,
+    UNBUCKETED_TRANSITS,
     Warehouse,
 )
 
-# Loaded transits that count in no minute, and why.
-UNBUCKETED_TRANSITS = TableSpec(
-    "unbucketed_transits",
-    schema_of(source_index=BIGINT, station=BIGINT, transit_date=DATE, reason=STRING),
-)
+_DAILY_TABLES = (ROUTE_MINUTES, TRANSITS, HELD_MINUTES, STATION_MINUTES, UNBUCKETED_TRANSITS)
+
+
+def minute_rewriter(warehouse: Warehouse) -> Rewriter:
+    """The rewriter of the minute table, and of every table that has to agree with it."""
+    return Rewriter(warehouse, *_DAILY_TABLES, QUARANTINED_MINUTES, LOAD_CURSORS)
 
 
 def reload_days(
@@ -41,9 +44,11 @@ def reload_days(
 
     One job covers all the days and reads the log once. A day without transits ends empty.
     """
-    loaded = _replace_raw(log, warehouse, days, station)
-    warehouse.table(ROUTE_MINUTES).replace(roll_up(loaded), days)
-    warehouse.table(HELD_MINUTES).delete_days(days)
+    rewriter, held = minute_rewriter(warehouse), warehouse.table(HELD_MINUTES)
+    with rewriter.change("reloaded") as change:
+        loaded = _replace_raw(_transits(log, days, station), warehouse, days, change)
+        change.replace(rewriter.table, roll_up(loaded), days)
+        change.supersede(held, held.committed(set(days) - {None}))
 
 
 def reload_day(
@@ -66,9 +71,10 @@ def backfill(
 
 def load_network(log: DataFrame, warehouse: Warehouse, days: Days | None = None) -> None:
     """Load the transits of all stations, on ``days`` or on all dates, with minutes per station."""
-    loaded = _replace_raw(log, warehouse, days, station=None)
-    warehouse.table(STATION_MINUTES).replace(roll_up(loaded, "station"), days)
-    warehouse.table(UNBUCKETED_TRANSITS).replace(unbucketed(loaded), days)
+    with minute_rewriter(warehouse).change("reloaded") as change:
+        loaded = _replace_raw(_transits(log, days, station=None), warehouse, days, change)
+        change.replace(warehouse.table(STATION_MINUTES), roll_up(loaded, "station"), days)
+        change.replace(warehouse.table(UNBUCKETED_TRANSITS), unbucketed(loaded), days)
 
 
 def delete_day(warehouse: Warehouse, day: date) -> None:
@@ -76,7 +82,7 @@ def delete_day(warehouse: Warehouse, day: date) -> None:
 
     Its cursor stays, so that a late merge does not bring the day back.
     """
-    for spec in (TRANSITS, ROUTE_MINUTES, HELD_MINUTES, STATION_MINUTES, UNBUCKETED_TRANSITS):
+    for spec in _DAILY_TABLES:
         warehouse.table(spec).delete_days([day])
 
 
@@ -92,11 +98,11 @@ def _transits(log: DataFrame, days: Days | None, station: int | None) -> DataFra
 
 
 def _replace_raw(
-    log: DataFrame, warehouse: Warehouse, days: Days | None, station: int | None
+    transits: DataFrame, warehouse: Warehouse, days: Days | None, change: Change
 ) -> DataFrame:
     """Return the rows as written, so that both tables agree even if the log grows meanwhile."""
-    rows = raw_rows(_transits(log, days, station))
     table = warehouse.table(TRANSITS)
-    loaded = table.read(loads=[table.replace(rows, days, rebalance=False)])
-    LoadCursors(warehouse).restart(days, loaded)
+    change.replace(table, raw_rows(transits), days, rebalance=False)
+    loaded = table.read(loads=[change.load_id])
+    LoadCursors(warehouse).restart(days, loaded, change)
     return loaded

@@ -27,14 +27,18 @@ from tollflow.operators.rollup import (
 )
 from tollflow.operators.transits import past_cursors, raw_rows
 from tollflow.plans.csv_loading import REJECTED_LINES
+from tollflow.plans.loading import minute_rewriter
 from tollflow.session import materialize
-from tollflow.sources.cursors import LOAD_CURSORS, LoadCursors
+from tollflow.sources.cursors import LoadCursors
 from tollflow.sources.rewrites import Rewriter
-from tollflow.sources.tables import Table, TableSpec
-from tollflow.sources.warehouse import HELD_MINUTES, ROUTE_MINUTES, TRANSITS, Warehouse
-
-# Minute rows whose key is unusable.
-QUARANTINED_MINUTES = TableSpec("quarantined_minutes", schemas.MINUTE, day_column=None)
+from tollflow.sources.tables import Table
+from tollflow.sources.warehouse import (
+    HELD_MINUTES,
+    QUARANTINED_MINUTES,
+    ROUTE_MINUTES,
+    TRANSITS,
+    Warehouse,
+)
 
 _COMPACTED = "compacted"
 _MERGED = "merged"
@@ -42,7 +46,7 @@ _MERGED = "merged"
 
 def compact_minutes(warehouse: Warehouse) -> None:
     """Merge the minute table to one row per route and minute, and set invalid rows aside."""
-    rewriter = _minute_rewriter(warehouse)
+    rewriter = minute_rewriter(warehouse)
     if days := _days_loaded_since(rewriter.table, _COMPACTED):
         with rewriter.rewrite(_COMPACTED, days) as (stored, load_id):
             rewriter.table.append(merge_minutes(stored.where(is_valid_minute())), load_id)
@@ -70,7 +74,7 @@ def merge_late_transits(
     one rewrite, so they take effect together or not at all. Transits without a date are only
     quarantined.
     """
-    rewriter, cursors = _minute_rewriter(warehouse), LoadCursors(warehouse)
+    rewriter, cursors = minute_rewriter(warehouse), LoadCursors(warehouse)
     late = materialize(past_cursors(log.where(is_eligible(station)), cursors.read()))
     if days := days_of(late) | _days_loaded_since(rewriter.table, _COMPACTED, _MERGED):
         with rewriter.rewrite(_MERGED, days) as (stored, load_id):
@@ -105,18 +109,15 @@ def repair_travel(warehouse: Warehouse) -> DataFrame:
             fixed = stored.withColumn("travel_seconds", travel_seconds_from_text())
             rewriter.table.append(fixed, load_id, rebalance=False)
     build_minutes(rewriter.table.read(), warehouse)
-    held = warehouse.table(HELD_MINUTES)
-    held.drop_partitions(held.committed())
     return audit
 
 
 def build_minutes(raw: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the whole minute table by the rollup of ``raw``."""
-    warehouse.table(ROUTE_MINUTES).replace(roll_up(raw))
-
-
-def _minute_rewriter(warehouse: Warehouse) -> Rewriter:
-    return Rewriter(warehouse, ROUTE_MINUTES, QUARANTINED_MINUTES, TRANSITS, LOAD_CURSORS)
+    """Replace the whole minute table, and any held buckets, by the rollup of ``raw``."""
+    rewriter, held = minute_rewriter(warehouse), warehouse.table(HELD_MINUTES)
+    with rewriter.change("rebuilt") as change:
+        change.replace(rewriter.table, roll_up(raw))
+        change.supersede(held, held.committed())
 
 
 def _days_loaded_since(table: Table, *kinds: str) -> set[date | None]:

@@ -97,12 +97,12 @@ def serve_requests(
     """
     resolved = requests.resolve(viewer_requests, topology)
     resolved = materialize(resolved.withColumn("reason", requests.unanswered_reason()))
-    warehouse.table(UNANSWERED_REQUESTS).replace(resolved.where(present("reason")))
+    Rewriter(warehouse, UNANSWERED_REQUESTS).replace(resolved.where(present("reason")))
     answerable = resolved.where(~present("reason"))
     charts = materialize(requests.requested_charts(answerable, topology))
     steps = materialize(requests.requested_steps(minutes, topology, charts))
     lines = spread_by(steps, *requests.CHART_KEY)
-    warehouse.table(REQUESTED_SERIES).replace(reports.chart_rows(lines), rebalance=False)
+    Rewriter(warehouse, REQUESTED_SERIES).replace(reports.chart_rows(lines), rebalance=False)
     return requests.answers(answerable, materialize(requests.line_figures(charts, steps)))
 
 
@@ -110,10 +110,9 @@ def _store(
     rows: DataFrame, warehouse: Warehouse, spec: TableSpec, anchor: date, **asked
 ) -> DataFrame:
     """Replace the anchor's charts that were ``asked`` for, and keep its others."""
-    if all(value is None for value in asked.values()):
-        table = warehouse.table(spec)
-        return table.read(loads=[table.replace(rows, [anchor])])
     rewriter, is_asked = Rewriter(warehouse, spec), reports.is_chart_of(**asked)
+    if all(value is None for value in asked.values()):
+        return rewriter.table.read(loads=[rewriter.replace(rows, [anchor])])
     with rewriter.rewrite("narrowed", [anchor]) as (stored, load_id):
         rewriter.table.append(stored.where(~is_asked).unionByName(rows), load_id, rebalance=False)
     return rewriter.table.read([anchor]).where(is_asked)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tollflow import schemas
 from tollflow.functions.days import Days, on_days
 from tollflow.operators.transits import high_water_marks, latest_cursors
-from tollflow.sources.tables import TableSpec
+from tollflow.sources.rewrites import Change
+from tollflow.sources.tables import Partition, TableSpec
 from tollflow.sources.warehouse import Warehouse
 
 # A date's cursor is the greatest of its rows, so a row that is stored twice does no harm.
@@ -26,16 +27,25 @@ class LoadCursors:
         """Move past the rows in ``loaded``, as soon as their load counts."""
         self.table.append(high_water_marks(loaded).coalesce(1), load_id, rebalance=False)
 
-    def restart(self, days: Days | None, loaded: DataFrame | None = None) -> None:
-        """Forget the cursors of ``days``, or all, which now hold only the rows in ``loaded``."""
+    def restart(self, days: Days | None, loaded: DataFrame, change: Change) -> None:
+        """With ``change``, set the cursors of ``days``, or all, to the rows in ``loaded`` alone."""
         saved = self.table.committed()
-        cursors = self.table.read_partitions(saved).where(~on_days(days).eqNullSafe(True))
-        if loaded is not None:
-            marks = loaded.selectExpr("transit_date", "source_index AS last_index")
-            cursors = cursors.unionByName(marks)
-        self.table.append(latest_cursors(cursors).coalesce(1), rebalance=False)
+        marks = loaded.selectExpr("transit_date", "source_index AS last_index")
+        self._save(self._apart_from(days, saved).unionByName(marks), change.load_id)
+        change.supersede(self.table, saved)
+
+    def forget(self, days: Days) -> None:
+        """Remove the cursors of ``days``, so that all their rows are new again."""
+        saved = self.table.committed()
+        self._save(self._apart_from(days, saved))
         self.table.drop_partitions(saved)
 
     def tidy(self) -> None:
         """Gather the cursors of many loads in one."""
-        self.restart([])
+        self.forget([])
+
+    def _apart_from(self, days: Days | None, saved: list[Partition]) -> DataFrame:
+        return self.table.read_partitions(saved).where(~on_days(days).eqNullSafe(True))
+
+    def _save(self, cursors: DataFrame, load_id: str | None = None) -> None:
+        self.table.append(latest_cursors(cursors).coalesce(1), load_id, rebalance=False)

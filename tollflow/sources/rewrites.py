@@ -1,77 +1,135 @@
-"""Rewriting a table from its own rows, so that a stop at any point loses and doubles nothing.
+"""Replacing rows of one or several tables, so that a stop at any point loses and doubles nothing.
 
-A reload can simply run again, because its source is elsewhere. A compaction cannot: after a stop
-it would read its own half-finished output beside the input. So the rewrite's load is announced in
-the journal, and confirmed there once it is completely written. At that moment readers switch from
-the old rows to the new. The next run undoes a load that was only announced, and finishes one that
-was confirmed.
+Writing new rows and dropping the old ones takes several statements, between which a reader or
+another job would find both. So a rewrite's load is announced in the journal, and confirmed there
+once it is completely written. At that moment readers of all its tables switch from the old rows to
+the new. The next run undoes a load that was only announced, and finishes one that was confirmed.
 """
 
 import json
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollflow.functions.days import Days
-from tollflow.sources.tables import Partition, TableSpec, new_load_id
+from tollflow.functions.days import Days, on_days
+from tollflow.sources.tables import Partition, Table, TableSpec, new_load_id
 from tollflow.sources.warehouse import Warehouse
 
+# Up to this many days, it is cheaper that each task writes a file per day than to shuffle by day.
+_FEW_DAYS = 3
+
+
+class OvertakenError(RuntimeError):
+    """Another rewrite of the same table began before this one was done, which changed nothing."""
+
+
+@dataclass(frozen=True)
+class Change:
+    """A rewrite under way: the id under which it writes, and the partitions it has ``replaced``."""
+
+    load_id: str
+    replaced: dict[Table, list[Partition]] = field(default_factory=dict)
+
+    def supersede(self, table: Table, partitions: list[Partition]) -> None:
+        """Let committed ``partitions`` go when the change takes effect."""
+        if partitions:
+            self.replaced.setdefault(table, []).extend(partitions)
+
+    def replace(
+        self, table: Table, rows: DataFrame, days: Days | None = None, rebalance: bool = True
+    ) -> None:
+        """Let ``rows`` be all that ``days``, or the whole table, hold. A day without any empties."""
+        if days is not None:
+            rows = rows.where(on_days(days, table.spec.day_column))
+            rebalance = rebalance and len(days) > _FEW_DAYS
+        table.append(rows, self.load_id, rebalance)
+        self.supersede(table, table.committed(days))
+
 
 class Rewriter:
     """Rewrites the table of ``spec``, after settling any rewrite of it that was interrupted.
 
-    Rows written to the ``alongside`` tables under the rewrite's load id stand or fall with it.
-    Only one rewrite of a table may run at a time. Loads that arrive meanwhile, and those that are
-    unfinished, are left alone.
+    What a rewrite changes in the ``alongside`` tables stands or falls with it. Only one rewrite of
+    a table may run at a time: a second one takes the first for interrupted, which then fails.
+    Unfinished loads are left alone.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, *alongside: TableSpec) -> None:
         self.table = warehouse.table(spec)
-        self._outputs = [self.table, *map(warehouse.table, alongside)]
+        self._warehouse, self._outputs = warehouse, (spec, *alongside)
         self._journal = warehouse.journal
         self._suffix = f".{spec.name}"
         self._settle()
 
-    def rewrite(
-        self, kind: str, days: Days | None = None
-    ) -> AbstractContextManager[tuple[DataFrame, str]]:
-        """Yield the rows of ``days`` and the load id under which to append their replacement."""
-        return self._rewrite(kind, self.table.committed(days))
+    @contextmanager
+    def change(self, kind: str) -> Iterator[Change]:
+        """Yield a change that takes effect at the end of the block, whole or not at all."""
+        change = Change(new_load_id(kind) + self._suffix)
+        self._journal.register(change.load_id)
+        try:
+            yield change
+            if change.load_id not in self._journal.loads():
+                raise OvertakenError(f"another job is rewriting {self.table.name}")
+        except Exception:
+            self._undo(change.load_id)
+            raise
+        if change.replaced:
+            self._confirm(change)
+        for table, partitions in change.replaced.items():
+            table.drop_partitions(partitions)
+        self._journal.delete_load(change.load_id)
+
+    def replace(self, rows: DataFrame, days: Days | None = None, rebalance: bool = True) -> str:
+        """:meth:`Change.replace` as a change of its own. Returns its load id."""
+        with self.change("replaced") as change:
+            change.replace(self.table, rows, days, rebalance)
+        return change.load_id
+
+    @contextmanager
+    def rewrite(self, kind: str, days: Days | None = None) -> Iterator[tuple[DataFrame, str]]:
+        """Yield the rows of ``days`` and the load id under which to append their replacement.
+
+        Loads that arrive meanwhile are kept.
+        """
+        stored = self.table.committed(days)
+        with self.change(kind) as change:
+            change.supersede(self.table, stored)
+            yield self.table.read_partitions(stored), change.load_id
 
     def fold(self, partitions: list[Partition]) -> None:
         """Make one load of those ``partitions`` that share their day. Readers see no difference."""
         per_day = Counter(partition.day for partition in partitions)
         if scattered := [partition for partition in partitions if per_day[partition.day] > 1]:
-            with self._rewrite("folded", scattered) as (rows, load_id):
-                merge = self.table.spec.merge
-                self.table.append(merge(rows) if merge else rows, load_id)
+            rows, merge = self.table.read_partitions(scattered), self.table.spec.merge
+            with self.change("folded") as change:
+                change.supersede(self.table, scattered)
+                self.table.append(merge(rows) if merge else rows, change.load_id)
 
-    @contextmanager
-    def _rewrite(self, kind: str, replaced: list[Partition]) -> Iterator[tuple[DataFrame, str]]:
-        load_id = new_load_id(kind) + self._suffix
-        self._journal.register(load_id)
-        try:
-            yield self.table.read_partitions(replaced), load_id
-        except Exception:
-            self._settle()
-            raise
-        note = self.table.spark.range(1, numPartitions=1).select(
-            F.lit(self.table.spec.name).alias("table_name"),
-            F.lit(json.dumps(replaced, default=lambda day: day.isoformat())).alias("replaced"),
-        )
-        self._journal.append(note, load_id, rebalance=False)
-        self.table.drop_partitions(replaced)
+    def _confirm(self, change: Change) -> None:
+        notes = [
+            F.struct(
+                F.lit(table.spec.name).alias("table_name"),
+                F.lit(json.dumps(replaced, default=lambda day: day.isoformat())).alias("replaced"),
+            )
+            for table, replaced in change.replaced.items()
+        ]
+        rows = self.table.spark.range(1, numPartitions=1).select(F.inline(F.array(*notes)))
+        self._journal.append(rows, change.load_id, rebalance=False)
+
+    def _undo(self, load_id: str) -> None:
+        for table in map(self._warehouse.table, self._outputs):
+            table.delete_load(load_id)
         self._journal.delete_load(load_id)
 
     def _settle(self) -> None:
         for load_id in (load for load in self._journal.loads() if load.endswith(self._suffix)):
-            commits = self.table.commits()
-            if commits.is_finished(load_id):
-                self.table.drop_partitions(commits.replaced[self.table.spec.name])
+            if self.table.commits().is_finished(load_id):
+                for table in map(self._warehouse.table, self._outputs):
+                    table.drop_replaced()
+                self._journal.delete_load(load_id)
             else:
-                for table in self._outputs:
-                    table.delete_load(load_id)
-            self._journal.delete_load(load_id)
+                self._undo(load_id)

@@ -29,8 +29,6 @@ LOAD_ID = "load_id"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 500
-# Up to this many days, it is cheaper that each task writes a file per day than to shuffle by day.
-_FEW_DAYS = 3
 # Up to this many days are looked up in the catalog one by one, rather than by listing the table.
 _DAYS_LISTED_SINGLY = 31
 _BATCH_PREFIX = "stream-"
@@ -89,7 +87,7 @@ class TableSpec:
 
 
 # It lists each stream's last finished batch, and each rewrite that is under way. A rewrite that is
-# completely written also has a row, which names the partitions that it replaces.
+# completely written also has a row per table, which names the partitions that it replaces there.
 JOURNAL = TableSpec("journal", schema_of(table_name=STRING, replaced=STRING), day_column=None)
 
 
@@ -106,12 +104,12 @@ class Commits:
         listed = sorted(journal.loads())
         rewrites, replaced = {load for load in listed if not stream_of(load)}, {}
         for load in sorted(rewrites):
-            if note := journal.read(loads=[load]).first():
-                rewrites.remove(load)
-                replaced[note.table_name] = {
+            for note in journal.read(loads=[load]).collect():
+                rewrites.discard(load)
+                replaced.setdefault(note.table_name, set()).update(
                     Partition(day and day_from_iso(day), old)
                     for day, old in json.loads(note.replaced)
-                }
+                )
         if rewrites:
             # One without a note may also have ended since it was listed.
             rewrites &= journal.loads()
@@ -230,25 +228,6 @@ class Table:
         rows.select(*data, *day, F.lit(load_id)).write.insertInto(self.name, overwrite=True)
         return load_id
 
-    def replace(
-        self,
-        rows: DataFrame,
-        days: Days | None = None,
-        load_id: str | None = None,
-        rebalance: bool = True,
-    ) -> str:
-        """Let ``rows`` be all that ``days``, or the whole table, hold, and return the load id.
-
-        A day without new rows ends empty. The old rows go only once the new ones are in, so a
-        source that fails loses nothing, and running again repairs a stop in between.
-        """
-        if days is not None:
-            rows = rows.where(on_days(days, self.spec.day_column))
-            rebalance = rebalance and len(days) > _FEW_DAYS
-        load_id = self.append(rows, load_id or new_load_id("replace"), rebalance)
-        self.keep_only(load_id, days)
-        return load_id
-
     def register(self, load_id: str) -> None:
         """List a load in the catalog, under no day, even if it has no rows."""
         partition = self._clause(Partition(None, load_id))
@@ -262,9 +241,13 @@ class Table:
         """Delete the rows of one load."""
         self.drop_partitions(self.partitions(load_id=load_id))
 
-    def keep_only(self, load_id: str, days: Days | None = None) -> None:
-        """Delete the rows of all other loads, on ``days`` or everywhere."""
-        self.drop_partitions(part for part in self.partitions(days) if part.load_id != load_id)
+    def keep_only(self, load_id: str) -> None:
+        """Delete the rows of all other loads."""
+        self.drop_partitions(part for part in self.partitions() if part.load_id != load_id)
+
+    def drop_replaced(self) -> None:
+        """Drop what a rewrite has replaced, but was stopped before it could drop."""
+        self.drop_partitions(self.commits().replaced.get(self.spec.name, ()))
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Drop those of ``partitions`` that exist."""

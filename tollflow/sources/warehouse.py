@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tollflow import schemas
-from tollflow.schemas import BIGINT, STRING, schema_of
+from tollflow.schemas import BIGINT, DATE, STRING, schema_of
 from tollflow.session import scratch_folder
 from tollflow.sources.tables import JOURNAL, Table, TableSpec, stream_of
 
@@ -29,6 +29,15 @@ STATION_MINUTES = TableSpec("station_minutes", schema_of(schema_of(station=BIGIN
 # The buckets that a live load still holds open. Rows without a route also hold one open.
 HELD_MINUTES = TableSpec("held_minutes", schemas.MINUTE)
 
+# Loaded transits that count in no minute, and why.
+UNBUCKETED_TRANSITS = TableSpec(
+    "unbucketed_transits",
+    schema_of(source_index=BIGINT, station=BIGINT, transit_date=DATE, reason=STRING),
+)
+
+# Minute rows whose key is unusable.
+QUARANTINED_MINUTES = TableSpec("quarantined_minutes", schemas.MINUTE, day_column=None)
+
 
 @dataclass(frozen=True)
 class Warehouse:

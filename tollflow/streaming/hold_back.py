@@ -51,8 +51,12 @@ class MinutePublisher:
         return load_id
 
     def settle(self) -> str | None:
-        """Finish or undo an interrupted flush, and return the load that holds the open buckets."""
+        """Finish or undo an interrupted flush, and return the load that holds the open buckets.
+
+        Buckets that a reload has counted meanwhile are given up.
+        """
         table = self._held.table
+        table.drop_replaced()
         if not (last := max((partition.load_id for partition in table.committed()), default=None)):
             return None
         if (finished := self._last_finished(last)).endswith(_FLUSH):

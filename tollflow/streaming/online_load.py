@@ -58,7 +58,7 @@ class LiveLoad:
         if batch.number == 0:
             self._publisher.flush()
             if self._first_day is not None:
-                self._cursors.restart([self._first_day])
+                self._cursors.forget([self._first_day])
                 delete_day(self._warehouse, self._first_day)
         self._has_begun = True
 
