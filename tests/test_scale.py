@@ -8,18 +8,20 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import DAY, DAY_BEFORE, bag, frame, minute, minutes_of, one_plaza
+from tests.building import DAY, DAY_BEFORE, bag, frame, logged, minute, minutes_of, one_plaza
 from tests.comparing import assert_same_rows, run_sql
 from tollflow.analytics import route_matrix
 from tollflow.functions.scopes import Level
 from tollflow.operators import joins, series
+from tollflow.operators.late_rows import gather_late_rows
 from tollflow.operators.running import integer_blocks, running_before
+from tollflow.plans import loading
 from tollflow.queries import streams, streams_sql, traffic, traffic_sql, transits
-from tollflow.schemas import BIGINT, STRING, schema_of
+from tollflow.schemas import BIGINT, LOG, STRING, schema_of
 from tollflow.session import shared_folder
 from tollflow.sources import csv_files
 from tollflow.sources.tables import Table
-from tollflow.sources.warehouse import ROUTE_MINUTES
+from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS
 
 
 @pytest.fixture
@@ -100,6 +102,33 @@ def test_series_read_only_their_days_and_expand_after_the_last_shuffle(spark, wa
     assert after_last_shuffle.count("Window") == 2
 
 
+def _log_with_late_rows(spark, tasks):
+    """Four days of 2,000 rows, of which every 50th has a reset clock and every 51st no date."""
+    day = F.expr("date_add(DATE '2018-05-01', int(id div 2000))")
+    day = F.when(F.col("id") % 50 == 0, F.to_date(F.lit("2000-01-01"))).otherwise(day)
+    varied = {"source_index": F.col("id"), "transit_date": F.when(F.col("id") % 51 > 0, day)}
+    values = logged(0) | varied
+    columns = [F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in LOG]
+    return spark.range(8000, numPartitions=tasks).select(*columns)
+
+
+def test_only_late_rows_leave_their_task(spark):
+    log = _log_with_late_rows(spark, tasks=8)
+    gathered = gather_late_rows(log, few_tasks=1, rows_worth_a_file=500)
+    assert bag(gathered) == bag(log)
+    placed = gathered.withColumn("task", F.spark_partition_id())
+    rows = bag(placed, "source_index", "task")
+    assert all(task == index // 1000 for index, task in rows if index % 50 and index % 51)
+    assert len({task for index, task in rows if not (index % 50 and index % 51)}) <= 2
+
+
+def test_a_load_by_many_tasks_leaves_no_tiny_file_per_task(spark, warehouse):
+    loading.load_network(_log_with_late_rows(spark, tasks=70), warehouse)
+    raw = warehouse.table(TRANSITS).read()
+    assert bag(raw, "source_index") == bag(range(8000))
+    assert len(bag(raw.selectExpr("input_file_name()"))) == 6
+
+
 def test_log_filters_reach_the_files(spark, data_root, plan_of):
     plan = plan_of(transits.ingest_high_water_mark(spark, str(data_root / "sf0.001")))
     assert "LessThan(lane,20)" in plan and "EqualTo(advance_flag,0)" in plan

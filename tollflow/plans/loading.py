@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tollflow import schemas
 from tollflow.functions.days import Days, days_until_yesterday, on_days
 from tollflow.functions.transits import HOME_STATION, is_eligible
+from tollflow.operators.late_rows import gather_late_rows
 from tollflow.operators.rollup import roll_up, unbucketed
 from tollflow.operators.transits import raw_rows
 from tollflow.schemas import require_schema
@@ -102,7 +103,7 @@ def _replace_raw(
 ) -> DataFrame:
     """Return the rows as written, so that both tables agree even if the log grows meanwhile."""
     table = warehouse.table(TRANSITS)
-    change.replace(table, raw_rows(transits), days, rebalance=False)
+    change.replace(table, raw_rows(gather_late_rows(transits)), days, rebalance=False)
     loaded = table.read(loads=[change.load_id])
     LoadCursors(warehouse).restart(days, loaded, change)
     return loaded
