@@ -24,7 +24,7 @@ _FEW_DAYS = 3
 
 
 class OvertakenError(RuntimeError):
-    """Another rewrite of the same table began before this one was done, which changed nothing."""
+    """A rewrite was undone, because another one of the same table began before it was done."""
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class Change:
     def replace(
         self, table: Table, rows: DataFrame, days: Days | None = None, rebalance: bool = True
     ) -> None:
-        """Let ``rows`` be all that ``days``, or the whole table, hold. A day without any empties."""
+        """Let ``rows`` be all that ``days``, or the whole table, hold, even if there are none."""
         if days is not None:
             rows = rows.where(on_days(days, table.spec.day_column))
             rebalance = rebalance and len(days) > _FEW_DAYS
