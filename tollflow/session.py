@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -30,6 +31,13 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# A task writes to this many partitions at once. If it meets more, it sorts its remaining rows.
+OPEN_FILES = 32
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# For each session with unsorted writes under way: their number, and the session's own setting.
+_writing: dict[str, tuple[int, str]] = {}
+_writing_lock = threading.Lock()
+
 # Computes rows once into the shared folder, and returns them as read from there.
 Store = Callable[[DataFrame], DataFrame]
 
@@ -96,6 +104,30 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.set(name, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a partitioned write passes each row straight to its partition's file.
+
+    By default a task first sorts all its rows by partition, and uncompressed they take over ten
+    times the room of their files. Jobs side by side share the session, and a write that was
+    planned without a sort fails if the setting goes, so only the last one to end restores it.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _writing_lock:
+        writes, before = _writing.get(session, (0, spark.conf.get(_OPEN_FILES_SETTING)))
+        spark.conf.set(_OPEN_FILES_SETTING, int(before) or OPEN_FILES)
+        _writing[session] = writes + 1, before
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            writes, before = _writing.pop(session)
+            if writes > 1:
+                _writing[session] = writes - 1, before
+            else:
+                spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lost blocks are recomputed from their lineage."""

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tollflow.functions.days import Days, date_literal, day_from_iso, on_days
 from tollflow.schemas import STRING, require_schema, schema_of
+from tollflow.session import unsorted_writes
 
 LOAD_ID = "load_id"
 
@@ -225,7 +226,8 @@ class Table:
         if self.spec.sorted_by:
             rows = rows.sortWithinPartitions(*day, *self.spec.sorted_by)
         data = [name for name in rows.columns if name not in day]
-        rows.select(*data, *day, F.lit(load_id)).write.insertInto(self.name, overwrite=True)
+        with unsorted_writes(rows.sparkSession):
+            rows.select(*data, *day, F.lit(load_id)).write.insertInto(self.name, overwrite=True)
         return load_id
 
     def register(self, load_id: str) -> None:
