@@ -7,7 +7,7 @@ from tests import building
 from tests.building import bag
 from tests.watching import tasks_of
 from tollflow import schemas, session
-from tollflow.plans import loading
+from tollflow.plans import loading, reporting
 from tollflow.sources.warehouse import TRANSITS
 
 ROWS = 12_000
@@ -55,3 +55,10 @@ def test_the_last_of_overlapping_writes_restores_the_session(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(setting) == str(session.OPEN_FILES)
     assert spark.conf.get(setting) == "0"
+
+
+def test_the_path_from_log_to_report_holds_no_raw_rows(spark, warehouse, log):
+    plaza, day = building.one_plaza(spark), building.DAY
+    tasks = tasks_of(spark, lambda: reporting.load_and_report(log, plaza, warehouse, day))
+    assert _held_while_writing(tasks, ROWS) == 0
+    assert warehouse.table(reporting.PLAZA_REPORT).read().count() == 2 * 3 * 1429
