@@ -7,10 +7,13 @@ from tests import building
 from tests.building import bag
 from tests.watching import tasks_of
 from tollflow import schemas, session
+from tollflow.functions.scopes import Level
+from tollflow.operators import joins, series
 from tollflow.plans import loading, reporting
 from tollflow.sources.warehouse import TRANSITS
 
 ROWS = 12_000
+PORTION = 300
 
 
 def _rows(spark, schema, usual, **varied):
@@ -31,6 +34,33 @@ def log(spark):
     return _rows(spark, schemas.LOG, building.logged(0), **varied)
 
 
+@pytest.fixture
+def minutes(spark):
+    """Minute rows on the six routes of one plaza, over three weeks."""
+    varied = {
+        "origin": "array(13, 12, 8)[id % 3]",
+        "destination": "array(1, 5)[id % 2]",
+        "transit_date": "date_sub(DATE '2018-05-22', int(id div 6 % 21))",
+        "minute_of_day": "600 + id div 126",
+        "min_travel_seconds": "60 + id % 97",
+    }
+    return _rows(spark, schemas.MINUTE, building.minute(0), **varied)
+
+
+@pytest.fixture
+def in_portions(spark, monkeypatch):
+    """Runs a job again in small portions, checks that its rows stay, and returns its tasks."""
+
+    def run(job):
+        whole, results = bag(job()), []
+        monkeypatch.setattr(joins, "HELD_ROWS", PORTION)
+        tasks = tasks_of(spark, lambda: results.append(bag(job())))
+        assert whole and results == [whole]
+        return tasks
+
+    return run
+
+
 def test_a_network_load_writes_its_raw_rows_without_holding_them(spark, warehouse, log):
     tasks = tasks_of(spark, lambda: loading.load_network(log, warehouse))
     assert _held_while_writing(tasks, ROWS) == 0
@@ -62,3 +92,10 @@ def test_the_path_from_log_to_report_holds_no_raw_rows(spark, warehouse, log):
     tasks = tasks_of(spark, lambda: reporting.load_and_report(log, plaza, warehouse, day))
     assert _held_while_writing(tasks, ROWS) == 0
     assert warehouse.table(reporting.PLAZA_REPORT).read().count() == 2 * 3 * 1429
+
+
+def test_scope_totals_are_grouped_in_portions(spark, minutes, in_portions):
+    routes = building.one_plaza(spark).scopes(Level.PLAZA, Level.ROUTE).routes
+    stored = session.materialize(minutes)
+    tasks = in_portions(lambda: series.scope_totals(stored, routes))
+    assert 0 < max(task.dealt for task in tasks) < 2 * PORTION

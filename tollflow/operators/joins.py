@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ ROWS_PER_TASK = 2_000_000
 MOST_HOT_KEYS = 10_000
 # One key is spread over at most this many tasks.
 MOST_SALTS = 10_000
+# A task that holds its rows in memory, to group or to sort them, is dealt about this many.
+HELD_ROWS = 500_000
 
 _BYTES_PER_COLUMN = 16
 
@@ -24,12 +27,24 @@ def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFr
     return reduce(lambda first, second: first.unionByName(second, allow_missing), parts)
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_by(rows: DataFrame, *keys: str, size: int = 0) -> DataFrame:
     """Shuffle rows that are about to multiply into all of the session's shuffle partitions.
 
-    Adaptive execution would merge the partitions, because it sizes them by what goes in.
+    Adaptive execution would merge the partitions, because it sizes them by what goes in. If
+    their number of rows, ``size``, is given, more partitions are used where the session's would
+    each get over :data:`HELD_ROWS`.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, ceil(size / HELD_ROWS)), *keys)
+
+
+def portioned(rows: DataFrame, *keys: str, size: int) -> DataFrame:
+    """Deal ``size`` rows out by ``keys`` in portions that a task can hold, unless they are one.
+
+    This goes before a window, or a grouping whose keys are nearly unique. Spark would group each
+    file split before the shuffle, which holds the whole split in memory and saves few rows.
+    """
+    return spread_by(rows, *keys, size=size) if size > HELD_ROWS else rows
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -78,6 +93,12 @@ class Lookup:
             return facts.join(F.broadcast(self.rows), list(on), how)
         return salted_join(facts, self.rows, on, how)
 
+    def joined_size(self, facts: DataFrame, on: Sequence[str]) -> int:
+        """The number of rows of the inner :meth:`join`, from a count of the facts of each key."""
+        matched = facts.groupBy(*on).count().join(self.rows.select(*on), list(on))
+        (size,) = matched.agg(F.sum("count")).first()
+        return size or 0
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"

@@ -14,7 +14,7 @@ from tollflow.functions.clock import LAST_MINUTE
 from tollflow.functions.days import date_array, day_from_ordinal, days_of, on_days
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present, total
-from tollflow.operators.joins import Lookup, lookup_join
+from tollflow.operators.joins import Lookup, lookup_join, portioned
 from tollflow.operators.steps import FIRST_MINUTE, Steps, on_minute_grid, side_by_side
 from tollflow.operators.topology import SCOPE_KEY, Scopes
 
@@ -89,8 +89,16 @@ def scope_totals(minutes: DataFrame, routes: Lookup) -> DataFrame:
     Rows are matched on every column that both sides have. So minute rows with a ``station`` count
     for that station alone, and those without count for every station that lists their route.
     """
+    totals, _ = _sized_totals(minutes, routes)
+    return totals
+
+
+def _sized_totals(minutes: DataFrame, routes: Lookup) -> tuple[DataFrame, int]:
+    """:func:`scope_totals`, and how many rows go into them: a minute row once for each scope."""
     shared = [name for name in routes.rows.columns if name in minutes.columns]
-    return minute_totals(routes.join(minutes, shared), *SCOPE_KEY)
+    scoped, size = routes.join(minutes, shared), routes.joined_size(minutes, shared)
+    dealt = portioned(scoped, *SCOPE_KEY, "transit_date", "minute_of_day", size=size)
+    return minute_totals(dealt, *SCOPE_KEY), size
 
 
 def scope_steps(minutes: DataFrame, scopes: Scopes, days: Collection[date]) -> Steps:
