@@ -7,6 +7,7 @@ from tests import building
 from tests.building import bag
 from tests.watching import tasks_of
 from tollflow import schemas, session
+from tollflow.analytics import lanes
 from tollflow.functions.scopes import Level
 from tollflow.operators import joins, series
 from tollflow.plans import loading, reporting
@@ -99,3 +100,17 @@ def test_scope_totals_are_grouped_in_portions(spark, minutes, in_portions):
     stored = session.materialize(minutes)
     tasks = in_portions(lambda: series.scope_totals(stored, routes))
     assert 0 < max(task.dealt for task in tasks) < 2 * PORTION
+
+
+def test_lane_outages_are_found_in_portions(spark, in_portions):
+    varied = {"station": "id % 400", "lane": "id div 400 % 12", "transit_secs": "id"}
+    log = _rows(spark, schemas.LOG, building.logged(0), source_index="id", **varied)
+    log = session.materialize(log)
+    tasks = in_portions(lambda: lanes.lane_outages(log))
+    assert 0 < max(task.dealt for task in tasks) < 3 * PORTION
+
+
+def test_a_key_with_a_third_of_the_rows_is_not_dealt_to_one_task(spark, in_portions):
+    rows = spark.range(ROWS).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    tasks = in_portions(lambda: joins.group_in_portions(rows, ["key"], F.count("*")))
+    assert max(task.dealt for task in tasks) < 2 * PORTION

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tollflow.functions.clock import wrap_seconds
 from tollflow.functions.transits import present
+from tollflow.operators.joins import group_in_portions, portioned
 from tollflow.operators.transits import dated_transits
 
 _STATION_DAY = ["station", "transit_date"]
@@ -32,14 +33,13 @@ def lane_outages(log: DataFrame, min_seconds: int = 1800, min_others: int = 10)
     The vehicles in between are a difference of the station's running count, so no range join is
     needed. Rows are first counted per lane and second, which bounds a station's day.
     """
-    seconds = (
-        dated_transits(log.where(present("transit_secs")), station=None)
-        .groupBy(*_STATION_DAY, "lane", wrap_seconds("transit_secs").alias("end_secs"))
-        .count()
+    exits = dated_transits(log.where(present("transit_secs")), station=None).select(
+        *_STATION_DAY, "lane", wrap_seconds("transit_secs").alias("end_secs")
     )
+    seconds = group_in_portions(exits, exits.columns, F.count("*").alias("count"))
     station = Window.partitionBy(*_STATION_DAY)
     in_time = station.orderBy("end_secs")
-    counted = seconds.withColumns(
+    counted = portioned(seconds, *_STATION_DAY, size=exits.count()).withColumns(
         {
             "before": F.sum("count").over(in_time.rangeBetween(Window.unboundedPreceding, -1)),
             "through": F.sum("count").over(in_time),

@@ -20,6 +20,7 @@ MOST_SALTS = 10_000
 HELD_ROWS = 500_000
 
 _BYTES_PER_COLUMN = 16
+_HEAVIEST_GROUPS = 100
 
 
 def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
@@ -47,6 +48,21 @@ def portioned(rows: DataFrame, *keys: str, size: int) -> DataFrame:
     return spread_by(rows, *keys, size=size) if size > HELD_ROWS else rows
 
 
+def group_in_portions(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by ``keys`` of which most are unique, :func:`portioned` so that no task holds many.
+
+    A key that would fill a portion alone is still grouped before the shuffle, so that its rows do
+    not meet in one task. A sketch finds those keys; the result does not depend on what it finds.
+    """
+    digest = F.xxhash64(*keys)
+    heaviest = F.call_function("approx_top_k", digest, F.lit(_HEAVIEST_GROUPS))
+    size, counted = rows.agg(F.count("*"), heaviest).first()
+    hot = [key for key, count in counted or () if count > HELD_ROWS]
+    usual, *apart = [rows.where(~digest.isin(hot)), rows.where(digest.isin(hot))] if hot else [rows]
+    parts = [portioned(usual, *keys, size=size), *apart]
+    return union_all(part.groupBy(*keys).agg(*aggregates) for part in parts)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
