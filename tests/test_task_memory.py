@@ -1,5 +1,8 @@
 """What one task holds in memory does not grow with the input. All rows are made up."""
 
+from datetime import timedelta
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +12,13 @@ from tests.watching import tasks_of
 from tollflow import schemas, session
 from tollflow.analytics import lanes
 from tollflow.functions.scopes import Level
-from tollflow.operators import joins, series
+from tollflow.operators import joins, requests, series
 from tollflow.plans import loading, reporting
 from tollflow.sources.warehouse import TRANSITS
 
 ROWS = 12_000
 PORTION = 300
+WEEK = [building.DAY - timedelta(back) for back in range(7)]
 
 
 def _rows(spark, schema, usual, **varied):
@@ -114,3 +118,22 @@ def test_a_key_with_a_third_of_the_rows_is_not_dealt_to_one_task(spark, in_porti
     rows = spark.range(ROWS).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
     tasks = in_portions(lambda: joins.group_in_portions(rows, ["key"], F.count("*")))
     assert max(task.dealt for task in tasks) < 2 * PORTION
+
+
+def test_requested_series_are_written_without_holding_their_minutes(spark, warehouse):
+    asked = building.frame(spark, schemas.REPORT_REQUEST, [(1, 6, building.DAY, None)])
+    minutes, plaza = building.minutes_of(spark, building.minute(600)), building.one_plaza(spark)
+    tasks = tasks_of(spark, lambda: reporting.serve_requests(asked, minutes, plaza, warehouse))
+    assert _held_while_writing(tasks, 1429) == 0
+    assert warehouse.table(reporting.REQUESTED_SERIES).read().count() == 2 * 3 * 1429
+
+
+def test_requested_series_are_sorted_in_portions(spark, minutes, in_portions):
+    plaza, names = building.one_plaza(spark), ["Place 13", "Place 12", "Place 8", "Place 1"]
+    minutes = minutes.withColumn("transit_date", F.expr("transit_date - minute_of_day % 10 * 21"))
+    anchors = [day - timedelta(21 * back) for day in WEEK for back in range(10)]
+    rows = [(at, 6, *click) for at, click in enumerate(product(anchors, names))]
+    resolved = requests.resolve(building.frame(spark, schemas.REPORT_REQUEST, rows), plaza)
+    charts = session.materialize(requests.requested_charts(resolved, plaza))
+    tasks = in_portions(lambda: requests.requested_steps(minutes, plaza, charts))
+    assert max(task.dealt for task in tasks) < 3 * PORTION

@@ -87,11 +87,11 @@ def requested_steps(minutes: DataFrame, topology: Topology, charts: DataFrame) -
     )
     routes = topology.scopes(*Level).routes.rows.join(charts, SCOPE_KEY, "left_semi")
     totals = materialize(scope_totals(minutes, Lookup(routes)))
-    series_key = [*SCOPE_KEY, "transit_date"]
+    series_key, size = [*SCOPE_KEY, "transit_date"], totals.count()
 
     def steps_of(metric: Metric) -> DataFrame:
         own = lines.where(F.col("metric") == metric.value).select(*series_key, "anchor_date")
-        steps = metric.of(Steps(totals, own.select(*series_key)))
+        steps = metric.of(Steps(totals, own.select(*series_key), size=size))
         return chart_steps(steps.join(own, series_key), metric).drop("scope")
 
     return union_all(map(steps_of, Metric))

@@ -34,12 +34,14 @@ class Steps:
 
     The columns of ``wanted`` identify a series. ``totals`` has at most one row for each series and
     ``minute_of_day`` on the grid. Series that agree in the columns ``together`` end up in the same
-    partition, which saves a shuffle if they are to be combined.
+    partition, which saves a shuffle if they are to be combined. ``size``, about the number of rows
+    in ``totals``, lets the partitions grow in number rather than in size.
     """
 
     totals: DataFrame
     wanted: DataFrame
     together: Sequence[str] | None = None
+    size: int = 0
 
     @property
     def keys(self) -> list[str]:
@@ -111,7 +113,7 @@ class Steps:
         openings = self.wanted.withColumn("minute_of_day", F.lit(_OPENING))
         rows = totals.select(*openings.columns, measure)
         both = rows.unionByName(openings, allowMissingColumns=True)
-        return spread_by(both, *(self.together or self.keys))
+        return spread_by(both, *(self.together or self.keys), size=self.size)
 
     def _from_changes(self, changes: DataFrame, value: Column) -> DataFrame:
         is_wanted = F.min("minute_of_day").over(_so_far(self.keys)) == _OPENING
