@@ -137,3 +137,9 @@ def test_requested_series_are_sorted_in_portions(spark, minutes, in_portions):
     charts = session.materialize(requests.requested_charts(resolved, plaza))
     tasks = in_portions(lambda: requests.requested_steps(minutes, plaza, charts))
     assert max(task.dealt for task in tasks) < 3 * PORTION
+
+
+def test_weekly_intensity_is_sorted_in_portions(spark, minutes, in_portions):
+    scopes, metric = building.one_plaza(spark).scopes(Level.ROUTE), series.Metric.INTENSITY
+    tasks = in_portions(lambda: series.weekly_series(minutes, scopes, metric, WEEK))
+    assert max(task.dealt for task in tasks) < 5 * PORTION

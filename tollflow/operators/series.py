@@ -103,8 +103,8 @@ def _sized_totals(minutes: DataFrame, routes: Lookup) -> tuple[DataFrame, int]:
 
 def scope_steps(minutes: DataFrame, scopes: Scopes, days: Collection[date]) -> Steps:
     """One series for every scope on each of ``days``. Other days are not read."""
-    totals = scope_totals(minutes.where(on_days(days)), scopes.routes)
-    return Steps(totals, on_each_day(scopes.listed, days))
+    totals, size = _sized_totals(minutes.where(on_days(days)), scopes.routes)
+    return Steps(totals, on_each_day(scopes.listed, days), size=size)
 
 
 def route_steps(minutes: DataFrame, routes: DataFrame) -> Steps:
@@ -133,7 +133,8 @@ def weekly_series(
     daily = scope_steps(minutes, scopes, comparison_days(anchors))
     weekday = {"weekday": F.weekday("transit_date")}
     together = [*SCOPE_KEY, *weekday]
-    steps = Steps(daily.totals.withColumns(weekday), daily.wanted.withColumns(weekday), together)
+    totals, wanted = daily.totals.withColumns(weekday), daily.wanted.withColumns(weekday)
+    steps = Steps(totals, wanted, together, daily.size)
     placed = (
         each_week(metric.of(steps))
         .withColumn("anchor_date", F.date_add("transit_date", F.col("weeks_back") * 7))
