@@ -143,3 +143,9 @@ def test_weekly_intensity_is_sorted_in_portions(spark, minutes, in_portions):
     scopes, metric = building.one_plaza(spark).scopes(Level.ROUTE), series.Metric.INTENSITY
     tasks = in_portions(lambda: series.weekly_series(minutes, scopes, metric, WEEK))
     assert max(task.dealt for task in tasks) < 5 * PORTION
+
+
+def test_weekly_travel_is_sorted_in_portions(spark, minutes, in_portions):
+    scopes, metric = building.one_plaza(spark).scopes(Level.ROUTE), series.Metric.TRAVEL
+    tasks = in_portions(lambda: series.weekly_series(minutes, scopes, metric, WEEK))
+    assert max(task.dealt for task in tasks) < 5 * PORTION
