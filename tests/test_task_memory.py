@@ -13,7 +13,7 @@ from tollflow import schemas, session
 from tollflow.analytics import lanes
 from tollflow.functions.scopes import Level
 from tollflow.operators import joins, requests, series
-from tollflow.plans import loading, reporting
+from tollflow.plans import loading, maintenance, reporting
 from tollflow.sources.warehouse import TRANSITS
 
 ROWS = 12_000
@@ -149,3 +149,11 @@ def test_weekly_travel_is_sorted_in_portions(spark, minutes, in_portions):
     scopes, metric = building.one_plaza(spark).scopes(Level.ROUTE), series.Metric.TRAVEL
     tasks = in_portions(lambda: series.weekly_series(minutes, scopes, metric, WEEK))
     assert max(task.dealt for task in tasks) < 5 * PORTION
+
+
+def test_a_repair_rewrites_the_raw_rows_without_holding_them(spark, warehouse):
+    raw = warehouse.table(TRANSITS)
+    raw.append(_rows(spark, schemas.RAW, building.stored(), message_no="id"), rebalance=False)
+    tasks = tasks_of(spark, lambda: maintenance.repair_travel(warehouse))
+    assert _held_while_writing(tasks, ROWS) == 0
+    assert bag(raw.read(), "travel_seconds") == {600: ROWS}
