@@ -14,7 +14,10 @@ from tollflow.analytics import lanes
 from tollflow.functions.scopes import Level
 from tollflow.operators import joins, requests, series
 from tollflow.plans import loading, maintenance, reporting
+from tollflow.sources import csv_files
 from tollflow.sources.warehouse import TRANSITS
+from tollflow.streaming import csv_export
+from tollflow.streaming.replay import Replay
 
 ROWS = 12_000
 PORTION = 300
@@ -157,3 +160,10 @@ def test_a_repair_rewrites_the_raw_rows_without_holding_them(spark, warehouse):
     tasks = tasks_of(spark, lambda: maintenance.repair_travel(warehouse))
     assert _held_while_writing(tasks, ROWS) == 0
     assert bag(raw.read(), "travel_seconds") == {600: ROWS}
+
+
+def test_a_replayed_export_cuts_the_log_into_fetches_without_holding_it(spark, log):
+    folder = session.scratch_folder(spark)
+    tasks = tasks_of(spark, lambda: Replay.of_log(log).play(csv_export.start_csv_export, folder))
+    assert _held_while_writing(tasks, ROWS) == 0
+    assert csv_files.read_lines(spark, folder).count() == ROWS

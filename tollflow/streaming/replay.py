@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollflow import folders
-from tollflow.session import scratch_folder
+from tollflow.session import scratch_folder, unsorted_writes
 from tollflow.sources import csv_files
 from tollflow.sources.landing import FETCH, Landing
 from tollflow.sources.warehouse import Warehouse
@@ -61,7 +61,8 @@ class Replay:
         """Replay all ``rows``, unchanged, each in the fetch with its number."""
         numbered = rows.withColumn(FETCH, fetch)
         write = numbered.write.partitionBy(FETCH).parquet
-        return cls(rows.sparkSession, write, lambda landing: landing.stream(rows.schema))
+        with unsorted_writes(rows.sparkSession):
+            return cls(rows.sparkSession, write, lambda landing: landing.stream(rows.schema))
 
     @classmethod
     def of_log(cls, log: DataFrame, fetches: int = DEFAULT_FETCHES) -> "Replay":
