@@ -16,7 +16,7 @@ from tollflow.operators import joins, requests, series
 from tollflow.plans import loading, maintenance, reporting
 from tollflow.sources import csv_files
 from tollflow.sources.warehouse import TRANSITS
-from tollflow.streaming import csv_export
+from tollflow.streaming import csv_export, ingest
 from tollflow.streaming.replay import Replay
 
 ROWS = 12_000
@@ -167,3 +167,12 @@ def test_a_replayed_export_cuts_the_log_into_fetches_without_holding_it(spark, l
     tasks = tasks_of(spark, lambda: Replay.of_log(log).play(csv_export.start_csv_export, folder))
     assert _held_while_writing(tasks, ROWS) == 0
     assert csv_files.read_lines(spark, folder).count() == ROWS
+
+
+def test_resent_messages_are_sifted_in_portions(spark, warehouse, log, monkeypatch):
+    monkeypatch.setattr(joins, "HELD_ROWS", PORTION)
+    replay = Replay.of_log(log.withColumn("message_no", F.col("message_no") % 10_000), fetches=2)
+    tasks = tasks_of(spark, lambda: replay.play(ingest.start_resent_filter, warehouse))
+    assert max(task.dealt for task in tasks if not task.written) < 2 * PORTION
+    passed = warehouse.table(ingest.UNIQUE_MESSAGES).read()
+    assert bag(passed, "source_index") == bag(range(1, 10_001))

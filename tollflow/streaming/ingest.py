@@ -8,7 +8,7 @@ from tollflow import schemas
 from tollflow.functions.clock import minute_of_day
 from tollflow.functions.days import days_of
 from tollflow.functions.transits import HOME_STATION, present
-from tollflow.operators.joins import fits_broadcast
+from tollflow.operators.joins import fits_broadcast, group_in_portions
 from tollflow.operators.transits import dated_transits, raw_rows
 from tollflow.plans.csv_loading import load_lines
 from tollflow.schemas import BIGINT, DATE, INT, MESSAGE_COLUMNS, schema_of
@@ -103,15 +103,12 @@ def _in_minutes_of(fetched: DataFrame) -> Column:
 def _new_messages(fetched: DataFrame, earlier: DataFrame) -> DataFrame:
     """The first copy of each fetched message, unless an earlier row, without an index, joins it."""
     known = _possible_copies(earlier, fetched).drop("source_index")
-    return (
-        fetched.unionByName(known, allowMissingColumns=True)
-        .groupBy(*known.columns)
-        .agg(
-            F.min("source_index").alias("source_index"),
-            F.every(present("source_index")).alias("is_new"),
-        )
-        .where("is_new")
-    )
+    return group_in_portions(
+        fetched.unionByName(known, allowMissingColumns=True),
+        known.columns,
+        F.min("source_index").alias("source_index"),
+        F.every(present("source_index")).alias("is_new"),
+    ).where("is_new")
 
 
 def _possible_copies(earlier: DataFrame, fetched: DataFrame) -> DataFrame:
