@@ -176,3 +176,9 @@ def test_resent_messages_are_sifted_in_portions(spark, warehouse, log, monkeypat
     assert max(task.dealt for task in tasks if not task.written) < 2 * PORTION
     passed = warehouse.table(ingest.UNIQUE_MESSAGES).read()
     assert bag(passed, "source_index") == bag(range(1, 10_001))
+
+
+def test_the_raw_ingest_appends_a_fetch_without_holding_it(spark, warehouse, log):
+    tasks = tasks_of(spark, lambda: Replay.of_log(log).play(ingest.start_raw_ingest, warehouse))
+    assert _held_while_writing(tasks, ROWS // 3) == 0
+    assert bag(warehouse.table(TRANSITS).read(), "source_index") == bag(log, "source_index")
