@@ -15,7 +15,7 @@ from tollflow.functions.scopes import Level
 from tollflow.operators import joins, requests, series
 from tollflow.plans import loading, maintenance, reporting
 from tollflow.sources import csv_files
-from tollflow.sources.warehouse import TRANSITS
+from tollflow.sources.warehouse import STATION_MINUTES, TRANSITS
 from tollflow.streaming import csv_export, ingest
 from tollflow.streaming.replay import Replay
 
@@ -182,3 +182,13 @@ def test_the_raw_ingest_appends_a_fetch_without_holding_it(spark, warehouse, log
     tasks = tasks_of(spark, lambda: Replay.of_log(log).play(ingest.start_raw_ingest, warehouse))
     assert _held_while_writing(tasks, ROWS // 3) == 0
     assert bag(warehouse.table(TRANSITS).read(), "source_index") == bag(log, "source_index")
+
+
+def test_a_network_load_rolls_up_in_portions(spark, warehouse, log, monkeypatch):
+    monkeypatch.setattr(joins, "HELD_ROWS", PORTION)
+    log = log.withColumn("origin", F.expr("IF(source_index % 3 = 0, 13, source_index + 100)"))
+    tasks = tasks_of(spark, lambda: loading.load_network(log, warehouse))
+    assert max(task.dealt for task in tasks if task.memory) < 2 * PORTION
+    counted = log.groupBy("origin", "transit_date").count()
+    stored = warehouse.table(STATION_MINUTES).read()
+    assert bag(stored, "origin", "transit_date", "vehicles") == bag(counted)

@@ -16,6 +16,7 @@ from tollflow.functions.clock import (
 )
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import least_positive, present, total, travel_seconds
+from tollflow.operators.joins import group_in_portions
 from tollflow.operators.running import running_before
 from tollflow.operators.transits import bucketed
 from tollflow.session import materialize
@@ -49,9 +50,13 @@ def minute_measures() -> list[Column]:
 def roll_up(raw: DataFrame, *keys: str) -> DataFrame:
     """Minute rows from raw rows, kept apart by any further ``keys``.
 
-    Rows without a route, a date or a valid time get no minute.
+    Rows without a route, a date or a valid time get no minute. A route has only a few transits in
+    most minutes, so the rows are counted first and grouped in portions; a stream cannot be counted.
     """
-    return bucketed(raw.where(present(*ROUTE))).groupBy(*keys, *MINUTE_KEY).agg(*minute_measures())
+    placed, key = bucketed(raw.where(present(*ROUTE))), [*keys, *MINUTE_KEY]
+    if raw.isStreaming:
+        return placed.groupBy(*key).agg(*minute_measures())
+    return group_in_portions(placed, key, *minute_measures())
 
 
 def roll_up_log(log: DataFrame, *aggregates: Column) -> DataFrame:
