@@ -192,3 +192,25 @@ def test_a_network_load_rolls_up_in_portions(spark, warehouse, log, monkeypatch)
     counted = log.groupBy("origin", "transit_date").count()
     stored = warehouse.table(STATION_MINUTES).read()
     assert bag(stored, "origin", "transit_date", "vehicles") == bag(counted)
+
+
+def test_weekly_portions_leave_room_for_all_three_weeks(spark, minutes, monkeypatch):
+    monkeypatch.setattr(joins, "HELD_ROWS", PORTION)
+    scopes = building.one_plaza(spark).scopes(Level.ROUTE)
+    weeks = series.weekly_series(minutes, scopes, series.Metric.TRAVEL, WEEK)
+    assert weeks.rdd.getNumPartitions() == 3 * ROWS // PORTION
+
+
+def test_minutes_are_dealt_out_before_their_scopes_repeat_them(spark, minutes, in_portions):
+    routes, stored = building.one_plaza(spark).scopes(*Level).routes, session.materialize(minutes)
+    tasks = in_portions(lambda: series.scope_totals(stored, routes))
+    assert ROWS <= sum(task.dealt for task in tasks) < 2 * ROWS
+
+
+def test_routes_too_many_to_broadcast_are_joined_in_portions(
+    spark, minutes, in_portions, without_broadcasts
+):
+    routes = building.one_plaza(spark).scopes(Level.PLAZA, Level.ROUTE).routes
+    stored = session.materialize(minutes)
+    tasks = in_portions(lambda: series.scope_totals(stored, routes))
+    assert max(task.dealt for task in tasks) < 3 * PORTION

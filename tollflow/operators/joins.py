@@ -109,6 +109,22 @@ class Lookup:
             return facts.join(F.broadcast(self.rows), list(on), how)
         return salted_join(facts, self.rows, on, how)
 
+    def join_in_portions(
+        self, facts: DataFrame, on: Sequence[str], keys: Sequence[str], size: int
+    ) -> DataFrame:
+        """The ``size`` rows of the inner :meth:`join`, in portions for a grouping by ``keys``.
+
+        The facts, which must have some of the keys, are dealt out before the join repeats them,
+        because a task may buffer all the rows that it passes to a shuffle.
+        """
+        if not self.is_small:
+            joined = salted_join(facts, self.rows, on, rows_per_task=HELD_ROWS, size=size)
+            return portioned(joined, *keys, size=size)
+        if size > HELD_ROWS:
+            own_keys = [key for key in keys if key in facts.columns]
+            facts = spread_by(self.join(facts, on, "left_semi"), *own_keys, size=size)
+        return self.join(facts, on)
+
     def joined_size(self, facts: DataFrame, on: Sequence[str]) -> int:
         """The number of rows of the inner :meth:`join`, from a count of the facts of each key."""
         matched = facts.groupBy(*on).count().join(self.rows.select(*on), list(on))
@@ -129,11 +145,13 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    size: int = 0,
 ) -> DataFrame:
     """A shuffle join that splits each hot key over as many tasks as its joined rows need.
 
-    Only the lookup rows of hot keys are replicated. Each partition deals its facts out in turn, so
-    even identical rows are split. It sorts them first, so that a retried task deals them alike.
+    Only the lookup rows of hot keys are replicated. Each partition deals their facts out in turn,
+    so even identical rows are split. It sorts those first, so that a retried task deals them alike.
+    If the number of joined rows, ``size``, is given, the join is :func:`portioned`.
     """
     sides = facts.select(*on, F.lit(True).alias("_fact")).union(lookup.select(*on, F.lit(False)))
     fact_rows, lookup_rows = F.count_if("_fact"), F.count_if(~F.col("_fact"))
@@ -147,11 +165,13 @@ def salted_join(
     )
     salts = F.coalesce("_salts", F.lit(1))
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
-    spread = (
-        facts.join(hot_keys, list(on), "left")
+    hot = (
+        facts.join(hot_keys, list(on))
         .sortWithinPartitions(*on, *facts.drop(*on).columns)
         .select(*facts.columns, F.pmod(turn, salts).alias("_salt"))
     )
+    usual = facts.join(hot_keys, list(on), "left_anti").withColumn("_salt", F.lit(0))
+    spread = portioned(hot.unionByName(usual), *on, "_salt", size=size)
     replicated = lookup.join(hot_keys, list(on), "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )

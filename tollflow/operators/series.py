@@ -14,7 +14,7 @@ from tollflow.functions.clock import LAST_MINUTE
 from tollflow.functions.days import date_array, day_from_ordinal, days_of, on_days
 from tollflow.functions.scopes import ROUTE
 from tollflow.functions.transits import present, total
-from tollflow.operators.joins import Lookup, lookup_join, portioned
+from tollflow.operators.joins import Lookup, lookup_join
 from tollflow.operators.steps import FIRST_MINUTE, Steps, on_minute_grid, side_by_side
 from tollflow.operators.topology import SCOPE_KEY, Scopes
 
@@ -96,9 +96,8 @@ def scope_totals(minutes: DataFrame, routes: Lookup) -> DataFrame:
 def _sized_totals(minutes: DataFrame, routes: Lookup) -> tuple[DataFrame, int]:
     """:func:`scope_totals`, and how many rows go into them: a minute row once for each scope."""
     shared = [name for name in routes.rows.columns if name in minutes.columns]
-    scoped, size = routes.join(minutes, shared), routes.joined_size(minutes, shared)
-    dealt = portioned(scoped, *SCOPE_KEY, "transit_date", "minute_of_day", size=size)
-    return minute_totals(dealt, *SCOPE_KEY), size
+    keys, size = [*SCOPE_KEY, "transit_date", "minute_of_day"], routes.joined_size(minutes, shared)
+    return minute_totals(routes.join_in_portions(minutes, shared, keys, size), *SCOPE_KEY), size
 
 
 def scope_steps(minutes: DataFrame, scopes: Scopes, days: Collection[date]) -> Steps:
@@ -128,13 +127,14 @@ def weekly_series(
     """Each anchor's series beside those of one and two weeks before, in :data:`WEEK_COLUMNS`.
 
     A date that serves several anchors is computed once. The days of one scope and weekday are
-    computed in the same partition, so lining them up takes no further shuffle.
+    computed in the same partition, so lining them up takes no further shuffle. That partition
+    holds each step once for every week, and is sized for it.
     """
     daily = scope_steps(minutes, scopes, comparison_days(anchors))
     weekday = {"weekday": F.weekday("transit_date")}
     together = [*SCOPE_KEY, *weekday]
     totals, wanted = daily.totals.withColumns(weekday), daily.wanted.withColumns(weekday)
-    steps = Steps(totals, wanted, together, daily.size)
+    steps = Steps(totals, wanted, together, daily.size * len(WEEK_COLUMNS))
     placed = (
         each_week(metric.of(steps))
         .withColumn("anchor_date", F.date_add("transit_date", F.col("weeks_back") * 7))
