@@ -13,7 +13,9 @@ from tollflow import schemas, session
 from tollflow.analytics import lanes
 from tollflow.functions.scopes import Level
 from tollflow.operators import joins, requests, series
+from tollflow.operators.late_rows import gather_late_rows
 from tollflow.plans import loading, maintenance, reporting
+from tollflow.queries.tables import repair_stored_travel
 from tollflow.sources import csv_files
 from tollflow.sources.warehouse import STATION_MINUTES, TRANSITS
 from tollflow.streaming import csv_export, ingest
@@ -214,3 +216,29 @@ def test_routes_too_many_to_broadcast_are_joined_in_portions(
     stored = session.materialize(minutes)
     tasks = in_portions(lambda: series.scope_totals(stored, routes))
     assert max(task.dealt for task in tasks) < 3 * PORTION
+
+
+def _over_months(rows, turn):
+    """``rows`` with sixty dates taking turns, but a third of them on one date."""
+    back = F.expr(f"int(IF({turn} % 3 = 0, 0, {turn} div 3 % 60))")
+    return rows.withColumn("transit_date", F.date_sub("entry_date", back))
+
+
+def test_a_repair_of_months_of_mixed_rows_works_in_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HELD_ROWS", PORTION)
+    raw = _over_months(_rows(spark, schemas.RAW, building.stored(), message_no="id"), "message_no")
+    raw.write.parquet(str(tmp_path / "stored_transits.parquet"))
+    audit = []
+    tasks = tasks_of(spark, lambda: audit.append(repair_stored_travel(spark, str(tmp_path))))
+    assert max(task.written for task in tasks) < ROWS / 2
+    assert max(task.dealt for task in tasks) < 2 * PORTION
+    assert bag(audit[0], "transit_date", "raw_rows") == bag(raw.groupBy("transit_date").count())
+
+
+def test_only_a_log_that_mixes_many_dates_is_dealt_out_by_date(log, monkeypatch):
+    monkeypatch.setattr(joins, "HELD_ROWS", PORTION)
+    assert gather_late_rows(log) is log
+    mixed = _over_months(log, "source_index")
+    gathered = gather_late_rows(mixed)
+    assert max(bag(gathered.select(F.spark_partition_id())).values()) < 2 * PORTION
+    assert bag(gathered) == bag(mixed)

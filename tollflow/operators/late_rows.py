@@ -2,13 +2,17 @@
 
 The log is in order of arrival, so a task holds a long stretch of one or two dates, and a handful of
 late or misdated rows of several others. Written as they lie, those would make a tiny file for each
-task and stray date. They alone are shuffled.
+task and stray date. They alone are shuffled, unless the tasks mix more dates than they can write.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollflow.session import materialize
+from tollflow.functions.days import Days
+from tollflow.operators import joins
+from tollflow.session import OPEN_FILES, materialize
 
 # With up to this many tasks, their small files cost less than further passes over the log.
 FEW_TASKS = 64
@@ -17,20 +21,47 @@ ROWS_WORTH_A_FILE = 50_000
 
 
 def gather_late_rows(
-    log: DataFrame, few_tasks: int = FEW_TASKS, rows_worth_a_file: int = ROWS_WORTH_A_FILE
+    log: DataFrame,
+    few_tasks: int = FEW_TASKS,
+    rows_worth_a_file: int = ROWS_WORTH_A_FILE,
+    days: Days | None = None,
 ) -> DataFrame:
     """The same rows, with those outside their date's stretch of the log rebalanced by date.
 
     The stretches are fixed first, as ranges of the index. So each row is taken exactly once, also
-    if the log grows between the passes.
+    if the log grows between the passes. The other rows go through :func:`gather_dates`.
     """
     if log.rdd.getNumPartitions() <= few_tasks:
-        return log
+        return gather_dates(log, days)
     one_row_per_date = F.broadcast(materialize(_stretches(log, rows_worth_a_file)))
     placed = log.join(one_row_per_date, "transit_date", "left")
     in_stretch = F.expr("(source_index BETWEEN first_index AND last_index) IS TRUE")
     punctual, late = (placed.where(side).select(*log.columns) for side in (in_stretch, ~in_stretch))
-    return punctual.union(late.hint("rebalance", "transit_date"))
+    return gather_dates(punctual, days).union(late.hint("rebalance", "transit_date"))
+
+
+def gather_dates(rows: DataFrame, days: Days | None = None) -> DataFrame:
+    """The same rows, laid out so that no task sorts more than a portion to write them by date.
+
+    A task that runs out of open files sorts all its remaining rows. If that would befall many, the
+    rows are dealt out in ranges of dates, a busy date over several tasks. Finding out takes a pass
+    over the dates, unless the rows are known to lie on a few ``days``.
+    """
+    if days is not None and len(days) < OPEN_FILES:
+        return rows
+    size, crowded = (
+        rows.select("transit_date", F.spark_partition_id().alias("task"))
+        .groupBy("task", "transit_date")
+        .count()
+        .groupBy("task")
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("dates"))
+        .agg(F.sum("rows"), F.sum(F.when(F.col("dates") >= OPEN_FILES, F.col("rows"))))
+        .first()
+    )
+    if (crowded or 0) <= joins.HELD_ROWS:
+        return rows
+    portions = max(ceil(size / joins.HELD_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(portions, "transit_date", F.xxhash64(*rows.columns))
 
 
 def _stretches(log: DataFrame, least_rows: int) -> DataFrame:

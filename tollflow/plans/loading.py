@@ -43,7 +43,8 @@ def reload_days(
 ) -> None:
     """Replace all rows of ``days`` in both tables by the station's transits in ``log``.
 
-    One job covers all the days and reads the log once. A day without transits ends empty.
+    One job covers all the days and reads the log once, after a look at its dates if the days are
+    many. A day without transits ends empty.
     """
     rewriter, held = minute_rewriter(warehouse), warehouse.table(HELD_MINUTES)
     with rewriter.change("reloaded") as change:
@@ -103,7 +104,7 @@ def _replace_raw(
 ) -> DataFrame:
     """Return the rows as written, so that both tables agree even if the log grows meanwhile."""
     table = warehouse.table(TRANSITS)
-    change.replace(table, raw_rows(gather_late_rows(transits)), days, rebalance=False)
+    change.replace(table, raw_rows(gather_late_rows(transits, days=days)), days, rebalance=False)
     loaded = table.read(loads=[change.load_id])
     LoadCursors(warehouse).restart(days, loaded, change)
     return loaded

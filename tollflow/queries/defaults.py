@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from tollflow.operators.late_rows import gather_dates
 from tollflow.sources.dataset import Dataset
 from tollflow.sources.tables import TableSpec
 from tollflow.sources.warehouse import ROUTE_MINUTES, TRANSITS, Warehouse
@@ -20,5 +21,5 @@ def stocked_warehouse(data: Dataset, *specs: TableSpec) -> Warehouse:
     """A scratch warehouse with copies of the stored raw and minute tables, or only of ``specs``."""
     warehouse = Warehouse.scratch(data.spark)
     for spec in specs or (TRANSITS, ROUTE_MINUTES):
-        warehouse.table(spec).append(data.read(STORED_AS[spec.name]), rebalance=False)
+        warehouse.table(spec).append(gather_dates(data.read(STORED_AS[spec.name])), rebalance=False)
     return warehouse

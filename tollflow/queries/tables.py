@@ -9,6 +9,7 @@ from tollflow import schemas
 from tollflow.functions.transits import total
 from tollflow.operators import day_scans
 from tollflow.operators.joins import union_all
+from tollflow.operators.late_rows import gather_dates
 from tollflow.plans import loading, maintenance
 from tollflow.queries.defaults import STORED_AS, YESTERDAY, stocked_warehouse
 from tollflow.sources.cursors import LOAD_CURSORS
@@ -29,9 +30,9 @@ def create_and_append_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, timed = data.read(STORED_AS[spec.name]), (F.col(travel) > 0).eqNullSafe(True)
         warehouse.drop(spec)
         table = warehouse.table(spec)
-        table.append(rows.where(timed), rebalance=False)
+        table.append(gather_dates(rows.where(timed)), rebalance=False)
         table.create()
-        table.append(rows.where(~timed), rebalance=False)
+        table.append(gather_dates(rows.where(~timed)), rebalance=False)
     return _totals_per_date(warehouse)
 
 
