@@ -242,3 +242,13 @@ def test_only_a_log_that_mixes_many_dates_is_dealt_out_by_date(log, monkeypatch)
     gathered = gather_late_rows(mixed)
     assert max(bag(gathered.select(F.spark_partition_id())).values()) < 2 * PORTION
     assert bag(gathered) == bag(mixed)
+
+
+def test_the_raw_ingest_appends_months_of_backlog_in_portions(spark, warehouse, log, monkeypatch):
+    monkeypatch.setattr(joins, "HELD_ROWS", PORTION)
+    log = _over_months(log, "source_index")
+    replay = Replay.of_log(log, fetches=2)
+    tasks = tasks_of(spark, lambda: replay.play(ingest.start_raw_ingest, warehouse))
+    assert max(task.written for task in tasks) < 2 * PORTION
+    raw = warehouse.table(TRANSITS).read()
+    assert bag(raw, "source_index", "transit_date") == bag(log, "source_index", "transit_date")

@@ -9,6 +9,7 @@ from tollflow.functions.clock import minute_of_day
 from tollflow.functions.days import days_of
 from tollflow.functions.transits import HOME_STATION, present
 from tollflow.operators.joins import fits_broadcast, group_in_portions
+from tollflow.operators.late_rows import gather_dates
 from tollflow.operators.transits import dated_transits, raw_rows
 from tollflow.plans.csv_loading import load_lines
 from tollflow.schemas import BIGINT, DATE, INT, MESSAGE_COLUMNS, schema_of
@@ -43,7 +44,7 @@ def start_raw_ingest(
     table = warehouse.table(TRANSITS)
 
     def append(fetched: DataFrame, batch: Batch) -> None:
-        table.append(fetched, batch.load_id, rebalance=False)
+        table.append(gather_dates(fetched), batch.load_id, rebalance=False)
 
     rows = raw_rows(dated_transits(log, station))
     return start_stream(rows, append, warehouse, checkpoint, interval)

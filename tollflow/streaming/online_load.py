@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tollflow import schemas
 from tollflow.functions.days import date_literal
 from tollflow.functions.transits import HOME_STATION
+from tollflow.operators.late_rows import gather_dates
 from tollflow.operators.rollup import HOLD_BACK
 from tollflow.operators.transits import dated_transits, past_cursors, raw_rows
 from tollflow.plans.loading import delete_day
@@ -67,7 +68,7 @@ class LiveLoad:
         if batch.is_time_to_fold:
             self._cursors.tidy()
         with cached(past_cursors(transits, self._cursors.read(), start=None)) as new:
-            self._raw.append(raw_rows(new), batch.load_id, rebalance=False)
+            self._raw.append(raw_rows(gather_dates(new)), batch.load_id, rebalance=False)
             self._publisher.publish(new, batch)
             self._cursors.advance(new, batch.load_id)
 
